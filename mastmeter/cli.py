@@ -19,8 +19,6 @@ from mastmeter.sources.tables import ParquetTable, Table
 from mastmeter.streaming.health import HEALTH, HealthLog
 from mastmeter.streaming.speed_layer import run_speed_layer
 
-log = logging.getLogger(__name__)
-
 
 def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the four tables where they are absent and load new users."""
@@ -31,7 +29,7 @@ def _speed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the speed layer: archive the topic and append 5-minute totals."""
     settings: Settings = args.config
     watchers = [HealthLog(settings.table(spark, args.health, HEALTH), settings.topic)] if args.health else []
-    log.info("the speed layer counted %s", dict(run_speed_layer(spark, settings, watchers)))
+    run_speed_layer(spark, settings, watchers)
 
 
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -58,8 +58,8 @@ def hour_folder(seconds: Column | str = "timestamp") -> dict[str, Column]:
 
 def folder_start() -> Column:
     """First epoch second of the hour that a row's folder columns name; null if they name none."""
-    zero = F.lit(0)
-    return F.unix_seconds(F.try_make_timestamp("year", "month", "day", "hour", zero, zero, F.lit("UTC")))
+    wall_clock = F.try_make_timestamp_ntz("year", "month", "day", "hour", F.lit(0), F.lit(0))
+    return (F.unix_date(wall_clock.cast("date")).cast("long") * 24 + F.col("hour")) * HOUR
 
 
 def epoch_seconds(instant: datetime) -> int:

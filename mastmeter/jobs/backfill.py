@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 from datetime import datetime
 from itertools import islice
 
@@ -55,42 +56,58 @@ def run_backfill(
     if end:
         hours = hours.where(F.col("start") < epoch_seconds(end))
     done = 0
-    with cached(hours.join(finished.read().select(F.unix_seconds("hour").alias("start")), "start", "anti")) as pending:
+    with cached(hours):
+        pending = hours.join(finished.read().select(F.unix_seconds("hour").alias("start")), "start", "left_anti")
         for step in islice(_steps(pending, hours_per_step), max_steps):
             _process(spark, settings, tables, archive, users, step)
-            finished.append(pending.where(_within("start", step)).select(F.timestamp_seconds("start").alias("hour")))
-            done += len(step)
+            finished.append(hours.where(step.holds(F.col("start"))).select(F.timestamp_seconds("start").alias("hour")))
+            done += len(step.hours)
             log.info("backfill has finished %d hours", done)
     return done
 
 
+@dataclass(frozen=True)
+class _Step:
+    """Some hours in time order, and the range of folders in which their messages lie; all in epoch seconds."""
+
+    hours: list[int]
+    first_folder: int
+    last_folder: int
+
+    def holds(self, seconds: Column) -> Column:
+        """Whether a time lies in one of the hours. The plain range comes first because a scan can skip data by it."""
+        in_range = seconds.between(self.hours[0], self.hours[-1] + HOUR - 1)
+        return in_range & floor_to(usable_time(seconds), HOUR).isin(self.hours)
+
+
 def _archived_hours(archive: DataFrame) -> DataFrame:
-    """The `start`, in epoch seconds, of every hour that has a message or a folder."""
+    """The `start` of every hour that has a message or a folder, with the first and last folder of its messages."""
     pairs = archive.select(*HOUR_FOLDER.names, floor_to(usable_time(), HOUR).alias("sent")).distinct()
-    return pairs.select(F.explode(F.array("sent", folder_start())).alias("start")).dropna().distinct()
+    return (
+        pairs.withColumn("folder", F.coalesce(folder_start(), "sent"))
+        .select(F.explode(F.array_compact(F.array("sent", "folder"))).alias("start"), "folder")
+        .groupBy("start")
+        .agg(F.min("folder").alias("first_folder"), F.max("folder").alias("last_folder"))
+    )
 
 
-def _steps(pending: DataFrame, size: int) -> Iterator[list[int]]:
+def _steps(pending: DataFrame, size: int) -> Iterator[_Step]:
     """The pending hours in time order, `size` at a time."""
     remaining = pending
-    while step := [row.start for row in remaining.orderBy("start").take(size)]:
-        yield step
-        remaining = pending.where(F.col("start") > step[-1])
-
-
-def _within(seconds: Column | str, hours: list[int]) -> Column:
-    """Whether a time lies in one of the hours. The plain range comes first because a scan can skip data by it."""
-    seconds = F.col(seconds) if isinstance(seconds, str) else seconds
-    return seconds.between(hours[0], hours[-1] + HOUR - 1) & floor_to(usable_time(seconds), HOUR).isin(hours)
+    while rows := remaining.orderBy("start").take(size):
+        hours, first_folders, last_folders = zip(*rows, strict=True)
+        yield _Step(list(hours), min(first_folders), max(last_folders))
+        remaining = pending.where(F.col("start") > hours[-1])
 
 
 def _process(
-    spark: SparkSession, settings: Settings, tables: CoreTables, archive: DataFrame, users: DataFrame, hours: list[int]
+    spark: SparkSession, settings: Settings, tables: CoreTables, archive: DataFrame, users: DataFrame, step: _Step
 ) -> None:
-    sent = archive.where(_within("timestamp", hours))
+    folder, is_sent = folder_start(), step.holds(F.col("timestamp"))
+    sent = archive.where(F.coalesce(folder.between(step.first_folder, step.last_folder), F.lit(True)) & is_sent)
     # History mirrors the archive's folders, as in the one-hour job. A row in no hour's folder goes by its own time.
-    filed = archive.where(_within(folder_start(), hours))
-    unfiled = sent.where(folder_start().isNull()).withColumns(hour_folder())
+    filed = archive.where(step.holds(folder))
+    unfiled = archive.where(folder.isNull() & is_sent).withColumns(hour_folder())
     run_together(
         spark,
         lambda: append_missing(tables.metrics_hourly, hourly_totals(sent, users)),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastmeter.functions.clock import FIVE_MINUTES, HOUR, epoch_seconds, window_start
 from mastmeter.operators.decode import decode
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.merge import KEY, keyed, replace_matching, stored_keys
+from mastmeter.operators.merge import KEY, distinct_keys, keyed, replace_matching
 from mastmeter.operators.metering import byte_totals, combined_totals, metered, timed
 from mastmeter.schemas import INSTANT, LONG, MESSAGE, METRICS, TEXT, TableSpec, columns
 from mastmeter.sources.scratch import cached, materialize
@@ -33,7 +33,8 @@ def merge_metrics(fresh: DataFrame, table: Table) -> DataFrame:
     A row was `updated` if it replaced stored rows of its key, `inserted` if there were none, and otherwise `kept`.
     """
     with cached(fresh):
-        replaced = stored_keys(table, fresh).withColumn("action", F.lit("updated"))
+        stored = table.read(Period.of(fresh, "timestamp"))
+        replaced = distinct_keys(stored, METRICS.key).withColumn("action", F.lit("updated"))
         marked = keyed(fresh, METRICS.key).join(replaced, KEY, "left").drop(KEY).fillna({"action": "inserted"})
         # Once the table has changed, the actions could not be worked out again.
         changes = materialize(marked, "metric-changes")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastmeter.functions.clock import DAY
 from mastmeter.operators.joins import lookup
 from mastmeter.sources.scratch import cached
-from mastmeter.sources.tables import ParquetTable, Period, Table
+from mastmeter.sources.tables import Period, Table
 
 Key = Sequence[str | Column]
 
@@ -20,42 +20,40 @@ def keyed(rows: DataFrame, key: Key) -> DataFrame:
     return rows.withColumn(KEY, F.struct(*key))
 
 
-def _distinct_keys(rows: DataFrame, key: Key) -> DataFrame:
+def distinct_keys(rows: DataFrame, key: Key) -> DataFrame:
     return keyed(rows, key).select(KEY).distinct()
 
 
-def stored_keys(table: Table, rows: DataFrame, key: Key | None = None) -> DataFrame:
-    """The table's distinct keys that the rows could meet. Only the stored rows of their own period are read."""
-    period = Period.of(rows, table.spec.time_column) if table.spec.time_column else None
-    return _distinct_keys(table.read(period), key or table.spec.key)
-
+def append_missing(table: Table, rows: DataFrame, key: Key | None = None) -> None:
+    """Append the rows whose key the table lacks: a repeat adds nothing, and a retry completes a half-done write.
 
-def not_stored(rows: DataFrame, table: Table, key: Key | None = None) -> DataFrame:
-    """The rows whose key the table lacks."""
-    if not table.exists():
-        return rows
-    return keyed(rows, key or table.spec.key).join(stored_keys(table, rows, key), KEY, "left_anti").drop(KEY)
+    Of a table with a time column, only the rows' own period is read, so the cost doesn't grow with the table.
+    """
+    key = key or table.spec.key
 
+    def append_beside(stored: DataFrame) -> None:
+        table.append(keyed(rows, key).join(distinct_keys(stored, key), KEY, "left_anti"))
 
-def append_missing(table: Table, rows: DataFrame, key: Key | None = None) -> None:
-    """Append the rows whose key the table lacks: a repeat adds nothing, and a retry completes a half-done write."""
     if not table.exists():
         table.append(rows)
-        return
-    with cached(rows):
-        table.append(not_stored(rows, table, key))
+    elif not table.spec.time_column:
+        append_beside(table.read())
+    else:
+        with cached(rows):
+            if period := Period.of(rows, table.spec.time_column):
+                append_beside(table.read(period))
 
 
-def replace_matching(table: ParquetTable, rows: DataFrame, key: Key | None = None) -> None:
+def replace_matching(table: Table, rows: DataFrame, key: Key | None = None) -> None:
     """Put `rows` in the place of all stored rows with the same key, which must lie in the same day.
 
-    Only the days that the rows touch are rewritten, and if a task fails for good the table stays as it was.
+    Only the days that the rows touch are rewritten, and if that fails the table stays as it was.
     """
+    key = key or table.spec.key
     if not table.exists():
         table.append(rows)
         return
-    key = key or table.spec.key
     with cached(rows.select(table.spec.schema.names)) as fresh:
-        stored = table.read(Period.of(fresh, table.spec.time_column).widened_to(DAY))
-        kept = lookup(keyed(stored, key), _distinct_keys(fresh, key), KEY, "left_anti").drop(KEY)
-        table.overwrite_days(kept.unionByName(fresh))
+        if days := Period.of(fresh, table.spec.time_column).widened_to(DAY):
+            kept = lookup(keyed(table.read(days), key), distinct_keys(fresh, key), KEY, "left_anti").drop(KEY)
+            table.overwrite_days(days, kept.unionByName(fresh))

@@ -32,9 +32,10 @@ def cluster_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=_SETTINGS).getOrCreate()
 
 
-def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None, memory: str = "8g") -> SparkSession:
     """A session on this machine alone, for trials and tests."""
-    local = {**_SETTINGS, **_LOCAL_DISK_SETTINGS, "spark.sql.shuffle.partitions": str(cores), **(settings or {})}
+    sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
+    local = {**_SETTINGS, **_LOCAL_DISK_SETTINGS, **sizes, **(settings or {})}
     return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=local).getOrCreate()
 
 

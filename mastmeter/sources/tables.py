@@ -1,6 +1,7 @@
 """The table interface that jobs read and write, and its implementation on Parquet folders."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -28,15 +29,19 @@ class Period:
         """A period that covers all the rows.
 
         It has a span per day, so that one broken clock doesn't stretch it over decades. Rows from very many days
-        get a single span from the first to the last.
+        get a single span from the first to the last. No rows give a period that is false.
         """
-        seconds = rows.select(F.unix_seconds(instant).alias("second")).dropna()
+        required = F.coalesce(F.unix_seconds(instant), F.raise_error(f"a row has no {instant}"))
+        seconds = rows.select(required.alias("second"))
         bounds = (F.min("second"), F.max("second") + 1)
         days = seconds.groupBy(floor_to("second", DAY)).agg(*bounds).take(_MAX_SPANS + 1)
         if len(days) > _MAX_SPANS:
             return cls((tuple(seconds.agg(*bounds).first()),))
         return cls(tuple(sorted((start, end) for _, start, end in days)))
 
+    def __bool__(self) -> bool:
+        return bool(self.spans)
+
     def widened_to(self, width: int) -> "Period":
         """The whole windows of `width` seconds that the period touches."""
         return Period(tuple((start - start % width, end + -end % width) for start, end in self.spans))
@@ -50,7 +55,7 @@ class Period:
     def holds_instant(self, column: str) -> Column:
         return self._holds(F.col(column), lambda second: F.timestamp_seconds(F.lit(second)))
 
-    def _holds(self, time: Column, literal) -> Column:
+    def _holds(self, time: Column, literal: Callable[[int], Column]) -> Column:
         inside = ((time >= literal(start)) & (time < literal(end)) for start, end in self.spans)
         return reduce(or_, inside, F.lit(False))
 
@@ -72,6 +77,10 @@ class Table(ABC):
     @abstractmethod
     def append(self, rows: DataFrame) -> None: ...
 
+    @abstractmethod
+    def overwrite_days(self, days: Period, rows: DataFrame) -> None:
+        """Make `rows` the whole content of some UTC days. The rows may come from the table, but can't empty a day."""
+
     def read_required(self) -> DataFrame:
         """Like `read`, for an input without which a job would quietly produce nothing."""
         if not self.exists():
@@ -88,6 +97,11 @@ class Table(ABC):
     @abstractmethod
     def _create_empty(self) -> None: ...
 
+    def _declared(self, rows: DataFrame, period: Period | None = None) -> DataFrame:
+        require_columns(rows.schema, self.spec.schema, self.name)
+        rows = rows.select(self.spec.schema.names)
+        return rows if period is None else rows.where(period.holds_instant(self.spec.time_column))
+
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
@@ -113,10 +127,7 @@ class ParquetTable(Table):
             # Even if no day is wanted, one is opened, so that the schema gets checked.
             wanted = [name for name in entries if _may_hold(name, period)] or [max(entries)]
             paths = [f"{self.path}/{name}" for name in wanted]
-        stored = self.spark.read.option("recursiveFileLookup", True).parquet(*paths)
-        require_columns(stored.schema, self.spec.schema, self.path)
-        stored = stored.select(self.spec.schema.names)
-        return stored if period is None else stored.where(period.holds_instant(self.spec.time_column))
+        return self._declared(self.spark.read.option("recursiveFileLookup", True).parquet(*paths), period)
 
     def append(self, rows: DataFrame) -> None:
         if self.spec.time_column:
@@ -124,8 +135,7 @@ class ParquetTable(Table):
         else:
             self._declared(rows).write.mode("append").parquet(self.path)
 
-    def overwrite_days(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the days in which they lie."""
+    def overwrite_days(self, days: Period, rows: DataFrame) -> None:
         if not _are_day_folders(self._entries()):
             raise ValueError(f"{self.path} holds files outside day folders, whose rows can't be replaced")
         files.overwrite_folders(self._with_day(rows), self.path, [_DAY_FOLDER])
@@ -138,10 +148,6 @@ class ParquetTable(Table):
     def _entries(self) -> list[str]:
         return [name for name in files.names_in(self.spark, self.path) if not name.startswith(("_", "."))]
 
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows.schema, self.spec.schema, self.path)
-        return rows.select(self.spec.schema.names)
-
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return self._declared(rows).withColumn(_DAY_FOLDER, utc_day(F.unix_seconds(self.spec.time_column)))
 

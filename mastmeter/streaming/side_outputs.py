@@ -11,12 +11,12 @@ from pyspark.sql.types import DataType, StructType
 from mastmeter.functions.clock import FIVE_MINUTES, floor_to, usable_time, window_start
 from mastmeter.operators.decode import decode, is_json_object
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.merge import append_missing, not_stored
+from mastmeter.operators.merge import append_missing
 from mastmeter.operators.metering import enrich, user_copies
 from mastmeter.schemas import BINARY, INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.session import run_together
 from mastmeter.sources.scratch import Steps, cached
-from mastmeter.sources.tables import Table
+from mastmeter.sources.tables import Period, Table
 from mastmeter.sources.versions import Versions
 from mastmeter.streaming.intake import LATENESS, known_messages
 from mastmeter.streaming.runner import StreamRun
@@ -56,12 +56,13 @@ def validate(records: DataFrame, users: DataFrame) -> DataFrame:
 def start_quarantine(
     records: DataFrame, users: Table, quarantine: Table, accepted: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Put every record into exactly one table: with its reason and raw value into `quarantine`, or else, typed,
-    into `accepted`."""
+    """Put each record into exactly one table: `quarantine`, with its reason and raw value, or `accepted`, typed."""
 
     def write(batch: DataFrame, _: int) -> None:
         # A replay must not judge a record again that either table holds, as the users may have changed meanwhile.
-        undecided = not_stored(not_stored(batch, quarantine), accepted)
+        period = Period.of(batch, "arrived_at")
+        decided = quarantine.read(period).select(_POSITION.names).union(accepted.read(period).select(_POSITION.names))
+        undecided = batch.join(decided, _POSITION.names, "left_anti")
         rejected = F.col("reason").isNotNull()
         judged = validate(undecided, users.read_required()).withColumn("value", F.when(rejected, F.col("value")))
         with Steps(batch.sparkSession, "verdicts") as steps:

@@ -82,6 +82,8 @@ def _tracker(patience: int) -> Callable:
         last_heard = int(heard.iloc[-1])
         state.update((last_heard,))
         state.setTimeoutTimestamp(max((last_heard + patience) * 1000, state.getCurrentWatermarkMs(), 1))
-        yield pauses[pauses["resumed_at"] - pauses["silent_since"] > patience].assign(antenna_id=antenna)
+        too_long = pauses[pauses["resumed_at"] - pauses["silent_since"] > patience]
+        if not too_long.empty:
+            yield too_long.assign(antenna_id=antenna)
 
     return track

@@ -74,7 +74,7 @@ def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def batch_counts(progress: StreamingQueryProgress) -> dict[str, int]:
     """The `records`, `unreadable`, `unknown_user` and `late` counts of a micro-batch, as far as its stream has them.
 
-    `late` counts the partial totals that met a closed window. Each stands for at least one message.
+    `late` is Spark's count of the totals that met a closed window, so a single late message shows as three.
     """
     observed = progress.observedMetrics.get(_INTAKE)
     counts = observed.asDict() if observed else {}
@@ -105,4 +105,5 @@ def run_speed_layer(spark: SparkSession, settings: Settings, watchers: Sequence[
     tally = _Tally()
     streams = {"metrics": lambda: start_metrics(spark, settings), "archive": lambda: start_archive(spark, settings)}
     supervise(streams, [tally, *watchers])
+    log.info("the speed layer ended with these counts: %s", dict(tally.counts))
     return tally.counts

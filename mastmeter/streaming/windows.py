@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastmeter.functions.clock import FIVE_MINUTES, HOUR, floor_to, window_start
+from mastmeter.functions.clock import DAY, FIVE_MINUTES, HOUR, floor_to, window_start
 from mastmeter.operators.merge import append_missing
 from mastmeter.operators.metering import byte_totals
 from mastmeter.operators.sequences import top_per_group
 from mastmeter.reports.users import SESSION_PAUSE
 from mastmeter.schemas import APP_TOTAL, INSTANT, INT, LONG, MESSAGE, TEXT, TableSpec, columns
 from mastmeter.sources.tables import Table
-from mastmeter.streaming.intake import LATENESS, event_window, known_messages, metered_messages, watermarked
+from mastmeter.streaming.intake import event_window, known_messages, metered_messages, watermarked
 from mastmeter.streaming.runner import StreamRun
 
+# Sliding windows and sessions would run together if the times before 1970 were all raised to there, as `watermarked`
+# does. So their event time counts from year 1 instead.
+_YEAR_ONE_TO_1970 = 719_162 * DAY
+
 HOURLY_ANTENNA_LOAD = TableSpec(
     columns(timestamp=INSTANT, antenna_id=TEXT, windows=LONG, bytes=LONG, peak_5m=LONG),
     key=("timestamp", "antenna_id"),
@@ -36,6 +40,10 @@ SESSIONS = TableSpec(
 )
 
 
+def _watermarked_from_year_one(messages: DataFrame) -> DataFrame:
+    return watermarked(messages.withColumn("clock", F.col("timestamp") + _YEAR_ONE_TO_1970), "clock")
+
+
 def start_deduplicated_metrics(records: DataFrame, users: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """5-minute metric rows in which a resent message, or a user listed twice, counts once."""
     messages = watermarked(known_messages(records, users))
@@ -64,16 +72,14 @@ def start_sliding_antenna_load(
     The state has a row per window, antenna and user, not a set of users per antenna, so a hub's state is spread over
     all tasks. All rows of a window close in the same micro-batch, which then only has to count them.
     """
-    # Only times before 1970 have an event time in another window than their own.
-    raised_by = floor_to(F.unix_seconds("event_time"), step) - floor_to("timestamp", step)
     per_user = (
-        watermarked(known_messages(records, users))
-        .groupBy(event_window(width, step), raised_by.alias("raised_by"), "antenna_id", "id")
+        _watermarked_from_year_one(known_messages(records, users))
+        .groupBy(event_window(width, step), "antenna_id", "id")
         .agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))
     )
 
     def write(closed: DataFrame, _: int) -> None:
-        start = F.timestamp_seconds(F.unix_seconds("window.start") - F.col("raised_by"))
+        start = F.timestamp_seconds(F.unix_seconds("window.start") - _YEAR_ONE_TO_1970)
         loads = closed.groupBy(start.alias("timestamp"), "antenna_id").agg(
             F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"), F.count("*").alias("users")
         )
@@ -102,9 +108,7 @@ def start_sessions(
 ) -> StreamingQuery:
     """A usage record for each session, once its user has been silent for over `pause` seconds."""
     sessions = (
-        known_messages(records, users)
-        .withColumn("event_time", F.timestamp_seconds("timestamp"))
-        .withWatermark("event_time", f"{LATENESS} seconds")
+        _watermarked_from_year_one(known_messages(records, users))
         .groupBy("id", F.session_window("event_time", f"{pause} seconds"))
         .agg(
             F.timestamp_seconds(F.min("timestamp")).alias("started_at"),

@@ -11,23 +11,16 @@ from pyspark.sql import functions as F
 
 from mastmeter.config import CoreTables, Settings
 from mastmeter.functions.clock import HOUR, epoch_seconds, floor_to, folder_start, hour_folder, usable_time
-from mastmeter.operators.merge import append_missing
-from mastmeter.operators.metering import hourly_totals, quota_breaches
-from mastmeter.schemas import HOUR_FOLDER, INSTANT, TableSpec, columns
+from mastmeter.operators.merge import replace_matching
+from mastmeter.operators.metering import totals_and_breaches
+from mastmeter.schemas import HOUR_FOLDER
 from mastmeter.session import run_together
 from mastmeter.sources.archive import overwrite_hours, read_archive
 from mastmeter.sources.scratch import cached
-from mastmeter.sources.tables import ParquetTable
+from mastmeter.sources.tables import Period, Table
 
 log = logging.getLogger(__name__)
 
-FINISHED_HOURS = TableSpec(columns(hour=INSTANT))
-
-
-def finished_hours(spark: SparkSession, settings: Settings) -> ParquetTable:
-    """The hours whose three outputs are complete."""
-    return ParquetTable(spark, f"{settings.storage_root}/finished_hours", FINISHED_HOURS)
-
 
 def run_backfill(
     spark: SparkSession,
@@ -40,15 +33,15 @@ def run_backfill(
 ) -> int:
     """Process the archived hours from `start` to before `end` that aren't finished yet, and return their number.
 
-    Totals go by message time, so they are whole wherever a message was filed. Each step handles all its hours in one
-    pass per output and only then records them; a step that broke off is done again without doubling anything.
+    Totals go by message time, so they are whole wherever a message was filed, and they take the place of stored
+    ones. A step handles all its hours at once and only then records them, so one that broke off is simply done again.
     `max_steps` ends the run early, to fit a maintenance window. `archive_path` names another archive than the
     deployment's own, such as a compacted one.
     """
     tables = settings.tables(spark)
     users = tables.users.read_required()
     archive = read_archive(spark, archive_path or settings.archive)
-    finished = finished_hours(spark, settings)
+    finished = settings.finished_hours(spark)
 
     hours = _archived_hours(archive)
     if start:
@@ -108,9 +101,19 @@ def _process(
     # History mirrors the archive's folders, as in the one-hour job. A row in no hour's folder goes by its own time.
     filed = archive.where(step.holds(folder))
     unfiled = archive.where(folder.isNull() & is_sent).withColumns(hour_folder())
-    run_together(
-        spark,
-        lambda: append_missing(tables.metrics_hourly, hourly_totals(sent, users)),
-        lambda: append_missing(tables.quota_breaches, quota_breaches(sent, users)),
-        lambda: overwrite_hours(filed.unionByName(unfiled), settings.historical),
-    )
+    period = Period.of_windows(step.hours, HOUR)
+    with totals_and_breaches(sent, users) as (totals, breaches):
+        run_together(
+            spark,
+            lambda: _write_whole(tables.metrics_hourly, totals, period),
+            lambda: _write_whole(tables.quota_breaches, breaches, period),
+            lambda: overwrite_hours(filed.unionByName(unfiled), settings.historical),
+        )
+
+
+def _write_whole(table: Table, rows: DataFrame, period: Period) -> None:
+    """Write rows that must be the only ones of their keys. Where the period is still empty, appending does that."""
+    if table.read(period).isEmpty():
+        table.append(rows)
+    else:
+        replace_matching(table, rows)

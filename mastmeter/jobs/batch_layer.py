@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from mastmeter.config import Settings
 from mastmeter.functions.clock import HOUR, epoch_seconds, window_start
+from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import append_missing
-from mastmeter.operators.metering import hourly_totals, quota_breaches
-from mastmeter.schemas import METRICS
+from mastmeter.operators.metering import hourly_totals, totals_and_breaches
+from mastmeter.schemas import HOURS, METRICS
 from mastmeter.session import run_together
 from mastmeter.sources.archive import overwrite_hours, read_hour
 from mastmeter.sources.tables import Table
 
 
-def _append_totals(target: Table, folder: DataFrame, users: DataFrame, hour: datetime) -> None:
+def _append_totals(target: Table, totals: DataFrame, hour: datetime) -> None:
     """Append the totals of one hour's folder, unless they are there already.
 
-    A folder can hold misfiled messages of other hours. Their totals are fragments that add to those hours' own rows,
-    so a stored row stands for one of them only if its value is the same too.
+    A folder can hold misfiled messages of other hours, so several folders can each give a fragment of one total. A
+    stored row therefore stands for a new one only if its value is the same too. Once the folder is on the target's
+    ledger, the rows of its own hour are known to be there whatever their values, which late messages may have changed.
     """
-    is_fragment = F.col("timestamp") != window_start(F.lit(epoch_seconds(hour)), HOUR)
-    key = [*METRICS.key, F.when(is_fragment, F.col("value")).alias("fragment")]
-    append_missing(target, hourly_totals(folder, users), key)
+    start = window_start(F.lit(epoch_seconds(hour)), HOUR)
+    folders = target.ledger("folders", HOURS)
+    is_repeat = folders.exists() and not folders.read().where(F.col("hour") == start).isEmpty()
+    is_fragment = (F.col("timestamp") != start) | F.lit(not is_repeat)
+    append_missing(target, totals, [*METRICS.key, F.when(is_fragment, F.col("value")).alias("fragment")])
+    if not is_repeat:
+        folders.append(target.spark.range(1, numPartitions=1).select(start.alias("hour")))
 
 
 def run_hourly_metrics(spark: SparkSession, hour: datetime, archive: str, users: Table, target: Table) -> None:
     """Append the totals of the messages filed under one hour to `target`, and write nothing else."""
-    _append_totals(target, read_hour(spark, archive, hour), users.read_required(), hour)
+    _append_totals(target, hourly_totals(read_hour(spark, archive, hour), users.read_required()), hour)
 
 
 def run_batch_layer(spark: SparkSession, settings: Settings, hour: datetime, replace_history: bool = False) -> None:
@@ -36,12 +42,15 @@ def run_batch_layer(spark: SparkSession, settings: Settings, hour: datetime, rep
 
     The hour's historical folder is replaced; with `replace_history`, so is the whole historical archive.
     """
-    tables = settings.tables(spark)
-    users = tables.users.read_required()
+    tables, backfilled = settings.tables(spark), settings.finished_hours(spark)
     folder = read_hour(spark, settings.archive, hour)
-    run_together(
-        spark,
-        lambda: _append_totals(tables.metrics_hourly, folder, users, hour),
-        lambda: append_missing(tables.quota_breaches, quota_breaches(folder, users)),
-        lambda: overwrite_hours(folder, settings.historical, replace_history),
-    )
+    with totals_and_breaches(folder, tables.users.read_required()) as (totals, breaches):
+        if backfilled.exists():
+            # A backfill's totals are whole, so no fragment may be added to them.
+            totals = lookup(totals, backfilled.read().toDF("timestamp"), "timestamp", "left_anti")
+        run_together(
+            spark,
+            lambda: _append_totals(tables.metrics_hourly, totals, hour),
+            lambda: append_missing(tables.quota_breaches, breaches),
+            lambda: overwrite_hours(folder, settings.historical, replace_history),
+        )

@@ -1,12 +1,14 @@
 """Graph algorithms as joins. Every pass is written to shared storage, so a lost executor costs one pass at most."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastmeter.operators.joins import lookup
+from mastmeter.operators.joins import broadcast_limit, lookup, row_bytes
 from mastmeter.sources.scratch import Steps, materialize
 
-_WALK_STEPS_PER_PASS = 8
+_WALK_STEPS_PER_PASS = 6
 
 
 def undirected(links: DataFrame) -> DataFrame:
@@ -20,15 +22,24 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"), "weight")
 
 
-def follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def has_few_nodes(links: DataFrame) -> bool:
+    """Whether any table that pairs each linked node with another one is sure to fit a broadcast.
+
+    Contraction only removes nodes, so this is measured once and then holds for all passes.
+    """
+    count, widest = links.agg(F.count("*"), F.max(F.greatest(row_bytes("a"), row_bytes("b")))).first()
+    return (2 * count) * (2 * (widest or 0)) <= broadcast_limit(links.sparkSession)
+
+
+def follow(rows: DataFrame, column: str, leaders: DataFrame, small: bool = False) -> DataFrame:
     """Replace the nodes in a column by their leaders, where `leaders` (node, leader) has one."""
-    led = lookup(rows, leaders.toDF(column, "_leader"), column, "left")
+    led = lookup(rows, leaders.toDF(column, "_leader"), column, "left", small)
     return led.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
-def contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def contract(links: DataFrame, leaders: DataFrame, small: bool = False) -> DataFrame:
     """The links that remain when all nodes with the same leader become one node."""
-    return undirected(follow(follow(links, "a", leaders), "b", leaders))
+    return undirected(follow(follow(links, "a", leaders, small), "b", leaders, small))
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -40,22 +51,25 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """
     with Steps(rows.sparkSession, "components") as steps:
         remaining = steps.save(undirected(links.toDF("a", "b").withColumn("weight", F.lit(1))))
+        small = has_few_nodes(remaining)
         passes = []
         while not remaining.isEmpty():
             passes.append(steps.save(_lowest_hash_nearby(remaining, seed=len(passes))))
-            remaining = steps.save(contract(remaining, passes[-1]))
+            remaining = steps.save(contract(remaining, passes[-1], small))
 
         # Going from the last pass back to the first, each join is only as large as the graph was then.
         roots = passes.pop() if passes else remaining.select("a", "b").toDF("node", "leader")
         while passes:
-            roots = steps.save(follow(passes.pop(), "leader", roots))
-        names = follow(roots, "leader", roots.groupBy("leader").agg(F.min("node")))
-        return materialize(follow(rows.withColumn("component", F.col(node)), "component", names), "components")
+            roots = follow(passes.pop(), "leader", roots, small)
+            if not small or not passes:
+                roots = steps.save(roots)
+        names = follow(roots, "leader", roots.groupBy("leader").agg(F.min("node")), small)
+        return materialize(follow(rows.withColumn("component", F.col(node)), "component", names, small), "components")
 
 
 def _lowest_hash_nearby(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("node"))
+    def ticket(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed).cast("string"), name).alias("hash"), F.col(name).alias("node"))
 
     lowest = F.min(F.least(ticket("node"), ticket("neighbour")))
     return both_ways(links).groupBy("node").agg(lowest["node"].alias("leader"))
@@ -65,25 +79,44 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleranc
     """The PageRank (node, score) of a one-column table of nodes with directed edges (source, target, weight).
 
     The iteration solves visits = 1 + damping * inflow and scales to a sum of 1 at the end, which equals letting dead
-    ends jump anywhere but needs no global sum on the way. If no node's visits moved by more than d in the last step,
-    all are within a share d of their limit; scaling can double that. So every score is within `tolerance`.
+    ends jump anywhere but needs no global sum on the way. If no node misses its equation by more than d, all are
+    within a share d of their limit; scaling can double that. So every score is within `tolerance`.
+
+    Steps overshoot (second-order Richardson iteration), which takes a third as many where most edges have a
+    counterpart in the other direction. On one-way cycles it can swing up, and then plain steps take over.
     """
     nodes, edges = nodes.toDF("node"), edges.toDF("node", "target", "weight")
     outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
     moves = lookup(edges, outflow, "node").select("node", "target", (F.col("weight") / F.col("outflow")).alias("share"))
-    # A loop that carries nothing keeps nodes without inflow in the result, and hands each its own last value.
+    # A loop that carries nothing keeps nodes without inflow in the result, and hands each its own last values.
     loops = nodes.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"))
-    visits_next = (1 + damping * F.sum(F.col("share") * F.col("visits"))).alias("visits")
-    visits_before = F.max(F.when(F.col("node") == F.col("target"), F.col("visits"))).alias("before")
 
     with Steps(nodes.sparkSession, "pagerank") as steps:
         walk = steps.save(moves.unionByName(loops))
-        state = steps.save(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
-        moved = total = 1.0
-        while moved is not None and moved > tolerance / (2 + tolerance):
+        start = F.lit(1 / (1 - damping))
+        state = walk.where("share = 0 AND node = target").select("node", start.alias("visits"), start.alias("before"))
+        overshoot, miss, total = 2 / (1 + math.sqrt(1 - damping**2)), math.inf, 1.0
+        while miss > tolerance / (2 + tolerance):
+            step = _walk_step(damping, overshoot)
             for _ in range(_WALK_STEPS_PER_PASS):
-                state = walk.join(state, "node").groupBy("target").agg(visits_next, visits_before)
-                state = state.withColumnRenamed("target", "node")
+                state = walk.join(state, "node").groupBy("target").agg(*step).withColumnRenamed("target", "node")
             state = steps.save(state)
-            moved, total = state.agg(F.max(F.abs(F.col("visits") - F.col("before"))), F.sum("visits")).first()
-        return materialize(state.select("node", (F.col("visits") / total).alias("score")), "pagerank")
+            plain_steps_would_reach = miss * damping**_WALK_STEPS_PER_PASS
+            miss, total = state.agg(F.coalesce(F.max("miss"), F.lit(0.0)), F.sum("before")).first()
+            if miss > plain_steps_would_reach:
+                overshoot = 1.0
+        return materialize(state.select("node", (F.col("before") / total).alias("score")), "pagerank")
+
+
+def _walk_step(damping: float, overshoot: float) -> list[Column]:
+    """Aggregate a node's next `visits`, its visits `before` this step, and by how much those `miss` their equation."""
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("node") == F.col("target"), F.col(name)))
+
+    due = 1 + damping * F.sum(F.col("share") * F.col("visits"))
+    return [
+        (overshoot * due + (1 - overshoot) * own("before")).alias("visits"),
+        own("visits").alias("before"),
+        F.abs(due - own("visits")).alias("miss"),
+    ]

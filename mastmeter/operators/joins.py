@@ -3,12 +3,15 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key with at least this share of the rows is salted. Lesser skew is left to adaptive execution.
 HOT_SHARE = 0.01
 
+# Hot keys are looked for in this share of the rows. That decides only how the work is spread, never what it yields.
+_PROBED_SHARE = 0.01
+
 _BYTES_PER_FIELD = 16
 
 
@@ -17,31 +20,39 @@ def stream_salts(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.mastmeter.streamSalts", "16"))
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes, negative if nothing may be broadcast."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def row_bytes(*columns: str) -> Column:
+    """About the memory that these columns of a row take."""
+    return F.octet_length(F.struct(*columns).cast("string")) + _BYTES_PER_FIELD * len(columns)
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(row_bytes(*rows.columns))).first()[0] or 0
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows, measured uncompressed, are within the session's broadcast threshold.
 
     Spark's own estimate won't do: a database table has none, and a Parquet file can be far smaller than its rows.
     """
-    limit = _broadcast_limit(rows.sparkSession)
-    if limit < 0:
-        return False
-    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + _BYTES_PER_FIELD * len(rows.columns)
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    limit = broadcast_limit(rows.sparkSession)
+    return limit >= 0 and measured_bytes(rows) <= limit
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", small: bool = False) -> DataFrame:
     """Equi-join of a large, possibly skewed or streaming input with a dimension of any size.
 
     `how` is inner, left, left_semi or left_anti. The result has the columns of `facts`, then the dimension's others.
-    A dimension that is measured to be small is broadcast; a larger one gets a salted shuffle join.
+    A dimension that is measured to be small is broadcast; a larger one gets a salted shuffle join. `small` spares
+    the measuring where the caller has found an upper bound of the dimension's size to be within `broadcast_limit`.
     """
-    if fits_broadcast(dimension):
+    if small or fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), key, how)
     else:
         joined = _salted_join(facts, dimension, key, how)
@@ -55,7 +66,8 @@ def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) ->
         # Nobody knows which key of a stream will turn hot, so all are spread, and less widely.
         ways = F.lit(stream_salts(spark))
     else:
-        hot = facts.select(F.xxhash64(key).alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+        probed = facts.select(key).sample(_PROBED_SHARE, seed=0).select(F.xxhash64(key).alias("key"))
+        hot = probed.freqItems(["key"], HOT_SHARE).first()[0]
         ways = F.when(F.xxhash64(key).isin(hot), int(spark.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
     # The input partition parts identical rows. Unlike a random number, it is the same when a lost task is rerun.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways))

@@ -4,14 +4,16 @@ The user table has no key, and a message counts once for every row with its send
 multiplying, so that a user who is listed many times never multiplies the messages themselves.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import HOUR, floor_to, has_time, window_start
 from mastmeter.operators.joins import lookup
-from mastmeter.schemas import MESSAGE, METRIC_FIELDS, METRICS, QUOTA_BREACHES, USERS
+from mastmeter.schemas import MESSAGE, METRIC_FIELDS, METRICS, QUOTA_BREACHES, USER_TOTAL, USERS
+from mastmeter.sources.scratch import cached
 
 
 def timed(messages: DataFrame, *required: str) -> DataFrame:
@@ -87,7 +89,11 @@ def quota_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     Users who share both address and quota are added together; those who share only the address stay apart.
     """
-    charged = weigh_by_copies(usage_by_hour(messages).join(quota_accounts(users), "id"))
+    return _over_quota(usage_by_hour(messages), users)
+
+
+def _over_quota(user_hours: DataFrame, users: DataFrame) -> DataFrame:
+    charged = weigh_by_copies(user_hours.join(quota_accounts(users), "id"))
     return (
         charged.groupBy("email", "quota", F.timestamp_seconds("hour").alias("timestamp"))
         .agg(F.sum("bytes").alias("usage"))
@@ -96,6 +102,20 @@ def quota_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def totals_and_breaches(messages: DataFrame, users: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Give `hourly_totals` and `quota_breaches` from one pass over the messages, whose sums are kept for the block."""
+    known = lookup(timed(messages, "id"), user_copies(users), "id").withColumn("hour", floor_to("timestamp", HOUR))
+    sums = (
+        by_metric(known, "hour", "bytes", "copies")
+        .groupBy("hour", "type", "id")
+        .agg(F.sum(F.col("bytes") * F.col("copies")).alias("value"), F.sum("bytes").alias("bytes"))
+    )
+    with cached(sums):
+        totals = sums.withColumn("timestamp", F.timestamp_seconds("hour")).select(METRICS.schema.names)
+        yield totals, _over_quota(sums.where(F.col("type") == USER_TOTAL), users)
+
+
 def combined_totals(archived: DataFrame, recent: DataFrame, users: DataFrame, period: Column) -> DataFrame:
     """Metered bytes per `period`, `id` and `type` from two sets of messages: `archived`, `recent` and both (`value`).
 

@@ -4,11 +4,13 @@ The method is that of Aydin, Bateni and Mirrokni, "Distributed Balanced Partitio
 put the nodes on a line on which closely linked ones stand together, cut the line evenly, and improve the borders.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastmeter.functions.numbers import sum_or_zero
-from mastmeter.operators.graph import both_ways, contract, follow, undirected
+from mastmeter.operators.graph import both_ways, contract, follow, has_few_nodes, undirected
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.sequences import with_running_total
 from mastmeter.sources.scratch import Steps, materialize
@@ -21,41 +23,51 @@ def balanced_parts(nodes: DataFrame, links: DataFrame, parts: int, slack: float
     """
     with Steps(nodes.sparkSession, "partitioning") as steps:
         nodes, links = steps.save(nodes), steps.save(undirected(links))
-        mean = (nodes.agg(F.sum("load")).first()[0] or parts) / parts
-        assigned = steps.save(_cut_line(_with_line_position(nodes, links, steps), parts, mean, steps))
+        line = _with_line_position(nodes, links, steps)
+        assigned = steps.save(_cut_line(line, parts, steps))
         for number in range(passes):
-            moves = _border_moves(assigned, links, upwards=number % 2 == 0)
-            assigned = steps.save(_apply_moves(assigned, moves, mean * (1 - slack), mean * (1 + slack)))
+            moves = steps.save(_border_moves(assigned, links, upwards=number % 2 == 0))
+            if not moves.isEmpty():
+                assigned = steps.save(_apply_moves(assigned, moves, parts, slack, steps))
         return materialize(assigned, "parts")
 
 
 def _with_line_position(nodes: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
     """Add `path`: a node's clusters from the widest to the node itself. Sorting by it keeps clusters together."""
-    levels = []
-    while not links.isEmpty():
-        levels.append(steps.save(_strongest_ties(links, steps)))
-        links = steps.save(contract(links, levels[-1]))
+    small = has_few_nodes(links)
     placed = nodes.withColumns({"cluster": F.col("node"), "path": F.array("node")})
-    for leaders in levels:
-        placed = follow(placed, "cluster", leaders).withColumn("path", F.array_prepend("path", F.col("cluster")))
+    while not links.isEmpty():
+        leaders = steps.save(_strongest_ties(links, steps, small))
+        links = steps.save(contract(links, leaders, small))
+        placed = follow(placed, "cluster", leaders, small).withColumn("path", F.array_prepend("path", F.col("cluster")))
+        if not small or links.isEmpty():
+            placed = steps.save(placed)
     return placed.drop("cluster")
 
 
-def _strongest_ties(links: DataFrame, steps: Steps) -> DataFrame:
+def _strongest_ties(links: DataFrame, steps: Steps, small: bool) -> DataFrame:
     """Cluster (node, leader) by following each node's heaviest link, which leads to a pair that choose each other."""
     strength = F.struct("weight", F.least("node", "neighbour"), F.greatest("node", "neighbour"))
     choices = steps.save(both_ways(links).groupBy("node").agg(F.max_by("neighbour", strength).alias("leader")))
-    near = follow(follow(choices, "leader", choices), "leader", choices)
-    pair = follow(near.withColumn("partner", F.col("leader")), "partner", choices)
+    near = follow(follow(choices, "leader", choices, small), "leader", choices, small)
+    pair = follow(near.withColumn("partner", F.col("leader")), "partner", choices, small)
     return pair.select("node", F.least("leader", "partner").alias("leader"))
 
 
-def _cut_line(placed: DataFrame, parts: int, mean: float, steps: Steps) -> DataFrame:
-    """Each node goes to the part in which the middle of its load falls."""
-    stretches = placed.repartitionByRange("path").withColumn("stretch", F.spark_partition_id())
-    line = with_running_total(steps.save(stretches), [], "path", F.col("stretch"), "load")
-    middle = F.col("running_total") - F.col("load") / 2
-    return line.select("node", "load", F.least(F.floor(middle / mean), F.lit(parts - 1)).cast("int").alias("part"))
+def _loads_by(rows: DataFrame, number: str, count: int = 0) -> list[int]:
+    """The summed loads for each value from 0 of a column that numbers a few groups, such as parts or tasks."""
+    loads = dict(rows.groupBy(number).sum("load").collect())
+    return [loads.get(value, 0) for value in range(max(count, max(loads, default=0) + 1))]
+
+
+def _cut_line(placed: DataFrame, parts: int, steps: Steps) -> DataFrame:
+    """Each node goes to the part in which the middle of its load falls. Tasks add up their own stretch of the line."""
+    stretches = steps.save(placed.repartitionByRange("path").withColumn("stretch", F.spark_partition_id()))
+    *begins, total = accumulate(_loads_by(stretches, "stretch"), initial=0)
+    along = F.sum("load").over(Window.partitionBy("stretch").orderBy("path"))
+    middle = F.lit([float(begin) for begin in begins])[F.col("stretch")] + along - F.col("load") / 2
+    part = F.least(F.floor(middle / max(total, 1) * parts), F.lit(parts - 1)).cast("int")
+    return stretches.select("node", "load", part.alias("part"))
 
 
 def _border_moves(assigned: DataFrame, links: DataFrame, upwards: bool) -> DataFrame:
@@ -78,16 +90,20 @@ def _border_moves(assigned: DataFrame, links: DataFrame, upwards: bool) -> DataF
     )
 
 
-def _apply_moves(assigned: DataFrame, moves: DataFrame, least: float, most: float) -> DataFrame:
-    """Make the best moves, as far as no part's load is taken above `most` or below `least`."""
-    loads = dict(assigned.groupBy("part").sum("load").collect())
+def _apply_moves(assigned: DataFrame, moves: DataFrame, parts: int, slack: float, steps: Steps) -> DataFrame:
+    """Make the best moves, as far as no part's load is taken further than `slack` from the mean."""
+    loads = _loads_by(assigned, "part", parts)
+    mean = sum(loads) / parts
 
     def load_of(part: str) -> Column:
-        return F.lit([float(loads.get(number, 0)) for number in range(max(loads, default=0) + 1)])[F.col(part)]
+        return F.lit([float(load) for load in loads])[F.col(part)]
+
+    def while_there_is_room(queue: DataFrame, side: str, room: Column) -> DataFrame:
+        queue = queue.where(F.col("load") <= room).withColumn("turn", F.struct(-F.col("gain"), "node"))
+        served = with_running_total(queue, [side], "turn", -F.col("gain"), "load")
+        return served.where(F.col("running_total") <= room).drop("turn", "running_total")
 
-    for side, room in (("to", most - load_of("to")), ("part", load_of("part") - least)):
-        queue = moves.where(F.col("load") <= room).withColumn("turn", F.struct(-F.col("gain"), "node"))
-        moves = with_running_total(queue, [side], "turn", -F.col("gain"), "load")
-        moves = moves.where(F.col("running_total") <= room).drop("turn", "running_total")
-    moved = assigned.join(moves.select("node", "to"), "node", "left")
+    admitted = steps.save(while_there_is_room(moves, "to", mean * (1 + slack) - load_of("to")))
+    released = while_there_is_room(admitted, "part", load_of("part") - mean * (1 - slack))
+    moved = assigned.join(released.select("node", "to"), "node", "left")
     return moved.select("node", "load", F.coalesce("to", "part").alias("part"))

@@ -57,7 +57,8 @@ def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
     Beside its `area` and `bytes`, an antenna's row tells how many of its handovers stay inside or cross a border.
     """
     flows = materialize(_flows(messages), "flows")
-    traffic = messages.groupBy(F.col("antenna_id").alias("node")).agg(sum_or_zero("bytes").alias("bytes")).dropna()
+    traffic = messages.groupBy(F.col("antenna_id").alias("node")).agg(sum_or_zero("bytes").alias("bytes"))
+    traffic = materialize(traffic.dropna(), "traffic")
     parts = balanced_parts(traffic.select("node", F.greatest("bytes", F.lit(1)).alias("load")), flows, areas)
 
     beyond = parts.select(F.col("node").alias("neighbour"), F.col("part").alias("other"))

@@ -82,6 +82,7 @@ METRICS = TableSpec(
     key=("timestamp", "id", "type"),
     time_column="timestamp",
 )
+HOURS = TableSpec(columns(hour=INSTANT), key=("hour",))
 QUOTA_BREACHES = TableSpec(
     columns(email=TEXT, usage=LONG, quota=LONG, timestamp=INSTANT),
     key=("email", "quota", "timestamp"),

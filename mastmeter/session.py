@@ -17,13 +17,13 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# A local disk lists folders faster than a Spark job can start, renames atomically and keeps checksums of its own.
-_LOCAL_DISK_SETTINGS = {
+_LOCAL_SETTINGS = {
+    # A local disk lists folders faster than a Spark job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
+    # On little data, compiling takes longer than running. Micro-batches and passes repeat their code, so keep it.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -35,7 +35,7 @@ def cluster_session(name: str) -> SparkSession:
 def local_session(name: str, cores: int, settings: Mapping[str, str] | None = None, memory: str = "8g") -> SparkSession:
     """A session on this machine alone, for trials and tests."""
     sizes = {"spark.sql.shuffle.partitions": str(cores), "spark.driver.memory": memory}
-    local = {**_SETTINGS, **_LOCAL_DISK_SETTINGS, **sizes, **(settings or {})}
+    local = {**_SETTINGS, **_LOCAL_SETTINGS, **sizes, **(settings or {})}
     return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=local).getOrCreate()
 
 

@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import epoch_seconds
+from mastmeter.functions.clock import DAY, epoch_seconds, folder_start
 from mastmeter.schemas import ARCHIVE, HOUR_FOLDER
 from mastmeter.sources import files
 
@@ -41,6 +41,16 @@ def read_hour(spark: SparkSession, path: str, hour: datetime) -> DataFrame:
     return spark.read.schema(ARCHIVE).option("basePath", path).parquet(folder)
 
 
+def sent_between(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The messages timed from `start` to before `end`.
+
+    A writer in another time zone misfiles by less than a day, so folders that are further away aren't opened.
+    """
+    first, after = epoch_seconds(start), epoch_seconds(end)
+    is_near = F.coalesce(folder_start().between(first - DAY, after + DAY), F.lit(True))
+    return archive.where(is_near & F.col("timestamp").between(first, after - 1))
+
+
 def write_archive(rows: DataFrame, path: str, rows_per_file: int = files.ROWS_PER_FILE) -> None:
     """Write a new archive at a path that must not exist yet."""
     files.folder_writer(rows.select(ARCHIVE.names), HOUR_FOLDER.names, rows_per_file).parquet(path)

@@ -13,6 +13,12 @@ def locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether a path is on a disk of the operating system, rather than in HDFS or an object store."""
+    system, _ = locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, located = locate(spark, path)
     return system.exists(located)

@@ -1,7 +1,7 @@
 """The table interface that jobs read and write, and its implementation on Parquet folders."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -39,6 +39,15 @@ class Period:
             return cls((tuple(seconds.agg(*bounds).first()),))
         return cls(tuple(sorted((start, end) for _, start, end in days)))
 
+    @classmethod
+    def of_windows(cls, starts: Iterable[int], width: int) -> "Period":
+        """The period made up of windows of `width` seconds."""
+        spans: list[tuple[int, int]] = []
+        for start in sorted(starts):
+            first = spans.pop()[0] if spans and spans[-1][1] == start else start
+            spans.append((first, start + width))
+        return cls(tuple(spans) if len(spans) <= _MAX_SPANS else ((spans[0][0], spans[-1][1]),))
+
     def __bool__(self) -> bool:
         return bool(self.spans)
 
@@ -81,6 +90,10 @@ class Table(ABC):
     def overwrite_days(self, days: Period, rows: DataFrame) -> None:
         """Make `rows` the whole content of some UTC days. The rows may come from the table, but can't empty a day."""
 
+    @abstractmethod
+    def ledger(self, label: str, spec: TableSpec) -> "Table":
+        """A further table in the same store, for records of what has been written to this one."""
+
     def read_required(self) -> DataFrame:
         """Like `read`, for an input without which a job would quietly produce nothing."""
         if not self.exists():
@@ -140,6 +153,10 @@ class ParquetTable(Table):
             raise ValueError(f"{self.path} holds files outside day folders, whose rows can't be replaced")
         files.overwrite_folders(self._with_day(rows), self.path, [_DAY_FOLDER])
 
+    def ledger(self, label: str, spec: TableSpec) -> "ParquetTable":
+        # Readers of Parquet skip folders whose name begins with an underscore.
+        return ParquetTable(self.spark, f"{self.path}/_ledgers/{label}", spec)
+
     def _create_empty(self) -> None:
         # One file without rows carries the schema. It lies in a day folder if the other files will.
         folder = f"{self.path}/{_DAY_FOLDER}=1970-01-01" if self.spec.time_column else self.path

@@ -46,6 +46,11 @@ class KafkaTopic:
         options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.source_options()}
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
 
+    def records(self, spark: SparkSession) -> DataFrame:
+        """All that the topic holds now."""
+        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.source_options()}
+        return from_kafka_rows(spark.read.format("kafka").options(**options | {"startingOffsets": "earliest"}).load())
+
     def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
         """How many records a stream has yet to read, going by the offsets in its progress report."""
         newest = json.loads(source.latestOffset).get(self.name, {})

@@ -10,6 +10,7 @@ from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from mastmeter.operators.merge import append_missing
 from mastmeter.session import session_settings
+from mastmeter.sources import files
 from mastmeter.sources.tables import Table
 
 _POLL_SECONDS = 1
@@ -25,6 +26,14 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# For restart state on a mounted disk, which renames atomically and for which Hadoop keeps checksums of its own.
+_MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -32,15 +41,18 @@ class StreamRun:
 
     Without `trigger_seconds` it works off what the source holds and ends; a later start goes on from `checkpoint`.
     `state_partitions` is fixed by the first start. It defaults to the session's shuffle partitions where those are
-    set, and else to the number of cores.
+    set, and else to the number of cores. `after_batch` is called whenever `each_batch` has handled a micro-batch.
     """
 
     checkpoint: str
     trigger_seconds: float | None = None
     state_partitions: int | None = None
+    after_batch: Callable[[], None] | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        if files.is_mounted(spark, self.checkpoint):
+            defaults |= _MOUNTED_DISK_DEFAULTS
         settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
@@ -55,7 +67,13 @@ class StreamRun:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand every micro-batch and its id to `handle`, which must cope with getting the last one twice."""
-        return self.start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            if self.after_batch:
+                self.after_batch()
+
+        return self.start(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(process))
 
     def append_once(self, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append a stream's final rows to a table. A replayed or half-written micro-batch leaves no duplicates."""

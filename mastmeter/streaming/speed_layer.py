@@ -3,7 +3,6 @@
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,12 +13,12 @@ from mastmeter.config import Settings
 from mastmeter.functions.clock import FIVE_MINUTES, hour_folder
 from mastmeter.operators.decode import decode
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.merge import append_missing
 from mastmeter.operators.metering import byte_totals, timed, user_copies, weigh_by_copies
 from mastmeter.schemas import HOUR_FOLDER, MESSAGE
 from mastmeter.sources.files import ROWS_PER_FILE
 from mastmeter.streaming.intake import event_window, watermarked
-from mastmeter.streaming.runner import Watcher, supervise
+from mastmeter.streaming.runner import Watcher
+from mastmeter.streaming.user_table import following_users, run_streams
 
 log = logging.getLogger(__name__)
 
@@ -41,23 +40,8 @@ def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
 
 def start_metrics(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Start the stream that appends each closed window once to the 5-minute table. New users need no restart."""
-    tables = settings.tables(spark)
-    users = tables.users.read_required()
-
-    def write(closed: DataFrame, _: int) -> None:
-        append_missing(tables.metrics_5m, closed)
-        _list_again(users)
-
-    totals = five_minute_totals(settings.record_stream(spark), users)
-    return settings.stream_run("metrics").each_batch(totals, write)
-
-
-def _list_again(users: DataFrame) -> None:
-    """Let the next micro-batch see new files. Spark reads a static table anew each time, but lists it only once."""
-    view = f"users_{uuid4().hex}"
-    users.createTempView(view)
-    users.sparkSession.catalog.refreshTable(view)
-    users.sparkSession.catalog.dropTempView(view)
+    users, run = following_users(spark, settings, "metrics")
+    return run.append_once(five_minute_totals(settings.record_stream(spark), users), settings.tables(spark).metrics_5m)
 
 
 def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -104,6 +88,6 @@ def run_speed_layer(spark: SparkSession, settings: Settings, watchers: Sequence[
     """Run the metric and archive streams until they end or one fails, and return the sums of their `batch_counts`."""
     tally = _Tally()
     streams = {"metrics": lambda: start_metrics(spark, settings), "archive": lambda: start_archive(spark, settings)}
-    supervise(streams, [tally, *watchers])
+    run_streams(spark, settings, streams, [tally, *watchers])
     log.info("the speed layer ended with these counts: %s", dict(tally.counts))
     return tally.counts

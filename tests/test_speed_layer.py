@@ -1,12 +1,15 @@
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from mastmeter.schemas import APP_TOTAL, METRIC_FIELDS, QUOTA_BREACHES, USER_TOTAL, USERS
+from mastmeter.session import session_settings
 from mastmeter.sources.archive import read_archive, read_hour
+from mastmeter.streaming import user_table
 from mastmeter.streaming.health import HEALTH, HealthLog
 from mastmeter.streaming.runner import catch_up
 from mastmeter.streaming.speed_layer import run_speed_layer, start_archive, start_metrics
@@ -67,6 +70,30 @@ def test_a_new_user_is_metered_without_a_restart(spark, any_settings, inbox):
     assert_rows(totals(spark, any_settings, USER_TOTAL), [(T, "ann", 2), (T, "bob", 4)])
 
 
+def test_streams_stop_broadcasting_a_user_table_that_has_outgrown_it(spark, settings, inbox, monkeypatch):
+    class Finished(Exception):
+        pass
+
+    def on_batch(stream, progress):
+        if len(started) == 1 and progress.batchId == 0:
+            add_users(spark, settings, *(user(f"user{number}") for number in range(100)))
+        elif len(started) == 2 and not totals(spark, settings).isEmpty():
+            raise Finished
+
+    def start():
+        started.append(start_metrics(spark, settings))
+        inbox.deliver(message(T, len(started), id="ann"), message(T + 180 * len(started)))
+        return started[-1]
+
+    started, settings = [], replace(settings, trigger_seconds=0)
+    monkeypatch.setattr(user_table, "RECHECK_SECONDS", 0)
+    add_users(spark, settings, user())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}), pytest.raises(Finished):
+        user_table.run_streams(spark, settings, {"metrics": start}, [SimpleNamespace(on_batch=on_batch)])
+    assert ["Broadcast" in query._jsq.explainInternal(False) for query in started] == [True, False]
+    assert_rows(totals(spark, settings), [(T, "chat", 4)])
+
+
 def test_readers_see_only_the_files_that_the_stream_committed(spark, settings, inbox):
     inbox.deliver(message(T), message(T + 3600), b"junk")
     start_archive(spark, settings).awaitTermination()

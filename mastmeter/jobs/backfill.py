@@ -53,7 +53,8 @@ def run_backfill(
         pending = hours.join(finished.read().select(F.unix_seconds("hour").alias("start")), "start", "left_anti")
         for step in islice(_steps(pending, hours_per_step), max_steps):
             _process(spark, settings, tables, archive, users, step)
-            finished.append(hours.where(step.holds(F.col("start"))).select(F.timestamp_seconds("start").alias("hour")))
+            processed = hours.where(F.col("start").isin(step.hours))
+            finished.append(processed.select(F.timestamp_seconds("start").alias("hour")))
             done += len(step.hours)
             log.info("backfill has finished %d hours", done)
     return done
@@ -99,7 +100,7 @@ def _process(
     folder, is_sent = folder_start(), step.holds(F.col("timestamp"))
     sent = archive.where(F.coalesce(folder.between(step.first_folder, step.last_folder), F.lit(True)) & is_sent)
     # History mirrors the archive's folders, as in the one-hour job. A row in no hour's folder goes by its own time.
-    filed = archive.where(step.holds(folder))
+    filed = archive.where(folder.isin(step.hours))
     unfiled = archive.where(folder.isNull() & is_sent).withColumns(hour_folder())
     period = Period.of_windows(step.hours, HOUR)
     with totals_and_breaches(sent, users) as (totals, breaches):

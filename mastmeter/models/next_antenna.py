@@ -29,8 +29,8 @@ class Routes:
 
 def fit_routes(seen: DataFrame) -> Routes:
     """Learn from handovers. A destination's score is the user's own count plus its weighted share among all users."""
-    own = seen.groupBy("id", "from_antenna", "to_antenna").agg(F.count("*").alias("own"))
-    flows = materialize(seen.groupBy("from_antenna", "to_antenna").agg(F.count("*").alias("flow")), "flows")
+    own = materialize(seen.groupBy("id", "from_antenna", "to_antenna").agg(F.count("*").alias("own")), "routes")
+    flows = materialize(own.groupBy("from_antenna", "to_antenna").agg(F.sum("own").alias("flow")), "flows")
     crowd = flows.groupBy("from_antenna").agg(
         F.min_by("to_antenna", F.struct(-F.col("flow"), "to_antenna")).alias("usual"),
         F.max("flow").alias("usual_flow"),
@@ -47,7 +47,7 @@ def fit_routes(seen: DataFrame) -> Routes:
     habits = best.where(F.col("to_antenna") != F.col("usual"))
     return Routes(
         crowd.select("from_antenna", "usual"),
-        habits.select("id", "from_antenna", F.col("to_antenna").alias("habitual")),
+        materialize(habits.select("id", "from_antenna", F.col("to_antenna").alias("habitual")), "habits"),
     )
 
 

@@ -1,13 +1,21 @@
 """Graph algorithms as joins. Every pass is written to shared storage, so a lost executor costs one pass at most."""
 
 import math
+from collections.abc import Callable, Iterator
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.operators.joins import broadcast_limit, lookup, row_bytes
+from mastmeter.schemas import LONG, columns
 from mastmeter.sources.scratch import Steps, materialize
 
+# A task holds this many Arrow batches of links at a time, which by default is a million links.
+CHUNKS_IN_MEMORY = 100
+
 _WALK_STEPS_PER_PASS = 6
 
 
@@ -45,16 +53,16 @@ def contract(links: DataFrame, leaders: DataFrame, small: bool = False) -> DataF
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add `component`: the smallest node that each row's node is connected to by `links`, which has two columns.
 
-    In each pass every node joins whichever of itself and its neighbours has the smallest hash, and the graph is
-    contracted. With new hashes each time, even a long chain is gone after a logarithmic number of passes
-    (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020).
+    In each pass every node joins the node with the smallest hash that it reaches over the links of any one task, and
+    the graph is contracted. With new hashes each time, even a long chain is gone after a logarithmic number of passes
+    (randomised contraction: Bögeholz, Brand and Todor, ICDE 2020). Reaching beyond its neighbours saves most of them.
     """
     with Steps(rows.sparkSession, "components") as steps:
         remaining = steps.save(undirected(links.toDF("a", "b").withColumn("weight", F.lit(1))))
         small = has_few_nodes(remaining)
         passes = []
         while not remaining.isEmpty():
-            passes.append(steps.save(_lowest_hash_nearby(remaining, seed=len(passes))))
+            passes.append(steps.save(_lowest_hash_in_reach(remaining, seed=len(passes))))
             remaining = steps.save(contract(remaining, passes[-1], small))
 
         # Going from the last pass back to the first, each join is only as large as the graph was then.
@@ -67,12 +75,37 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         return materialize(follow(rows.withColumn("component", F.col(node)), "component", names, small), "components")
 
 
-def _lowest_hash_nearby(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed).cast("string"), name).alias("hash"), F.col(name).alias("node"))
+def _lowest_hash_in_reach(links: DataFrame, seed: int) -> DataFrame:
+    node = links.schema["a"].dataType
+    hashes = (F.xxhash64(F.lit(seed).cast("string"), end).alias(f"{end}_hash") for end in ("a", "b"))
+    offers = links.select("a", "b", *hashes).mapInArrow(_task_leaders(), columns(node=node, hash=LONG, leader=node))
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
+
+
+def _task_leaders() -> Callable:
+    """For each node of a task's links, the node with the smallest hash that those links connect it to.
+
+    The function is a closure, which Spark ships by value, so executors don't need this package installed.
+    """
 
-    lowest = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return both_ways(links).groupBy("node").agg(lowest["node"].alias("leader"))
+    def lead(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(chunks, CHUNKS_IN_MEMORY)):
+            links = pa.Table.from_batches(held)
+            ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks).dictionary_encode()
+            hashes = np.empty(len(ends.dictionary), np.int64)
+            hashes[ends.indices] = np.concatenate([links["a_hash"], links["b_hash"]])
+            by_hash = hashes.argsort()
+            a, b = np.split(by_hash.argsort()[ends.indices], 2)
+
+            root = np.arange(len(hashes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            nodes = ends.dictionary.take(by_hash)
+            yield pa.record_batch({"node": nodes, "hash": hashes[by_hash][root], "leader": nodes.take(root)})
+
+    return lead
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:

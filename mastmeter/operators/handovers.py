@@ -19,12 +19,14 @@ def handovers(messages: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     width = 6 * max_gap
     time = F.col("timestamp")
     blocks = F.sequence(floor_to(time, width), floor_to(time + max_gap, width), F.lit(width))
-    in_order = Window.partitionBy("id", "block").orderBy(time, "antenna_id")
+    # Leading with a hash lets the sort settle most comparisons on one number.
+    in_order = Window.partitionBy("hash", "id", "block").orderBy(time, "antenna_id")
     return (
         timed(messages, "id", "antenna_id")
         .select("id", time, "antenna_id")
         .distinct()
         .withColumn("block", F.explode(blocks))
+        .withColumn("hash", F.xxhash64("id", "block"))
         .withColumns({"from_antenna": F.lag("antenna_id").over(in_order), "gap": time - F.lag(time).over(in_order)})
         .where((time >= F.col("block")) & (F.col("gap") <= max_gap) & (F.col("from_antenna") != F.col("antenna_id")))
         .select("id", time, "from_antenna", F.col("antenna_id").alias("to_antenna"), "gap")

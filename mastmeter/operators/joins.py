@@ -1,23 +1,27 @@
 """Joins that hold up when a table outgrows a broadcast and one key holds much of the data."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key with at least this share of the rows is salted. Lesser skew is left to adaptive execution.
-HOT_SHARE = 0.01
+# A key is hot if its rows would fill more than this many tasks of an even shuffle.
+HOT_TASKS = 0.5
 
 # Hot keys are looked for in this share of the rows. That decides only how the work is spread, never what it yields.
 _PROBED_SHARE = 0.01
 
-_BYTES_PER_FIELD = 16
+# So many keys are salted at most. Any other holds under a thousandth of the rows, and is left to adaptive execution.
+_MAX_HOT_KEYS = 1000
+
+# Salts land on tasks by their hash, so it takes several for each task to load all about evenly.
+_SALTS_PER_TASK = 4
 
+_BYTES_PER_FIELD = 16
 
-def stream_salts(spark: SparkSession) -> int:
-    """Over how many tasks a streaming join spreads each key."""
-    return int(spark.conf.get("spark.mastmeter.streamSalts", "16"))
+# Gives the `hot_keys` of some facts. It is called only if they have to be shuffled.
+HotKeyFinder = Callable[[], set[int]]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -45,34 +49,66 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and measured_bytes(rows) <= limit
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", small: bool = False) -> DataFrame:
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def probe(rows: DataFrame) -> DataFrame:
+    """Enough of the rows to find their `hot_keys` in."""
+    return rows.sample(_PROBED_SHARE, seed=0)
+
+
+def hot_keys(rows: DataFrame, key: str, tasks: float = HOT_TASKS) -> set[int]:
+    """The hashes of the keys that each hold more rows than `tasks` tasks of an even shuffle would get."""
+    counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
+    greatest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    fair_share = greatest.pop(None, 0) / _shuffle_tasks(rows)
+    return {hashed for hashed, count in greatest.items() if count > tasks * fair_share}
+
+
+def lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    small: bool = False,
+    find_hot: HotKeyFinder | None = None,
+) -> DataFrame:
     """Equi-join of a large, possibly skewed or streaming input with a dimension of any size.
 
     `how` is inner, left, left_semi or left_anti. The result has the columns of `facts`, then the dimension's others.
-    A dimension that is measured to be small is broadcast; a larger one gets a salted shuffle join. `small` spares
-    the measuring where the caller has found an upper bound of the dimension's size to be within `broadcast_limit`.
+    A dimension that is measured to be small is broadcast; a larger one gets a shuffle join with the hot keys salted.
+    `small` spares the measuring where the caller has found an upper bound of the dimension's size to be within
+    `broadcast_limit`. A stream can't be probed for hot keys, so it has to come with `find_hot`.
     """
+    if facts.isStreaming and find_hot is None:
+        raise ValueError("a stream's lookup needs find_hot")
     if small or fits_broadcast(dimension):
         joined = facts.join(F.broadcast(dimension), key, how)
     else:
-        joined = _salted_join(facts, dimension, key, how)
+        hot = find_hot() if find_hot else hot_keys(probe(facts.select(key)), key)
+        joined = _salted_join(facts, dimension, key, how, hot)
     return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
-    """Spread the facts of a hot key over many tasks, each of which gets a copy of that key's dimension rows."""
-    spark = facts.sparkSession
-    if facts.isStreaming:
-        # Nobody knows which key of a stream will turn hot, so all are spread, and less widely.
-        ways = F.lit(stream_salts(spark))
-    else:
-        probed = facts.select(key).sample(_PROBED_SHARE, seed=0).select(F.xxhash64(key).alias("key"))
-        hot = probed.freqItems(["key"], HOT_SHARE).first()[0]
-        ways = F.when(F.xxhash64(key).isin(hot), int(spark.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: set[int]) -> DataFrame:
+    """Spread the facts of a hot key over all tasks, each of which gets a copy of that key's dimension rows."""
+    if not hot:
+        return join_hash_first(facts, dimension, [key], how)
+    ways = F.when(F.xxhash64(key).isin(sorted(hot)), _SALTS_PER_TASK * _shuffle_tasks(facts)).otherwise(1)
     # The input partition parts identical rows. Unlike a random number, it is the same when a lost task is rerun.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    return join_hash_first(salted, copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_hash_first(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join whose sides are sorted by a hash of the keys, which is far quicker than by texts or structs.
+
+    Each key must have the same type on both sides.
+    """
+    left, right = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, ["_hash", *keys], how).drop("_hash")
 
 
 def join_nulls_alike(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

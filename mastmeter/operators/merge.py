@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import DAY
-from mastmeter.operators.joins import lookup
+from mastmeter.operators.joins import join_hash_first, lookup
 from mastmeter.sources.scratch import cached
 from mastmeter.sources.tables import Period, Table
 
@@ -32,7 +32,7 @@ def append_missing(table: Table, rows: DataFrame, key: Key | None = None) -> Non
     key = key or table.spec.key
 
     def append_beside(stored: DataFrame) -> None:
-        table.append(keyed(rows, key).join(distinct_keys(stored, key), KEY, "left_anti"))
+        table.append(join_hash_first(keyed(rows, key), distinct_keys(stored, key), [KEY], "left_anti"))
 
     if not table.exists():
         table.append(rows)

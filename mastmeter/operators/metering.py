@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import HOUR, floor_to, has_time, window_start
-from mastmeter.operators.joins import lookup
+from mastmeter.operators.joins import HotKeyFinder, lookup
 from mastmeter.schemas import MESSAGE, METRIC_FIELDS, METRICS, QUOTA_BREACHES, USER_TOTAL, USERS
 from mastmeter.sources.scratch import cached
 
@@ -28,9 +28,9 @@ def with_id(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull())
 
 
-def enrich(messages: DataFrame, users: DataFrame) -> DataFrame:
+def enrich(messages: DataFrame, users: DataFrame, find_hot: HotKeyFinder | None = None) -> DataFrame:
     """One row per message and user row of the same id: the message's columns, then name, email and quota."""
-    return lookup(with_id(messages), with_id(users).select(USERS.schema.names), "id")
+    return lookup(with_id(messages), with_id(users).select(USERS.schema.names), "id", find_hot=find_hot)
 
 
 def user_copies(users: DataFrame) -> DataFrame:
@@ -42,9 +42,14 @@ def weigh_by_copies(messages: DataFrame) -> DataFrame:
     return messages.withColumn("bytes", F.col("bytes") * F.col("copies")).drop("copies")
 
 
-def metered(messages: DataFrame, users: DataFrame) -> DataFrame:
+def of_known_users(messages: DataFrame, users: DataFrame, find_hot: HotKeyFinder | None = None) -> DataFrame:
+    """The timed messages of known users, each once."""
+    return lookup(timed(messages, "id"), with_id(users).select("id").distinct(), "id", "left_semi", find_hot=find_hot)
+
+
+def metered(messages: DataFrame, users: DataFrame, find_hot: HotKeyFinder | None = None) -> DataFrame:
     """The timed messages of known users, with `bytes` counted once per user row."""
-    return weigh_by_copies(lookup(timed(messages, "id"), user_copies(users), "id"))
+    return weigh_by_copies(lookup(timed(messages, "id"), user_copies(users), "id", find_hot=find_hot))
 
 
 def by_metric(messages: DataFrame, *kept: str, types: Sequence[str] = tuple(METRIC_FIELDS)) -> DataFrame:

@@ -26,6 +26,11 @@ def _folder_sql(hour: str) -> str:
     return sql.metered_sql(f"(SELECT * FROM usage_archive WHERE {folder})")
 
 
+def _file_day_of(hour: str, export: Export, path: str) -> None:
+    """An export's archive is one flat table. Lay out the day's hour folders, from which a job then picks its own."""
+    write_archive(export.archive.where(filed_under(parse_hour(hour), ["year", "month", "day"])), path)
+
+
 def enrich_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived message of a known user with name, email and quota, once per row of that user."""
     export = Export(spark, data_dir)
@@ -47,13 +52,13 @@ QUOTA_BREACHES_SQL = sql.breaches_sql(sql.METERED_ARCHIVE_SQL)
 
 
 def batch_layer_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the archive out in hour folders, run the batch layer for `BATCH_HOUR`, and return its two tables stacked.
+    """Run the batch layer on the folder of `BATCH_HOUR`, and return its hourly totals and quota breaches stacked.
 
     A breach shows as a row of type user_quota_limit, with the email in `id` and the usage in `value`.
     """
     export = Export(spark, data_dir)
     settings = new_deployment(export)
-    write_archive(export.archive, settings.archive)
+    _file_day_of(BATCH_HOUR, export, settings.archive)
     run_batch_layer(spark, settings, parse_hour(BATCH_HOUR))
     tables = settings.tables(spark)
     breaches = tables.quota_breaches.read().withColumnsRenamed({"email": "id", "usage": "value"})
@@ -72,7 +77,7 @@ def batch_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly-metrics command for `LOCAL_BATCH_HOUR`, an hour given at UTC+1, and return its target."""
     export = Export(spark, data_dir)
     archive, target = scratch_folder(spark, "archive"), new_table(spark, "bytes_hourly", METRICS)
-    write_archive(export.archive, archive)
+    _file_day_of(LOCAL_BATCH_HOUR, export, archive)
     tables = ["--users", export.user_table.path, "--target", target.path]
     cli.main(["hourly-metrics", "--hour", LOCAL_BATCH_HOUR, "--archive", archive, *tables], spark)
     return target.read()

@@ -12,9 +12,10 @@ from mastmeter.schemas import METRICS, TableSpec
 from mastmeter.sources.export import Export
 from mastmeter.sources.tables import Table
 from mastmeter.streaming import closures, live_totals, quota_alerts, silence, windows
+from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun
 
-_Job = Callable[[DataFrame, DataFrame, Table, StreamRun], StreamingQuery]
+_Job = Callable[[Intake, Table, StreamRun], StreamingQuery]
 
 
 def _work_off(spark: SparkSession, start: Callable[[Table, StreamRun], StreamingQuery], spec: TableSpec) -> DataFrame:
@@ -24,14 +25,14 @@ def _work_off(spark: SparkSession, start: Callable[[Table, StreamRun], Streaming
 
 
 def _as_one_backlog(export: Export, start: _Job, spec: TableSpec) -> DataFrame:
-    return _work_off(export.spark, partial(start, export.record_stream, export.users), spec)
+    return _work_off(export.spark, partial(start, Intake(export.topic, export.users)), spec)
 
 
 def _with_restart_at_noon(export: Export, start: _Job, spec: TableSpec) -> DataFrame:
     playback = replay(export, TWO_DELIVERIES)
     table, run = new_table(export.spark, "output", spec), new_run(export.spark)
     for _ in playback.deliveries():
-        start(playback.topic.stream(export.spark), export.users, table, run).awaitTermination()
+        start(Intake(playback.topic, export.users), table, run).awaitTermination()
     return table.read()
 
 

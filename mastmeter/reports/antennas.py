@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import DAY, FIVE_MINUTES, HOUR, epoch_seconds, floor_to, utc_day
 from mastmeter.functions.numbers import percentile_within, rank_among_zeros, sum_or_zero, value_at_percent
+from mastmeter.operators.joins import lookup
+from mastmeter.operators.merge import KEY, keyed
 from mastmeter.operators.metering import timed, usage_by_hour
+from mastmeter.sources.scratch import materialize
 
 
 def _five_minute_loads(messages: DataFrame) -> DataFrame:
@@ -35,18 +38,27 @@ def busy_hours(messages: DataFrame) -> DataFrame:
             F.sum("bytes_once").alias("day_bytes"),
         )
     )
-    visits = timed(messages, "antenna_id", "id").select(
-        "antenna_id", floor_to("timestamp", FIVE_MINUTES).alias("slot"), "id"
-    )
+    busiest = materialize(busiest, "busy-hours")
     return (
-        busiest.withColumn("slot", F.explode(F.sequence(start, start + HOUR - step, step)))
-        .join(visits.distinct(), ["antenna_id", "slot"], "left")
-        .groupBy("antenna_id", "day", F.timestamp_seconds(start).alias("busy_start"), "busy_bytes", "day_bytes")
-        .agg(F.count_distinct("id").alias("busy_users"))
+        busiest.join(_users_within(messages, busiest), ["antenna_id", "day"], "left")
+        .withColumns({"busy_start": F.timestamp_seconds(start), "busy_users": F.coalesce("users", F.lit(0))})
         .select("antenna_id", "day", "busy_start", "busy_bytes", "busy_users", "day_bytes")
     )
 
 
+def _users_within(messages: DataFrame, hours: DataFrame) -> DataFrame:
+    """The distinct `users` of each antenna and day in the sixty minutes from that day's `start`."""
+    day = ["antenna_id", "day"]
+    visits = timed(messages, "antenna_id", "id").select("antenna_id", utc_day().alias("day"), "timestamp", "id")
+    return (
+        lookup(keyed(visits, day).drop(*day), keyed(hours, day).select(KEY, "start"), KEY)
+        .where((F.col("timestamp") - F.col("start")).between(0, HOUR - 1))
+        .select(f"{KEY}.*", "id")
+        .groupBy(day)
+        .agg(F.count_distinct("id").alias("users"))
+    )
+
+
 def billing_loads(messages: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Each antenna's 95th-percentile, peak and total 5-minute load from `start` to before `end`, idle windows as 0."""
     first, after = epoch_seconds(start), epoch_seconds(end)

@@ -75,7 +75,9 @@ def weighted_sample(messages: DataFrame, threshold: int, seed: int = 0) -> DataF
     independently, and the sample depends neither on the order of the rows nor on a task being rerun.
     """
     numbered = _number_copies(messages.where(F.col("bytes") > 0))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "copy", F.to_json(F.struct(*messages.columns))), F.lit(threshold))
+    # A hash skips nulls, so it is told where they are.
+    content = [*messages.columns, *map(F.isnull, messages.columns)]
+    draw = F.pmod(F.xxhash64(F.lit(seed), "copy", *content), F.lit(threshold))
     kept = numbered.where(draw < F.col("bytes"))
     return kept.select(*messages.columns, F.greatest("bytes", F.lit(threshold)).alias("weight"))
 

@@ -50,12 +50,14 @@ class TableSpec:
     """What a table holds, wherever it is stored.
 
     `key` names the columns by which a repeated write recognises a row. `time_column` is the instant by which the
-    table is laid out, so that a write needs to look only at the stored rows of its own period.
+    table is laid out, so that a write needs to look only at the stored rows of its own period. `gather` has a
+    write shuffle each day's rows into few files, which is of no use to a table that takes a stream's every record.
     """
 
     schema: StructType
     key: tuple[str, ...] = ()
     time_column: str | None = None
+    gather: bool = True
 
 
 # A broker record. Its value is one usage message as UTF-8 JSON.

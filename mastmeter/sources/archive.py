@@ -1,5 +1,6 @@
 """The archive of usage messages: Parquet in year/month/day/hour folders."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from operator import and_
@@ -17,9 +18,9 @@ def _folder_of(hour: datetime) -> dict[str, int]:
     return {"year": utc.year, "month": utc.month, "day": utc.day, "hour": utc.hour}
 
 
-def filed_under(hour: datetime) -> Column:
-    """Whether a row lies in the folder of the UTC hour that holds this instant."""
-    return reduce(and_, (F.col(name) == value for name, value in _folder_of(hour).items()))
+def filed_under(hour: datetime, levels: Sequence[str] = tuple(HOUR_FOLDER.names)) -> Column:
+    """Whether a row lies in the folder of the UTC hour that holds this instant; with fewer `levels`, in its parent."""
+    return reduce(and_, (F.col(level) == _folder_of(hour)[level] for level in levels))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

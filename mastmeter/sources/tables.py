@@ -143,10 +143,13 @@ class ParquetTable(Table):
         return self._declared(self.spark.read.option("recursiveFileLookup", True).parquet(*paths), period)
 
     def append(self, rows: DataFrame) -> None:
-        if self.spec.time_column:
-            files.folder_writer(self._with_day(rows), [_DAY_FOLDER]).mode("append").parquet(self.path)
+        if not self.spec.time_column:
+            writer = self._declared(rows).write
+        elif self.spec.gather:
+            writer = files.folder_writer(self._with_day(rows), [_DAY_FOLDER])
         else:
-            self._declared(rows).write.mode("append").parquet(self.path)
+            writer = self._with_day(rows).write.partitionBy(_DAY_FOLDER)
+        writer.mode("append").parquet(self.path)
 
     def overwrite_days(self, days: Period, rows: DataFrame) -> None:
         if not _are_day_folders(self._entries()):

@@ -1,18 +1,24 @@
 """The topic of usage messages: live on Kafka, or recorded as Parquet. Both give rows of the `RECORD` schema."""
 
 import json
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.streaming.listener import SourceProgress
 
 from mastmeter.schemas import RECORD
 from mastmeter.sources import files
 
+# How much of a topic's end stands for its present traffic.
+_RECENT_SECONDS = 60
+_RECENT_FILES = 16
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -43,13 +49,22 @@ class KafkaTopic:
         return {name: str(value) for name, value in chosen.items() if value is not None}
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.source_options()}
-        return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
+        return self._load(spark, spark.readStream)
 
     def records(self, spark: SparkSession) -> DataFrame:
         """All that the topic holds now."""
-        options = {"minPartitions": str(spark.sparkContext.defaultParallelism), **self.source_options()}
-        return from_kafka_rows(spark.read.format("kafka").options(**options | {"startingOffsets": "earliest"}).load())
+        return self._load(spark, spark.read, startingOffsets="earliest")
+
+    def recent(self, spark: SparkSession) -> DataFrame:
+        """The records of the last minute."""
+        since = int(time.time() - _RECENT_SECONDS) * 1000
+        return self._load(spark, spark.read, startingTimestamp=since, startingOffsetsByTimestampStrategy="latest")
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, **start: str | int) -> DataFrame:
+        options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.source_options()}
+        if start:
+            options = {name: value for name, value in options.items() if not name.startswith("starting")} | start
+        return from_kafka_rows(reader.format("kafka").options(**options).load())
 
     def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
         """How many records a stream has yet to read, going by the offsets in its progress report."""
@@ -85,6 +100,13 @@ class RecordedTopic:
         """All that the topic holds now."""
         return spark.read.schema(RECORD).option("recursiveFileLookup", True).parquet(self.path)
 
+    def recent(self, spark: SparkSession) -> DataFrame:
+        """The records of the files that were added last."""
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        newest = listing.select("modificationTime", "path").orderBy(F.desc("modificationTime")).take(_RECENT_FILES)
+        paths = [file.path for file in newest]
+        return spark.read.schema(RECORD).parquet(*paths) if paths else files.no_rows(spark, RECORD)
+
     def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
         """How many records a stream has yet to read, given how many it has read since its first start."""
         return max(self.records(spark).count() - consumed, 0)

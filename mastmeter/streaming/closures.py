@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastmeter.operators.decode import decode
-from mastmeter.operators.joins import stream_salts
 from mastmeter.operators.metering import timed, with_id
 from mastmeter.operators.users import is_delete
 from mastmeter.schemas import INSTANT, LONG, RECORD_KEY, TEXT, TableSpec, columns
@@ -28,14 +27,14 @@ def start_usage_after_closure(
     run: StreamRun,
     watch_hours: int = 24,
     lateness: str = "4 days",
+    salts: int = 16,
 ) -> StreamingQuery:
     """Append each pair of a delete and a message that its user sent in the `watch_hours` from then on.
 
     Either may arrive first. Both are forgotten once the two streams are so far ahead that a partner would have to be
-    more than `lateness` late.
+    more than `lateness` late. The join keeps its state by key, so each user's messages are spread over `salts` keys,
+    and each delete, of which there are few, is kept under all of them.
     """
-    # The join keeps its state by key. With a salt in the key, a busy user's messages don't pile up in one task.
-    salts = stream_salts(records.sparkSession)
     messages = timed(decode(records), "id").select(
         *RECORD_KEY,
         "id",

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mastmeter.functions.clock import MINUTE, floor_to
 from mastmeter.functions.numbers import sum_or_zero
-from mastmeter.operators.joins import lookup
+from mastmeter.operators.joins import hot_keys, lookup, probe
 from mastmeter.operators.sequences import with_previous
 from mastmeter.schemas import RECORD, RECORD_KEY, TableSpec
 from mastmeter.sources.tables import Table
@@ -15,7 +15,7 @@ from mastmeter.sources.versions import Versions
 from mastmeter.streaming.runner import StreamRun
 
 # After a rewind the broker hands out the same offsets again, so the time of arrival is part of the key.
-CAPTURED = TableSpec(RECORD, key=(*RECORD_KEY, "arrived_at"), time_column="arrived_at")
+CAPTURED = TableSpec(RECORD, key=(*RECORD_KEY, "arrived_at"), time_column="arrived_at", gather=False)
 
 _ARRIVAL_ORDER = ("arrived_at", "record_offset")
 
@@ -32,7 +32,11 @@ def from_newest(spark: SparkSession, topic: Topic, run: StreamRun) -> DataFrame:
     starts = Versions(spark, f"{run.checkpoint}/starting_positions")
     if starts.current() is None:
         starts.publish(topic.records(spark).groupBy("partition_id").agg(F.max(position).alias("newest")))
-    records = lookup(topic.stream(spark), starts.read(), "partition_id", "left")
+
+    def busy_partitions() -> set[int]:
+        return hot_keys(probe(topic.recent(spark)), "partition_id")
+
+    records = lookup(topic.stream(spark), starts.read(), "partition_id", "left", find_hot=busy_partitions)
     return records.where(F.col("newest").isNull() | (position > F.col("newest"))).drop("newest")
 
 

@@ -1,26 +1,47 @@
 """The first steps of every stream: decode the records, keep the messages that count, and track event time."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.operators.decode import decode
-from mastmeter.operators.joins import lookup
-from mastmeter.operators.metering import metered, timed, user_copies
+from mastmeter.operators.joins import HOT_TASKS, hot_keys, probe
+from mastmeter.operators.metering import metered, of_known_users
 from mastmeter.schemas import MESSAGE
+from mastmeter.sources.topic import Topic
 
 # A window closes once a counted message is this many seconds past its end.
 LATENESS = 60
 
 
-def known_messages(records: DataFrame, users: DataFrame, *kept: str) -> DataFrame:
-    """The timed messages of known users, once per record, after the `kept` record columns."""
-    messages = timed(decode(records).select(*kept, *MESSAGE.names), "id")
-    return lookup(messages, user_copies(users).select("id"), "id", "left_semi")
+def hot_senders(records: DataFrame, tasks: float = HOT_TASKS) -> set[int]:
+    """The `hot_keys` among the senders of a batch of records, of which only a probe is decoded."""
+    return hot_keys(decode(probe(records)), "id", tasks)
+
+
+@dataclass(frozen=True)
+class Intake:
+    """A topic to stream, with the users whose messages count."""
+
+    topic: Topic
+    users: DataFrame
+
+    def messages(self, *kept: str) -> DataFrame:
+        """The message of every record, beside the `kept` columns of what `decode` gives."""
+        return decode(self.topic.stream(self.users.sparkSession)).select(*MESSAGE.names, *kept)
+
+    def known_messages(self) -> DataFrame:
+        """The timed messages of known users, once per record."""
+        return of_known_users(self.messages(), self.users, self.hot_senders)
 
+    def metered_messages(self) -> DataFrame:
+        """The timed messages of known users, with `bytes` counted once per user row."""
+        return metered(self.messages(), self.users, self.hot_senders)
 
-def metered_messages(records: DataFrame, users: DataFrame) -> DataFrame:
-    """The timed messages of known users, with `bytes` counted once per user row."""
-    return metered(decode(records).select(MESSAGE.names), users)
+    def hot_senders(self) -> set[int]:
+        """The stream's `hot_senders`, going by the topic's recent records."""
+        return hot_senders(self.topic.recent(self.users.sparkSession))
 
 
 def watermarked(messages: DataFrame, seconds: str = "timestamp") -> DataFrame:

@@ -15,7 +15,7 @@ from mastmeter.operators.merge import replace_matching
 from mastmeter.operators.metering import timed
 from mastmeter.schemas import DATE, INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.sources.tables import Table
-from mastmeter.streaming.intake import known_messages
+from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun
 
 DAILY_TOTALS = TableSpec(
@@ -34,10 +34,10 @@ def _upsert(totals: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     return run.each_batch(totals, lambda changed, _: replace_matching(table, changed), "update")
 
 
-def start_daily_totals(records: DataFrame, users: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def start_daily_totals(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
     """Every known user's messages, bytes and latest message time so far, per UTC day."""
     totals = (
-        known_messages(records, users)
+        intake.known_messages()
         .groupBy("id", utc_day().alias("day"))
         .agg(
             F.count("*").alias("messages"),

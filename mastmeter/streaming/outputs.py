@@ -10,16 +10,17 @@ from mastmeter.config import Settings
 from mastmeter.schemas import METRICS, USER_EDIT, TableSpec
 from mastmeter.sources.tables import Table
 from mastmeter.streaming import closures, ingest, live_totals, quota_alerts, side_outputs, silence, windows
+from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun, Watcher
 from mastmeter.streaming.user_table import following_users, run_streams
 
 Output = Callable[[SparkSession, Settings, str], StreamingQuery]
 
 
-def _of_known_users(start: Callable[[DataFrame, DataFrame, Table, StreamRun], StreamingQuery], spec: TableSpec) -> Output:
+def _of_known_users(start: Callable[[Intake, Table, StreamRun], StreamingQuery], spec: TableSpec) -> Output:
     def output(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
-        users, run = following_users(spark, settings, name)
-        return start(settings.record_stream(spark), users, settings.table(spark, name, spec), run)
+        intake, run = following_users(spark, settings, name)
+        return start(intake, settings.table(spark, name, spec), run)
 
     return output
 
@@ -45,7 +46,7 @@ def _antenna_users(spark: SparkSession, settings: Settings, name: str) -> Stream
 
 
 def _usage_after_closure(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
-    edits = spark.readStream.schema(USER_EDIT).option("recursiveFileLookup", True).parquet(settings.required("edit_log"))
+    edits = spark.readStream.schema(USER_EDIT).parquet(settings.required("edit_log"), recursiveFileLookup=True)
     table = settings.table(spark, name, closures.USAGE_AFTER_CLOSURE)
     return closures.start_usage_after_closure(settings.record_stream(spark), edits, table, settings.stream_run(name))
 

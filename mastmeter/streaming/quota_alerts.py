@@ -1,21 +1,21 @@
 """An alert, sent once, at the moment when an email address passes its hourly quota."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mastmeter.functions.clock import HOUR, MINUTE, floor_to, window_start
-from mastmeter.operators.decode import decode
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.merge import append_missing
+from mastmeter.operators.merge import KEY, append_missing, keyed
 from mastmeter.operators.metering import quota_accounts, timed, weigh_by_copies
-from mastmeter.operators.sequences import with_running_total
 from mastmeter.schemas import INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.sources.scratch import cached
 from mastmeter.sources.tables import Table
+from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun
 
 _ACCOUNT_HOUR = ("email", "quota", "timestamp")
+_ACCOUNT_MINUTE = (*_ACCOUNT_HOUR, "minute")
 
 QUOTA_ALERTS = TableSpec(
     columns(email=TEXT, quota=LONG, timestamp=INSTANT, alerted_at=INSTANT, usage=LONG),
@@ -24,39 +24,53 @@ QUOTA_ALERTS = TableSpec(
 )
 
 
-def start_quota_alerts(records: DataFrame, users: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def start_quota_alerts(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
     """Append an alert for each email, quota and hour whose running sum gets strictly above the quota.
 
     The state store keeps the sums. Each micro-batch carries its own charges together with the sums that they lead
     to, from which the exact arrival that crossed the quota is found. The table is the memory of sent alerts.
     """
-    messages = timed(decode(records), "id", "bytes").select("arrived_at", "timestamp", "id", "bytes")
-    charges = weigh_by_copies(lookup(messages, quota_accounts(users), "id")).select(
+    messages = timed(intake.messages("arrived_at"), "id", "bytes")
+    charged = lookup(messages, quota_accounts(intake.users), "id", find_hot=intake.hot_senders)
+    charges = weigh_by_copies(charged).select(
         "email", "quota", window_start("timestamp", HOUR).alias("timestamp"), "arrived_at", "bytes"
     )
     sums = charges.groupBy(*_ACCOUNT_HOUR).agg(F.sum("bytes").alias("bytes"))
 
     def write(batch: DataFrame, _: int) -> None:
-        with cached(batch):
-            append_missing(table, _first_crossings(batch))
+        ledger = batch.withColumn("minute", floor_to(F.unix_seconds("arrived_at"), MINUTE))
+        with cached(ledger), cached(_suspect_minutes(ledger)) as suspects:
+            append_missing(table, _first_crossings(lookup(keyed(ledger, _ACCOUNT_MINUTE), suspects, KEY)))
 
     return run.each_batch(charges.unionByName(sums, allowMissingColumns=True), write, "update")
 
 
-def _first_crossings(batch: DataFrame) -> DataFrame:
-    """The first arrival above quota per account and hour. Rows without `arrived_at` are the sums after the batch."""
-    is_charge = F.col("arrived_at").isNotNull()
-    arrivals = batch.where(is_charge).groupBy(*_ACCOUNT_HOUR, "arrived_at").agg(F.sum("bytes").alias("bytes"))
-    before_batch = F.sum(F.when(is_charge, -F.col("bytes")).otherwise(F.col("bytes")))
-    openings = batch.groupBy(*_ACCOUNT_HOUR).agg(before_batch.alias("bytes"))
+def _suspect_minutes(ledger: DataFrame) -> DataFrame:
+    """The minutes of arrival in which a sum may first have passed its quota, each with the sum at its `opening`.
 
-    ledger = arrivals.unionByName(openings, allowMissingColumns=True)
-    minute = floor_to(F.unix_seconds("arrived_at"), MINUTE)
-    crossing = F.struct(F.col("arrived_at").alias("alerted_at"), F.col("running_total").alias("usage"))
+    Only their charges have to be put in order. The ledger's rows without a minute are the sums after the batch.
+    """
+    minute, net, opening, quota = map(F.col, ("minute", "net", "opening", "quota"))
+    account = Window.partitionBy(*_ACCOUNT_HOUR)
+    backwards = account.orderBy(minute.desc_nulls_first())
+    suspects = (
+        ledger.groupBy(*_ACCOUNT_MINUTE)
+        .agg(F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise"))
+        .withColumn("opening", F.sum(F.when(minute.isNull(), net).otherwise(-net)).over(backwards))
+        .withColumn("ends_over", F.min(F.when(minute.isNotNull() & (opening + net > quota), minute)).over(account))
+        .where((minute <= F.coalesce("ends_over", minute)) & (opening + F.col("rise") > quota))
+    )
+    return keyed(suspects, _ACCOUNT_MINUTE).select(KEY, "opening")
+
+
+def _first_crossings(charges: DataFrame) -> DataFrame:
+    """The first arrival above quota per account and hour, from the charges of the suspect minutes."""
+    so_far = F.sum("bytes").over(Window.partitionBy(*_ACCOUNT_MINUTE).orderBy("arrived_at"))
     return (
-        with_running_total(ledger, _ACCOUNT_HOUR, "arrived_at", minute, "bytes")
-        .where(is_charge & (F.col("running_total") > F.col("quota")))
+        charges.groupBy(*_ACCOUNT_MINUTE, "opening", "arrived_at")
+        .agg(F.sum("bytes").alias("bytes"))
+        .withColumn("usage", F.col("opening") + so_far)
+        .where(F.col("usage") > F.col("quota"))
         .groupBy(*_ACCOUNT_HOUR)
-        .agg(F.min(crossing).alias("first"))
-        .select(*_ACCOUNT_HOUR, "first.*")
+        .agg(F.min("arrived_at").alias("alerted_at"), F.min_by("usage", "arrived_at").alias("usage"))
     )

@@ -3,6 +3,8 @@
 Each reads the user table anew for every micro-batch, so a change to it needs no restart.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,26 +14,27 @@ from mastmeter.functions.clock import FIVE_MINUTES, floor_to, usable_time, windo
 from mastmeter.operators.decode import decode, is_json_object
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import append_missing
-from mastmeter.operators.metering import enrich, user_copies
+from mastmeter.operators.metering import enrich, of_known_users, user_copies
 from mastmeter.schemas import BINARY, INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.session import run_together
 from mastmeter.sources.scratch import Steps, cached
 from mastmeter.sources.tables import Period, Table
 from mastmeter.sources.versions import Versions
-from mastmeter.streaming.intake import LATENESS, known_messages
+from mastmeter.streaming.intake import LATENESS, hot_senders
 from mastmeter.streaming.runner import StreamRun
 
 _POSITION = columns(partition_id=LONG, record_offset=LONG, arrived_at=INSTANT)
 
 
-def _per_record(**types: DataType) -> TableSpec:
-    return TableSpec(StructType(_POSITION.fields + columns(**types).fields), tuple(_POSITION.names), "arrived_at")
+def _per_record(gather: bool = True, **types: DataType) -> TableSpec:
+    schema = StructType(_POSITION.fields + columns(**types).fields)
+    return TableSpec(schema, key=tuple(_POSITION.names), time_column="arrived_at", gather=gather)
 
 
 QUARANTINE = _per_record(reason=TEXT, value=BINARY)
-ACCEPTED = _per_record(timestamp=LONG, app=TEXT, id=TEXT, antenna_id=TEXT, bytes=LONG)
+ACCEPTED = _per_record(timestamp=LONG, app=TEXT, id=TEXT, antenna_id=TEXT, bytes=LONG, gather=False)
 LATE_MESSAGES = _per_record(id=TEXT, bytes=LONG, window_start=INSTANT, watermark=INSTANT)
-ENRICHED = _per_record(id=TEXT, bytes=LONG, name=TEXT, email=TEXT, quota=LONG)
+ENRICHED = _per_record(id=TEXT, bytes=LONG, name=TEXT, email=TEXT, quota=LONG, gather=False)
 
 
 def _first_fault() -> Column:
@@ -49,7 +52,7 @@ def _first_fault() -> Column:
 
 def validate(records: DataFrame, users: DataFrame) -> DataFrame:
     """Decode the records and add the first `reason` why each can't be metered properly, null if there is none."""
-    matched = lookup(decode(records), user_copies(users), "id", "left")
+    matched = lookup(decode(records), user_copies(users), "id", "left", find_hot=partial(hot_senders, records))
     return matched.withColumn("reason", _first_fault()).drop("readable", "copies")
 
 
@@ -79,10 +82,11 @@ def start_quarantine(
 def start_enrichment(records: DataFrame, users: Table, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each message to an `ENRICHED` table with its sender's rows of the user table as it stands just then."""
 
-    def write(messages: DataFrame, _: int) -> None:
-        append_missing(table, enrich(messages, users.read_required()))
+    def write(batch: DataFrame, _: int) -> None:
+        messages = decode(batch).select(*_POSITION.names, "id", "bytes")
+        append_missing(table, enrich(messages, users.read_required(), partial(hot_senders, batch)))
 
-    return run.each_batch(decode(records).select(*_POSITION.names, "id", "bytes"), write)
+    return run.each_batch(records, write)
 
 
 def missed_window(messages: DataFrame, watermark: int) -> DataFrame:
@@ -105,8 +109,8 @@ def start_late_messages(records: DataFrame, users: Table, table: Table, run: Str
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = latest_time_after(batch_id - 1).current()
         latest = earlier and batch.sparkSession.read.schema("latest long").parquet(earlier).first()[0]
-        messages = known_messages(batch, users.read_required(), *_POSITION.names).drop("app", "antenna_id")
-        with cached(messages):
+        decoded = decode(batch).select(*_POSITION.names, "timestamp", "id", "bytes")
+        with cached(of_known_users(decoded, users.read_required(), partial(hot_senders, batch))) as messages:
             if latest is not None:
                 append_missing(table, missed_window(messages, latest - LATENESS))
             so_far = F.greatest(F.max("timestamp"), F.lit(latest).cast("long"))

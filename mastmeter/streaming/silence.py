@@ -1,20 +1,22 @@
 """Alarms for antennas that stop reporting.
 
-The two pandas functions are closures, which Spark ships by value, so executors don't need this package installed.
+The two Python functions are closures, which Spark ships by value, so executors don't need this package installed.
 """
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from mastmeter.functions.clock import HOUR
+from mastmeter.functions.clock import HOUR, floor_to
 from mastmeter.schemas import INSTANT, TEXT, TableSpec, columns
 from mastmeter.sources.tables import Table
-from mastmeter.streaming.intake import known_messages, watermarked
+from mastmeter.streaming.intake import Intake, watermarked
 from mastmeter.streaming.runner import StreamRun
 
 # An alarm raised during a silence has no resumed_at. If the antenna comes back, a second row tells when.
@@ -25,12 +27,10 @@ SILENCE_ALARMS = TableSpec(
 )
 
 
-def start_silence_alarms(
-    records: DataFrame, users: DataFrame, table: Table, run: StreamRun, patience: int = HOUR
-) -> StreamingQuery:
+def start_silence_alarms(intake: Intake, table: Table, run: StreamRun, patience: int = HOUR) -> StreamingQuery:
     """Append an alarm whenever an antenna carries no counted message for more than `patience` seconds."""
-    times = known_messages(records, users).select("antenna_id", "timestamp")
-    spans = times.mapInPandas(_condenser(patience), "antenna_id string, first long, last long")
+    times = intake.known_messages().select("antenna_id", "timestamp", floor_to("timestamp", patience).alias("slot"))
+    spans = times.mapInArrow(_condenser(), "antenna_id string, first long, last long")
     alarms = (
         watermarked(spans, "last")
         .groupBy("antenna_id")
@@ -51,13 +51,15 @@ def silences(alarms: DataFrame) -> DataFrame:
     return alarms.groupBy("antenna_id", "silent_since").agg(F.max("resumed_at").alias("resumed_at"))
 
 
-def _condenser(patience: int) -> Callable:
+def _condenser() -> Callable:
     """Before the shuffle, reduce an antenna's times to the first and last of each slot too short to hide a silence."""
 
-    def condense(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def condense(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks:
-            slots = chunk.assign(slot=chunk["timestamp"] // patience).groupby(["antenna_id", "slot"], dropna=False)
-            yield slots["timestamp"].agg(first="min", last="max").reset_index().drop(columns="slot")
+            slots = pa.table(chunk).group_by(["antenna_id", "slot"], use_threads=False)
+            ends = slots.aggregate([("timestamp", "min"), ("timestamp", "max")])
+            spans = {"antenna_id": ends["antenna_id"], "first": ends["timestamp_min"], "last": ends["timestamp_max"]}
+            yield from pa.table(spans).to_batches()
 
     return condense
 
@@ -71,19 +73,19 @@ def _tracker(patience: int) -> Callable:
             state.update(state.get)
             yield pd.DataFrame({"antenna_id": [antenna], "silent_since": state.get, "resumed_at": [None]})
             return
-        spans = pd.concat(chunk[["first", "last"]] for chunk in chunks).sort_values("first", ignore_index=True)
+        spans = np.hstack([[chunk["first"].to_numpy(), chunk["last"].to_numpy()] for chunk in chunks])
         if antenna is None:
             # Messages without an antenna come this far only to move the watermark.
             return
-        (known,) = state.get if state.exists else (spans["first"][0],)
-        heard = spans["last"].cummax().clip(lower=known)
-        pauses = pd.DataFrame({"silent_since": heard.shift(fill_value=known), "resumed_at": spans["first"]})
+        firsts, lasts = spans[:, spans[0].argsort()]
+        (known,) = state.get if state.exists else firsts[:1]
+        heard = np.maximum.accumulate(np.append(known, lasts))
 
-        last_heard = int(heard.iloc[-1])
+        last_heard = int(heard[-1])
         state.update((last_heard,))
         state.setTimeoutTimestamp(max((last_heard + patience) * 1000, state.getCurrentWatermarkMs(), 1))
-        too_long = pauses[pauses["resumed_at"] - pauses["silent_since"] > patience]
-        if not too_long.empty:
-            yield too_long.assign(antenna_id=antenna)
+        (too_long,) = np.nonzero(firsts - heard[:-1] > patience)
+        if too_long.size:
+            yield pd.DataFrame({"antenna_id": antenna, "silent_since": heard[too_long], "resumed_at": firsts[too_long]})
 
     return track

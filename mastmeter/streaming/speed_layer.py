@@ -16,7 +16,7 @@ from mastmeter.operators.joins import lookup
 from mastmeter.operators.metering import byte_totals, timed, user_copies, weigh_by_copies
 from mastmeter.schemas import HOUR_FOLDER, MESSAGE
 from mastmeter.sources.files import ROWS_PER_FILE
-from mastmeter.streaming.intake import event_window, watermarked
+from mastmeter.streaming.intake import Intake, event_window, watermarked
 from mastmeter.streaming.runner import Watcher
 from mastmeter.streaming.user_table import following_users, run_streams
 
@@ -25,9 +25,9 @@ log = logging.getLogger(__name__)
 _INTAKE = "intake"
 
 
-def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
+def five_minute_totals(intake: Intake) -> DataFrame:
     """The stream of closed 5-minute metric rows. What goes unmetered is counted into the progress reports."""
-    matched = lookup(decode(records).select(*MESSAGE.names, "readable"), user_copies(users), "id", "left")
+    matched = lookup(intake.messages("readable"), user_copies(intake.users), "id", "left", find_hot=intake.hot_senders)
     observed = matched.observe(
         _INTAKE,
         F.count("*").alias("records"),
@@ -40,8 +40,8 @@ def five_minute_totals(records: DataFrame, users: DataFrame) -> DataFrame:
 
 def start_metrics(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Start the stream that appends each closed window once to the 5-minute table. New users need no restart."""
-    users, run = following_users(spark, settings, "metrics")
-    return run.append_once(five_minute_totals(settings.record_stream(spark), users), settings.tables(spark).metrics_5m)
+    intake, run = following_users(spark, settings, "metrics")
+    return run.append_once(five_minute_totals(intake), settings.tables(spark).metrics_5m)
 
 
 def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:

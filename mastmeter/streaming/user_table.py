@@ -12,19 +12,24 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from mastmeter.config import Settings
-from mastmeter.operators.joins import measured_bytes
+from mastmeter.operators.joins import HOT_TASKS, broadcast_limit, measured_bytes
 from mastmeter.sources.tables import Table
+from mastmeter.sources.topic import Topic
+from mastmeter.streaming.intake import Intake, hot_senders
 from mastmeter.streaming.runner import StreamRun, Watcher, supervise
 
 log = logging.getLogger(__name__)
 
 RECHECK_SECONDS = 600
 
+# A sender who wasn't hot at the start is worth a restart once their messages would fill this many tasks.
+_NEWLY_HOT_TASKS = 2
 
-def following_users(spark: SparkSession, settings: Settings, stream: str) -> tuple[DataFrame, StreamRun]:
-    """The users for a stream to join, and the run with which it sees new ones without a restart."""
-    users = settings.tables(spark).users.read_required()
-    return users, replace(settings.stream_run(stream), after_batch=partial(_list_again, users))
+
+def following_users(spark: SparkSession, settings: Settings, stream: str) -> tuple[Intake, StreamRun]:
+    """A deployment's topic and users, and the run with which a stream sees new users without a restart."""
+    intake = Intake(settings.required("topic"), settings.tables(spark).users.read_required())
+    return intake, replace(settings.stream_run(stream), after_batch=partial(_list_again, intake.users))
 
 
 def _list_again(users: DataFrame) -> None:
@@ -35,24 +40,31 @@ def _list_again(users: DataFrame) -> None:
     users.sparkSession.catalog.dropTempView(view)
 
 
-class _UsersDoubled(Exception):
+class _JoinOutdated(Exception):
     pass
 
 
-class _GrowthWatch:
-    """Measures the user table now and then, and interrupts the streams once it has doubled."""
+class _JoinWatch:
+    """Looks now and then at what the streams chose their joins by, and interrupts them once that has changed much."""
 
-    def __init__(self, users: Table):
-        self._users = users
-        self._limit = 2 * self._measure()
+    def __init__(self, topic: Topic, users: Table):
+        self._topic, self._users = topic, users
+        self._size, self._hot = self._look(HOT_TASKS)
 
-    def _measure(self) -> int:
-        self._measured_at = time.monotonic()
-        return measured_bytes(self._users.read())
+    def _look(self, tasks: float) -> tuple[int, set[int]]:
+        """The size of the user table, and the hot senders if it is too large to broadcast."""
+        self._looked_at = time.monotonic()
+        spark, size = self._users.spark, measured_bytes(self._users.read())
+        return size, hot_senders(self._topic.recent(spark), tasks) if size > broadcast_limit(spark) else set()
 
     def on_batch(self, stream: str, progress: StreamingQueryProgress) -> None:
-        if time.monotonic() - self._measured_at >= RECHECK_SECONDS and self._measure() > self._limit:
-            raise _UsersDoubled
+        if time.monotonic() - self._looked_at < RECHECK_SECONDS:
+            return
+        size, hot = self._look(_NEWLY_HOT_TASKS)
+        if size > 2 * self._size:
+            raise _JoinOutdated("the user table has doubled")
+        if hot - self._hot:
+            raise _JoinOutdated("another sender has turned hot")
 
     def on_failure(self, stream: str, error: Exception) -> None:
         pass
@@ -64,15 +76,16 @@ def run_streams(
     starters: Mapping[str, Callable[[], StreamingQuery]],
     watchers: Sequence[Watcher] = (),
 ) -> None:
-    """`supervise` the streams of a deployment, and start them anew whenever its user table has doubled.
+    """`supervise` the streams of a deployment, and start them anew when the users have doubled or a sender turns hot.
 
-    A stream measures at its start whether it may broadcast the users, and can't change its plan while it runs. The
-    join holds no state, so after a restart it can go on as a shuffle join from the same checkpoint.
+    A stream decides at its start whether to broadcast the users or which senders to salt, and can't change its plan
+    while it runs. The join holds no state, so after a restart it can go on in another way from the same checkpoint.
     """
+    if settings.trigger_seconds is None:
+        return supervise(starters, watchers)
     while True:
-        runs_on = settings.trigger_seconds is not None
-        growth = [_GrowthWatch(settings.tables(spark).users)] if runs_on else []
+        join_watch = _JoinWatch(settings.required("topic"), settings.tables(spark).users)
         try:
-            return supervise(starters, [*watchers, *growth])
-        except _UsersDoubled:
-            log.info("the user table has doubled, so the streams restart and choose their joins again")
+            return supervise(starters, [*watchers, join_watch])
+        except _JoinOutdated as change:
+            log.info("%s, so the streams restart and choose their joins again", change)

@@ -11,7 +11,7 @@ from mastmeter.operators.sequences import top_per_group
 from mastmeter.reports.users import SESSION_PAUSE
 from mastmeter.schemas import APP_TOTAL, INSTANT, INT, LONG, MESSAGE, TEXT, TableSpec, columns
 from mastmeter.sources.tables import Table
-from mastmeter.streaming.intake import event_window, known_messages, metered_messages, watermarked
+from mastmeter.streaming.intake import Intake, event_window, watermarked
 from mastmeter.streaming.runner import StreamRun
 
 # Sliding windows and sessions would run together if the times before 1970 were all raised to there, as `watermarked`
@@ -44,18 +44,18 @@ def _watermarked_from_year_one(messages: DataFrame) -> DataFrame:
     return watermarked(messages.withColumn("clock", F.col("timestamp") + _YEAR_ONE_TO_1970), "clock")
 
 
-def start_deduplicated_metrics(records: DataFrame, users: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def start_deduplicated_metrics(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
     """5-minute metric rows in which a resent message, or a user listed twice, counts once."""
-    messages = watermarked(known_messages(records, users))
+    messages = watermarked(intake.known_messages())
     # With the window in the key, a message is remembered exactly as long as a copy of it could still count.
     unique = messages.select(*MESSAGE.names, event_window(FIVE_MINUTES).alias("open_until")).dropDuplicates()
     return run.append_once(byte_totals(unique, FIVE_MINUTES, closing=F.col("open_until")), table)
 
 
-def start_hourly_antenna_load(records: DataFrame, users: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
+def start_hourly_antenna_load(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
     """Each antenna's hourly bytes and 5-minute peak, rolled up from its closed 5-minute totals."""
     windows = (
-        watermarked(metered_messages(records, users))
+        watermarked(intake.metered_messages())
         .groupBy(event_window(FIVE_MINUTES), floor_to("timestamp", FIVE_MINUTES).alias("start"), "antenna_id")
         .agg(F.sum("bytes").alias("load"))
     )
@@ -65,7 +65,7 @@ def start_hourly_antenna_load(records: DataFrame, users: DataFrame, table: Table
 
 
 def start_sliding_antenna_load(
-    records: DataFrame, users: DataFrame, table: Table, run: StreamRun, width: int = 900, step: int = FIVE_MINUTES
+    intake: Intake, table: Table, run: StreamRun, width: int = 900, step: int = FIVE_MINUTES
 ) -> StreamingQuery:
     """Each antenna's messages, bytes and exact number of users over `width` seconds, every `step` seconds.
 
@@ -73,7 +73,7 @@ def start_sliding_antenna_load(
     all tasks. All rows of a window close in the same micro-batch, which then only has to count them.
     """
     per_user = (
-        _watermarked_from_year_one(known_messages(records, users))
+        _watermarked_from_year_one(intake.known_messages())
         .groupBy(event_window(width, step), "antenna_id", "id")
         .agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))
     )
@@ -88,11 +88,9 @@ def start_sliding_antenna_load(
     return run.each_batch(per_user, write)
 
 
-def start_top_apps(
-    records: DataFrame, users: DataFrame, table: Table, run: StreamRun, places: int = 3
-) -> StreamingQuery:
+def start_top_apps(intake: Intake, table: Table, run: StreamRun, places: int = 3) -> StreamingQuery:
     """The apps with the most bytes in each 5-minute window, ranked in the micro-batch in which the window closes."""
-    messages = watermarked(metered_messages(records, users))
+    messages = watermarked(intake.metered_messages())
     totals = byte_totals(messages, FIVE_MINUTES, [APP_TOTAL], closing=event_window(FIVE_MINUTES))
 
     def write(closed: DataFrame, _: int) -> None:
@@ -103,12 +101,10 @@ def start_top_apps(
     return run.each_batch(totals, write)
 
 
-def start_sessions(
-    records: DataFrame, users: DataFrame, table: Table, run: StreamRun, pause: int = SESSION_PAUSE
-) -> StreamingQuery:
+def start_sessions(intake: Intake, table: Table, run: StreamRun, pause: int = SESSION_PAUSE) -> StreamingQuery:
     """A usage record for each session, once its user has been silent for over `pause` seconds."""
     sessions = (
-        _watermarked_from_year_one(known_messages(records, users))
+        _watermarked_from_year_one(intake.known_messages())
         .groupBy("id", F.session_window("event_time", f"{pause} seconds"))
         .agg(
             F.timestamp_seconds(F.min("timestamp")).alias("started_at"),

@@ -5,10 +5,12 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from mastmeter.operators import graph
 from mastmeter.operators.graph import pagerank, with_component
 from mastmeter.operators.partitioning import balanced_parts
 from mastmeter.plans import antennas
 from mastmeter.plans.sql import HANDOVERS_SQL
+from mastmeter.session import session_settings
 from tests.support import assert_rows, frame, query, rows
 
 FLOWS_SQL = f"SELECT from_antenna, to_antenna, count(*) FROM {HANDOVERS_SQL} GROUP BY ALL"
@@ -27,7 +29,15 @@ def exact_pagerank(nodes, edges):
     return dict(zip(nodes, scores, strict=True))
 
 
-def test_components_of_a_long_chain_a_star_a_loop_and_a_loner(spark):
+@pytest.fixture(params=[10_000, 3])
+def links_in_memory(request, spark, monkeypatch):
+    """With few links in a task's memory, a small graph takes the many passes that a large one does."""
+    monkeypatch.setattr(graph, "CHUNKS_IN_MEMORY", 1)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(request.param)}):
+        yield
+
+
+def test_components_of_a_long_chain_a_star_a_loop_and_a_loner(spark, links_in_memory):
     chain = [f"c{number:03}" for number in range(300)]
     leaves = [f"leaf{number:02}" for number in range(50)]
     links = [*pairwise(chain), *(("star", leaf) for leaf in leaves * 2), ("loop", "loop")]

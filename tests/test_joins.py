@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from mastmeter.operators.joins import fits_broadcast, join_nulls_alike, lookup
+from mastmeter.operators.joins import fits_broadcast, hot_keys, join_nulls_alike, lookup
 from mastmeter.session import session_settings
 from mastmeter.sources.scratch import store
 from tests.support import assert_rows, frame, plan_of, rows
@@ -32,6 +32,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, without_broadc
     assert max(count for _, count in per_task) < 2_500
 
 
+def test_only_keys_that_would_overload_a_task_are_hot(spark):
+    facts = frame(spark, "key string", [("gateway",)] * 30 + [(None,)] * 30 + [(f"k{n % 8}",) for n in range(40)])
+    expected = facts.where("key IS NULL OR key = 'gateway'").select(F.xxhash64("key"))
+    assert hot_keys(facts, "key") == {hashed for (hashed,) in rows(expected)}
+    assert hot_keys(facts.where("false"), "key") == set()
+
+
 def test_the_size_check_goes_by_the_rows_and_not_by_their_file(spark, tmp_path):
     repetitive = store(spark.range(2000).select(F.repeat(F.lit("x"), 1000).alias("text")), str(tmp_path / "small"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1MB"}):

@@ -1,10 +1,13 @@
 """What the live outputs do across micro-batches, restarts and replays."""
 
+import json
+
 import pytest
 
 from mastmeter.schemas import METRICS, USER_EDIT, USER_TOTAL, USERS
 from mastmeter.sources.tables import ParquetTable
 from mastmeter.streaming import closures, live_totals, quota_alerts, side_outputs, silence, windows
+from mastmeter.streaming.intake import Intake
 from tests.support import Inbox, T, assert_rows, at, frame, lose_last_commit, message, user
 
 HOUR, DAY = 3600, 86400
@@ -23,22 +26,32 @@ def users(spark, table):
 
 
 @pytest.fixture
-def play(spark, inbox, run):
+def intake(inbox, users):
+    return Intake(inbox.topic, users.read())
+
+
+@pytest.fixture
+def records(spark, inbox):
+    return inbox.topic.stream(spark)
+
+
+@pytest.fixture
+def play(inbox, run):
     """Deliver values, then start a job, let it work them off, and give its last progress report."""
 
     def deliver_and_run(start, arguments, *values):
         if values:
             inbox.deliver(*values)
-        query = start(inbox.topic.stream(spark), *arguments, run)
+        query = start(*arguments, run)
         query.awaitTermination()
         return query.lastProgress
 
     return deliver_and_run
 
 
-def test_an_alert_is_sent_once_from_sums_that_survive_restarts(play, users, table, run):
+def test_an_alert_is_sent_once_from_sums_that_survive_restarts(play, intake, table, run):
     alerts = table(quota_alerts.QUOTA_ALERTS)
-    job = quota_alerts.start_quota_alerts, (users.read(), alerts)
+    job = quota_alerts.start_quota_alerts, (intake, alerts)
     play(*job, message(T, 60), message(T, 40))
     assert_rows(alerts.read(), [])
     play(*job, message(T, -10), message(T, 15), message(T, -500))
@@ -49,9 +62,17 @@ def test_an_alert_is_sent_once_from_sums_that_survive_restarts(play, users, tabl
     assert_rows(alerts.read(), expected)
 
 
-def test_daily_totals_are_updated_in_place_and_a_replay_adds_nothing(play, users, table, run):
+def test_an_alert_names_the_first_real_crossing_among_minutes_that_only_come_close(play, intake, inbox, table):
+    charges = [(0, -50), (1, 140), (60, -30), (61, 40), (120, 1), (121, -1), (180, 500)]
+    inbox.deliver_records(*((n, 0, at(T + n), json.dumps(message(T, size)).encode()) for n, size in charges))
+    alerts = table(quota_alerts.QUOTA_ALERTS)
+    play(quota_alerts.start_quota_alerts, (intake, alerts))
+    assert_rows(alerts.read(), [("ann@example.com", 100, T, T + 120, 101)])
+
+
+def test_daily_totals_are_updated_in_place_and_a_replay_adds_nothing(play, intake, table, run):
     totals = table(live_totals.DAILY_TOTALS)
-    job = live_totals.start_daily_totals, (users.read(), totals)
+    job = live_totals.start_daily_totals, (intake, totals)
     play(*job, message(T, 1), message(T + DAY, None))
     play(*job, message(T - HOUR, 2))
     lose_last_commit(run.checkpoint)
@@ -59,18 +80,18 @@ def test_daily_totals_are_updated_in_place_and_a_replay_adds_nothing(play, users
     assert_rows(totals.read().drop("day"), [("ann", 3, 7, T + HOUR), ("ann", 1, None, T + DAY)])
 
 
-def test_a_resent_message_counts_once_and_is_forgotten_with_its_window(play, users, table):
+def test_a_resent_message_counts_once_and_is_forgotten_with_its_window(play, intake, table):
     metrics = table(METRICS)
-    job = windows.start_deduplicated_metrics, (users.read(), metrics)
+    job = windows.start_deduplicated_metrics, (intake, metrics)
     play(*job, message(T, 5, app=None), message(T + 299, 1))
     progress = play(*job, message(T, 5, app=None), message(T + 360))
     assert_rows(metrics.read().where(f"type = '{USER_TOTAL}'"), [(T, "ann", 6, USER_TOTAL)])
     assert [state.numRowsTotal for state in progress.stateOperators if state.operatorName == "dedupe"] == [1]
 
 
-def test_an_open_session_survives_a_restart_and_closes_on_time(play, users, table):
+def test_an_open_session_survives_a_restart_and_closes_on_time(play, intake, table):
     sessions = table(windows.SESSIONS)
-    job = windows.start_sessions, (users.read(), sessions)
+    job = windows.start_sessions, (intake, sessions)
     play(*job, message(T, 1))
     play(*job, message(T + 1800, 2), message(T + 1800 + 1859, 4))
     assert_rows(sessions.read(), [])
@@ -78,9 +99,9 @@ def test_an_open_session_survives_a_restart_and_closes_on_time(play, users, tabl
     assert_rows(sessions.read(), [("ann", T, T + 1800, 2, 3)])
 
 
-def test_a_silent_antenna_raises_an_alarm_before_it_comes_back(play, users, table):
+def test_a_silent_antenna_raises_an_alarm_before_it_comes_back(play, intake, table):
     alarms = table(silence.SILENCE_ALARMS)
-    job = silence.start_silence_alarms, (users.read(), alarms)
+    job = silence.start_silence_alarms, (intake, alarms)
     play(*job, message(T), message(T + 3660, antenna_id=None))
     assert_rows(alarms.read(), [])
     play(*job, message(T + 3661, antenna_id=None))
@@ -90,9 +111,9 @@ def test_a_silent_antenna_raises_an_alarm_before_it_comes_back(play, users, tabl
     assert_rows(silence.silences(alarms.read()), [("north", T, T + 9000)])
 
 
-def test_a_replay_keeps_each_record_in_the_one_table_that_it_went_to(spark, play, users, table, run):
+def test_a_replay_keeps_each_record_in_the_one_table_that_it_went_to(spark, play, records, users, table, run):
     quarantine, accepted = table(side_outputs.QUARANTINE, "quarantine"), table(side_outputs.ACCEPTED, "accepted")
-    job = side_outputs.start_quarantine, (users, quarantine, accepted)
+    job = side_outputs.start_quarantine, (records, users, quarantine, accepted)
     # The first value is corrupted on purpose for this test.
     play(*job, b"\xff\x00", message(T, 5), message(id="bob"))
     lose_last_commit(run.checkpoint)
@@ -103,9 +124,9 @@ def test_a_replay_keeps_each_record_in_the_one_table_that_it_went_to(spark, play
     assert_rows(accepted.read().select("record_offset", "id", "bytes"), [(1, "ann", 5), (3, "bob", 6)])
 
 
-def test_only_a_closed_window_makes_a_message_late_also_on_replay(play, users, table, run):
+def test_only_a_closed_window_makes_a_message_late_also_on_replay(play, records, users, table, run):
     late = table(side_outputs.LATE_MESSAGES)
-    job = side_outputs.start_late_messages, (users, late)
+    job = side_outputs.start_late_messages, (records, users, late)
     play(*job, message(T + 659), message(T - DAY), message(2 * T, id="stranger"))
     play(*job, b"junk")
     play(*job, message(T + 299, 7), message(T + 300), message(T + DAY))
@@ -114,9 +135,10 @@ def test_only_a_closed_window_makes_a_message_late_also_on_replay(play, users, t
     assert_rows(late.read().select("bytes", "window_start", "watermark"), [(7, T, T + 599)])
 
 
-def test_a_closure_matches_messages_from_either_side_and_both_are_then_forgotten(spark, play, table, tmp_path):
+def test_a_closure_matches_messages_from_either_side_and_both_are_then_forgotten(spark, play, records, table, tmp_path):
     log, matches = Inbox(tmp_path / "edits"), table(closures.USAGE_AFTER_CLOSURE)
-    job = closures.start_usage_after_closure, (spark.readStream.schema(USER_EDIT).parquet(log.topic.path), matches)
+    edits = spark.readStream.schema(USER_EDIT).parquet(log.topic.path)
+    job = closures.start_usage_after_closure, (records, edits, matches)
     play(*job, message(T - 1, 1), message(T, 2))
     log.deliver_records((1, at(T), "delete", "ann", None, None, None), schema=USER_EDIT)
     waiting = play(*job, message(T + DAY - 1, 3), message(T + DAY, 4)).stateOperators[0].numRowsTotal

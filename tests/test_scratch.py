@@ -32,10 +32,10 @@ def test_intermediate_tables_go_when_their_block_ends(spark):
 
 
 def test_session_settings_are_handed_back(spark):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.mastmeter.streamSalts": "2"}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.example.unset": "2"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") != "3"
-    assert spark.conf.get("spark.mastmeter.streamSalts", None) is None
+    assert spark.conf.get("spark.example.unset", None) is None
 
 
 def test_actions_run_together_all_end_before_an_error_is_raised(spark):

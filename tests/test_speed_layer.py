@@ -16,6 +16,10 @@ from mastmeter.streaming.speed_layer import run_speed_layer, start_archive, star
 from tests.support import T, archived, assert_rows, at, frame, lose_last_commit, message, plan_of, rows, user
 
 
+class Finished(Exception):
+    """Raised by a watcher to end streams that would run on."""
+
+
 def add_users(spark, settings, *users):
     settings.tables(spark).users.append(frame(spark, USERS.schema, users))
 
@@ -71,9 +75,6 @@ def test_a_new_user_is_metered_without_a_restart(spark, any_settings, inbox):
 
 
 def test_streams_stop_broadcasting_a_user_table_that_has_outgrown_it(spark, settings, inbox, monkeypatch):
-    class Finished(Exception):
-        pass
-
     def on_batch(stream, progress):
         if len(started) == 1 and progress.batchId == 0:
             add_users(spark, settings, *(user(f"user{number}") for number in range(100)))
@@ -94,6 +95,25 @@ def test_streams_stop_broadcasting_a_user_table_that_has_outgrown_it(spark, sett
     assert_rows(totals(spark, settings), [(T, "chat", 4)])
 
 
+def test_streams_salt_a_sender_who_turns_hot(spark, settings, inbox, without_broadcasts, monkeypatch):
+    def on_batch(stream, progress):
+        if len(started) == 2 and not totals(spark, settings).isEmpty():
+            raise Finished
+
+    def start():
+        started.append(start_metrics(spark, settings))
+        inbox.deliver(*[message(T)] * 1000, message(T + 180 * len(started)))
+        return started[-1]
+
+    started, settings = [], replace(settings, trigger_seconds=0)
+    monkeypatch.setattr(user_table, "RECHECK_SECONDS", 0)
+    add_users(spark, settings, user())
+    with pytest.raises(Finished):
+        user_table.run_streams(spark, settings, {"metrics": start}, [SimpleNamespace(on_batch=on_batch)])
+    assert ["_salt#" in query._jsq.explainInternal(False) for query in started] == [False, True]
+    assert_rows(totals(spark, settings), [(T, "chat", 2001)])
+
+
 def test_readers_see_only_the_files_that_the_stream_committed(spark, settings, inbox):
     inbox.deliver(message(T), message(T + 3600), b"junk")
     start_archive(spark, settings).awaitTermination()

@@ -1,125 +1,283 @@
 """The command line: `python -m mastmeter COMMAND ...`. All arguments are checked before Spark starts."""
 
-import argparse
 import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastmeter.config import Settings, load_settings
-from mastmeter.functions.clock import parse_hour
+from mastmeter.config import load_settings
+from mastmeter.functions.clock import parse_day, parse_hour
+from mastmeter.jobs import archive_upkeep, metric_upkeep
 from mastmeter.jobs.backfill import run_backfill
 from mastmeter.jobs.batch_layer import run_batch_layer, run_hourly_metrics
+from mastmeter.jobs.erasure import PersonalData, erase_closed_accounts
 from mastmeter.jobs.provision import provision
+from mastmeter.jobs.reporting import REPORTS, Scope, publish_report
 from mastmeter.jobs.two_layers import run_two_layers
+from mastmeter.jobs.user_edits import EditedUsers
+from mastmeter.operators.merge import replace_matching
+from mastmeter.operators.metering import hourly_totals
 from mastmeter.schemas import METRICS, USERS, TableSpec
 from mastmeter.session import cluster_session
+from mastmeter.sources.archive import read_archive
 from mastmeter.sources.tables import ParquetTable, Table
+from mastmeter.sources.topic import RecordedTopic
 from mastmeter.streaming.health import HEALTH, HealthLog
+from mastmeter.streaming.outputs import LIVE_OUTPUTS, run_live_outputs
+from mastmeter.streaming.runner import Watcher
 from mastmeter.streaming.speed_layer import run_speed_layer
 
+log = logging.getLogger(__name__)
 
-def _provision(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the four tables where they are absent and load new users."""
-    provision(spark, args.config, _signups(spark, args))
+_Handler = Callable[[SparkSession, Namespace], None]
+_Argument = tuple[str, dict[str, Any]]
 
+_COMMANDS: dict[str, tuple[_Handler, Sequence[_Argument]]] = {}
 
-def _speed(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the speed layer: archive the topic and append 5-minute totals."""
-    settings: Settings = args.config
-    watchers = [HealthLog(settings.table(spark, args.health, HEALTH), settings.topic)] if args.health else []
-    run_speed_layer(spark, settings, watchers)
 
+def _command(name: str, *arguments: _Argument) -> Callable[[_Handler], _Handler]:
+    """Make a function the command of this name. Its docstring is the command's help."""
 
-def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the batch layer for one archived hour."""
-    run_batch_layer(spark, args.config, args.hour, args.replace_history)
+    def register(handler: _Handler) -> _Handler:
+        _COMMANDS[name] = handler, arguments
+        return handler
 
+    return register
 
-def _hourly_metrics(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append one archived hour's totals to a table, and write nothing else."""
 
-    def table(name: str, spec: TableSpec) -> Table:
-        return args.config.table(spark, name, spec) if args.config else ParquetTable(spark, name, spec)
+def _argument(flag: str, convert: Callable[[str], Any] | None = None, **options: Any) -> _Argument:
+    """An argument as argparse takes it. If `convert` rejects a value, its own complaint reaches the user."""
 
-    run_hourly_metrics(spark, args.hour, args.archive, table(args.users, USERS), table(args.target, METRICS))
+    def check(text: str) -> Any:
+        try:
+            return convert(text)
+        except (ValueError, OSError) as error:
+            raise ArgumentTypeError(str(error)) from error
 
+    return flag, {"type": check, **options} if convert else options
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the batch layer for all archived hours that aren't finished yet."""
-    run_backfill(spark, args.config, args.start, args.end, args.hours_per_step, args.max_steps, args.archive)
 
+def _hour(flag: str, meaning: str, required: bool = True) -> _Argument:
+    return _argument(flag, parse_hour, required=required, metavar="HOUR", help=f"{meaning}, as 2021-02-20T21:00+01:00")
 
-def _two_layers(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Provision, work off the topic, then run the batch layer on the archive."""
-    run_two_layers(spark, args.config, _signups(spark, args), args.end)
 
+def _day(flag: str, meaning: str) -> _Argument:
+    return _argument(flag, parse_day, required=True, metavar="DAY", help=f"{meaning}, as 2021-02-20")
 
-def _signups(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return ParquetTable(spark, args.signups, USERS).read_required() if args.signups else None
 
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError("must be at least 1")
+    return int(text)
 
-def _checked(convert: Callable[[str], Any]) -> Callable[[str], Any]:
-    """An argument type whose own complaint reaches the user."""
 
-    def check(text: str) -> Any:
-        try:
-            return convert(text)
-        except (ValueError, OSError) as error:
-            raise argparse.ArgumentTypeError(str(error)) from error
+_CONFIG = _argument("--config", load_settings, required=True, metavar="TOML", help="the deployment's configuration")
+_ARCHIVE = _argument("--archive", metavar="PATH", help="read this archive instead of the deployment's")
+_SIGNUPS = _argument("--signups", metavar="TABLE", help="add these users, unless their id is there already")
+_HEALTH = _argument("--health", metavar="TABLE", help="record each micro-batch and failure in this table")
+_HOURS = _hour("--start", "the first hour"), _hour("--end", "the hour after the last")
 
-    return check
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_archive(spark, args.archive or args.config.archive)
 
-def _positive(text: str) -> int:
-    if int(text) < 1:
-        raise ValueError("must be at least 1")
-    return int(text)
 
+def _scope(spark: SparkSession, args: Namespace) -> Scope:
+    return Scope(spark, args.config, args.start, args.end, args.archive)
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="mastmeter", description="Meter the bytes that mobile antennas carry.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    hour = {"type": _checked(parse_hour), "metavar": "2021-02-20T21:00:00+01:00"}
-    signups = {"metavar": "PARQUET", "help": "users to add, unless their id is there already"}
 
-    def command(name: str, run: Callable, needs_config: bool = True) -> argparse.ArgumentParser:
-        arguments = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        arguments.set_defaults(run=run)
-        arguments.add_argument("--config", type=_checked(load_settings), required=needs_config, metavar="TOML")
-        return arguments
+def _signups(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    return args.config.table(spark, args.signups, USERS).read_required() if args.signups else None
+
 
-    command("provision", _provision).add_argument("--signups", **signups)
+def _watchers(spark: SparkSession, args: Namespace) -> list[Watcher]:
+    return [HealthLog(args.config.table(spark, args.health, HEALTH), args.config.topic)] if args.health else []
+
+
+@_command("provision", _CONFIG, _SIGNUPS)
+def _provision(spark: SparkSession, args: Namespace) -> None:
+    """Create the four tables where they are absent and load new users."""
+    provision(spark, args.config, _signups(spark, args))
 
-    command("speed", _speed).add_argument("--health", metavar="TABLE", help="record each micro-batch and failure here")
 
-    batch = command("batch", _batch)
-    batch.add_argument("--hour", required=True, **hour)
-    batch.add_argument("--replace-history", action="store_true", help="keep no other hour in the historical archive")
+@_command("speed", _CONFIG, _HEALTH)
+def _speed(spark: SparkSession, args: Namespace) -> None:
+    """Run the speed layer: archive the topic and append 5-minute totals."""
+    run_speed_layer(spark, args.config, _watchers(spark, args))
+
+
+@_command(
+    "live",
+    _argument("outputs", nargs="+", choices=LIVE_OUTPUTS, metavar="OUTPUT", help="any of %(choices)s"),
+    _CONFIG,
+    _HEALTH,
+)
+def _live(spark: SparkSession, args: Namespace) -> None:
+    """Run further streams on the topic, each of which fills the table of its name."""
+    run_live_outputs(spark, args.config, args.outputs, _watchers(spark, args))
+
+
+@_command(
+    "batch",
+    _CONFIG,
+    _hour("--hour", "the hour"),
+    _argument("--replace-history", action="store_true", help="keep no other hour in the historical archive"),
+)
+def _batch(spark: SparkSession, args: Namespace) -> None:
+    """Run the batch layer for one archived hour."""
+    run_batch_layer(spark, args.config, args.hour, args.replace_history)
 
-    metrics = command("hourly-metrics", _hourly_metrics, needs_config=False)
-    metrics.add_argument("--hour", required=True, **hour)
-    metrics.add_argument("--archive", required=True, metavar="PATH")
-    for table in ("--users", "--target"):
-        metrics.add_argument(table, required=True, metavar="TABLE", help="a Parquet path, or a table of --config")
 
-    backfill = command("backfill", _backfill)
-    backfill.add_argument("--start", help="the first hour", **hour)
-    backfill.add_argument("--end", help="the hour after the last", **hour)
-    backfill.add_argument("--hours-per-step", type=_checked(_positive), default=168)
-    backfill.add_argument("--max-steps", type=_checked(_positive), help="stop after this many steps")
-    backfill.add_argument("--archive", metavar="PATH", help="read this archive instead of the deployment's")
+@_command(
+    "hourly-metrics",
+    _hour("--hour", "the hour"),
+    _argument("--archive", required=True, metavar="PATH"),
+    _argument("--users", required=True, metavar="TABLE"),
+    _argument("--target", required=True, metavar="TABLE"),
+    _argument("--config", load_settings, metavar="TOML", help="without it, the tables are Parquet paths"),
+)
+def _hourly_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Append one archived hour's totals to a table, and write nothing else."""
 
-    two_layers = command("two-layers", _two_layers)
-    two_layers.add_argument("--signups", **signups)
-    two_layers.add_argument("--end", help="the first hour that the batch layer leaves for later", **hour)
-    return parser
+    def table(name: str, spec: TableSpec) -> Table:
+        return args.config.table(spark, name, spec) if args.config else ParquetTable(spark, name, spec)
+
+    run_hourly_metrics(spark, args.hour, args.archive, table(args.users, USERS), table(args.target, METRICS))
+
+
+@_command(
+    "backfill",
+    _CONFIG,
+    _hour("--start", "the first hour", required=False),
+    _hour("--end", "the hour after the last", required=False),
+    _argument("--hours-per-step", _positive, default=168, metavar="N", help="process and record this many at a time"),
+    _argument("--max-steps", _positive, metavar="N", help="stop after this many steps"),
+    _ARCHIVE,
+)
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Run the batch layer for all archived hours that aren't finished yet."""
+    run_backfill(spark, args.config, args.start, args.end, args.hours_per_step, args.max_steps, args.archive)
+
+
+@_command("two-layers", _CONFIG, _SIGNUPS, _hour("--end", "the first hour to leave for later", required=False))
+def _two_layers(spark: SparkSession, args: Namespace) -> None:
+    """Provision, work off the topic, then run the batch layer on the archive."""
+    run_two_layers(spark, args.config, _signups(spark, args), args.end)
+
+
+@_command("compact", _CONFIG, _ARCHIVE)
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archive in few files per hour and without resent messages."""
+    report = archive_upkeep.compact_archive(_archive(spark, args), args.config.published(spark, "compacted"))
+    args.config.published(spark, "compaction_report").publish(report)
+
+
+@_command("refile", _CONFIG, _ARCHIVE)
+def _refile(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archive with every message in the folder of its own UTC hour."""
+    report = archive_upkeep.repair_folders(_archive(spark, args), args.config.published(spark, "refiled"))
+    args.config.published(spark, "refiling_report").publish(report)
+
+
+@_command(
+    "expire",
+    _CONFIG,
+    _day("--cutoff", "the first day whose messages stay raw"),
+    _ARCHIVE,
+    _argument("--summary", metavar="PATH", help="the summary of the messages that have left that archive already"),
+)
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archive with its old messages reduced to daily summaries."""
+    summary = archive_upkeep.read_summary(spark, args.summary) if args.summary else None
+    tiers = archive_upkeep.Tiers(_archive(spark, args), summary)
+    archive_upkeep.expire_messages(tiers, args.cutoff, args.config.published(spark, "retained"))
+
+
+@_command("erase", _CONFIG, _ARCHIVE)
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Publish the archive, the users and the hourly totals without the closed accounts, with a receipt for each."""
+    tables = args.config.tables(spark)
+    data = PersonalData(_archive(spark, args), tables.users.read_required(), tables.metrics_hourly.read())
+    erase_closed_accounts(data, args.config.edits(spark), args.config.published(spark, "erased"))
+
+
+@_command("merge-edits", _CONFIG)
+def _merge_edits(spark: SparkSession, args: Namespace) -> None:
+    """Publish the user table as the log of edits leaves it."""
+    edited = EditedUsers(spark, f"{args.config.storage_root}/edited_users")
+    edited.start_from(args.config.tables(spark).users.read_required())
+    edited.merge(args.config.edits(spark))
+    args.config.published(spark, "users").publish(edited.read())
+
+
+@_command("rebuild-5m", _CONFIG, *_HOURS, _ARCHIVE)
+def _rebuild_5m(spark: SparkSession, args: Namespace) -> None:
+    """Replace a period's 5-minute totals by those of the archive, late messages included."""
+    scope = _scope(spark, args)
+    metric_upkeep.rebuild_five_minute_metrics(scope.messages, scope.users, args.config.tables(spark).metrics_5m)
+
+
+@_command("upsert-hourly", _CONFIG, *_HOURS, _ARCHIVE)
+def _upsert_hourly(spark: SparkSession, args: Namespace) -> None:
+    """Recompute a period's hourly totals and put them in the place of the stored ones."""
+    scope = _scope(spark, args)
+    replace_matching(args.config.tables(spark).metrics_hourly, hourly_totals(scope.messages, scope.users))
+
+
+@_command(
+    "restate",
+    _CONFIG,
+    _argument("--records", required=True, metavar="PARQUET", help="broker records that the archive lacks"),
+    _hour("--before", "the hour before which a message counts as late"),
+    _ARCHIVE,
+)
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Write the hourly totals that late messages change to the table hourly_corrections."""
+    records, users = RecordedTopic(args.records).records(spark), args.config.tables(spark).users.read_required()
+    corrections = args.config.table(spark, "hourly_corrections", metric_upkeep.CORRECTIONS)
+    metric_upkeep.restate_late_hours(records, _archive(spark, args), users, args.before, corrections)
+
+
+@_command("consolidate", _CONFIG)
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Publish the 5-minute table without replayed rows and with its fragments added up."""
+    stored = args.config.tables(spark).metrics_5m.read_required()
+    metric_upkeep.consolidate_metrics(stored, args.config.published(spark, "consolidated"))
+
+
+@_command(
+    "report",
+    _argument("reports", nargs="+", choices=REPORTS, metavar="REPORT", help="any of %(choices)s"),
+    _CONFIG,
+    _day("--start", "the first UTC day"),
+    _day("--end", "the day after the last"),
+    _ARCHIVE,
+)
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Publish reports, or what models predict, from the traffic of some days."""
+    for name in args.reports:
+        log.info("%s is published at %s", name, publish_report(name, _scope(spark, args)))
+
+
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = ArgumentParser(prog="mastmeter", description="Meter the bytes that mobile antennas carry.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(run=handler, start=None, end=None)
+        for flag, options in arguments:
+            command.add_argument(flag, **options)
+    args = parser.parse_args(argv)
+    if args.start and args.end and args.start >= args.end:
+        parser.error("--end must be after --start")
+    return args
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run a command, in the given session or in one of its own."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     if spark is not None:
         args.run(spark, args)
         return

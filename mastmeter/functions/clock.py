@@ -3,7 +3,7 @@
 Everything here is UTC by construction: no expression consults the time zone of the session or of the machine.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -72,3 +72,8 @@ def parse_hour(text: str) -> datetime:
     """Start of the UTC hour that holds an ISO 8601 time with any offset, such as 2021-02-20T21:00:00+01:00."""
     seconds = epoch_seconds(datetime.fromisoformat(text))
     return datetime.fromtimestamp(seconds - seconds % HOUR, UTC)
+
+
+def parse_day(text: str) -> datetime:
+    """Start of a UTC day that is written as 2021-02-20."""
+    return datetime.combine(date.fromisoformat(text), time(), UTC)

@@ -1 +1 @@
-"""Batch jobs that write: provisioning, the batch layer, and upkeep of the archive and the tables."""
+"""Batch jobs that write: provisioning, the batch layer, upkeep of the archive and the tables, and reporting."""

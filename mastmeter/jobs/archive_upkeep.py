@@ -7,19 +7,19 @@ version elsewhere, and the archive that it read stays as it was, whether the job
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import epoch_seconds, hour_folder, usable_time, utc_day
 from mastmeter.functions.numbers import sum_or_zero
 from mastmeter.operators.joins import join_nulls_alike
-from mastmeter.schemas import HOUR_FOLDER
+from mastmeter.schemas import DATE, HOUR_FOLDER, LONG, TEXT, columns
 from mastmeter.sources.archive import read_archive, write_archive
 from mastmeter.sources.files import ROWS_PER_FILE
-from mastmeter.sources.scratch import store
 from mastmeter.sources.versions import Versions
 
 _FOLDER = HOUR_FOLDER.names
+_SUMMARY = columns(day=DATE, id=TEXT, app=TEXT, messages=LONG, bytes=LONG)
 
 
 def _publish_archive(rows: DataFrame, output: Versions, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
@@ -70,6 +70,10 @@ class Tiers:
     summary: DataFrame | None = None
 
 
+def read_summary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(_SUMMARY).parquet(path)
+
+
 def expire_messages(tiers: Tiers, cutoff: datetime, output: Versions) -> Tiers:
     """Move the raw rows from before the cutoff into the summary, publish both tiers, and return them as read back.
 
@@ -85,9 +89,9 @@ def expire_messages(tiers: Tiers, cutoff: datetime, output: Versions) -> Tiers:
         entries = entries.unionByName(tiers.summary)
     totals = entries.groupBy("day", "id", "app").agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
     with output.publishing() as folder:
-        summary = store(totals, f"{folder}/summary")
+        totals.write.parquet(f"{folder}/summary")
         write_archive(tiers.raw.where(~is_expired), f"{folder}/raw")
-    return Tiers(read_archive(output.spark, f"{folder}/raw"), summary)
+    return Tiers(read_archive(output.spark, f"{folder}/raw"), read_summary(output.spark, f"{folder}/summary"))
 
 
 def tier_inventory(tiers: Tiers) -> DataFrame:

@@ -59,6 +59,13 @@ def with_prediction(positions: DataFrame, routes: Routes) -> DataFrame:
     return guessed.select(*positions.columns, F.coalesce("habitual", "usual").alias("predicted"))
 
 
+def route_table(messages: DataFrame) -> DataFrame:
+    """All guesses as one table (id, from_antenna, predicted). A row without an id holds for whoever has no own row."""
+    routes = fit_routes(handovers(messages))
+    habits = routes.habits.withColumnRenamed("habitual", "predicted")
+    return habits.unionByName(routes.crowd.withColumnRenamed("usual", "predicted"), allowMissingColumns=True)
+
+
 def backtest(messages: DataFrame, start: datetime) -> DataFrame:
     """The handovers from `start` on, each with the guess of a model that has seen only earlier ones."""
     moves = materialize(handovers(messages).drop("gap"), "handovers")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from mastmeter.operators.joins import WORTH_SALTING, Hotness, hot_keys, probe
 from mastmeter.schemas import MESSAGE, TEXT
 
 _FAULTY = "_faulty_text"
@@ -36,3 +37,8 @@ def decode(records: DataFrame) -> DataFrame:
     readable = _is_sound(message)
     fields = [F.when(readable, message[name]).alias(name) for name in MESSAGE.names]
     return parsed.select(*records.columns, *fields, readable.alias("readable"))
+
+
+def hot_senders(records: DataFrame, bar: Hotness = WORTH_SALTING) -> set[int]:
+    """The `hot_keys` among the senders of a batch of records, of which only a probe is decoded."""
+    return hot_keys(decode(probe(records)), "id", bar)

@@ -2,13 +2,11 @@
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A key is hot if its rows would fill more than this many tasks of an even shuffle.
-HOT_TASKS = 0.5
-
 # Hot keys are looked for in this share of the rows. That decides only how the work is spread, never what it yields.
 _PROBED_SHARE = 0.01
 
@@ -18,15 +16,28 @@ _MAX_HOT_KEYS = 1000
 # Salts land on tasks by their hash, so it takes several for each task to load all about evenly.
 _SALTS_PER_TASK = 4
 
+# Spark's own default is lower because it goes by compressed files, whereas this limit is for measured rows.
+_DEFAULT_BROADCAST_LIMIT = "64m"
 _BYTES_PER_FIELD = 16
 
 # Gives the `hot_keys` of some facts. It is called only if they have to be shuffled.
 HotKeyFinder = Callable[[], set[int]]
 
 
+@dataclass(frozen=True)
+class Hotness:
+    """A key is hot if it would fill more than `tasks` tasks of an even shuffle, and is seen in more than `rows`."""
+
+    tasks: float
+    rows: int = 0
+
+
+WORTH_SALTING = Hotness(tasks=0.5)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes, negative if nothing may be broadcast."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    """The most bytes to broadcast: the session's threshold where it sets one. Negative if nothing may be broadcast."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
@@ -41,7 +52,7 @@ def measured_bytes(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, measured uncompressed, are within the session's broadcast threshold.
+    """Whether the rows, measured uncompressed, are within the `broadcast_limit`.
 
     Spark's own estimate won't do: a database table has none, and a Parquet file can be far smaller than its rows.
     """
@@ -58,12 +69,12 @@ def probe(rows: DataFrame) -> DataFrame:
     return rows.sample(_PROBED_SHARE, seed=0)
 
 
-def hot_keys(rows: DataFrame, key: str, tasks: float = HOT_TASKS) -> set[int]:
-    """The hashes of the keys that each hold more rows than `tasks` tasks of an even shuffle would get."""
+def hot_keys(rows: DataFrame, key: str, bar: Hotness = WORTH_SALTING) -> set[int]:
+    """The hashes of the keys that hold so many of the rows that they clear the `bar`."""
     counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
     greatest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     fair_share = greatest.pop(None, 0) / _shuffle_tasks(rows)
-    return {hashed for hashed, count in greatest.items() if count > tasks * fair_share}
+    return {hashed for hashed, count in greatest.items() if count > max(bar.tasks * fair_share, bar.rows)}
 
 
 def lookup(

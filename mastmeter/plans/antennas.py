@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastmeter.functions.clock import epoch_seconds
 from mastmeter.plans import sql
 from mastmeter.plans.staging import ARCHIVE_START, TOPIC_DAY
 from mastmeter.reports import antennas, mobility
@@ -10,6 +11,8 @@ from mastmeter.sources.export import Export
 TRACKING_AREAS = 4
 
 _CARRIED_SQL = "(SELECT * FROM usage_archive WHERE timestamp IS NOT NULL AND antenna_id IS NOT NULL)"
+_FIRST_SECOND, _END_SECOND = epoch_seconds(ARCHIVE_START), epoch_seconds(TOPIC_DAY)
+_CARRIED_IN_PERIOD_SQL = f"(SELECT * FROM {_CARRIED_SQL} WHERE timestamp BETWEEN {_FIRST_SECOND} AND {_END_SECOND - 1})"
 
 
 def antenna_busy_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ BILLING_LOADS_SQL = f"""
 SELECT antenna_id, loads[3831] AS p95_bytes, loads[4032] AS peak_bytes, list_sum(loads)::BIGINT AS total_bytes,
        idle_windows
 FROM (SELECT antenna_id, list_sort(list_resize(list(total), 4032, 0)) AS loads, 4032 - count(*) AS idle_windows
-      FROM (SELECT antenna_id, timestamp // 300, sum(coalesce(bytes, 0))::BIGINT AS total FROM {_CARRIED_SQL}
-            WHERE timestamp >= {ARCHIVE_START.timestamp():.0f} AND timestamp < {TOPIC_DAY.timestamp():.0f} GROUP BY ALL)
+      FROM (SELECT antenna_id, timestamp // 300, sum(coalesce(bytes, 0))::BIGINT AS total
+            FROM {_CARRIED_IN_PERIOD_SQL} GROUP BY ALL)
       GROUP BY antenna_id)"""
 
 
@@ -80,6 +83,27 @@ spreads AS (
 SELECT * FROM hours JOIN spreads USING (antenna_id) WHERE bytes - median_bytes > 20 * spread"""
 
 
+def antenna_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours on end in which an antenna carried nothing, although it is usually busy at that time of day."""
+    return antennas.outages(Export(spark, data_dir).archive, ARCHIVE_START, TOPIC_DAY)
+
+
+OUTAGES_SQL = f"""
+WITH heard AS (
+    SELECT antenna_id, timestamp // 3600 * 3600 AS start, count(*) AS sent FROM {_CARRIED_IN_PERIOD_SQL} GROUP BY ALL),
+hours AS (
+    SELECT antenna_id, start, start % 86400 AS clock, coalesce(sent, 0) AS messages
+    FROM (SELECT antenna_id, unnest(range({_FIRST_SECOND}, {_END_SECOND}, 3600)) AS start
+          FROM (SELECT DISTINCT antenna_id FROM heard))
+    LEFT JOIN heard USING (antenna_id, start)),
+habits AS (SELECT antenna_id, clock, {sql.percentile_sql("messages", 50)} AS usual FROM hours GROUP BY 1, 2)
+SELECT antenna_id, {sql.instant_sql("min(start)")} AS first_hour, count(*) AS hours,
+       sum(usual)::BIGINT AS missed_messages
+FROM (SELECT *, start - 3600 * row_number() OVER (PARTITION BY antenna_id ORDER BY start) AS run
+      FROM hours JOIN habits USING (antenna_id, clock) WHERE messages = 0)
+GROUP BY antenna_id, run HAVING sum(usual) >= 20"""
+
+
 def antenna_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users pass from one antenna to another: the network's real neighbour relations."""
     return mobility.neighbour_relations(Export(spark, data_dir).archive)
@@ -98,7 +122,8 @@ def antenna_mobility_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 MOBILITY_ZONES_SQL = f"""
 WITH RECURSIVE links AS (
     SELECT a, b FROM (
-        SELECT unnest([from_antenna, to_antenna]) AS a, unnest([to_antenna, from_antenna]) AS b FROM {sql.HANDOVERS_SQL})
+        SELECT unnest([from_antenna, to_antenna]) AS a, unnest([to_antenna, from_antenna]) AS b
+        FROM {sql.HANDOVERS_SQL})
     GROUP BY a, b HAVING count(*) >= 5),
 reached(antenna_id, other) AS (
     SELECT antenna_id, antenna_id FROM usage_archive WHERE antenna_id IS NOT NULL

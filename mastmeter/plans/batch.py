@@ -89,9 +89,9 @@ ONE_HOUR_TOTALS_SQL = sql.totals_sql(_folder_sql(LOCAL_BATCH_HOUR), 3600)
 def batch_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch layer over every archived hour, with a stop after the first step, and return the hourly totals."""
     export = Export(spark, data_dir)
-    settings = new_deployment(export)
+    settings, archive = new_deployment(export), export.path("usage_archive")
     for max_steps in (1, None):
-        run_backfill(spark, settings, hours_per_step=240, max_steps=max_steps, archive_path=export.path("usage_archive"))
+        run_backfill(spark, settings, hours_per_step=240, max_steps=max_steps, archive_path=archive)
     return settings.tables(spark).metrics_hourly.read()
 
 

@@ -140,7 +140,8 @@ def stream_usage_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USAGE_AFTER_CLOSURE_SQL = f"""
-SELECT partition_id, record_offset, edit_id, id, edited_at AS closed_at, {sql.instant_sql("timestamp")} AS used_at, bytes
+SELECT partition_id, record_offset, edit_id, id, edited_at AS closed_at,
+       {sql.instant_sql("timestamp")} AS used_at, bytes
 FROM {sql.DECODED_SQL} JOIN {sql.EDITS_SQL} USING (id)
 WHERE op = 'delete' AND used_at >= edited_at AND used_at < edited_at + INTERVAL 24 HOURS"""
 

@@ -20,15 +20,44 @@ FROM usage_topic WINDOW log AS (PARTITION BY partition_id ORDER BY record_offset
 
 
 def ingest_lag_by_antenna(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each antenna's messages reach the broker, to judge the one-minute allowance by."""
+    """How late each antenna's messages reach the broker, to see whether the one-minute allowance is enough."""
     return quality.ingest_lag(Export(spark, data_dir).records)
 
 
 INGEST_LAG_SQL = f"""
 SELECT antenna_id, count(*) AS messages, count(*) FILTER (lag > 60) AS over_minute, count(*) FILTER (lag < 0) AS early,
        {sql.percentile_sql("lag", 50)} AS p50_lag, {sql.percentile_sql("lag", 99)} AS p99_lag, max(lag) AS max_lag
-FROM (SELECT antenna_id, {sql.floor_sql("epoch_us(arrived_at)", 1000000)} // 1000000 - timestamp AS lag
-      FROM {sql.DECODED_SQL} WHERE timestamp IS NOT NULL)
+FROM (SELECT antenna_id, {sql.ARRIVAL_SECOND_SQL} - timestamp AS lag FROM {sql.DECODED_SQL} WHERE timestamp IS NOT NULL)
+GROUP BY antenna_id"""
+
+
+def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the speed layer would lose in each hour if its windows stayed open for a shorter or a longer time."""
+    export = Export(spark, data_dir)
+    return quality.lateness_tradeoff(export.records, export.users)
+
+
+LATENESS_LOSSES_SQL = f"""
+SELECT date_trunc('hour', arrived_at) AS arrival_hour, allowance, count(*) FILTER (is_late) AS late_messages,
+       sum(size * is_late::INT)::BIGINT AS late_bytes, count(*) AS messages, sum(size)::BIGINT AS bytes
+FROM (SELECT *, arrived_at >= {sql.window_sql(300)} + to_seconds(300 + allowance) AS is_late
+      FROM (SELECT arrived_at, timestamp, unnest({list(quality.ALLOWANCES)})::BIGINT AS allowance,
+                   coalesce(bytes, 0) * (SELECT count(*) FROM user_metadata WHERE id = m.id) AS size
+            FROM {sql.KNOWN_TOPIC_SQL} m))
+GROUP BY ALL"""
+
+
+def resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages and bytes each antenna sends more than once, and how long after the first copy."""
+    return quality.resends(Export(spark, data_dir).records)
+
+
+RESENDS_SQL = f"""
+SELECT antenna_id, count(*) FILTER (NOT is_copy) AS messages, count(*) FILTER (is_copy) AS resent,
+       coalesce(sum(bytes) FILTER (is_copy), 0)::BIGINT AS resent_bytes, max(delay) FILTER (is_copy) AS longest_delay
+FROM (SELECT *, row_number() OVER alike > 1 AS is_copy, arrival - first(arrival) OVER alike AS delay
+      FROM (SELECT *, {sql.ARRIVAL_SECOND_SQL} AS arrival FROM {sql.DECODED_SQL} WHERE timestamp IS NOT NULL)
+      WINDOW alike AS (PARTITION BY timestamp, app, id, antenna_id, bytes ORDER BY arrival))
 GROUP BY antenna_id"""
 
 

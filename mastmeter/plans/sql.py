@@ -29,6 +29,7 @@ def _is_integer_sql(field: str) -> str:
 
 
 DAY_SQL = f"{instant_sql('timestamp')}::DATE"
+ARRIVAL_SECOND_SQL = f"{floor_sql('epoch_us(arrived_at)', 1000000)} // 1000000"
 
 DECODED_SQL = f"""(
     WITH texts AS (SELECT *, try(decode(value)) AS text FROM usage_topic),
@@ -57,7 +58,8 @@ STORED_HOURLY_SQL = STORED_5M_SQL.replace("stored_bytes_5m", "stored_bytes_hourl
 def preferred_rows_sql(users: str) -> str:
     return f"""(
     SELECT id, name, email, quota FROM {users} WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY quota DESC NULLS LAST, email NULLS LAST, name NULLS LAST) = 1)"""
+    WINDOW best_first AS (PARTITION BY id ORDER BY quota DESC NULLS LAST, email NULLS LAST, name NULLS LAST)
+    QUALIFY row_number() OVER best_first = 1)"""
 
 
 NEW_USERS_SQL = f"(SELECT * FROM {preferred_rows_sql('user_signups')} ANTI JOIN user_metadata USING (id))"

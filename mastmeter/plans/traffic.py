@@ -9,9 +9,6 @@ from mastmeter.schemas import MESSAGE
 from mastmeter.sources.export import Export
 from mastmeter.sources.scratch import scratch_folder
 
-# Messages of at least this many bytes are always in the weighted sample.
-SAMPLE_THRESHOLD = 200_000
-
 _DATED_SQL = f"(SELECT {sql.DAY_SQL} AS day, app, id, antenna_id, bytes FROM usage_archive WHERE timestamp IS NOT NULL)"
 
 
@@ -84,5 +81,5 @@ def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def usage_weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a size-weighted sample of the archive, and set each app's bytes beside their estimate from it."""
     messages = Export(spark, data_dir).archive.select(MESSAGE.names)
-    sample = new_output(spark, "sample").publish(estimates.weighted_sample(messages, SAMPLE_THRESHOLD))
-    return estimates.sample_accuracy(messages, sample, SAMPLE_THRESHOLD)
+    sample = new_output(spark, "sample").publish(estimates.weighted_sample(messages))
+    return estimates.sample_accuracy(messages, sample)

@@ -122,7 +122,8 @@ WITH both_sides AS (
     SELECT *, true AS is_fresh FROM ({sql.totals_sql(sql.METERED_ARCHIVE_SQL, 3600)})
     UNION ALL SELECT *, false FROM {sql.STORED_HOURLY_SQL})
 SELECT timestamp, id, value, type,
-       CASE WHEN NOT is_fresh THEN 'kept' WHEN bool_and(is_fresh) OVER alike THEN 'inserted' ELSE 'updated' END AS action
+       CASE WHEN NOT is_fresh THEN 'kept'
+            WHEN bool_and(is_fresh) OVER alike THEN 'inserted' ELSE 'updated' END AS action
 FROM both_sides WINDOW alike AS (PARTITION BY timestamp, id, type) QUALIFY is_fresh = bool_or(is_fresh) OVER alike"""
 
 
@@ -137,7 +138,8 @@ def late_hours_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRECTIONS_SQL = f"""
 SELECT {sql.window_sql(3600)} AS timestamp, id, type, (sum(bytes) FILTER (NOT in_topic))::BIGINT AS old_value,
        (sum(bytes) FILTER (in_topic))::BIGINT AS late_value, sum(bytes)::BIGINT AS value
-FROM {sql.ARCHIVE_AND_TOPIC_SQL} WHERE timestamp < {TOPIC_DAY.timestamp():.0f} GROUP BY 1, 2, 3 HAVING bool_or(in_topic)"""
+FROM {sql.ARCHIVE_AND_TOPIC_SQL} WHERE timestamp < {TOPIC_DAY.timestamp():.0f}
+GROUP BY 1, 2, 3 HAVING bool_or(in_topic)"""
 
 
 def metrics_table_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,26 @@ FROM (SELECT *, timestamp - to_hours(row_number() OVER (PARTITION BY email, quot
 GROUP BY email, quota, streak"""
 
 
+def unfounded_quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quota breaches that vanish once resent messages and repeated user rows count only once."""
+    export = Export(spark, data_dir)
+    return quotas.unfounded_breaches(export.archive, export.users)
+
+
+_METERED_ONCE_SQL = sql.metered_sql(
+    "(SELECT DISTINCT timestamp, app, id, antenna_id, bytes FROM usage_archive)",
+    "(SELECT DISTINCT id, email, quota FROM user_metadata)",
+)
+
+UNFOUNDED_BREACHES_SQL = f"""
+SELECT b.email, b.quota, b.timestamp, usage, true_usage
+FROM ({sql.breaches_sql(sql.METERED_ARCHIVE_SQL)}) b
+JOIN (SELECT email, quota, {sql.window_sql(3600)} AS hour, sum(bytes)::BIGINT AS true_usage
+      FROM {_METERED_ONCE_SQL} GROUP BY ALL) t
+    ON t.email IS NOT DISTINCT FROM b.email AND t.quota = b.quota AND t.hour = b.timestamp
+WHERE true_usage <= b.quota"""
+
+
 def quota_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the hourly quota that would have covered 95% of their active hours."""
     export = Export(spark, data_dir)
@@ -88,7 +108,8 @@ def user_usage_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STATEMENTS_SQL = f"""
 WITH hours AS (
-    SELECT * REPLACE (coalesce(usage, 0) AS usage) FROM {_USER_HOURS_SQL} WHERE strftime(timestamp, '%Y-%m') = '2021-02'),
+    SELECT * REPLACE (coalesce(usage, 0) AS usage) FROM {_USER_HOURS_SQL}
+    WHERE strftime(timestamp, '%Y-%m') = '2021-02'),
 apps AS (
     SELECT id, app, sum(coalesce(bytes, 0)) AS total FROM usage_archive
     WHERE app IS NOT NULL AND strftime({sql.DAY_SQL}, '%Y-%m') = '2021-02' GROUP BY ALL)

@@ -5,13 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import DAY, FIVE_MINUTES, HOUR, epoch_seconds, floor_to, utc_day
+from mastmeter.functions.clock import DAY, FIVE_MINUTES, HOUR, epoch_seconds, floor_to, hour_of_day, utc_day
 from mastmeter.functions.numbers import percentile_within, rank_among_zeros, sum_or_zero, value_at_percent
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import KEY, keyed
 from mastmeter.operators.metering import timed, usage_by_hour
 from mastmeter.sources.scratch import materialize
 
+_SLOTS_PER_SWEEP = 288
+
 
 def _five_minute_loads(messages: DataFrame) -> DataFrame:
     slots = timed(messages, "antenna_id").groupBy("antenna_id", floor_to("timestamp", FIVE_MINUTES).alias("slot"))
@@ -20,30 +22,32 @@ def _five_minute_loads(messages: DataFrame) -> DataFrame:
 
 def busy_hours(messages: DataFrame) -> DataFrame:
     """Each antenna's busiest sixty minutes of every UTC day, starting on a 5-minute mark; the earliest on ties."""
-    slot, start, step = F.col("slot"), F.col("start"), F.lit(FIVE_MINUTES)
+    busiest = materialize(_busiest_spans(_five_minute_loads(messages)), "busy-hours")
+    return (
+        busiest.join(_users_within(messages, busiest), ["antenna_id", "day"], "left")
+        .withColumns({"busy_start": F.timestamp_seconds("start"), "busy_users": F.coalesce("users", F.lit(0))})
+        .select("antenna_id", "day", "busy_start", "busy_bytes", "busy_users", "day_bytes")
+    )
+
+
+def _busiest_spans(loads: DataFrame) -> DataFrame:
+    """Slide a span of an hour through each day. Its bytes change only at a `start` where a slot enters or leaves it."""
+    slot, load, start, sign = map(F.col, ("slot", "load", "start", "sign"))
     midnight = floor_to(slot, DAY)
-    starts = F.sequence(F.greatest(slot - HOUR + step, midnight), F.least(slot, midnight + DAY - HOUR), step)
-    busiest = (
-        _five_minute_loads(messages)
-        .withColumn("day", utc_day(slot))
-        # Each slot lies in up to twelve spans. Bringing its day together first keeps those copies out of the shuffle.
-        .repartition("antenna_id", "day")
-        .select("antenna_id", "day", "load", F.posexplode(starts).alias("copy", "start"))
-        .groupBy("antenna_id", "day", "start")
-        .agg(F.sum("load").alias("bytes"), F.sum(F.when(F.col("copy") == 0, F.col("load"))).alias("bytes_once"))
+    enters, leaves = F.greatest(slot + FIVE_MINUTES - HOUR, midnight), slot + FIVE_MINUTES
+    changes = F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("start", "sign")
+    so_far = Window.partitionBy("antenna_id", "day").orderBy(start)
+    is_candidate = (F.sum(sign).over(so_far) > 0) & (start + HOUR <= midnight + DAY)
+    return (
+        loads.select("*", utc_day(slot).alias("day"), changes)
+        .withColumn("bytes", F.when(is_candidate, F.sum(sign * load).over(so_far)))
         .groupBy("antenna_id", "day")
         .agg(
             F.max_by(start, F.struct("bytes", -start)).alias("start"),
             F.max("bytes").alias("busy_bytes"),
-            F.sum("bytes_once").alias("day_bytes"),
+            F.sum(F.when(sign > 0, load)).alias("day_bytes"),
         )
     )
-    busiest = materialize(busiest, "busy-hours")
-    return (
-        busiest.join(_users_within(messages, busiest), ["antenna_id", "day"], "left")
-        .withColumns({"busy_start": F.timestamp_seconds(start), "busy_users": F.coalesce("users", F.lit(0))})
-        .select("antenna_id", "day", "busy_start", "busy_bytes", "busy_users", "day_bytes")
-    )
 
 
 def _users_within(messages: DataFrame, hours: DataFrame) -> DataFrame:
@@ -81,30 +85,31 @@ def billing_loads(messages: DataFrame, start: datetime, end: datetime) -> DataFr
 def peak_concurrency(messages: DataFrame, stay: int = FIVE_MINUTES) -> DataFrame:
     """The most users present at each antenna at one moment, where a message keeps its user there for `stay` seconds.
 
-    Time is cut into slots of `stay` seconds. In a slot, a user is present from its start until the previous slot's
-    last message wears off, and from the slot's own first message to its end. So each slot can be swept on its own.
+    A user's messages within one slot of `stay` seconds make one unbroken visit. Arrivals and departures are added up
+    per second and swept in blocks of time. A visit that runs into the next block arrives there anew, so that each
+    block can be swept on its own.
     """
-    sent = (
+    width = _SLOTS_PER_SWEEP * stay
+    arrives, leaves, moment = map(F.col, ("arrives", "leaves", "moment"))
+    next_arrival = F.lead(arrives).over(Window.partitionBy("antenna_id", "id").orderBy(arrives))
+    visits = (
         timed(messages, "id", "antenna_id")
-        .groupBy("antenna_id", "id", floor_to("timestamp", stay).alias("slot"))
-        .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+        .groupBy("antenna_id", "id", floor_to("timestamp", stay))
+        .agg(F.min("timestamp").alias("arrives"), F.max("timestamp").alias("last"))
+        .select("antenna_id", arrives, F.least(F.col("last") + stay, next_arrival).alias("leaves"))
     )
-    slot, first, leaves = F.col("slot"), F.col("first"), F.col("last") + stay
-    # Presence that spills into the next slot ends where that slot's own begins.
-    spill_end = F.least(leaves, F.lead(first).over(Window.partitionBy("antenna_id", "id").orderBy(slot)))
-    steps = [(first, 1), (slot + stay, 1), (F.col("spill_end"), -1)]
-    events = F.array(*(F.struct(moment.alias("moment"), F.lit(change).alias("change")) for moment, change in steps))
+    arrives_anew = F.when(floor_to(leaves, width) > arrives, floor_to(leaves, width))
+    events = F.stack(F.lit(3), arrives, F.lit(1), arrives_anew, F.lit(1), leaves, F.lit(-1))
     changes = (
-        sent.withColumn("spill_end", spill_end)
-        .select("antenna_id", F.inline(events))
+        visits.select("antenna_id", events.alias("moment", "change"))
+        .where(moment.isNotNull())
         .groupBy("antenna_id", "moment")
         .agg(F.sum("change").alias("change"))
-        .withColumn("slot", floor_to("moment", stay))
+        .withColumn("block", floor_to(moment, width))
     )
 
-    moment = F.col("moment")
-    sweep = Window.partitionBy("antenna_id", "slot").orderBy(moment)
-    lasts = F.coalesce(F.lead(moment).over(sweep), slot + stay) - moment
+    sweep = Window.partitionBy("antenna_id", "block").orderBy(moment)
+    lasts = F.coalesce(F.lead(moment).over(sweep), F.col("block") + width) - moment
     return (
         changes.withColumns({"present": F.sum("change").over(sweep), "seconds": lasts})
         .groupBy("antenna_id")
@@ -129,3 +134,35 @@ def load_anomalies(messages: DataFrame, min_hours: int = 24, spreads: int = 20)
         .where(above > F.col("spread").cast("decimal(20)") * spreads)
         .select("antenna_id", F.timestamp_seconds("hour").alias("timestamp"), "bytes", "median_bytes", "spread")
     )
+
+
+def outages(messages: DataFrame, start: datetime, end: datetime, min_missed: int = 20) -> DataFrame:
+    """The runs of silent hours, from `start` to before `end`, in which an antenna usually has `min_missed` messages.
+
+    What is usual is the antenna's median number of messages at that hour of the day, so a quiet night is no outage.
+    """
+    first, after = epoch_seconds(start), epoch_seconds(end)
+    if first % HOUR or after % HOUR:
+        raise ValueError("the period must begin and end on the hour")
+    heard = usage_by_hour(messages.where(F.col("timestamp").between(first, after - 1)), "antenna_id")
+    every_hour = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(after - HOUR), F.lit(HOUR)))
+    # Along a run of silence, the number of hours heard so far stays the same.
+    run = F.count_if(F.col("messages") > 0).over(Window.partitionBy("antenna_id").orderBy("hour"))
+    return (
+        heard.select("antenna_id")
+        .distinct()
+        .withColumn("hour", every_hour)
+        .join(heard, ["antenna_id", "hour"], "left")
+        .fillna({"messages": 0})
+        .withColumns({"run": run, "clock": hour_of_day("hour")})
+        .withColumn("usual", percentile_within(["antenna_id", "clock"], "messages", 50))
+        .where("messages = 0")
+        .groupBy("antenna_id", "run")
+        .agg(
+            F.timestamp_seconds(F.min("hour")).alias("first_hour"),
+            F.count("*").alias("hours"),
+            F.sum("usual").alias("missed_messages"),
+        )
+        .where(F.col("missed_messages") >= min_missed)
+        .drop("run")
+    )

@@ -9,6 +9,9 @@ from mastmeter.operators.joins import join_nulls_alike
 from mastmeter.operators.metering import timed
 from mastmeter.sources.files import overwrite_folders
 
+# Messages of at least this many bytes are always in the weighted sample.
+SAMPLE_THRESHOLD = 200_000
+
 _MANY_COPIES = 1000
 
 
@@ -68,7 +71,7 @@ def heavy_senders(messages: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
-def weighted_sample(messages: DataFrame, threshold: int, seed: int = 0) -> DataFrame:
+def weighted_sample(messages: DataFrame, threshold: int = SAMPLE_THRESHOLD, seed: int = 0) -> DataFrame:
     """Keep each message with probability min(1, bytes / threshold), at the `weight` that makes sums unbiased.
 
     The draw is a hash of the row's content, its number among identical rows and the seed. So copies are drawn
@@ -96,7 +99,7 @@ def _number_copies(rows: DataFrame) -> DataFrame:
     return whole.unionByName(chunks).select(*rows.columns, F.explode(F.sequence(start, F.col("end") - 1)).alias("copy"))
 
 
-def sample_accuracy(messages: DataFrame, sample: DataFrame, threshold: int) -> DataFrame:
+def sample_accuracy(messages: DataFrame, sample: DataFrame, threshold: int = SAMPLE_THRESHOLD) -> DataFrame:
     """Each app's exact bytes beside the estimate from a `weighted_sample` of the messages."""
     exact = (
         messages.where(F.col("bytes") > 0)

@@ -1,16 +1,22 @@
 """Audits that show where bytes get lost, doubled or delayed on their way into the metric tables."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import HOUR, MINUTE, usable_time, window_start
+from mastmeter.functions.clock import DAY, FIVE_MINUTES, HOUR, MINUTE, floor_to, usable_time, window_start
 from mastmeter.functions.numbers import covers_percent, sum_or_zero
 from mastmeter.functions.text import loose_form
-from mastmeter.operators.decode import decode
+from mastmeter.operators.decode import decode, hot_senders
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.metering import timed, user_copies, with_id
+from mastmeter.operators.metering import metered, timed, user_copies, with_id
 from mastmeter.operators.sequences import with_previous
-from mastmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, METRIC_FIELDS, METRICS, USER_TOTAL, USERS
+from mastmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, MESSAGE, METRIC_FIELDS, METRICS, USER_TOTAL, USERS
+
+# The allowances for lateness, in seconds, that are weighed against each other.
+ALLOWANCES = (0, MINUTE, FIVE_MINUTES, 15 * MINUTE, HOUR, 6 * HOUR, DAY)
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
@@ -62,6 +68,54 @@ def ingest_lag(records: DataFrame) -> DataFrame:
     )
 
 
+def lateness_tradeoff(records: DataFrame, users: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
+    """Per hour of arrival and `allowance`: the metered messages and bytes, and those that would have come too late.
+
+    In a busy network the newest message is about as old as the moment, so a 5-minute window is taken to close the
+    allowance after its end by the broker's clock.
+    """
+    arrival = F.unix_seconds("arrived_at")
+    overdue = arrival - floor_to("timestamp", FIVE_MINUTES) - FIVE_MINUTES
+
+    def losses(allowance: int) -> Column:
+        return F.struct(
+            F.lit(allowance).cast("long").alias("allowance"),
+            F.count_if(overdue >= allowance).alias("late_messages"),
+            sum_or_zero(F.when(overdue >= allowance, F.col("bytes"))).alias("late_bytes"),
+        )
+
+    return (
+        metered(decode(records).select("arrived_at", "timestamp", "id", "bytes"), users, partial(hot_senders, records))
+        .groupBy(window_start(arrival, HOUR).alias("arrival_hour"))
+        .agg(
+            F.array(*map(losses, allowances)).alias("losses"),
+            F.count("*").alias("messages"),
+            sum_or_zero("bytes").alias("bytes"),
+        )
+        .select("arrival_hour", F.inline("losses"), "messages", "bytes")
+    )
+
+
+def resends(records: DataFrame) -> DataFrame:
+    """Per antenna: its distinct timed `messages`, the further copies of them that it sent, and the bytes of those.
+
+    `longest_delay` is the most seconds from a message's first copy to its last, for which it has to be remembered.
+    """
+    extra, arrival = F.col("copies") - 1, F.unix_seconds("arrived_at")
+    return (
+        timed(decode(records))
+        .groupBy(MESSAGE.names)
+        .agg(F.count("*").alias("copies"), (F.max(arrival) - F.min(arrival)).alias("delay"))
+        .groupBy("antenna_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum(extra).alias("resent"),
+            sum_or_zero(extra * F.col("bytes")).alias("resent_bytes"),
+            F.max(F.when(extra > 0, F.col("delay"))).alias("longest_delay"),
+        )
+    )
+
+
 def metering_balance(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Per hour: metered_bytes = archived_bytes - unknown_bytes + overcounted_bytes. Untimed messages form one row."""
     senders = messages.groupBy(window_start(usable_time(), HOUR).alias("timestamp"), "id").agg(

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import HOUR, floor_to
 from mastmeter.functions.numbers import percentile_within
-from mastmeter.operators.metering import usage_by_hour, with_id
+from mastmeter.operators.metering import quota_accounts, timed, usage_by_hour, with_id
 from mastmeter.operators.sequences import last_per_group, with_previous
 from mastmeter.operators.users import EDIT_ORDER, greatest_quotas, is_delete
+from mastmeter.schemas import MESSAGE
 
 
 def _quota_edits(edits: DataFrame) -> DataFrame:
@@ -84,6 +85,26 @@ def breach_streaks(breaches: DataFrame) -> DataFrame:
     )
 
 
+def unfounded_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The quota breaches that only double counting made, so that their notices can be withheld or taken back.
+
+    `true_usage`, in which resent messages and repeated user rows count once, is within the quota.
+    """
+    hours = (
+        timed(messages, "id")
+        .groupBy(MESSAGE.names)
+        .count()
+        .groupBy("id", floor_to("timestamp", HOUR).alias("hour"))
+        .agg(F.sum(F.col("bytes") * F.col("count")).alias("bytes"), F.sum("bytes").alias("bytes_once"))
+    )
+    return (
+        hours.join(quota_accounts(users), "id")
+        .groupBy("email", "quota", F.timestamp_seconds("hour").alias("timestamp"))
+        .agg(F.sum(F.col("bytes") * F.col("copies")).alias("usage"), F.sum("bytes_once").alias("true_usage"))
+        .where("usage > quota AND true_usage <= quota")
+    )
+
+
 def proposed_quotas(messages: DataFrame, users: DataFrame, percent: int = 95) -> DataFrame:
     """For each known user, the smallest quota that covers `percent` of their active hours, beside today's."""
     hours = usage_by_hour(messages.where(F.col("bytes").isNotNull())).join(greatest_quotas(users), "id")

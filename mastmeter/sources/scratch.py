@@ -7,8 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastmeter.session import session_settings
 from mastmeter.sources import files
 
+_TEMPORARY_ROOT = "spark.mastmeter.temporaryScratch"
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -23,7 +26,8 @@ def _shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under `spark.checkpoint.dir` that nothing has used before."""
-    return f"{_shared_root(spark).rstrip('/')}/mastmeter/{label}-{uuid4().hex}"
+    parent = spark.conf.get(_TEMPORARY_ROOT, None) or f"{_shared_root(spark).rstrip('/')}/mastmeter"
+    return f"{parent}/{label}-{uuid4().hex}"
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -42,19 +46,26 @@ class Steps:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._folder = scratch_folder(spark, label)
+        self.folder = scratch_folder(spark, label)
 
     def save(self, rows: DataFrame) -> DataFrame:
-        return store(rows, f"{self._folder}/{uuid4().hex}")
+        return store(rows, f"{self.folder}/{uuid4().hex}")
 
     def __enter__(self) -> "Steps":
         return self
 
     def __exit__(self, *failure) -> None:
-        system, folder = files.locate(self._spark, self._folder)
+        system, folder = files.locate(self._spark, self.folder)
         system.delete(folder, True)
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put all scratch folders of a block into a new one, which goes when the block ends."""
+    with Steps(spark, "temporary") as steps, session_settings(spark, {_TEMPORARY_ROOT: steps.folder}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block uses them several times. Lost parts are computed again."""

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastmeter.operators.decode import decode
-from mastmeter.operators.joins import HOT_TASKS, hot_keys, probe
+from mastmeter.operators.decode import decode, hot_senders
 from mastmeter.operators.metering import metered, of_known_users
 from mastmeter.schemas import MESSAGE
 from mastmeter.sources.topic import Topic
@@ -15,11 +14,6 @@ from mastmeter.sources.topic import Topic
 LATENESS = 60
 
 
-def hot_senders(records: DataFrame, tasks: float = HOT_TASKS) -> set[int]:
-    """The `hot_keys` among the senders of a batch of records, of which only a probe is decoded."""
-    return hot_keys(decode(probe(records)), "id", tasks)
-
-
 @dataclass(frozen=True)
 class Intake:
     """A topic to stream, with the users whose messages count."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mastmeter.config import Settings
-from mastmeter.schemas import METRICS, USER_EDIT, TableSpec
+from mastmeter.schemas import METRICS, TableSpec
 from mastmeter.sources.tables import Table
 from mastmeter.streaming import closures, ingest, live_totals, quota_alerts, side_outputs, silence, windows
 from mastmeter.streaming.intake import Intake
@@ -46,9 +46,9 @@ def _antenna_users(spark: SparkSession, settings: Settings, name: str) -> Stream
 
 
 def _usage_after_closure(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
-    edits = spark.readStream.schema(USER_EDIT).parquet(settings.required("edit_log"), recursiveFileLookup=True)
+    records, edits = settings.record_stream(spark), settings.edit_stream(spark)
     table = settings.table(spark, name, closures.USAGE_AFTER_CLOSURE)
-    return closures.start_usage_after_closure(settings.record_stream(spark), edits, table, settings.stream_run(name))
+    return closures.start_usage_after_closure(records, edits, table, settings.stream_run(name))
 
 
 def _captured_records(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:

@@ -11,16 +11,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
 from mastmeter.functions.clock import FIVE_MINUTES, floor_to, usable_time, window_start
-from mastmeter.operators.decode import decode, is_json_object
+from mastmeter.operators.decode import decode, hot_senders, is_json_object
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import append_missing
 from mastmeter.operators.metering import enrich, of_known_users, user_copies
 from mastmeter.schemas import BINARY, INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.session import run_together
+from mastmeter.sources import files
 from mastmeter.sources.scratch import Steps, cached
 from mastmeter.sources.tables import Period, Table
-from mastmeter.sources.versions import Versions
-from mastmeter.streaming.intake import LATENESS, hot_senders
+from mastmeter.streaming.intake import LATENESS
 from mastmeter.streaming.runner import StreamRun
 
 _POSITION = columns(partition_id=LONG, record_offset=LONG, arrived_at=INSTANT)
@@ -62,7 +62,7 @@ def start_quarantine(
     """Put each record into exactly one table: `quarantine`, with its reason and raw value, or `accepted`, typed."""
 
     def write(batch: DataFrame, _: int) -> None:
-        # A replay must not judge a record again that either table holds, as the users may have changed meanwhile.
+        # A replay must not check a record again that either table holds, as the users may have changed meanwhile.
         period = Period.of(batch, "arrived_at")
         decided = quarantine.read(period).select(_POSITION.names).union(accepted.read(period).select(_POSITION.names))
         undecided = batch.join(decided, _POSITION.names, "left_anti")
@@ -100,20 +100,18 @@ def start_late_messages(records: DataFrame, users: Table, table: Table, run: Str
     """Append to a `LATE_MESSAGES` table what the speed layer drops because its window has closed.
 
     Spark doesn't hand out the rows that it drops, so this stream follows the same watermark on its own: each
-    micro-batch leaves the latest counted time so far in the restart state, under its id, for the next one.
+    micro-batch notes the latest counted time so far in the restart state, as the folder latest_time/ID/TIME.
     """
-
-    def latest_time_after(batch_id: int) -> Versions:
-        return Versions(records.sparkSession, f"{run.checkpoint}/latest_time/{batch_id}")
+    spark, notes = records.sparkSession, f"{run.checkpoint}/latest_time"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = latest_time_after(batch_id - 1).current()
-        latest = earlier and batch.sparkSession.read.schema("latest long").parquet(earlier).first()[0]
+        before = max(map(int, files.names_in(spark, f"{notes}/{batch_id - 1}")), default=None)
         decoded = decode(batch).select(*_POSITION.names, "timestamp", "id", "bytes")
         with cached(of_known_users(decoded, users.read_required(), partial(hot_senders, batch))) as messages:
-            if latest is not None:
-                append_missing(table, missed_window(messages, latest - LATENESS))
-            so_far = F.greatest(F.max("timestamp"), F.lit(latest).cast("long"))
-            latest_time_after(batch_id).publish(messages.agg(so_far.alias("latest")))
+            if before is not None:
+                append_missing(table, missed_window(messages, before - LATENESS))
+            latest = messages.agg(F.greatest(F.max("timestamp"), F.lit(before).cast("long"))).first()[0]
+        if latest is not None:
+            files.make_folder(spark, f"{notes}/{batch_id}/{latest}")
 
     return run.each_batch(records, write)

@@ -87,7 +87,7 @@ class _Tally:
 def run_speed_layer(spark: SparkSession, settings: Settings, watchers: Sequence[Watcher] = ()) -> Counter:
     """Run the metric and archive streams until they end or one fails, and return the sums of their `batch_counts`."""
     tally = _Tally()
-    streams = {"metrics": lambda: start_metrics(spark, settings), "archive": lambda: start_archive(spark, settings)}
+    streams = {"archive": lambda: start_archive(spark, settings), "metrics": lambda: start_metrics(spark, settings)}
     run_streams(spark, settings, streams, [tally, *watchers])
     log.info("the speed layer ended with these counts: %s", dict(tally.counts))
     return tally.counts

@@ -12,18 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from mastmeter.config import Settings
-from mastmeter.operators.joins import HOT_TASKS, broadcast_limit, measured_bytes
+from mastmeter.operators.decode import hot_senders
+from mastmeter.operators.joins import WORTH_SALTING, Hotness, broadcast_limit, measured_bytes
 from mastmeter.sources.tables import Table
 from mastmeter.sources.topic import Topic
-from mastmeter.streaming.intake import Intake, hot_senders
+from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun, Watcher, supervise
 
 log = logging.getLogger(__name__)
 
 RECHECK_SECONDS = 600
 
-# A sender who wasn't hot at the start is worth a restart once their messages would fill this many tasks.
-_NEWLY_HOT_TASKS = 2
+# This bar is well above that for salting, so that chance in the probe of a quiet topic causes no restart.
+_WORTH_A_RESTART = Hotness(tasks=2, rows=20)
 
 
 def following_users(spark: SparkSession, settings: Settings, stream: str) -> tuple[Intake, StreamRun]:
@@ -49,18 +50,18 @@ class _JoinWatch:
 
     def __init__(self, topic: Topic, users: Table):
         self._topic, self._users = topic, users
-        self._size, self._hot = self._look(HOT_TASKS)
+        self._size, self._hot = self._look(WORTH_SALTING)
 
-    def _look(self, tasks: float) -> tuple[int, set[int]]:
+    def _look(self, bar: Hotness) -> tuple[int, set[int]]:
         """The size of the user table, and the hot senders if it is too large to broadcast."""
         self._looked_at = time.monotonic()
         spark, size = self._users.spark, measured_bytes(self._users.read())
-        return size, hot_senders(self._topic.recent(spark), tasks) if size > broadcast_limit(spark) else set()
+        return size, hot_senders(self._topic.recent(spark), bar) if size > broadcast_limit(spark) else set()
 
     def on_batch(self, stream: str, progress: StreamingQueryProgress) -> None:
         if time.monotonic() - self._looked_at < RECHECK_SECONDS:
             return
-        size, hot = self._look(_NEWLY_HOT_TASKS)
+        size, hot = self._look(_WORTH_A_RESTART)
         if size > 2 * self._size:
             raise _JoinOutdated("the user table has doubled")
         if hot - self._hot:

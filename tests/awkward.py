@@ -81,6 +81,10 @@ def _archive(dice: random.Random) -> list[tuple]:
         misfiled = dice.random() < 0.1
         row = archived(**fields, filed=(fields["timestamp"] or T) + HOUR if misfiled else None)
         stored.append(row if dice.random() < 0.98 else (*row[:8], None))
+    # Two antennas are busy every noon but one. Only the busier misses enough messages for an outage.
+    for day in [*range(5), *range(6, 14)]:
+        noon = ARCHIVE_START + day * DAY + 12 * HOUR
+        stored += [archived(noon, id=None, antenna_id="market")] * 20 + [archived(noon, id=None, antenna_id="inn")] * 19
     return stored
 
 

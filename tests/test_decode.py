@@ -21,7 +21,15 @@ READABLE = {
 }
 
 # Corrupted on purpose for this test.
-ALSO_UNREADABLE = [b"12", b'"text"', b'{"bytes":true}', b'{"bytes":[1]}', b'{"bytes":1e3}', b'{"bytes":NaN}', b'{"a":1,}']
+ALSO_UNREADABLE = [
+    b"12",
+    b'"text"',
+    b'{"bytes":true}',
+    b'{"bytes":[1]}',
+    b'{"bytes":1e3}',
+    b'{"bytes":NaN}',
+    b'{"a":1,}',
+]
 
 
 def decoded(spark, values):

@@ -94,8 +94,9 @@ def test_heavy_senders_among_more_users_than_the_sketch_has_counters(spark):
 
 
 def test_the_sample_estimates_every_app_within_its_bound(spark, export):
-    z = traffic.SAMPLE_THRESHOLD
-    exact = f"SELECT app, sum(bytes)::BIGINT, count(*) FILTER (bytes >= {z}) FROM usage_archive WHERE bytes > 0 GROUP BY 1"
+    z = estimates.SAMPLE_THRESHOLD
+    exact = f"""
+        SELECT app, sum(bytes)::BIGINT, count(*) FILTER (bytes >= {z}) FROM usage_archive WHERE bytes > 0 GROUP BY 1"""
     result = traffic.usage_weighted_sample(spark, export)
     assert_rows(result.select("app", "bytes", "large_rows"), rows(query(export, exact)))
     for _, total, large, sampled, estimated in rows(result):

@@ -58,7 +58,7 @@ def test_pagerank_with_a_cycle_a_long_feeder_a_dead_end_and_a_loner(spark):
     edges = [("a", "b", 3), ("b", "c", 1), ("c", "a", 50), ("c", "end", 1), *((x, y, 1) for x, y in pairwise(feeder))]
     edges.append((feeder[-1], "a", 1))
     nodes = ["a", "b", "c", "end", "loner", *feeder]
-    scores = pagerank(frame(spark, "n string", [(n,) for n in nodes]), frame(spark, "s string, t string, w long", edges))
+    scores = pagerank(frame(spark, "n string", zip(nodes)), frame(spark, "s string, t string, w long", edges))
     assert dict(rows(scores)) == pytest.approx(exact_pagerank(nodes, edges), rel=0.001)
 
 

@@ -50,6 +50,8 @@ EXACT = {
     upkeep.metrics_table_consolidation: upkeep.CONSOLIDATED_TOTALS_SQL,
     quality.offset_gap_audit: quality.OFFSET_GAPS_SQL,
     quality.ingest_lag_by_antenna: quality.INGEST_LAG_SQL,
+    quality.lateness_allowance_tradeoff: quality.LATENESS_LOSSES_SQL,
+    quality.resend_audit: quality.RESENDS_SQL,
     quality.metering_balance_hourly: quality.METERING_BALANCE_SQL,
     quality.unmetered_users: quality.UNMETERED_SENDERS_SQL,
     quality.user_table_audit: quality.REPEATED_USERS_SQL,
@@ -58,6 +60,7 @@ EXACT = {
     users.user_quota_history: users.QUOTA_HISTORY_SQL,
     users.quota_exceeded_as_of: users.BREACHES_AS_OF_SQL,
     users.quota_breach_streaks: users.BREACH_STREAKS_SQL,
+    users.unfounded_quota_breaches: users.UNFOUNDED_BREACHES_SQL,
     users.quota_recommendation: users.PROPOSED_QUOTAS_SQL,
     users.user_usage_statements: users.STATEMENTS_SQL,
     users.rolling_24h_usage: users.TRAILING_DAY_USAGE_SQL,
@@ -71,6 +74,7 @@ EXACT = {
     antennas.antenna_p95_load: antennas.BILLING_LOADS_SQL,
     antennas.antenna_peak_concurrency: antennas.PEAK_CONCURRENCY_SQL,
     antennas.antenna_load_anomalies: antennas.LOAD_ANOMALIES_SQL,
+    antennas.antenna_outages: antennas.OUTAGES_SQL,
     antennas.antenna_handovers: antennas.NEIGHBOUR_RELATIONS_SQL,
     antennas.antenna_mobility_zones: antennas.MOBILITY_ZONES_SQL,
     archive_compaction_without_files: upkeep.COMPACTED_FOLDERS_SQL,
@@ -88,7 +92,9 @@ def assert_matches_sql(spark, plan, export):
 
 @exact_plans
 def test_on_the_sample_export(spark, data_root, plan):
-    assert_matches_sql(spark, plan, f"{data_root}/sf0.001")
+    # No antenna of the smallest export is busy enough to have an outage.
+    scale = "sf0.01" if plan is antennas.antenna_outages else "sf0.001"
+    assert_matches_sql(spark, plan, f"{data_root}/{scale}")
 
 
 @exact_plans

@@ -5,7 +5,8 @@ from urllib.parse import urlparse
 import pytest
 
 from mastmeter.session import run_together, session_settings
-from mastmeter.sources.scratch import Steps, scratch_folder
+from mastmeter.sources.database import embedded_database
+from mastmeter.sources.scratch import Steps, materialize, scratch_folder, temporary_scratch
 
 
 def cluster_with(settings):
@@ -13,6 +14,10 @@ def cluster_with(settings):
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
 
+def files_of(stored):
+    return [Path(urlparse(path).path) for path in stored.inputFiles()]
+
+
 def test_scratch_space_lies_in_the_shared_folder_and_is_new_each_time():
     cluster = cluster_with({"spark.checkpoint.dir": "hdfs:///shared/"})
     assert scratch_folder(cluster, "x").startswith("hdfs:///shared/mastmeter/x-")
@@ -24,13 +29,26 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster_with({}), "x")
 
 
+def test_a_cluster_is_refused_an_embedded_database():
+    with pytest.raises(RuntimeError, match="configured"), embedded_database(cluster_with({})):
+        pass
+
+
 def test_intermediate_tables_go_when_their_block_ends(spark):
     with Steps(spark, "test") as steps:
-        written = [Path(urlparse(path).path) for path in steps.save(spark.range(3)).inputFiles()]
+        written = files_of(steps.save(spark.range(3)))
         assert written and all(path.exists() for path in written)
     assert not any(path.exists() for path in written)
 
 
+def test_a_temporary_block_removes_only_what_was_made_in_it(spark):
+    before = files_of(materialize(spark.range(3), "test"))
+    with temporary_scratch(spark):
+        inside = files_of(materialize(spark.range(3), "test"))
+    assert inside and not any(path.exists() for path in inside)
+    assert all(path.exists() for path in before)
+
+
 def test_session_settings_are_handed_back(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.example.unset": "2"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "3"

@@ -102,7 +102,7 @@ def test_streams_salt_a_sender_who_turns_hot(spark, settings, inbox, without_bro
 
     def start():
         started.append(start_metrics(spark, settings))
-        inbox.deliver(*[message(T)] * 1000, message(T + 180 * len(started)))
+        inbox.deliver(*[message(T)] * 5000, message(T + 180 * len(started)))
         return started[-1]
 
     started, settings = [], replace(settings, trigger_seconds=0)
@@ -111,7 +111,7 @@ def test_streams_salt_a_sender_who_turns_hot(spark, settings, inbox, without_bro
     with pytest.raises(Finished):
         user_table.run_streams(spark, settings, {"metrics": start}, [SimpleNamespace(on_batch=on_batch)])
     assert ["_salt#" in query._jsq.explainInternal(False) for query in started] == [False, True]
-    assert_rows(totals(spark, settings), [(T, "chat", 2001)])
+    assert_rows(totals(spark, settings), [(T, "chat", 10_001)])
 
 
 def test_readers_see_only_the_files_that_the_stream_committed(spark, settings, inbox):

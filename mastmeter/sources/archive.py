@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import DAY, epoch_seconds, folder_start
@@ -52,9 +52,14 @@ def sent_between(archive: DataFrame, start: datetime, end: datetime) -> DataFram
     return archive.where(is_near & F.col("timestamp").between(first, after - 1))
 
 
+def _hour_writer(rows: DataFrame, rows_per_file: int = files.ROWS_PER_FILE) -> DataFrameWriter:
+    by_hour = files.gathered(rows.select(ARCHIVE.names), HOUR_FOLDER.names)
+    return files.folder_writer(by_hour, HOUR_FOLDER.names, rows_per_file)
+
+
 def write_archive(rows: DataFrame, path: str, rows_per_file: int = files.ROWS_PER_FILE) -> None:
     """Write a new archive at a path that must not exist yet."""
-    files.folder_writer(rows.select(ARCHIVE.names), HOUR_FOLDER.names, rows_per_file).parquet(path)
+    _hour_writer(rows, rows_per_file).parquet(path)
 
 
 def overwrite_hours(rows: DataFrame, path: str, whole_tree: bool = False) -> None:
@@ -62,9 +67,5 @@ def overwrite_hours(rows: DataFrame, path: str, whole_tree: bool = False) -> Non
 
     Rows whose folder columns name no hour are left out.
     """
-    filed = rows.select(ARCHIVE.names).dropna(subset=HOUR_FOLDER.names)
-    if whole_tree:
-        writer = files.folder_writer(filed, HOUR_FOLDER.names)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    else:
-        files.overwrite_folders(filed, path, HOUR_FOLDER.names)
+    writer = _hour_writer(rows.dropna(subset=HOUR_FOLDER.names)).mode("overwrite")
+    writer.option("partitionOverwriteMode", "static" if whole_tree else "dynamic").parquet(path)

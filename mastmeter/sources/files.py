@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 
 ROWS_PER_FILE = 5_000_000
 
+_REBALANCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled")
+_ADAPTIVE_STREAMS = "spark.sql.adaptive.streaming.stateless.enabled"
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
@@ -46,17 +49,22 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def folder_writer(rows: DataFrame, folders: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
-    """A writer that leaves few files of bounded size in each folder.
+def gathered(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """Arrange rows so that writing them leaves few files in each folder.
 
     Rebalancing merges small folders into one task and splits a large folder over many. It needs adaptive execution;
     without that (as in a stateful micro-batch) it would send a whole folder to one task, so the rows stay put.
     """
-    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        rows = rows.hint("rebalance", *folders)
+    needed = (*_REBALANCING, _ADAPTIVE_STREAMS) if rows.isStreaming else _REBALANCING
+    can_split = all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in needed)
+    return rows.hint("rebalance", *folders) if can_split else rows
+
+
+def folder_writer(rows: DataFrame, folders: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrameWriter:
     return rows.write.partitionBy(folders).option("maxRecordsPerFile", rows_per_file)
 
 
-def overwrite_folders(rows: DataFrame, path: str, folders: list[str]) -> None:
+def overwrite_folders(rows: DataFrame, path: str, folders: list[str], gather: bool = True) -> None:
     """Replace the folders in which `rows` belong and no others. They are swapped only after all tasks succeed."""
-    folder_writer(rows, folders).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = folder_writer(gathered(rows, folders) if gather else rows, folders)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

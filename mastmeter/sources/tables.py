@@ -143,12 +143,11 @@ class ParquetTable(Table):
         return self._declared(self.spark.read.option("recursiveFileLookup", True).parquet(*paths), period)
 
     def append(self, rows: DataFrame) -> None:
-        if not self.spec.time_column:
-            writer = self._declared(rows).write
-        elif self.spec.gather:
-            writer = files.folder_writer(self._with_day(rows), [_DAY_FOLDER])
+        if self.spec.time_column:
+            dated, folders = self._with_day(rows), [_DAY_FOLDER]
+            writer = files.folder_writer(files.gathered(dated, folders) if self.spec.gather else dated, folders)
         else:
-            writer = self._with_day(rows).write.partitionBy(_DAY_FOLDER)
+            writer = self._declared(rows).write
         writer.mode("append").parquet(self.path)
 
     def overwrite_days(self, days: Period, rows: DataFrame) -> None:

@@ -15,7 +15,7 @@ from mastmeter.operators.decode import decode
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.metering import byte_totals, timed, user_copies, weigh_by_copies
 from mastmeter.schemas import HOUR_FOLDER, MESSAGE
-from mastmeter.sources.files import ROWS_PER_FILE
+from mastmeter.sources.files import ROWS_PER_FILE, gathered
 from mastmeter.streaming.intake import Intake, event_window, watermarked
 from mastmeter.streaming.runner import Watcher
 from mastmeter.streaming.user_table import following_users, run_streams
@@ -47,10 +47,11 @@ def start_metrics(spark: SparkSession, settings: Settings) -> StreamingQuery:
 def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
     """Start the stream that files every record, readable or not, under the UTC hour of its message.
 
-    The file sink's commit log makes this exactly-once across restarts and hides unfinished files from readers.
+    The file sink's commit log makes this exactly-once across restarts and hides unfinished files from readers. Late
+    messages give every task a few rows of many hours, so the hours are gathered first to keep the files few.
     """
     messages = decode(settings.record_stream(spark)).select(MESSAGE.names).withColumns(hour_folder())
-    writer = messages.writeStream.format("parquet").partitionBy(HOUR_FOLDER.names)
+    writer = gathered(messages, HOUR_FOLDER.names).writeStream.format("parquet").partitionBy(HOUR_FOLDER.names)
     writer = writer.options(path=settings.archive, maxRecordsPerFile=ROWS_PER_FILE)
     return settings.stream_run("archive").start(spark, writer)
 

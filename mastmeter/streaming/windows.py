@@ -45,11 +45,13 @@ def _watermarked_from_year_one(messages: DataFrame) -> DataFrame:
 
 
 def start_deduplicated_metrics(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
-    """5-minute metric rows in which a resent message, or a user listed twice, counts once."""
-    messages = watermarked(intake.known_messages())
-    # With the window in the key, a message is remembered exactly as long as a copy of it could still count.
-    unique = messages.select(*MESSAGE.names, event_window(FIVE_MINUTES).alias("open_until")).dropDuplicates()
-    return run.append_once(byte_totals(unique, FIVE_MINUTES, closing=F.col("open_until")), table)
+    """5-minute metric rows in which a resent message, or a user listed twice, counts once.
+
+    The state has a row per distinct message until its window closes. Grouping, unlike `dropDuplicates`, merges copies
+    before the shuffle, so that a flood of one message doesn't meet in one task.
+    """
+    distinct = watermarked(intake.known_messages()).groupBy(event_window(FIVE_MINUTES), *MESSAGE.names).count()
+    return run.each_batch(distinct, lambda closed, _: append_missing(table, byte_totals(closed, FIVE_MINUTES)))
 
 
 def start_hourly_antenna_load(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:

@@ -86,7 +86,7 @@ def test_a_resent_message_counts_once_and_is_forgotten_with_its_window(play, int
     play(*job, message(T, 5, app=None), message(T + 299, 1))
     progress = play(*job, message(T, 5, app=None), message(T + 360))
     assert_rows(metrics.read().where(f"type = '{USER_TOTAL}'"), [(T, "ann", 6, USER_TOTAL)])
-    assert [state.numRowsTotal for state in progress.stateOperators if state.operatorName == "dedupe"] == [1]
+    assert [state.numRowsTotal for state in progress.stateOperators] == [1]
 
 
 def test_an_open_session_survives_a_restart_and_closes_on_time(play, intake, table):

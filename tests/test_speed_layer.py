@@ -1,4 +1,5 @@
 import shutil
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,7 @@ from mastmeter.streaming import user_table
 from mastmeter.streaming.health import HEALTH, HealthLog
 from mastmeter.streaming.runner import catch_up
 from mastmeter.streaming.speed_layer import run_speed_layer, start_archive, start_metrics
-from tests.support import T, archived, assert_rows, at, frame, lose_last_commit, message, plan_of, rows, user
+from tests.support import T, archived, assert_rows, at, data_files, frame, lose_last_commit, message, plan_of, rows, user
 
 
 class Finished(Exception):
@@ -126,6 +127,15 @@ def test_readers_see_only_the_files_that_the_stream_committed(spark, settings, i
     assert "PartitionFilters: [isnotnull(year" in plan_of(hour)
 
 
+def test_the_archive_stream_splits_the_busy_hour_and_gathers_the_late_one(spark, settings, inbox):
+    for delivery in range(4):
+        inbox.deliver(message(T - 3600), *(message(T + n, n, id=f"user{delivery}-{n}") for n in range(3000)))
+    small_tasks = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+    with session_settings(spark, small_tasks):
+        start_archive(spark, settings).awaitTermination()
+    assert Counter(Path(path).parent.name for path in data_files(settings.archive)) == {"hour=20": 1, "hour=21": 4}
+
+
 def test_a_failing_output_stops_the_other_and_is_recorded(spark, settings, inbox):
     add_users(spark, settings, user())
     settings.table(spark, "bytes", QUOTA_BREACHES).create()

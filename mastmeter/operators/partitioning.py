@@ -17,19 +17,33 @@ from mastmeter.sources.scratch import Steps, materialize
 
 
 def balanced_parts(nodes: DataFrame, links: DataFrame, parts: int, slack: float = 0.1, passes: int = 4) -> DataFrame:
-    """Give each of the nodes (node, load) a `part` from 0, going by the links (a, b, weight). Loads must be positive.
+    """Each of the nodes (node, load) with its `part` from 0, going by the links (a, b, weight). Loads must be positive.
 
-    A part's load is within `slack` of the mean, or else within the load of the heaviest node, which can't be split.
+    A node that outweighs an even part gets one to itself. The other parts' loads are within `slack` of their mean, or
+    else within the load of the heaviest node in them, which can't be split.
     """
     with Steps(nodes.sparkSession, "partitioning") as steps:
         nodes, links = steps.save(nodes), steps.save(undirected(links))
-        line = _with_line_position(nodes, links, steps)
+        even = _even_load(nodes, parts)
+        # The oversized nodes go to the front of the line, where each fills exactly one part.
+        line = _with_line_position(nodes, links, steps).withColumns(
+            {"path": F.struct(F.col("load") < even, "path"), "load": F.least("load", F.lit(even))}
+        )
         assigned = steps.save(_cut_line(line, parts, steps))
         for number in range(passes):
             moves = steps.save(_border_moves(assigned, links, upwards=number % 2 == 0))
             if not moves.isEmpty():
                 assigned = steps.save(_apply_moves(assigned, moves, parts, slack, steps))
-        return materialize(assigned, "parts")
+        return materialize(assigned.select("node", "part"), "parts")
+
+
+def _even_load(nodes: DataFrame, parts: int) -> float:
+    """The mean load of the parts that remain once each node that is heavier than it has one to itself."""
+    rest = nodes.agg(sum_or_zero("load")).first()[0]
+    for (load,) in nodes.select("load").orderBy(F.desc("load")).take(parts - 1):
+        if rest / parts < load < rest:
+            rest, parts = rest - load, parts - 1
+    return rest / parts
 
 
 def _with_line_position(nodes: DataFrame, links: DataFrame, steps: Steps) -> DataFrame:
@@ -54,19 +68,19 @@ def _strongest_ties(links: DataFrame, steps: Steps, small: bool) -> DataFrame:
     return pair.select("node", F.least("leader", "partner").alias("leader"))
 
 
-def _loads_by(rows: DataFrame, number: str, count: int = 0) -> list[int]:
+def _loads_by(rows: DataFrame, number: str, count: int = 0) -> list[float]:
     """The summed loads for each value from 0 of a column that numbers a few groups, such as parts or tasks."""
     loads = dict(rows.groupBy(number).sum("load").collect())
-    return [loads.get(value, 0) for value in range(max(count, max(loads, default=0) + 1))]
+    return [loads.get(value, 0.0) for value in range(max(count, max(loads, default=0) + 1))]
 
 
 def _cut_line(placed: DataFrame, parts: int, steps: Steps) -> DataFrame:
     """Each node goes to the part in which the middle of its load falls. Tasks add up their own stretch of the line."""
     stretches = steps.save(placed.repartitionByRange("path").withColumn("stretch", F.spark_partition_id()))
-    *begins, total = accumulate(_loads_by(stretches, "stretch"), initial=0)
+    *begins, total = accumulate(_loads_by(stretches, "stretch"), initial=0.0)
     along = F.sum("load").over(Window.partitionBy("stretch").orderBy("path"))
-    middle = F.lit([float(begin) for begin in begins])[F.col("stretch")] + along - F.col("load") / 2
-    part = F.least(F.floor(middle / max(total, 1) * parts), F.lit(parts - 1)).cast("int")
+    middle = F.lit(begins)[F.col("stretch")] + along - F.col("load") / 2
+    part = F.least(F.floor(middle / total * parts), F.lit(parts - 1)).cast("int")
     return stretches.select("node", "load", part.alias("part"))
 
 
@@ -96,7 +110,7 @@ def _apply_moves(assigned: DataFrame, moves: DataFrame, parts: int, slack: float
     mean = sum(loads) / parts
 
     def load_of(part: str) -> Column:
-        return F.lit([float(load) for load in loads])[F.col(part)]
+        return F.lit(loads)[F.col(part)]
 
     def while_there_is_room(queue: DataFrame, side: str, room: Column) -> DataFrame:
         queue = queue.where(F.col("load") <= room).withColumn("turn", F.struct(-F.col("gain"), "node"))

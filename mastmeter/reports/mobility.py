@@ -52,14 +52,14 @@ def handover_rank(messages: DataFrame) -> DataFrame:
 
 
 def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
-    """Put each antenna into one of `areas` that carry about the same bytes and have few handovers between them.
+    """Put each antenna into one of `areas` that carry about the same traffic and have few handovers between them.
 
-    Beside its `area` and `bytes`, an antenna's row tells how many of its handovers stay inside or cross a border.
+    Traffic is counted in messages: an area's signalling goes by them, and one faulty byte counter can outweigh a whole
+    network. Beside its `area` and `messages`, an antenna's row tells how many of its handovers stay inside or cross.
     """
     flows = materialize(_flows(messages), "flows")
-    traffic = messages.groupBy(F.col("antenna_id").alias("node")).agg(sum_or_zero("bytes").alias("bytes"))
-    traffic = materialize(traffic.dropna(), "traffic")
-    parts = balanced_parts(traffic.select("node", F.greatest("bytes", F.lit(1)).alias("load")), flows, areas)
+    traffic = materialize(messages.groupBy("antenna_id").count().dropna().toDF("node", "load"), "traffic")
+    parts = balanced_parts(traffic, flows, areas)
 
     beyond = parts.select(F.col("node").alias("neighbour"), F.col("part").alias("other"))
     ties = lookup(both_ways(flows), beyond, "neighbour").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
@@ -67,7 +67,7 @@ def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
     return (
         parts.join(traffic, "node")
         .join(ties, "node", "left")
-        .groupBy(F.col("node").alias("antenna_id"), F.col("part").alias("area"), "bytes")
+        .groupBy(F.col("node").alias("antenna_id"), F.col("part").alias("area"), F.col("load").alias("messages"))
         .agg(
             sum_or_zero(F.when(stays, F.col("weight"))).alias("handovers_inside"),
             sum_or_zero(F.when(~stays, F.col("weight"))).alias("handovers_across"),

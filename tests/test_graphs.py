@@ -89,6 +89,17 @@ def test_planted_towns_become_the_parts(spark):
     assert sorted([part_of[name] for name in town] for town in towns) == [[part] * 8 for part in range(4)]
 
 
+def test_a_node_that_outweighs_several_parts_leaves_none_empty(spark):
+    chain = ["a", "b", "c", "giant", "d", "e", "f"]
+    parts = balanced_parts(
+        frame(spark, "node string, load long", [(node, 1000 if node == "giant" else 1) for node in chain]),
+        frame(spark, "a string, b string, weight long", [(a, b, 1) for a, b in pairwise(chain)]),
+        parts=4,
+    )
+    assert_rows(parts.groupBy("part").count(), [(0, 1), (1, 2), (2, 2), (3, 2)])
+    assert_rows(parts.where("part = 0"), [("giant", 0)])
+
+
 def test_tracking_areas_are_balanced_and_cut_far_less_than_chance(spark, data_root):
     export = f"{data_root}/sf0.01"
     found = rows(antennas.antenna_tracking_areas(spark, export))

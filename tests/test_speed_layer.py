@@ -130,9 +130,8 @@ def test_readers_see_only_the_files_that_the_stream_committed(spark, settings, i
 def test_the_archive_stream_splits_the_busy_hour_and_gathers_the_late_one(spark, settings, inbox):
     for delivery in range(4):
         inbox.deliver(message(T - 3600), *(message(T + n, n, id=f"user{delivery}-{n}") for n in range(3000)))
-    small_tasks = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
-    with session_settings(spark, small_tasks):
-        start_archive(spark, settings).awaitTermination()
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}):
+        start_archive(spark, replace(settings, state_partitions=200)).awaitTermination()
     assert Counter(Path(path).parent.name for path in data_files(settings.archive)) == {"hour=20": 1, "hour=21": 4}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import FIVE_MINUTES, HOUR, epoch_seconds, window_start
 from mastmeter.operators.decode import decode
-from mastmeter.operators.joins import lookup
+from mastmeter.operators.joins import join_hash_first, lookup
 from mastmeter.operators.merge import KEY, distinct_keys, keyed, replace_matching
 from mastmeter.operators.metering import byte_totals, combined_totals, metered, timed
 from mastmeter.schemas import INSTANT, LONG, MESSAGE, METRICS, TEXT, TableSpec, columns
@@ -35,9 +35,9 @@ def merge_metrics(fresh: DataFrame, table: Table) -> DataFrame:
     with cached(fresh):
         stored = table.read(Period.of(fresh, "timestamp"))
         replaced = distinct_keys(stored, METRICS.key).withColumn("action", F.lit("updated"))
-        marked = keyed(fresh, METRICS.key).join(replaced, KEY, "left").drop(KEY).fillna({"action": "inserted"})
+        marked = join_hash_first(keyed(fresh, METRICS.key), replaced, [KEY], "left").fillna({"action": "inserted"})
         # Once the table has changed, the actions could not be worked out again.
-        changes = materialize(marked, "metric-changes")
+        changes = materialize(marked.drop(KEY), "metric-changes")
     replace_matching(table, changes)
     actions = keyed(changes, METRICS.key).select(KEY, "action")
     return lookup(keyed(table.read(), METRICS.key), actions, KEY, "left").drop(KEY).fillna({"action": "kept"})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import DAY
 from mastmeter.operators.joins import join_hash_first, lookup
-from mastmeter.sources.scratch import cached
+from mastmeter.sources.scratch import Steps, cached
 from mastmeter.sources.tables import Period, Table
 
 Key = Sequence[str | Column]
@@ -53,7 +53,9 @@ def replace_matching(table: Table, rows: DataFrame, key: Key | None = None) -> N
     if not table.exists():
         table.append(rows)
         return
-    with cached(rows.select(table.spec.schema.names)) as fresh:
+    with Steps(rows.sparkSession, "replacements") as steps:
+        # A cache won't do: where one plan uses a stateful micro-batch twice, Spark computes it again regardless.
+        fresh = steps.save(rows.select(table.spec.schema.names))
         if days := Period.of(fresh, table.spec.time_column).widened_to(DAY):
             kept = lookup(keyed(table.read(days), key), distinct_keys(fresh, key), KEY, "left_anti").drop(KEY)
             table.overwrite_days(days, kept.unionByName(fresh))

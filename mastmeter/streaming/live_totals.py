@@ -1,4 +1,4 @@
-"""Streams that keep a table of totals up to date in place. No message is too late for them.
+"""Streams that keep a table of totals up to date in place. By default, no message is too late for them.
 
 The state store holds the totals, and a micro-batch emits those that changed. They replace the stored rows rather than
 add to them, so a replayed micro-batch counts nothing twice.
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastmeter.functions.clock import HOUR, utc_day, window_start
+from mastmeter.functions.clock import DAY, HOUR, utc_day, window_start
 from mastmeter.functions.sketches import distinct_estimate, distinct_sketch
 from mastmeter.operators.decode import decode
 from mastmeter.operators.merge import replace_matching
@@ -36,14 +36,10 @@ def _upsert(totals: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
 
 def start_daily_totals(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
     """Every known user's messages, bytes and latest message time so far, per UTC day."""
-    totals = (
-        intake.known_messages()
-        .groupBy("id", utc_day().alias("day"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("bytes"),
-            F.timestamp_seconds(F.max("timestamp")).alias("last_seen"),
-        )
+    totals = intake.running(intake.known_messages(), DAY, "id", utc_day().alias("day")).agg(
+        F.count("*").alias("messages"),
+        F.sum("bytes").alias("bytes"),
+        F.timestamp_seconds(F.max("timestamp")).alias("last_seen"),
     )
     return _upsert(totals, table, run)
 

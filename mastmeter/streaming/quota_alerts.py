@@ -31,11 +31,10 @@ def start_quota_alerts(intake: Intake, table: Table, run: StreamRun) -> Streamin
     to, from which the exact arrival that crossed the quota is found. The table is the memory of sent alerts.
     """
     messages = timed(intake.messages("arrived_at"), "id", "bytes")
-    charged = lookup(messages, quota_accounts(intake.users), "id", find_hot=intake.hot_senders)
-    charges = weigh_by_copies(charged).select(
-        "email", "quota", window_start("timestamp", HOUR).alias("timestamp"), "arrived_at", "bytes"
-    )
-    sums = charges.groupBy(*_ACCOUNT_HOUR).agg(F.sum("bytes").alias("bytes"))
+    charged = weigh_by_copies(lookup(messages, quota_accounts(intake.users), "id", find_hot=intake.hot_senders))
+    account_hour = "email", "quota", window_start("timestamp", HOUR).alias("timestamp")
+    charges = charged.select(*account_hour, "arrived_at", "bytes")
+    sums = intake.running(charged, HOUR, *account_hour).agg(F.sum("bytes").alias("bytes")).drop("window")
 
     def write(batch: DataFrame, _: int) -> None:
         ledger = batch.withColumn("minute", floor_to(F.unix_seconds("arrived_at"), MINUTE))
@@ -48,7 +47,8 @@ def start_quota_alerts(intake: Intake, table: Table, run: StreamRun) -> Streamin
 def _suspect_minutes(ledger: DataFrame) -> DataFrame:
     """The minutes of arrival in which a sum may first have passed its quota, each with the sum at its `opening`.
 
-    Only their charges have to be put in order. The ledger's rows without a minute are the sums after the batch.
+    Only their charges have to be put in order. The ledger's rows without a minute are the sums after the batch;
+    an hour that has none lies beyond the horizon.
     """
     minute, net, opening, quota = map(F.col, ("minute", "net", "opening", "quota"))
     account = Window.partitionBy(*_ACCOUNT_HOUR)
@@ -58,7 +58,8 @@ def _suspect_minutes(ledger: DataFrame) -> DataFrame:
         .agg(F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise"))
         .withColumn("opening", F.sum(F.when(minute.isNull(), net).otherwise(-net)).over(backwards))
         .withColumn("ends_over", F.min(F.when(minute.isNotNull() & (opening + net > quota), minute)).over(account))
-        .where((minute <= F.coalesce("ends_over", minute)) & (opening + F.col("rise") > quota))
+        .withColumn("has_sum", F.bool_or(minute.isNull()).over(account))
+        .where(F.col("has_sum") & (minute <= F.coalesce("ends_over", minute)) & (opening + F.col("rise") > quota))
     )
     return keyed(suspects, _ACCOUNT_MINUTE).select(KEY, "opening")
 

@@ -1,6 +1,7 @@
 """What the live outputs do across micro-batches, restarts and replays."""
 
 import json
+from dataclasses import replace
 
 import pytest
 
@@ -80,6 +81,21 @@ def test_daily_totals_are_updated_in_place_and_a_replay_adds_nothing(play, intak
     assert_rows(totals.read().drop("day"), [("ann", 3, 7, T + HOUR), ("ann", 1, None, T + DAY)])
 
 
+@pytest.mark.parametrize(
+    ("start", "spec", "total"),
+    [
+        (live_totals.start_daily_totals, live_totals.DAILY_TOTALS, "bytes"),
+        (quota_alerts.start_quota_alerts, quota_alerts.QUOTA_ALERTS, "usage"),
+    ],
+)
+def test_totals_beyond_a_horizon_are_forgotten_and_take_nothing_more(play, intake, table, start, spec, total):
+    job = start, (replace(intake, horizon_days=2), table(spec))
+    play(*job, message(T, 101), message(T + HOUR, 0), message(T + 2 * DAY, 60), message(T + 3 * DAY, 200))
+    progress = play(*job, message(T + HOUR, 500), message(T + HOUR, -700), message(T + 2 * DAY, 50))
+    assert_rows(table(spec).read().select(total), [(101,), (110,), (200,)])
+    assert [state.numRowsTotal for state in progress.stateOperators] == [2]
+
+
 def test_a_resent_message_counts_once_and_is_forgotten_with_its_window(play, intake, table):
     metrics = table(METRICS)
     job = windows.start_deduplicated_metrics, (intake, metrics)

@@ -21,6 +21,7 @@ READABLE = {
 }
 
 # Corrupted on purpose for this test.
+# These values are made up, and corrupted on purpose.
 ALSO_UNREADABLE = [
     b"12",
     b'"text"',

@@ -100,6 +100,17 @@ def test_a_node_that_outweighs_several_parts_leaves_none_empty(spark):
     assert_rows(parts.where("part = 0"), [("giant", 0)])
 
 
+def test_tracking_areas_account_for_every_message_and_handover_of_awkward_rows(spark, awkward_export):
+    found = antennas.antenna_tracking_areas(spark, awkward_export)
+    area_of, ties = dict(rows(found.select("antenna_id", "area"))), Counter()
+    for a, b, count in rows(query(awkward_export, FLOWS_SQL)):
+        ties.update({(end, area_of[a] == area_of[b]): count for end in (a, b)})
+    carried = "SELECT antenna_id, count(*) FROM usage_archive WHERE antenna_id IS NOT NULL GROUP BY 1"
+    expected = [(id, count, ties[id, True], ties[id, False]) for id, count in rows(query(awkward_export, carried))]
+    assert_rows(found.drop("area"), expected)
+    assert set(area_of.values()) == set(range(antennas.TRACKING_AREAS))
+
+
 def test_tracking_areas_are_balanced_and_cut_far_less_than_chance(spark, data_root):
     export = f"{data_root}/sf0.01"
     found = rows(antennas.antenna_tracking_areas(spark, export))

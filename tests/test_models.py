@@ -129,6 +129,15 @@ def test_a_habit_outweighs_the_crowd_but_a_single_trip_does_not(spark):
     assert_rows(guesses, [("commuter", "farm"), ("visitor", "town"), ("new", "town")])
 
 
+def test_the_route_table_has_a_row_for_the_crowd_and_one_for_each_habit(spark):
+    trips = [(f"user{number}", T, "town") for number in range(60)]
+    trips += [("commuter", T - day * DAY, "farm") for day in range(20)]
+    sent = [archived(time, id=id, antenna_id="home") for id, time, _ in trips]
+    sent += [archived(time + 60, id=id, antenna_id=goal) for id, time, goal in trips]
+    routes = next_antenna.route_table(frame(spark, ARCHIVE, sent))
+    assert_rows(routes, [(None, "home", "town"), ("commuter", "home", "farm")])
+
+
 def exact_profiles(export):
     uses = rows(query(export, "SELECT id, app FROM usage_archive WHERE id IS NOT NULL AND app IS NOT NULL"))
     pairs, users, apps = Counter(uses), Counter(id for id, _ in uses), Counter(app for _, app in uses)

@@ -14,7 +14,19 @@ from mastmeter.streaming import user_table
 from mastmeter.streaming.health import HEALTH, HealthLog
 from mastmeter.streaming.runner import catch_up
 from mastmeter.streaming.speed_layer import run_speed_layer, start_archive, start_metrics
-from tests.support import T, archived, assert_rows, at, data_files, frame, lose_last_commit, message, plan_of, rows, user
+from tests.support import (
+    T,
+    archived,
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    lose_last_commit,
+    message,
+    plan_of,
+    rows,
+    user,
+)
 
 
 class Finished(Exception):

@@ -1,4 +1,8 @@
+import time
 from types import SimpleNamespace
+from unittest.mock import Mock
+
+import pytest
 
 from mastmeter.plans import speed
 from mastmeter.schemas import RECORD
@@ -26,6 +30,21 @@ def test_further_options_reach_the_source_but_not_the_logs():
     assert "made-up" not in repr(topic)
 
 
+def test_batch_reads_of_a_live_topic_set_their_own_start(spark):
+    def starts_of(read):
+        session = Mock()
+        read(session)
+        options = session.read.format("kafka").options.call_args.kwargs
+        return {name: value for name, value in options.items() if name.startswith("starting")}
+
+    topic = KafkaTopic("b:1", "usage", options={"startingTimestamp": "5"})
+    assert starts_of(topic.records) == {"startingOffsets": "earliest"}
+    assert starts_of(topic.recent) == {
+        "startingTimestamp": pytest.approx((time.time() - 60) * 1000, abs=5000),
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+
+
 def test_kafka_rows_become_records(spark):
     records = from_kafka_rows(frame(spark, KAFKA_ROW, [(None, b"{}", "usage", 3, 2**33, at(T), 1)]))
     assert records.schema == RECORD

@@ -20,6 +20,8 @@ _SETTINGS = {
 _LOCAL_SETTINGS = {
     # A local disk lists folders faster than a Spark job can start.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # Opening a local file costs little, so even a table of a few megabytes is worth splitting over the cores.
+    "spark.sql.files.openCostInBytes": "512k",
     # On little data, compiling takes longer than running. Micro-batches and passes repeat their code, so keep it.
     "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastmeter.session import shuffle_tasks
+
 # Hot keys are looked for in this share of the rows. That decides only how the work is spread, never what it yields.
 _PROBED_SHARE = 0.01
 
@@ -60,10 +62,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return limit >= 0 and measured_bytes(rows) <= limit
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def probe(rows: DataFrame) -> DataFrame:
     """Enough of the rows to find their `hot_keys` in."""
     return rows.sample(_PROBED_SHARE, seed=0)
@@ -73,7 +71,7 @@ def hot_keys(rows: DataFrame, key: str, bar: Hotness = WORTH_SALTING) -> set[int
     """The hashes of the keys that hold so many of the rows that they clear the `bar`."""
     counts = rows.select(F.xxhash64(key).alias("hash")).rollup("hash").count()
     greatest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    fair_share = greatest.pop(None, 0) / _shuffle_tasks(rows)
+    fair_share = greatest.pop(None, 0) / shuffle_tasks(rows.sparkSession)
     return {hashed for hashed, count in greatest.items() if count > max(bar.tasks * fair_share, bar.rows)}
 
 
@@ -98,15 +96,16 @@ def lookup(
         joined = facts.join(F.broadcast(dimension), key, how)
     else:
         hot = find_hot() if find_hot else hot_keys(probe(facts.select(key)), key)
-        joined = _salted_join(facts, dimension, key, how, hot)
+        joined = salted_join(facts, dimension, key, how, hot)
     return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))
 
 
-def _salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: set[int]) -> DataFrame:
+def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: set[int]) -> DataFrame:
     """Spread the facts of a hot key over all tasks, each of which gets a copy of that key's dimension rows."""
     if not hot:
         return join_hash_first(facts, dimension, [key], how)
-    ways = F.when(F.xxhash64(key).isin(sorted(hot)), _SALTS_PER_TASK * _shuffle_tasks(facts)).otherwise(1)
+    salts = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
+    ways = F.when(F.xxhash64(key).isin(sorted(hot)), salts).otherwise(1)
     # The input partition parts identical rows. Unlike a random number, it is the same when a lost task is rerun.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -41,6 +41,15 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).master(f"local[{cores}]").config(map=local).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block, and hand the session back as it was."""

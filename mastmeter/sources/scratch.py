@@ -1,5 +1,7 @@
 """Working space in the cluster's shared checkpoint folder, where results outlive the executors that made them."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,10 +9,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mastmeter.session import session_settings
+from mastmeter.session import is_local, session_settings
 from mastmeter.sources import files
 
 _TEMPORARY_ROOT = "spark.mastmeter.temporaryScratch"
+_LOCAL_ROOT = "spark.mastmeter.localScratch"
+
+# Left to itself, Spark keeps shuffle files until a garbage collection happens to find them unused.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -18,10 +24,13 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="mastmeter-"))
-    return context.getCheckpointDir()
+    if not spark.conf.get(_LOCAL_ROOT, None):
+        made = tempfile.mkdtemp(prefix="mastmeter-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        spark.conf.set(_LOCAL_ROOT, f"file:{made}")
+    return spark.conf.get(_LOCAL_ROOT)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -49,7 +58,9 @@ class Steps:
         self.folder = scratch_folder(spark, label)
 
     def save(self, rows: DataFrame) -> DataFrame:
-        return store(rows, f"{self.folder}/{uuid4().hex}")
+        """Store rows for the later steps, and free the disk of the shuffles that made them."""
+        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
+            return store(rows, f"{self.folder}/{uuid4().hex}")
 
     def __enter__(self) -> "Steps":
         return self

@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry the code that they run, so executors don't need this package installed.
+# Tasks carry the code that they run, so executors don't need this package installed. That holds as long as such code
+# refers to nothing in the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,7 @@ def document_key() -> Column:
     A row without an id ranks after all others.
     """
     rank = F.coalesce(F.col("doc_id").cast(LONG), F.lit(_GREATEST_ID))
-    return F.struct(rank.alias("id"), F.xxhash64("text").alias("content")).alias("key")
+    return F.struct(rank.alias("id"), F.xxhash64("text").alias("content")).cast(KEY).alias("key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

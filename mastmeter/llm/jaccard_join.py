@@ -9,7 +9,7 @@ import hashlib
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 
 from mastmeter.llm.arrays import Ragged
 from mastmeter.llm.documents import KEY, keyed_texts, with_findings
-from mastmeter.llm.tally import Found, Tally, Totals
+from mastmeter.llm.tally import Found, Tally, Totals, map_with_totals
 from mastmeter.llm.words import SLICE_BYTES, WHITE_SPACE, Words, shingle_sets
 from mastmeter.operators.graph import with_component
 from mastmeter.operators.joins import Hotness, hot_keys, lookup, salted_join
@@ -98,32 +98,12 @@ class JaccardJoin:
 
     def _index(self, docs: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame]:
         """The profile of each row, and the distinct sets among them that share enough n-grams to have a link."""
-        tally = Tally(lambda block: _Shingles.of(block, self.ngram), {"count": np.add}, self.block_bytes)
-        profiles = steps.save(tally.apply(keyed_texts(docs), self._profiles, _PROFILES))
+        tally = Tally(partial(_Shingles.of, ngram=self.ngram), {"count": np.add}, self.block_bytes)
+        describe = partial(_profiles, self._share, self.fragments)
+        profiles = steps.save(map_with_totals(keyed_texts(docs), tally, describe, _PROFILES))
         sets = profiles.where(F.isnotnull("set.id")).select("set.*", F.col("n_shingles").alias("size"))
         return profiles, steps.save(sets.withColumnRenamed("id", "set_id").dropDuplicates(["set_id"]))
 
-    def _profiles(self, block: pa.Table, shingles: "_Shingles", totals: Totals) -> pa.Table:
-        sets, share = shingles.sets, self._share
-        counts = Ragged(totals["count"], sets.offsets)
-        shared = sets.count(counts.values > 1)
-        cuts = np.array([(fragment << 64) // self.fragments for fragment in range(1, self.fragments)], np.uint64)
-        described = [None] * len(sets)
-        for row in np.flatnonzero((shared > 0) & (shared * share.denominator >= sets.lengths * share.numerator)):
-            grams, size = sets[row], len(sets[row])
-            signed = grams.view(np.int64)
-            rarest_first = counts[row].argsort(kind="stable")
-            parities = np.bincount(signed % (64 * _SKETCH_WORDS), minlength=64 * _SKETCH_WORDS) & 1
-            described[row] = {
-                "id": hashlib.blake2b(grams, digest_size=16).digest(),
-                "shared": shared[row],
-                "prefix": signed[rarest_first[size - shared[row] : size - math.ceil(share * size) + 1]],
-                "sketch": np.packbits(parities).view(np.int64),
-                "segments": np.split(signed, grams.searchsorted(cuts)),
-            }
-        values = [block["doc_id"], block["key"], sets.lengths, pa.array(described, to_arrow_type(_SET))]
-        return pa.table(values, _PROFILES.names)
-
     def _components(self, docs: DataFrame) -> DataFrame:
         with Steps(docs.sparkSession, "jaccard") as steps:
             profiles, sets = self._index(docs, steps)
@@ -173,8 +153,8 @@ class JaccardJoin:
             "inner",
             hot_keys(wanted.select(segment), "segment", _WORTH_SALTING),
         )
-        partial = F.size(F.array_intersect("member_grams", "grams"))
-        overlaps = both.groupBy("pivot", "member", "sizes").agg(F.sum(partial).alias("overlap"))
+        in_fragment = F.size(F.array_intersect("member_grams", "grams"))
+        overlaps = both.groupBy("pivot", "member", "sizes").agg(F.sum(in_fragment).alias("overlap"))
         similarity = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
         similar = overlaps.where(self._is_enough(F.col("overlap"), F.col("sizes")))
         return similar.select("pivot", "member", similarity.alias("similarity"))
@@ -211,6 +191,28 @@ class _Shingles(Found):
         return cls(sets.values, {"count": np.ones(len(sets.values), np.int64)}, sets)
 
 
+def _profiles(share: Fraction, fragments: int, block: pa.Table, shingles: _Shingles, totals: Totals) -> pa.Table:
+    sets = shingles.sets
+    counts = Ragged(totals["count"], sets.offsets)
+    shared = sets.count(counts.values > 1)
+    cuts = np.array([(fragment << 64) // fragments for fragment in range(1, fragments)], np.uint64)
+    described = [None] * len(sets)
+    for row in np.flatnonzero((shared > 0) & (shared * share.denominator >= sets.lengths * share.numerator)):
+        grams, size = sets[row], len(sets[row])
+        signed = grams.view(np.int64)
+        rarest_first = counts[row].argsort(kind="stable")
+        parities = np.bincount(signed % (64 * _SKETCH_WORDS), minlength=64 * _SKETCH_WORDS) & 1
+        described[row] = {
+            "id": hashlib.blake2b(grams, digest_size=16).digest(),
+            "shared": shared[row],
+            "prefix": signed[rarest_first[size - shared[row] : size - math.ceil(share * size) + 1]],
+            "sketch": np.packbits(parities).view(np.int64),
+            "segments": np.split(signed, grams.searchsorted(cuts)),
+        }
+    values = [block["doc_id"], block["key"], sets.lengths, pa.array(described, to_arrow_type(_SET))]
+    return pa.table(values, _PROFILES.names)
+
+
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each `gram` in each set's prefix. `rest` counts it and the set's n-grams that are more common."""
     exploded = sets.select("set_id", "size", "shared", "sketch", F.posexplode("prefix").alias("place", "gram"))

@@ -21,7 +21,7 @@ from mastmeter.llm.documents import KEY, keyed_texts, text_or_empty, with_findin
 from mastmeter.llm.expressions import let
 from mastmeter.llm.spans import SPANS, merged, span
 from mastmeter.llm.suffixes import common_prefixes, suffix_array
-from mastmeter.llm.tally import Found, Tally, Totals
+from mastmeter.llm.tally import Found, Tally, Totals, map_with_totals
 from mastmeter.llm.words import SLICE_BYTES
 from mastmeter.operators.joins import lookup
 from mastmeter.schemas import BINARY, LONG, TEXT, columns
@@ -106,7 +106,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, block_byt
 
     tally = Tally(lambda block: _Anchors.of(block, min_bytes), {"count": np.add, "home": np.minimum}, block_bytes)
     with Steps(docs.sparkSession, "repeats") as steps:
-        passages = steps.save(tally.apply(keyed_texts(docs), _shared_passages, _PASSAGES))
+        passages = steps.save(map_with_totals(keyed_texts(docs), tally, _shared_passages, _PASSAGES))
         findings = steps.save(_sharded(passages, shard_bytes, steps).groupBy("shard").applyInArrow(search, _FINDINGS))
         repeats = findings.where(F.isnull("undecided")).drop("undecided")
         undecided = findings.where(F.isnotnull("undecided"))

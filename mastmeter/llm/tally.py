@@ -46,32 +46,6 @@ class Tally:
     reducers: Mapping[str, np.ufunc]
     block_bytes: int = SLICE_BYTES
 
-    def apply(
-        self, texts: DataFrame, finish: Callable[[pa.Table, Found, Totals], pa.Table], schema: StructType
-    ) -> DataFrame:
-        """What `finish` makes of each block of `texts` (key, text, ...), its keys and their totals over all blocks.
-
-        The texts are shuffled once, since both passes over the blocks read the same exchange.
-        """
-        size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 1
-        blocks = math.ceil(size / self.block_bytes)
-        buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
-        parcel = columns(block=LONG, bucket=LONG, cells=BINARY, **dict.fromkeys(self.reducers, BINARY))
-
-        def ask(block: pa.Table) -> pa.Table:
-            return self._ask(self.find(block), block["block"][0].as_py(), buckets)
-
-        def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
-            found = self.find(block)
-            return finish(block, found, self._totals(found, answers, buckets))
-
-        def answer(questions: pa.Table) -> pa.Table:
-            return self._answer(questions)
-
-        dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
-        answers = dealt.applyInArrow(ask, parcel).groupBy("bucket").applyInArrow(answer, parcel)
-        return dealt.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
-
     def _add_up(self, cells: np.ndarray, measures: Mapping[str, np.ndarray]) -> tuple[np.ndarray, Totals, np.ndarray]:
         """The distinct cells in ascending order, their totals, and the index among them of each given cell."""
         order = sort_order(cells)
@@ -82,7 +56,7 @@ class Tally:
         totals = {name: reducer.reduceat(measures[name][order], starts) for name, reducer in self.reducers.items()}
         return ascending[starts], totals, index
 
-    def _ask(self, found: Found, block: int, buckets: int) -> pa.Table:
+    def ask(self, found: Found, block: int, buckets: int) -> pa.Table:
         cells, totals, _ = self._add_up(_cells(found.keys, buckets), found.measures)
         bucket = (cells >> 32).view(np.int64)
         starts, _ = runs(bucket)
@@ -91,7 +65,7 @@ class Tally:
         packed = {name: Ragged(values, offsets).as_binary() for name, values in arrays.items()}
         return pa.table({"block": np.full(len(starts), block), "bucket": bucket[starts], **packed})
 
-    def _answer(self, questions: pa.Table) -> pa.Table:
+    def answer(self, questions: pa.Table) -> pa.Table:
         asked = Ragged.of(questions["cells"], np.uint32)
         measures = {name: Ragged.of(questions[name], np.int64).values for name in self.reducers}
         _, totals, index = self._add_up(asked.values, measures)
@@ -101,7 +75,7 @@ class Tally:
         answers = {"block": questions["block"], "bucket": questions["bucket"], "cells": shared.as_binary(), **packed}
         return pa.table(answers).filter(shared.lengths > 0)
 
-    def _totals(self, found: Found, answers: pa.Table, buckets: int) -> Totals:
+    def totals(self, found: Found, answers: pa.Table, buckets: int) -> Totals:
         cells, totals, index = self._add_up(_cells(found.keys, buckets), found.measures)
         if answers.num_rows:
             answered = Ragged.of(answers["cells"], np.uint32)
@@ -112,6 +86,33 @@ class Tally:
         return {name: values[index] for name, values in totals.items()}
 
 
+def map_with_totals(
+    texts: DataFrame, tally: Tally, finish: Callable[[pa.Table, Found, Totals], pa.Table], schema: StructType
+) -> DataFrame:
+    """What `finish` makes of each block of `texts` (key, text, ...), its keys and their totals over all blocks.
+
+    The texts are shuffled once, since both passes over the blocks read the same exchange.
+    """
+    size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
+    blocks = math.ceil(size / tally.block_bytes)
+    buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
+    parcel = columns(block=LONG, bucket=LONG, cells=BINARY, **dict.fromkeys(tally.reducers, BINARY))
+
+    def ask(block: pa.Table) -> pa.Table:
+        return tally.ask(tally.find(block), block["block"][0].as_py(), buckets)
+
+    def answer(questions: pa.Table) -> pa.Table:
+        return tally.answer(questions)
+
+    def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
+        found = tally.find(block)
+        return finish(block, found, tally.totals(found, answers, buckets))
+
+    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
+    answers = dealt.applyInArrow(ask, parcel).groupBy("bucket").applyInArrow(answer, parcel)
+    return dealt.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+
+
 def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Each key's bucket, which its upper half decides, followed by its lower half."""
     return ((keys >> 32) * buckets >> 32) << 32 | keys & 0xFFFFFFFF

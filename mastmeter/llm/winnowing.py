@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mastmeter.llm.expressions import let
 
 # A token is a word, or one character of the scripts that are written without spaces: Thai, Lao, Chinese, Japanese.
-WORDS = r"[^\s฀-໿⺀-鿿]+|\S"
+WORDS = r"[^\s\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}]+|\S"
 CHARACTERS = r"\S"
 
 # The base and modulus of the Karp-Rabin hash. Both are prime, and their product fits a long.

@@ -13,8 +13,9 @@ FIVE_MINUTES = 300
 HOUR = 3600
 DAY = 86400
 
-# A sender can put any 64-bit number into a timestamp, but Spark's microsecond instants end a little beyond this one.
-LAST_SECOND = 9_000_000_000_000
+# A timestamp can be any 64-bit number of seconds, but an instant is one of microseconds. On either side of 1970, these
+# seconds are the whole days that instants can hold.
+INSTANT_RANGE = 2**63 // 10**6 // DAY * DAY
 
 
 def _column(value: Column | str) -> Column:
@@ -23,7 +24,7 @@ def _column(value: Column | str) -> Column:
 
 def has_time(seconds: Column | str = "timestamp") -> Column:
     """Whether the value is present and can be an instant at all."""
-    return _column(seconds).between(-LAST_SECOND, LAST_SECOND)
+    return _column(seconds).between(-INSTANT_RANGE, INSTANT_RANGE - 1)
 
 
 def usable_time(seconds: Column | str = "timestamp") -> Column:

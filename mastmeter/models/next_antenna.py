@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import epoch_seconds
+from mastmeter.functions.clock import epoch_seconds, usable_time
 from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.sequences import top_per_group
@@ -71,4 +71,4 @@ def backtest(messages: DataFrame, start: datetime) -> DataFrame:
     moves = materialize(handovers(messages).drop("gap"), "handovers")
     is_past = F.col("timestamp") < epoch_seconds(start)
     predicted = with_prediction(moves.where(~is_past), fit_routes(moves.where(is_past)))
-    return predicted.withColumn("timestamp", F.timestamp_seconds("timestamp"))
+    return predicted.withColumn("timestamp", F.timestamp_seconds(usable_time()))

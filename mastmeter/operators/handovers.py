@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import floor_to
-from mastmeter.operators.metering import timed
+from mastmeter.operators.metering import stamped
 
 # Two sightings that are further apart than this many seconds are no handover.
 MAX_GAP = 600
@@ -13,19 +12,30 @@ MAX_GAP = 600
 def handovers(messages: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """One row (id, timestamp, from_antenna, to_antenna, gap) for successive sightings at different antennas.
 
-    Sightings are a user's distinct (timestamp, antenna_id) pairs, ordered by both. They are sorted in blocks of time,
-    not per user. Those near the end of a block are lent to the next, so that each block has all it needs.
+    Sightings are a user's distinct (timestamp, antenna_id) pairs, ordered by both. Each of a user's seconds is put in
+    order on its own, in whatever task, and only its first and last antenna go on to be connected with other seconds.
     """
-    width = 6 * max_gap
-    time = F.col("timestamp")
-    blocks = F.sequence(floor_to(time, width), floor_to(time + max_gap, width), F.lit(width))
-    in_order = Window.partitionBy("id", "block").orderBy(time, "antenna_id")
+    seen, zero = F.col("seen"), F.lit(0).cast("long")
+    sightings = stamped(messages, "id", "antenna_id")
+    seconds = sightings.groupBy("id", "timestamp").agg(F.sort_array(F.collect_set("antenna_id")).alias("seen"))
+    steps = F.arrays_zip(F.slice(seen, 1, F.size(seen) - 1), F.slice(seen, 2, F.size(seen)))
+    within = seconds.where(F.size(seen) > 1).select("id", "timestamp", F.inline(steps), zero)
+    ends = seconds.select("id", "timestamp", F.array_min(seen).alias("first"), F.array_max(seen).alias("last"))
+    return _between_seconds(ends, max_gap).union(within)
+
+
+def _between_seconds(seconds: DataFrame, max_gap: int) -> DataFrame:
+    """Seconds are sorted in blocks of time. Those near a block's end are lent to the next, which then has all it needs.
+
+    Blocks go by the bits of a timestamp, so that no 64-bit value overflows.
+    """
+    bits, time = (6 * max_gap).bit_length(), F.col("timestamp")
+    own = F.shiftright(time, bits)
+    blocks = F.sequence(own, own + F.shiftright(time.bitwiseAND(2**bits - 1) + max_gap, bits))
+    in_order = Window.partitionBy("id", "block").orderBy(time)
     return (
-        timed(messages, "id", "antenna_id")
-        .select("id", time, "antenna_id")
-        .distinct()
-        .withColumn("block", F.explode(blocks))
-        .withColumns({"from_antenna": F.lag("antenna_id").over(in_order), "gap": time - F.lag(time).over(in_order)})
-        .where((time >= F.col("block")) & (F.col("gap") <= max_gap) & (F.col("from_antenna") != F.col("antenna_id")))
-        .select("id", time, "from_antenna", F.col("antenna_id").alias("to_antenna"), "gap")
+        seconds.withColumn("block", F.explode(blocks))
+        .withColumns({"from_antenna": F.lag("last").over(in_order), "gap": time - F.lag(time).over(in_order)})
+        .where((own == F.col("block")) & (F.col("gap") <= max_gap) & (F.col("from_antenna") != F.col("first")))
+        .select("id", time, "from_antenna", F.col("first").alias("to_antenna"), "gap")
     )

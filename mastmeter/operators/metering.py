@@ -16,14 +16,22 @@ from mastmeter.schemas import MESSAGE, METRIC_FIELDS, METRICS, QUOTA_BREACHES, U
 from mastmeter.sources.scratch import cached
 
 
-def timed(messages: DataFrame, *required: str) -> DataFrame:
-    """The messages that have a time, and a value in each of the `required` fields."""
-    condition = has_time()
+def stamped(messages: DataFrame, *required: str) -> DataFrame:
+    """The messages that have a timestamp, however absurd, and a value in each of the `required` fields."""
+    condition = F.col("timestamp").isNotNull()
     for name in required:
         condition &= F.col(name).isNotNull()
     return messages.where(condition)
 
 
+def timed(messages: DataFrame, *required: str) -> DataFrame:
+    """Those `stamped` messages whose time can be an instant, for results that name a window or a day.
+
+    The speed layer counts the others as `impossible_time`, and `metering_balance` shows them beside the untimed ones.
+    """
+    return stamped(messages, *required).where(has_time())
+
+
 def with_id(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull())
 

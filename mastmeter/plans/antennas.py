@@ -96,11 +96,16 @@ hours AS (
     FROM (SELECT antenna_id, unnest(range({_FIRST_SECOND}, {_END_SECOND}, 3600)) AS start
           FROM (SELECT DISTINCT antenna_id FROM heard))
     LEFT JOIN heard USING (antenna_id, start)),
-habits AS (SELECT antenna_id, clock, {sql.percentile_sql("messages", 50)} AS usual FROM hours GROUP BY 1, 2)
+silent AS (
+    SELECT *, start - 3600 * row_number() OVER (PARTITION BY antenna_id ORDER BY start) AS run
+    FROM hours WHERE messages = 0),
+runs AS (SELECT antenna_id, run, min(start) AS began, max(start) AS ended FROM silent GROUP BY ALL),
+habits AS (
+    SELECT antenna_id, run, clock, {sql.percentile_sql("messages", 50)} AS usual
+    FROM runs JOIN hours USING (antenna_id) WHERE start NOT BETWEEN began AND ended GROUP BY 1, 2, 3)
 SELECT antenna_id, {sql.instant_sql("min(start)")} AS first_hour, count(*) AS hours,
        sum(usual)::BIGINT AS missed_messages
-FROM (SELECT *, start - 3600 * row_number() OVER (PARTITION BY antenna_id ORDER BY start) AS run
-      FROM hours JOIN habits USING (antenna_id, clock) WHERE messages = 0)
+FROM silent LEFT JOIN habits USING (antenna_id, run, clock)
 GROUP BY antenna_id, run HAVING sum(usual) >= 20"""
 
 

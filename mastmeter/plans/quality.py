@@ -38,12 +38,15 @@ def lateness_allowance_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 LATENESS_LOSSES_SQL = f"""
+WITH messages AS (
+    SELECT arrived_at, timestamp, coalesce(bytes, 0) * (SELECT count(*) FROM user_metadata WHERE id = m.id) AS size,
+           max(timestamp) OVER (ORDER BY date_trunc('minute', arrived_at)
+                                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MINUTE PRECEDING) AS reached
+    FROM {sql.KNOWN_TOPIC_SQL} m)
 SELECT date_trunc('hour', arrived_at) AS arrival_hour, allowance, count(*) FILTER (is_late) AS late_messages,
        sum(size * is_late::INT)::BIGINT AS late_bytes, count(*) AS messages, sum(size)::BIGINT AS bytes
-FROM (SELECT *, arrived_at >= {sql.window_sql(300)} + to_seconds(300 + allowance) AS is_late
-      FROM (SELECT arrived_at, timestamp, unnest({list(quality.ALLOWANCES)})::BIGINT AS allowance,
-                   coalesce(bytes, 0) * (SELECT count(*) FROM user_metadata WHERE id = m.id) AS size
-            FROM {sql.KNOWN_TOPIC_SQL} m))
+FROM (SELECT *, coalesce({sql.floor_sql("timestamp", 300)} + 300 <= reached - allowance, false) AS is_late
+      FROM (SELECT *, unnest({list(quality.ALLOWANCES)})::BIGINT AS allowance FROM messages))
 GROUP BY ALL"""
 
 

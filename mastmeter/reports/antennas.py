@@ -140,6 +140,7 @@ def outages(messages: DataFrame, start: datetime, end: datetime, min_missed: int
     """The runs of silent hours, from `start` to before `end`, in which an antenna usually has `min_missed` messages.
 
     What is usual is the antenna's median number of messages at that hour of the day, so a quiet night is no outage.
+    The run's own hours don't count towards that, or a long outage would pass for a habit.
     """
     first, after = epoch_seconds(start), epoch_seconds(end)
     if first % HOUR or after % HOUR:
@@ -148,6 +149,8 @@ def outages(messages: DataFrame, start: datetime, end: datetime, min_missed: int
     every_hour = F.explode(F.sequence(F.lit(first).cast("long"), F.lit(after - HOUR), F.lit(HOUR)))
     # Along a run of silence, the number of hours heard so far stays the same.
     run = F.count_if(F.col("messages") > 0).over(Window.partitionBy("antenna_id").orderBy("hour"))
+    # These are zeros and sort first, so the median of the other hours lies midway between them and the end.
+    own_hours = F.count("*").over(Window.partitionBy("antenna_id", "clock", "run"))
     return (
         heard.select("antenna_id")
         .distinct()
@@ -155,8 +158,9 @@ def outages(messages: DataFrame, start: datetime, end: datetime, min_missed: int
         .join(heard, ["antenna_id", "hour"], "left")
         .fillna({"messages": 0})
         .withColumns({"run": run, "clock": hour_of_day("hour")})
-        .withColumn("usual", percentile_within(["antenna_id", "clock"], "messages", 50))
+        .withColumn("habit", F.sort_array(F.collect_list("messages").over(Window.partitionBy("antenna_id", "clock"))))
         .where("messages = 0")
+        .withColumn("usual", F.element_at("habit", F.ceil((F.size("habit") + own_hours) / 2).cast("int")))
         .groupBy("antenna_id", "run")
         .agg(
             F.timestamp_seconds(F.min("hour")).alias("first_hour"),

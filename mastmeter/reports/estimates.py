@@ -35,23 +35,23 @@ def active_users(sketches: DataFrame) -> DataFrame:
 
 
 def message_size_quantiles(messages: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Each app's median, 95th and 99th percentile of bytes, off by at most `rank_error` of its messages in rank."""
-    quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    """Each app's median, 95th and 99th percentile of bytes, off by less than `rank_error` of its messages in rank.
+
+    A KLL sketch keeps 64-bit values as they are, so each estimate is one of the app's own. With k = 8 / `rank_error`,
+    it stays within half that error 99 times in 100.
+    """
     summaries = (
         messages.where(F.col("bytes").isNotNull())
         .groupBy("app")
         .agg(
             F.count("*").alias("messages"),
             F.min("bytes").alias("min_bytes"),
-            F.percentile_approx("bytes", list(quantiles.values()), int(1 / rank_error)).alias("estimates"),
+            F.kll_sketch_agg_bigint("bytes", int(8 / rank_error)).alias("sketch"),
             F.max("bytes").alias("max_bytes"),
         )
     )
-    # The summary works in doubles, which can take a value beyond 2^53 past the exact extremes.
-    estimates = (
-        F.least(F.greatest(F.col("estimates")[index], "min_bytes"), "max_bytes").alias(name)
-        for index, name in enumerate(quantiles)
-    )
+    quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
+    estimates = (F.kll_sketch_get_quantile_bigint("sketch", F.lit(at)).alias(name) for name, at in quantiles.items())
     return summaries.select("app", "messages", "min_bytes", *estimates, "max_bytes")
 
 

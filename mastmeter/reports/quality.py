@@ -11,9 +11,10 @@ from mastmeter.functions.numbers import covers_percent, sum_or_zero
 from mastmeter.functions.text import loose_form
 from mastmeter.operators.decode import decode, hot_senders
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.metering import metered, timed, user_copies, with_id
+from mastmeter.operators.metering import metered, stamped, user_copies, with_id
 from mastmeter.operators.sequences import with_previous
 from mastmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, MESSAGE, METRIC_FIELDS, METRICS, USER_TOTAL, USERS
+from mastmeter.sources.scratch import materialize
 
 # The allowances for lateness, in seconds, that are weighed against each other.
 ALLOWANCES = (0, MINUTE, FIVE_MINUTES, 15 * MINUTE, HOUR, 6 * HOUR, DAY)
@@ -42,14 +43,12 @@ def offset_gaps(records: DataFrame) -> DataFrame:
 def ingest_lag(records: DataFrame) -> DataFrame:
     """Per antenna, how many seconds its messages took to reach the broker.
 
-    The percentiles are exact. They come from a histogram, whose size doesn't depend on how busy the antenna is.
+    The percentiles are exact. They come from a histogram, whose size doesn't depend on how busy the antenna is. A lag
+    that exceeds 64 bits counts as the greatest that doesn't.
     """
     lag, count = F.col("lag"), F.col("count")
-    histogram = (
-        timed(decode(records))
-        .groupBy("antenna_id", (F.unix_seconds("arrived_at") - F.col("timestamp")).alias("lag"))
-        .count()
-    )
+    seconds = F.coalesce(F.try_subtract(F.unix_seconds("arrived_at"), "timestamp"), F.lit(2**63 - 1))
+    histogram = stamped(decode(records)).groupBy("antenna_id", seconds.alias("lag")).count()
     antenna = Window.partitionBy("antenna_id")
     cumulated = histogram.withColumns(
         {"so_far": F.sum(count).over(antenna.orderBy(lag)), "total": F.sum(count).over(antenna)}
@@ -68,28 +67,42 @@ def ingest_lag(records: DataFrame) -> DataFrame:
     )
 
 
-def lateness_tradeoff(records: DataFrame, users: DataFrame, allowances: Sequence[int] = ALLOWANCES) -> DataFrame:
+def lateness_tradeoff(
+    records: DataFrame, users: DataFrame, allowances: Sequence[int] = ALLOWANCES, trigger_seconds: int = MINUTE
+) -> DataFrame:
     """Per hour of arrival and `allowance`: the metered messages and bytes, and those that would have come too late.
 
-    In a busy network the newest message is about as old as the moment, so a 5-minute window is taken to close the
-    allowance after its end by the broker's clock.
+    The rule is the speed layer's, with a micro-batch every `trigger_seconds`: a 5-minute window is closed once an
+    earlier micro-batch had a metered message that is the allowance past its end.
     """
     arrival = F.unix_seconds("arrived_at")
-    overdue = arrival - floor_to("timestamp", FIVE_MINUTES) - FIVE_MINUTES
+    decoded = decode(records).select("arrived_at", "timestamp", "id", "bytes")
+    arrivals = metered(decoded, users, partial(hot_senders, records)).groupBy(
+        window_start(arrival, HOUR).alias("arrival_hour"),
+        floor_to(arrival, trigger_seconds).alias("batch"),
+        (floor_to("timestamp", FIVE_MINUTES) + FIVE_MINUTES).alias("window_end"),
+    )
+    sums = F.count("*").alias("messages"), F.sum("bytes").alias("bytes"), F.max("timestamp").alias("latest")
+    windows = materialize(arrivals.agg(*sums), "arrivals")
+
+    # One task takes this in order, but it has a single row for each micro-batch.
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    batches = windows.groupBy("batch").agg(F.max(F.max("latest")).over(earlier).alias("reached"))
+    overdue = F.col("reached") - F.col("window_end")
 
     def losses(allowance: int) -> Column:
         return F.struct(
             F.lit(allowance).cast("long").alias("allowance"),
-            F.count_if(overdue >= allowance).alias("late_messages"),
+            sum_or_zero(F.when(overdue >= allowance, F.col("messages"))).alias("late_messages"),
             sum_or_zero(F.when(overdue >= allowance, F.col("bytes"))).alias("late_bytes"),
         )
 
     return (
-        metered(decode(records).select("arrived_at", "timestamp", "id", "bytes"), users, partial(hot_senders, records))
-        .groupBy(window_start(arrival, HOUR).alias("arrival_hour"))
+        windows.join(batches, "batch")
+        .groupBy("arrival_hour")
         .agg(
             F.array(*map(losses, allowances)).alias("losses"),
-            F.count("*").alias("messages"),
+            F.sum("messages").alias("messages"),
             sum_or_zero("bytes").alias("bytes"),
         )
         .select("arrival_hour", F.inline("losses"), "messages", "bytes")
@@ -103,7 +116,7 @@ def resends(records: DataFrame) -> DataFrame:
     """
     extra, arrival = F.col("copies") - 1, F.unix_seconds("arrived_at")
     return (
-        timed(decode(records))
+        stamped(decode(records))
         .groupBy(MESSAGE.names)
         .agg(F.count("*").alias("copies"), (F.max(arrival) - F.min(arrival)).alias("delay"))
         .groupBy("antenna_id")
@@ -175,7 +188,7 @@ def repeated_users(users: DataFrame, messages: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
-    sent = timed(messages, "id").groupBy("id").agg(F.sum("bytes").alias("bytes"))
+    sent = stamped(messages, "id").groupBy("id").agg(F.sum("bytes").alias("bytes"))
     overcounted = (F.col("copies") - 1) * F.coalesce("bytes", F.lit(0))
     return repeated.join(sent, "id", "left").withColumn("overcounted_bytes", overcounted).drop("bytes")
 

@@ -1,6 +1,8 @@
 """Helpers to build small inputs and to compare results. All users, addresses and messages in the tests are made up."""
 
 import json
+import os
+import time
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -57,6 +59,12 @@ def frame(spark, schema: StructType | str, values) -> DataFrame:
     return spark.createDataFrame(arrow(schema, values), schema)
 
 
+def records_of(spark, arrivals) -> DataFrame:
+    """Records under consecutive offsets, from pairs of an epoch second of arrival and a message."""
+    records = [(offset, 0, at(second), json.dumps(sent).encode()) for offset, (second, sent) in enumerate(arrivals)]
+    return frame(spark, RECORD, records)
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with instants as epoch seconds."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -116,6 +124,7 @@ class Inbox:
         self._folder = folder
         self._files = 0
         self._offset = 0
+        self._delivered_at = 0.0
 
     def deliver(self, *values: dict | bytes | None) -> None:
         """Deliver values under consecutive offsets from 0, arriving a second apart from `T`."""
@@ -127,4 +136,7 @@ class Inbox:
         self._files += 1
         unfinished = self._folder / f".{self._files}"
         pq.write_table(arrow(schema, records), unfinished)
+        # A stream takes files in the order of their times, which the file system keeps only to some milliseconds.
+        self._delivered_at = max(time.time(), self._delivered_at + 0.002)
+        os.utime(unfinished, (self._delivered_at, self._delivered_at))
         unfinished.rename(self._folder / f"{self._files}.parquet")

@@ -111,3 +111,9 @@ def test_copies_are_drawn_independently_and_the_sample_is_repeatable(spark):
     assert_rows(estimates.weighted_sample(messages.repartition(7), threshold=1000), sample)
     assert sorted(rows(estimates.weighted_sample(messages, threshold=1000, seed=1))) != sorted(sample)
     assert estimates.weighted_sample(messages, threshold=100).count() == 60_007
+
+
+def test_size_quantiles_are_real_values_beyond_the_precision_of_doubles(spark):
+    sizes = spark.range(1, 6, 2).selectExpr("'chat' AS app", f"id + {2**53} AS bytes")
+    found = estimates.message_size_quantiles(sizes).select("p50", "p95", "p99").first()
+    assert tuple(found) == (2**53 + 3, 2**53 + 5, 2**53 + 5)

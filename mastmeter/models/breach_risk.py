@@ -1,7 +1,7 @@
 """The chance that a user exceeds their hourly quota on a given day.
 
-A logistic regression looks at the ten days before: how often the user breached, how near they came, and how active
-they were. It learns from the same question asked about each of the last few days, whose answers are known.
+A logistic regression looks at the days before: how often the user breached, how near they came, and how active they
+were. It learns from the same question asked about each of the last few days, whose answers are known.
 """
 
 from collections.abc import Sequence
@@ -16,23 +16,24 @@ from mastmeter.functions.clock import DAY, floor_to
 from mastmeter.functions.numbers import sum_or_zero
 from mastmeter.operators.metering import usage_by_hour
 from mastmeter.operators.users import greatest_quotas
+from mastmeter.sources import files
 from mastmeter.sources.scratch import Steps
 from mastmeter.sources.versions import Versions
 
-_LOOKBACK_DAYS = 10
-_TRAINING_DAYS = 3
+LOOKBACK_DAYS = 10
+TRAINING_DAYS = 3
 
 
 def _midnight(day: date) -> int:
     return (day - date(1970, 1, 1)).days * DAY
 
 
-def _features(age: Column) -> list[Column]:
+def _features(age: Column, lookback_days: int) -> list[Column]:
     """Aggregates over a user's days, of which only those with a positive `age` may count."""
     peak, quota = F.col("peak"), F.greatest("quota", F.lit(0)).cast("double")
     breached = (peak > F.col("quota")).cast("int")
 
-    def daily_mean(value: Column, days: int = _LOOKBACK_DAYS) -> Column:
+    def daily_mean(value: Column, days: int = lookback_days) -> Column:
         return sum_or_zero(F.when(age.between(1, days), value)) / days
 
     nearness = daily_mean(F.least((F.greatest(peak, F.lit(0)) + 1.0) / (quota + 1), F.lit(1)))
@@ -47,9 +48,9 @@ def _features(age: Column) -> list[Column]:
     ]
 
 
-def _examples(messages: DataFrame, users: DataFrame, targets: Sequence[int]) -> DataFrame:
+def _examples(messages: DataFrame, users: DataFrame, targets: Sequence[int], lookback_days: int) -> DataFrame:
     """For each user with a quota and each target midnight: the `features` before it, and whether its day `breached`."""
-    sent = messages.where(F.col("timestamp").between(min(targets) - _LOOKBACK_DAYS * DAY, max(targets) + DAY - 1))
+    sent = messages.where(F.col("timestamp").between(min(targets) - lookback_days * DAY, max(targets) + DAY - 1))
     days = (
         usage_by_hour(sent)
         .groupBy("id", floor_to("hour", DAY).alias("day"))
@@ -63,26 +64,39 @@ def _examples(messages: DataFrame, users: DataFrame, targets: Sequence[int]) ->
         .join(days, "id", "left")
         .withColumn("target", F.explode(F.lit(list(targets))))
         .groupBy("id", "quota", "target")
-        .agg(array_to_vector(F.array(*_features(age))).alias("features"), breached.alias("breached"))
+        .agg(array_to_vector(F.array(*_features(age, lookback_days))).alias("features"), breached.alias("breached"))
     )
 
 
-def fit_breach_model(messages: DataFrame, users: DataFrame, day: date, output: Versions) -> None:
-    """Learn from the messages before a UTC day, and publish the model."""
+def fit_breach_model(
+    messages: DataFrame,
+    users: DataFrame,
+    day: date,
+    output: Versions,
+    training_days: int = TRAINING_DAYS,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> None:
+    """Learn from the messages before a UTC day, and publish the model.
+
+    Each user gives a labelled example for each of the last `training_days`, whose features cover the `lookback_days`
+    before it. The published model remembers that number.
+    """
     spark = messages.sparkSession
-    targets = [_midnight(day) - age * DAY for age in range(1, _TRAINING_DAYS + 1)]
-    examples = _examples(messages, users, targets).select("features", F.col("breached").cast("double").alias("label"))
+    targets = [_midnight(day) - age * DAY for age in range(1, training_days + 1)]
+    label = F.col("breached").cast("double").alias("label")
+    examples = _examples(messages, users, targets, lookback_days).select("features", label)
     # One blank example of each outcome keeps the fit finite when the history has only one of them, or is empty.
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_features(F.lit(0)))))
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), len(_features(F.lit(0), lookback_days))))
     smoothing = spark.range(0, 2, numPartitions=1).select(blank.alias("features"), F.col("id").cast("double"))
     with Steps(spark, "breach-examples") as steps, output.publishing() as folder:
         regression = LogisticRegression(family="binomial", regParam=0.002, tol=1e-4)
         regression.fit(steps.save(examples.union(smoothing))).save(folder)
+        files.write_text(spark, f"{folder}/lookback_days", str(lookback_days))
 
 
 def breach_probabilities(model: Versions, messages: DataFrame, users: DataFrame, day: date) -> DataFrame:
     """Each user's `probability` of a breach on the day, from earlier messages only, beside whether they `breached`."""
-    scored = LogisticRegressionModel.load(model.require_current()).transform(
-        _examples(messages, users, [_midnight(day)])
-    )
+    folder = model.require_current()
+    lookback_days = int(files.read_text(model.spark, f"{folder}/lookback_days"))
+    scored = LogisticRegressionModel.load(folder).transform(_examples(messages, users, [_midnight(day)], lookback_days))
     return scored.select("id", "quota", "breached", vector_to_array("probability")[1].alias("probability"))

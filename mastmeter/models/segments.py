@@ -43,5 +43,6 @@ def _clustered(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(predictionCol="segment", k=segments, maxIter=50, tol=1e-3, seed=seed)
+    # Every iteration lowers the cost, so k-means ends by its tolerance. The limit that Spark requires never binds.
+    kmeans = KMeans(predictionCol="segment", k=segments, maxIter=2**31 - 1, tol=1e-3, seed=seed)
     return kmeans.fit(points).transform(points)

@@ -16,7 +16,7 @@ from mastmeter.operators.sequences import with_running_total
 from mastmeter.sources.scratch import Steps, materialize
 
 
-def balanced_parts(nodes: DataFrame, links: DataFrame, parts: int, slack: float = 0.1, passes: int = 4) -> DataFrame:
+def balanced_parts(nodes: DataFrame, links: DataFrame, parts: int, slack: float = 0.1) -> DataFrame:
     """Each of the nodes (node, load) with its `part` from 0, going by the links (a, b, weight). Loads must be positive.
 
     A node that outweighs an even part gets one to itself. The other parts' loads are within `slack` of their mean, or
@@ -29,14 +29,33 @@ def balanced_parts(nodes: DataFrame, links: DataFrame, parts: int, slack: float
         line = _with_line_position(nodes, links, steps).withColumns(
             {"path": F.struct(F.col("load") < even, "path"), "load": F.least("load", F.lit(even))}
         )
-        assigned = steps.save(_cut_line(line, parts, steps))
-        for number in range(passes):
-            moves = steps.save(_border_moves(assigned, links, upwards=number % 2 == 0))
-            if not moves.isEmpty():
-                assigned = steps.save(_apply_moves(assigned, moves, parts, slack, steps))
+        assigned = _refined(steps.save(_cut_line(line, parts, steps)), links, parts, slack, steps)
         return materialize(assigned.select("node", "part"), "parts")
 
 
+def _refined(assigned: DataFrame, links: DataFrame, parts: int, slack: float, steps: Steps) -> DataFrame:
+    """Move nodes across borders until neither an upward nor a downward pass lowers the weight between the parts."""
+    ties, cut = _ties(assigned, links, steps)
+    upwards, failures = True, 0
+    while failures < 2:
+        moves = steps.save(_border_moves(ties, upwards))
+        upwards, failures = not upwards, failures + 1
+        if not moves.isEmpty():
+            moved = steps.save(_apply_moves(assigned, moves, parts, slack, steps))
+            new_ties, new_cut = _ties(moved, links, steps)
+            if new_cut < cut:
+                assigned, ties, cut, failures = moved, new_ties, new_cut, 0
+    return assigned
+
+
+def _ties(assigned: DataFrame, links: DataFrame, steps: Steps) -> tuple[DataFrame, int]:
+    """The `weight` that ties each assigned node `to` each part, and the sum of those that lead out of its own."""
+    parts = assigned.select(F.col("node").alias("neighbour"), F.col("part").alias("to"))
+    weights = lookup(both_ways(links), parts, "neighbour").groupBy("node", "to").agg(F.sum("weight").alias("weight"))
+    ties = steps.save(weights.join(assigned, "node"))
+    return ties, ties.where(F.col("to") != F.col("part")).agg(sum_or_zero("weight")).first()[0]
+
+
 def _even_load(nodes: DataFrame, parts: int) -> float:
     """The mean load of the parts that remain once each node that is heavier than it has one to itself."""
     rest = nodes.agg(sum_or_zero("load")).first()[0]
@@ -84,17 +103,14 @@ def _cut_line(placed: DataFrame, parts: int, steps: Steps) -> DataFrame:
     return stretches.select("node", "load", part.alias("part"))
 
 
-def _border_moves(assigned: DataFrame, links: DataFrame, upwards: bool) -> DataFrame:
+def _border_moves(ties: DataFrame, upwards: bool) -> DataFrame:
     """The nodes that are tied more strongly to another part, `to`, than to their own, with the `gain` of moving.
 
     All moves of a pass go to higher parts or all to lower ones, so that two neighbours can't just swap places.
     """
-    parts = assigned.select(F.col("node").alias("neighbour"), F.col("part").alias("to"))
-    ties = lookup(both_ways(links), parts, "neighbour").groupBy("node", "to").agg(F.sum("weight").alias("weight"))
     allowed = F.col("to") > F.col("part") if upwards else F.col("to") < F.col("part")
     return (
-        ties.join(assigned, "node")
-        .groupBy("node", "load", "part")
+        ties.groupBy("node", "load", "part")
         .agg(
             F.max(F.when(allowed, F.struct("weight", "to"))).alias("best"),
             sum_or_zero(F.when(F.col("to") == F.col("part"), F.col("weight"))).alias("at_home"),

@@ -27,6 +27,40 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, located = locate(spark, path)
+    return system.getFileStatus(located).isDirectory()
+
+
+def last_modified(spark: SparkSession, folder: str) -> int | None:
+    """The epoch second at which the newest entry of a folder was written, if it has any."""
+    system, located = locate(spark, folder)
+    entries = system.listStatus(located) if system.exists(located) else []
+    return max((entry.getModificationTime() // 1000 for entry in entries), default=None)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = locate(spark, path)
+    stream = system.open(located)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    system, draft = locate(spark, f"{path}.draft")
+    stream = system.create(draft, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if not system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"{path} could not be created")
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly under a folder; none if it is absent."""
     system, located = locate(spark, folder)

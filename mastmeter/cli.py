@@ -3,6 +3,7 @@
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,14 @@ from mastmeter.jobs.batch_layer import run_batch_layer, run_hourly_metrics
 from mastmeter.jobs.erasure import PersonalData, erase_closed_accounts
 from mastmeter.jobs.provision import provision
 from mastmeter.jobs.reporting import REPORTS, Scope, publish_report
+from mastmeter.jobs.serving import ServedTotals
 from mastmeter.jobs.two_layers import run_two_layers
 from mastmeter.jobs.user_edits import EditedUsers
 from mastmeter.operators.merge import replace_matching
 from mastmeter.operators.metering import hourly_totals
 from mastmeter.schemas import METRICS, USERS, TableSpec
 from mastmeter.session import cluster_session
-from mastmeter.sources.archive import read_archive
+from mastmeter.sources.archive import filed_between, read_archive, sent_between
 from mastmeter.sources.tables import ParquetTable, Table
 from mastmeter.sources.topic import RecordedTopic
 from mastmeter.streaming.health import HEALTH, HealthLog
@@ -78,12 +80,22 @@ _ARCHIVE = _argument("--archive", metavar="PATH", help="read this archive instea
 _SIGNUPS = _argument("--signups", metavar="TABLE", help="add these users, unless their id is there already")
 _HEALTH = _argument("--health", metavar="TABLE", help="record each micro-batch and failure in this table")
 _HOURS = _hour("--start", "the first hour"), _hour("--end", "the hour after the last")
+_SOME_HOURS = _hour("--start", "the first hour", False), _hour("--end", "the hour after the last", False)
+_UNARCHIVED = _argument("--records", required=True, metavar="PARQUET", help="broker records that the archive lacks")
+
+_ALL_TIME = datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_archive(spark, args.archive or args.config.archive)
 
 
+def _part_of_archive(spark: SparkSession, args: Namespace, between: Callable[..., DataFrame]) -> DataFrame:
+    """The archive, or what `between` takes of it if a start or an end is given."""
+    archive = _archive(spark, args)
+    return between(archive, args.start or _ALL_TIME[0], args.end or _ALL_TIME[1]) if args.start or args.end else archive
+
+
 def _scope(spark: SparkSession, args: Namespace) -> Scope:
     return Scope(spark, args.config, args.start, args.end, args.archive)
 
@@ -104,7 +116,7 @@ def _provision(spark: SparkSession, args: Namespace) -> None:
 
 @_command("speed", _CONFIG, _HEALTH)
 def _speed(spark: SparkSession, args: Namespace) -> None:
-    """Run the speed layer: archive the topic and append 5-minute totals."""
+    """Run the speed layer: archive the topic, append 5-minute totals and keep the messages too late for them."""
     run_speed_layer(spark, args.config, _watchers(spark, args))
 
 
@@ -150,14 +162,13 @@ def _hourly_metrics(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "backfill",
     _CONFIG,
-    _hour("--start", "the first hour", required=False),
-    _hour("--end", "the hour after the last", required=False),
+    *_SOME_HOURS,
     _argument("--hours-per-step", _positive, default=168, metavar="N", help="process and record this many at a time"),
     _argument("--max-steps", _positive, metavar="N", help="stop after this many steps"),
     _ARCHIVE,
 )
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Run the batch layer for all archived hours that aren't finished yet."""
+    """Run the batch layer for all archived hours that are new or have gained messages."""
     run_backfill(spark, args.config, args.start, args.end, args.hours_per_step, args.max_steps, args.archive)
 
 
@@ -167,17 +178,19 @@ def _two_layers(spark: SparkSession, args: Namespace) -> None:
     run_two_layers(spark, args.config, _signups(spark, args), args.end)
 
 
-@_command("compact", _CONFIG, _ARCHIVE)
+@_command("compact", _CONFIG, _ARCHIVE, *_SOME_HOURS)
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Publish the archive in few files per hour and without resent messages."""
-    report = archive_upkeep.compact_archive(_archive(spark, args), args.config.published(spark, "compacted"))
+    """Publish the archive, or some of its hours, in few files per hour and without resent messages."""
+    folders = _part_of_archive(spark, args, filed_between)
+    report = archive_upkeep.compact_archive(folders, args.config.published(spark, "compacted"))
     args.config.published(spark, "compaction_report").publish(report)
 
 
-@_command("refile", _CONFIG, _ARCHIVE)
+@_command("refile", _CONFIG, _ARCHIVE, *_SOME_HOURS)
 def _refile(spark: SparkSession, args: Namespace) -> None:
-    """Publish the archive with every message in the folder of its own UTC hour."""
-    report = archive_upkeep.repair_folders(_archive(spark, args), args.config.published(spark, "refiled"))
+    """Publish the archive, or the messages of some hours, with each in the folder of its own UTC hour."""
+    messages = _part_of_archive(spark, args, sent_between)
+    report = archive_upkeep.repair_folders(messages, args.config.published(spark, "refiled"))
     args.config.published(spark, "refiling_report").publish(report)
 
 
@@ -229,7 +242,7 @@ def _upsert_hourly(spark: SparkSession, args: Namespace) -> None:
 @_command(
     "restate",
     _CONFIG,
-    _argument("--records", required=True, metavar="PARQUET", help="broker records that the archive lacks"),
+    _UNARCHIVED,
     _hour("--before", "the hour before which a message counts as late"),
     _ARCHIVE,
 )
@@ -237,7 +250,24 @@ def _restate(spark: SparkSession, args: Namespace) -> None:
     """Write the hourly totals that late messages change to the table hourly_corrections."""
     records, users = RecordedTopic(args.records).records(spark), args.config.tables(spark).users.read_required()
     corrections = args.config.table(spark, "hourly_corrections", metric_upkeep.CORRECTIONS)
-    metric_upkeep.restate_late_hours(records, _archive(spark, args), users, args.before, corrections)
+    archive = args.config.archive_index(spark, args.archive)
+    metric_upkeep.restate_late_hours(records, archive, users, args.before, corrections)
+
+
+@_command(
+    "serve",
+    _CONFIG,
+    _UNARCHIVED,
+    _day("--start", "the first UTC day to add up anew"),
+    _day("--end", "the day after the last"),
+    _argument("--view", default="usage_serving_view", metavar="NAME"),
+    _ARCHIVE,
+)
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Publish a view in the catalog with the daily totals of the archive and of unarchived records."""
+    scope, served = _scope(spark, args), ServedTotals(spark, f"{args.config.storage_root}/served")
+    served.store_archived(scope.messages, scope.users)
+    served.publish_in_catalog(args.view, RecordedTopic(args.records).records(spark), scope.users)
 
 
 @_command("consolidate", _CONFIG)

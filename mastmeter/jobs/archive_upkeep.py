@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import epoch_seconds, hour_folder, usable_time, utc_day
 from mastmeter.functions.numbers import sum_or_zero
-from mastmeter.operators.joins import join_nulls_alike
-from mastmeter.schemas import DATE, HOUR_FOLDER, LONG, TEXT, columns
-from mastmeter.sources.archive import read_archive, write_archive
+from mastmeter.operators.joins import Hotness, hot_keys, join_nulls_alike, probe
+from mastmeter.schemas import ARCHIVE, DATE, HOUR_FOLDER, LONG, MESSAGE, TEXT, columns
+from mastmeter.sources.archive import as_filed, by_hour, read_archive, write_arranged
 from mastmeter.sources.files import ROWS_PER_FILE
 from mastmeter.sources.versions import Versions
 
 _FOLDER = HOUR_FOLDER.names
+_FLOOD = Hotness(tasks=0.5, rows=20)
 _SUMMARY = columns(day=DATE, id=TEXT, app=TEXT, messages=LONG, bytes=LONG)
 
 
 def _publish_archive(rows: DataFrame, output: Versions, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     with output.publishing() as folder:
-        write_archive(rows, folder, rows_per_file)
+        write_arranged(rows, folder, rows_per_file)
     return read_archive(rows.sparkSession, folder)
 
 
@@ -33,10 +34,8 @@ def compact_archive(archive: DataFrame, output: Versions, rows_per_file: int = R
 
     Rows without a timestamp all stay: they look alike, but each stands for another unreadable message.
     """
-    has_timestamp = F.col("timestamp").isNotNull()
-    unique = archive.where(has_timestamp).distinct().unionByName(archive.where(~has_timestamp))
     after = (
-        _publish_archive(unique, output, rows_per_file)
+        _publish_archive(_without_resends(archive.select(ARCHIVE.names)), output, rows_per_file)
         .groupBy(*_FOLDER, "_metadata.file_name")
         .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
         .groupBy(_FOLDER)
@@ -46,11 +45,25 @@ def compact_archive(archive: DataFrame, output: Versions, rows_per_file: int = R
     return join_nulls_alike(before, after, _FOLDER, "left")
 
 
+def _without_resends(archive: DataFrame) -> DataFrame:
+    """One shuffle by ranges both gathers a folder and brings copies together.
+
+    Only a flood of one message is merged first, since all its copies would meet in one task.
+    """
+    stamped = archive.where(F.col("timestamp").isNotNull()).withColumn("content", F.xxhash64(*MESSAGE.names))
+    is_flood = F.xxhash64("content").isin(sorted(hot_keys(probe(stamped), "content", _FLOOD)))
+    ordinary = stamped.where(~is_flood).repartitionByRange(*_FOLDER, "content").distinct().drop("content")
+    others = stamped.where(is_flood).drop("content").distinct().union(archive.where(F.col("timestamp").isNull()))
+    return ordinary.union(by_hour(others))
+
+
 def repair_folders(archive: DataFrame, output: Versions) -> DataFrame:
     """Publish the archive with every row filed under the UTC hour of its timestamp, and report each folder's moves."""
-    after = _publish_archive(archive.withColumns(hour_folder()), output).groupBy(_FOLDER).count()
-
     proper = F.struct(*(value.alias(name) for name, value in hour_folder().items()))
+    stays = F.struct(*_FOLDER) == proper
+    refiled = as_filed(archive.where(stays), archive).union(by_hour(archive.where(~stays).withColumns(hour_folder())))
+    after = _publish_archive(refiled, output).groupBy(_FOLDER).count()
+
     routes = archive.groupBy(F.struct(*_FOLDER).alias("filed"), proper.alias("proper")).count()
     moved = F.when(F.col("filed") != F.col("proper"), F.col("count"))
     return (
@@ -90,7 +103,7 @@ def expire_messages(tiers: Tiers, cutoff: datetime, output: Versions) -> Tiers:
     totals = entries.groupBy("day", "id", "app").agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
     with output.publishing() as folder:
         totals.write.parquet(f"{folder}/summary")
-        write_archive(tiers.raw.where(~is_expired), f"{folder}/raw")
+        write_arranged(as_filed(tiers.raw.where(~is_expired), tiers.raw), f"{folder}/raw")
     return Tiers(read_archive(output.spark, f"{folder}/raw"), read_summary(output.spark, f"{folder}/summary"))
 
 

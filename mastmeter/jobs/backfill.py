@@ -6,18 +6,18 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastmeter.config import CoreTables, Settings
-from mastmeter.functions.clock import HOUR, epoch_seconds, floor_to, folder_start, hour_folder, usable_time
-from mastmeter.operators.merge import replace_matching
+from mastmeter.config import Settings
+from mastmeter.functions.clock import HOUR, epoch_seconds, folder_start, hour_folder
+from mastmeter.operators.merge import replace_period
 from mastmeter.operators.metering import totals_and_breaches
-from mastmeter.schemas import HOUR_FOLDER
 from mastmeter.session import run_together
-from mastmeter.sources.archive import overwrite_hours, read_archive
+from mastmeter.sources.archive import filed_near, overwrite_hours, read_archive
+from mastmeter.sources.archive_index import ArchiveIndex
 from mastmeter.sources.scratch import cached
-from mastmeter.sources.tables import Period, Table
+from mastmeter.sources.tables import Period
 
 log = logging.getLogger(__name__)
 
@@ -31,30 +31,29 @@ def run_backfill(
     max_steps: int | None = None,
     archive_path: str | None = None,
 ) -> int:
-    """Process the archived hours from `start` to before `end` that aren't finished yet, and return their number.
+    """Process the archived hours from `start` to before `end` that aren't finished, and return their number.
 
-    Totals go by message time, so they are whole wherever a message was filed, and they take the place of stored
-    ones. A step handles all its hours at once and only then records them, so one that broke off is simply done again.
+    An hour is finished until the files that hold its messages change, so late messages reopen it. Totals go by message
+    time, wherever a message was filed, and take the place of all that is stored for their hours. A range opens no new
+    file that lies over a day outside it.
+
+    A step handles all its hours at once and only then records them, so one that broke off is simply done again.
     `max_steps` ends the run early, to fit a maintenance window. `archive_path` names another archive than the
     deployment's own, such as a compacted one.
     """
-    tables = settings.tables(spark)
-    users = tables.users.read_required()
-    archive = read_archive(spark, archive_path or settings.archive)
-    finished = settings.finished_hours(spark)
+    users = settings.tables(spark).users.read_required()
+    index, finished = settings.archive_index(spark, archive_path), settings.finished_hours(spark)
 
-    hours = _archived_hours(archive)
+    hours = _archived_hours(index.entries(filed_near(start, end)))
     if start:
         hours = hours.where(F.col("start") >= epoch_seconds(start))
     if end:
         hours = hours.where(F.col("start") < epoch_seconds(end))
     done = 0
     with cached(hours):
-        pending = hours.join(finished.read().select(F.unix_seconds("hour").alias("start")), "start", "left_anti")
-        for step in islice(_steps(pending, hours_per_step), max_steps):
-            _process(spark, settings, tables, archive, users, step)
-            processed = hours.where(F.col("start").isin(step.hours))
-            finished.append(processed.select(F.timestamp_seconds("start").alias("hour")))
+        for step in islice(_steps(_pending(hours, finished.read()), hours_per_step), max_steps):
+            _process(settings, index, users, step)
+            finished.append(step.record)
             done += len(step.hours)
             log.info("backfill has finished %d hours", done)
     return done
@@ -62,59 +61,54 @@ def run_backfill(
 
 @dataclass(frozen=True)
 class _Step:
-    """Some hours in time order, and the range of folders in which their messages lie; all in epoch seconds."""
+    """Some hours in time order, the folders in which their messages lie, and the rows that mark them as finished."""
 
     hours: list[int]
-    first_folder: int
-    last_folder: int
-
-    def holds(self, seconds: Column) -> Column:
-        """Whether a time lies in one of the hours. The plain range comes first because a scan can skip data by it."""
-        in_range = seconds.between(self.hours[0], self.hours[-1] + HOUR - 1)
-        return in_range & floor_to(usable_time(seconds), HOUR).isin(self.hours)
+    folders: list[int]
+    record: DataFrame
 
 
-def _archived_hours(archive: DataFrame) -> DataFrame:
-    """The `start` of every hour that has a message or a folder, with the first and last folder of its messages."""
-    pairs = archive.select(*HOUR_FOLDER.names, floor_to(usable_time(), HOUR).alias("sent")).distinct()
+def _archived_hours(entries: DataFrame) -> DataFrame:
+    """The `start` of every hour that has a message or a folder, with its `folders` and a checksum of its `files`."""
+    starts = F.array_distinct(F.array_compact(F.array("sent", "folder")))
     return (
-        pairs.withColumn("folder", F.coalesce(folder_start(), "sent"))
-        .select(F.explode(F.array_compact(F.array("sent", "folder"))).alias("start"), "folder")
+        entries.withColumn("start", F.explode(starts))
         .groupBy("start")
-        .agg(F.min("folder").alias("first_folder"), F.max("folder").alias("last_folder"))
+        .agg(F.collect_set("folder").alias("folders"), F.bit_xor(F.xxhash64(*entries.columns)).alias("files"))
     )
 
 
+def _pending(hours: DataFrame, finished: DataFrame) -> DataFrame:
+    """The hours whose files aren't those that they were last finished with, and the number of their next `revision`."""
+    latest = finished.groupBy(F.unix_seconds("hour").alias("start")).agg(
+        F.max("revision").alias("revision"), F.max_by("files", "revision").alias("covered")
+    )
+    changed = hours.join(latest, "start", "left").where(~F.col("files").eqNullSafe(F.col("covered")))
+    return changed.select("start", "folders", "files", (F.zeroifnull("revision") + 1).alias("revision"))
+
+
 def _steps(pending: DataFrame, size: int) -> Iterator[_Step]:
     """The pending hours in time order, `size` at a time."""
     remaining = pending
-    while rows := remaining.orderBy("start").take(size):
-        hours, first_folders, last_folders = zip(*rows, strict=True)
-        yield _Step(list(hours), min(first_folders), max(last_folders))
+    while (taken := remaining.orderBy("start").limit(size).toArrow()).num_rows:
+        hours, folders = taken["start"].to_pylist(), taken["folders"].combine_chunks().flatten().unique().to_pylist()
+        record = pending.sparkSession.createDataFrame(taken.drop_columns("folders")).coalesce(1)
+        yield _Step(hours, folders, record.withColumn("hour", F.timestamp_seconds("start")))
+        if len(hours) < size:
+            return
         remaining = pending.where(F.col("start") > hours[-1])
 
 
-def _process(
-    spark: SparkSession, settings: Settings, tables: CoreTables, archive: DataFrame, users: DataFrame, step: _Step
-) -> None:
-    folder, is_sent = folder_start(), step.holds(F.col("timestamp"))
-    sent = archive.where(F.coalesce(folder.between(step.first_folder, step.last_folder), F.lit(True)) & is_sent)
+def _process(settings: Settings, index: ArchiveIndex, users: DataFrame, step: _Step) -> None:
+    spark, period = index.spark, Period.of_windows(step.hours, HOUR)
+    tables = settings.tables(spark)
     # History mirrors the archive's folders, as in the one-hour job. A row in no hour's folder goes by its own time.
-    filed = archive.where(folder.isin(step.hours))
-    unfiled = archive.where(folder.isNull() & is_sent).withColumns(hour_folder())
-    period = Period.of_windows(step.hours, HOUR)
-    with totals_and_breaches(sent, users) as (totals, breaches):
+    filed = read_archive(spark, index.archive_path).where(folder_start().isin(step.hours))
+    unfiled = index.sent_from(period, []).withColumns(hour_folder())
+    with totals_and_breaches(index.sent_from(period, step.folders), users) as (totals, breaches):
         run_together(
             spark,
-            lambda: _write_whole(tables.metrics_hourly, totals, period),
-            lambda: _write_whole(tables.quota_breaches, breaches, period),
+            lambda: replace_period(tables.metrics_hourly, totals, period),
+            lambda: replace_period(tables.quota_breaches, breaches, period),
             lambda: overwrite_hours(filed.unionByName(unfiled), settings.historical),
         )
-
-
-def _write_whole(table: Table, rows: DataFrame, period: Period) -> None:
-    """Write rows that must be the only ones of their keys. Where the period is still empty, appending does that."""
-    if table.read(period).isEmpty():
-        table.append(rows)
-    else:
-        replace_matching(table, rows)

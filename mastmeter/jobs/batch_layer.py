@@ -7,50 +7,45 @@ from pyspark.sql import functions as F
 
 from mastmeter.config import Settings
 from mastmeter.functions.clock import HOUR, epoch_seconds, window_start
+from mastmeter.jobs.fragments import Fragments
 from mastmeter.operators.joins import lookup
-from mastmeter.operators.merge import append_missing
+from mastmeter.operators.merge import append_missing, replace_matching
 from mastmeter.operators.metering import hourly_totals, totals_and_breaches
-from mastmeter.schemas import HOURS, METRICS
 from mastmeter.session import run_together
 from mastmeter.sources.archive import overwrite_hours, read_hour
 from mastmeter.sources.tables import Table
 
 
-def _append_totals(target: Table, totals: DataFrame, hour: datetime) -> None:
-    """Append the totals of one hour's folder, unless they are there already.
-
-    A folder can hold misfiled messages of other hours, so several folders can each give a fragment of one total. A
-    stored row therefore stands for a new one only if its value is the same too. Once the folder is on the target's
-    ledger, the rows of its own hour are known to be there whatever their values, which late messages may have changed.
-    """
-    start = window_start(F.lit(epoch_seconds(hour)), HOUR)
-    folders = target.ledger("folders", HOURS)
-    is_repeat = folders.exists() and not folders.read().where(F.col("hour") == start).isEmpty()
-    is_fragment = (F.col("timestamp") != start) | F.lit(not is_repeat)
-    append_missing(target, totals, [*METRICS.key, F.when(is_fragment, F.col("value")).alias("fragment")])
-    if not is_repeat:
-        folders.append(target.spark.range(1, numPartitions=1).select(start.alias("hour")))
-
-
 def run_hourly_metrics(spark: SparkSession, hour: datetime, archive: str, users: Table, target: Table) -> None:
     """Append the totals of the messages filed under one hour to `target`, and write nothing else."""
-    _append_totals(target, hourly_totals(read_hour(spark, archive, hour), users.read_required()), hour)
+    Fragments(target).add(hour, hourly_totals(read_hour(spark, archive, hour), users.read_required()))
 
 
 def run_batch_layer(spark: SparkSession, settings: Settings, hour: datetime, replace_history: bool = False) -> None:
-    """Process the messages filed under one hour. A second run changes none of the three outputs.
+    """Process the messages filed under one hour. A second run takes in only those that the folder has gained.
 
-    The hour's historical folder is replaced; with `replace_history`, so is the whole historical archive.
+    The hour's historical folder is replaced; with `replace_history`, so is the whole historical archive. The totals
+    and breaches of hours that a backfill has made whole are left to the next backfill.
     """
     tables, backfilled = settings.tables(spark), settings.finished_hours(spark)
     folder = read_hour(spark, settings.archive, hour)
     with totals_and_breaches(folder, tables.users.read_required()) as (totals, breaches):
         if backfilled.exists():
-            # A backfill's totals are whole, so no fragment may be added to them.
-            totals = lookup(totals, backfilled.read().toDF("timestamp"), "timestamp", "left_anti")
+            whole = backfilled.read().select(F.col("hour").alias("timestamp"))
+            totals, breaches = (lookup(rows, whole, "timestamp", "left_anti") for rows in (totals, breaches))
         run_together(
             spark,
-            lambda: _append_totals(tables.metrics_hourly, totals, hour),
-            lambda: append_missing(tables.quota_breaches, breaches),
+            lambda: Fragments(tables.metrics_hourly).add(hour, totals),
+            lambda: _write_breaches(tables.quota_breaches, breaches, hour),
             lambda: overwrite_hours(folder, settings.historical, replace_history),
         )
+
+
+def _write_breaches(table: Table, breaches: DataFrame, hour: datetime) -> None:
+    """A folder knows its own hour best. Of other hours it sees only fragments, which correct no stored breach."""
+    if not table.exists():
+        table.append(breaches)
+        return
+    is_own = F.col("timestamp") == window_start(F.lit(epoch_seconds(hour)), HOUR)
+    replace_matching(table, breaches.where(is_own))
+    append_missing(table, breaches.where(~is_own))

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mastmeter.functions.numbers import sum_or_zero
-from mastmeter.operators.joins import lookup
+from mastmeter.operators.joins import fits_broadcast, lookup
 from mastmeter.operators.users import closed_accounts
 from mastmeter.schemas import METRICS, USER_TOTAL, USERS
 from mastmeter.session import run_together
-from mastmeter.sources.archive import read_archive, write_archive
+from mastmeter.sources.archive import as_filed, by_hour, read_archive, write_arranged
 from mastmeter.sources.scratch import cached, store
 from mastmeter.sources.tables import ParquetTable
 from mastmeter.sources.versions import Versions
@@ -54,12 +54,15 @@ def erase_closed_accounts(data: PersonalData, edits: DataFrame, output: Versions
             owners = closed.select(F.col("id").alias("owner"))
             return lookup(rows.withColumn("owner", owner), owners, "owner", "left_anti").drop("owner")
 
+        # The messages stay where they are unless the closed accounts are so many that finding them takes a shuffle.
+        messages = without_closed(data.archive, F.col("id"))
+        messages = as_filed(messages, data.archive) if fits_broadcast(closed.select("id")) else by_hour(messages)
         users = ParquetTable(spark, f"{folder}/users", USERS)
         metrics = ParquetTable(spark, f"{folder}/hourly_metrics", METRICS)
         receipts, *_ = run_together(
             spark,
             lambda: store(_rows_held(data, closed), f"{folder}/receipts"),
-            lambda: write_archive(without_closed(data.archive, F.col("id")), f"{folder}/archive"),
+            lambda: write_arranged(messages, f"{folder}/archive"),
             lambda: users.append(without_closed(data.users, F.col("id"))),
             lambda: metrics.append(without_closed(data.hourly_metrics, _metric_owner())),
         )

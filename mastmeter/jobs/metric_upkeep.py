@@ -1,17 +1,19 @@
 """Upkeep of the metric tables: rebuilding, merging, restating and consolidating."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from mastmeter.functions.clock import FIVE_MINUTES, HOUR, epoch_seconds, window_start
+from mastmeter.functions.clock import FIVE_MINUTES, HOUR, epoch_seconds, floor_to, window_start
 from mastmeter.operators.decode import decode
-from mastmeter.operators.joins import join_hash_first, lookup
-from mastmeter.operators.merge import KEY, distinct_keys, keyed, replace_matching
+from mastmeter.operators.merge import replace_instants, replace_matching
 from mastmeter.operators.metering import byte_totals, combined_totals, metered, timed
 from mastmeter.schemas import INSTANT, LONG, MESSAGE, METRICS, TEXT, TableSpec, columns
-from mastmeter.sources.scratch import cached, materialize
+from mastmeter.sources.archive_index import ArchiveIndex
+from mastmeter.sources.scratch import cached
 from mastmeter.sources.tables import ParquetTable, Period, Table
 from mastmeter.sources.versions import Versions
 
@@ -21,41 +23,28 @@ CORRECTIONS = TableSpec(
     time_column="timestamp",
 )
 
+# A metric table that tells what the latest merge of its day did to each row.
+MERGED_METRICS = replace(METRICS, schema=StructType([*METRICS.schema, *columns(action=TEXT)]))
+
 
 def rebuild_five_minute_metrics(messages: DataFrame, users: DataFrame, table: Table) -> None:
     """Recompute the 5-minute totals from archived messages. Each window that has any replaces the stored one whole."""
-    replace_matching(table, byte_totals(metered(messages, users), FIVE_MINUTES), key=["timestamp"])
-
-
-def merge_metrics(fresh: DataFrame, table: Table) -> DataFrame:
-    """Upsert fresh metric rows, and return the table as read back with each row's `action`.
-
-    A row was `updated` if it replaced stored rows of its key, `inserted` if there were none, and otherwise `kept`.
-    """
-    with cached(fresh):
-        stored = table.read(Period.of(fresh, "timestamp"))
-        replaced = distinct_keys(stored, METRICS.key).withColumn("action", F.lit("updated"))
-        marked = join_hash_first(keyed(fresh, METRICS.key), replaced, [KEY], "left").fillna({"action": "inserted"})
-        # Once the table has changed, the actions could not be worked out again.
-        changes = materialize(marked.drop(KEY), "metric-changes")
-    replace_matching(table, changes)
-    actions = keyed(changes, METRICS.key).select(KEY, "action")
-    return lookup(keyed(table.read(), METRICS.key), actions, KEY, "left").drop(KEY).fillna({"action": "kept"})
+    replace_instants(table, byte_totals(metered(messages, users), FIVE_MINUTES))
 
 
 def restate_late_hours(
-    records: DataFrame, archive: DataFrame, users: DataFrame, before: datetime, table: Table
+    records: DataFrame, archive: ArchiveIndex, users: DataFrame, before: datetime, table: Table
 ) -> None:
     """Write to a `CORRECTIONS` table the hourly totals that unarchived messages from `before` an instant change.
 
-    Only those hours of the archive are read. A correction holds the whole new total and replaces an earlier
-    correction of its key, so late bytes are never added twice.
+    Only the folders that hold messages of those hours are read. A correction holds the whole new total and replaces an
+    earlier correction of its key, so late bytes are never added twice.
     """
     late = timed(decode(records).select(MESSAGE.names), "id").where(F.col("timestamp") < epoch_seconds(before))
-    hour = window_start("timestamp", HOUR)
     with cached(late):
-        touched = Period.of(late.select(hour.alias("hour")), "hour").widened_to(HOUR)
-        totals = combined_totals(archive.where(touched.holds_second("timestamp")), late, users, hour)
+        hours = [start for (start,) in late.select(floor_to("timestamp", HOUR)).distinct().collect()]
+        archived = archive.sent_in(Period.of_windows(hours, HOUR))
+        totals = combined_totals(archived, late, users, window_start("timestamp", HOUR))
         names = {"period": "timestamp", "archived": "old_value", "recent": "late_value"}
         replace_matching(table, totals.where("has_recent").withColumnsRenamed(names))
 

@@ -1,19 +1,20 @@
 """Running the reports and models on a deployment, for a period of its traffic."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import UTC, datetime
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastmeter.config import Settings
-from mastmeter.functions.clock import epoch_seconds
+from mastmeter.functions.clock import DAY, HOUR, epoch_seconds
 from mastmeter.models import abuse, breach_risk, load_forecast, next_antenna, segments
 from mastmeter.operators.metering import quota_breaches
 from mastmeter.reports import antennas, estimates, mobility, quality, quotas, traffic, users
 from mastmeter.schemas import MESSAGE, USERS
 from mastmeter.sources.archive import read_archive, sent_between
-from mastmeter.sources.scratch import temporary_scratch
+from mastmeter.sources.scratch import materialize, temporary_scratch
 from mastmeter.sources.tables import Period
 from mastmeter.sources.versions import Versions
 
@@ -22,6 +23,7 @@ from mastmeter.sources.versions import Versions
 class Scope:
     """What a report sees of a deployment: its messages and metrics from `start` to before `end`, and the rest whole.
 
+    A report that needs more reads a `widened` scope, and then keeps the rows of its result that lie in this one.
     `archive_path` names another archive than the deployment's own, such as a compacted one.
     """
 
@@ -62,18 +64,60 @@ class Scope:
     def output(self, name: str) -> Versions:
         return self.settings.published(self.spark, name)
 
+    def widened(self, before: int, after: int = 0) -> "Scope":
+        """The scope with so many more seconds on either side."""
+        return replace(self, start=self.start - timedelta(seconds=before), end=self.end + timedelta(seconds=after))
+
+    def holds_instant(self, column: str) -> Column:
+        return self._period.holds_instant(column)
+
+    def holds_day(self) -> Column:
+        return F.unix_date("day").between(epoch_seconds(self.start) // DAY, (epoch_seconds(self.end) - 1) // DAY)
+
     @property
     def _period(self) -> Period:
         return Period(((epoch_seconds(self.start), epoch_seconds(self.end)),))
 
 
 def _statements(scope: Scope) -> DataFrame:
-    first = scope.start.astimezone(UTC)
-    return users.monthly_statements(scope.messages, scope.users, first.year, first.month)
+    """The statements of the whole month in which the scope begins."""
+    first = scope.start.astimezone(UTC).replace(day=1, hour=0, minute=0, second=0)
+    month = replace(scope, start=first, end=first + timedelta(days=31))
+    return users.monthly_statements(month.messages, scope.users, first.year, first.month)
+
+
+def _trailing_day_usage(scope: Scope) -> DataFrame:
+    return users.trailing_day_usage(scope.widened(DAY).messages).where(scope.holds_instant("timestamp"))
+
+
+def _runs_begun(scope: Scope, find: Callable[[Scope], DataFrame], first: str, last: str, step: int) -> DataFrame:
+    """The runs that begin in the scope, each followed to its end. A gap of over `step` seconds ends a run."""
+    ahead = DAY
+    while True:
+        wider = scope.widened(step, ahead)
+        runs = materialize(find(wider).where(scope.holds_instant(first)), "runs")
+        if runs.where(F.unix_seconds(last) + step >= epoch_seconds(wider.end)).isEmpty():
+            return runs
+        ahead *= 4
+
+
+def _sessions(scope: Scope) -> DataFrame:
+    def find(wider: Scope) -> DataFrame:
+        return users.sessions(wider.messages)
+
+    return _runs_begun(scope, find, "started_at", "ended_at", users.SESSION_PAUSE)
+
+
+def _breach_streaks(scope: Scope) -> DataFrame:
+    def find(wider: Scope) -> DataFrame:
+        return quotas.breach_streaks(quota_breaches(wider.messages, wider.users))
+
+    return _runs_begun(scope, find, "first_hour", "last_hour", HOUR)
 
 
 def _active_users(scope: Scope) -> DataFrame:
-    return estimates.active_users(estimates.store_user_sketches(scope.messages, scope.output("user_sketches").root))
+    sketches = estimates.store_user_sketches(scope.widened(6 * DAY).messages, scope.output("user_sketches").root)
+    return estimates.active_users(sketches).where(scope.holds_day())
 
 
 def _load_forecast(scope: Scope) -> DataFrame:
@@ -84,8 +128,10 @@ def _load_forecast(scope: Scope) -> DataFrame:
 
 def _breach_risk(scope: Scope) -> DataFrame:
     model, day = scope.output("breach_model"), scope.end.astimezone(UTC).date()
-    breach_risk.fit_breach_model(scope.messages, scope.users, day, model)
-    return breach_risk.breach_probabilities(model, scope.messages, scope.users, day).drop("breached")
+    days = breach_risk.TRAINING_DAYS + breach_risk.LOOKBACK_DAYS
+    history = replace(scope, start=scope.end - timedelta(days=days)).messages
+    breach_risk.fit_breach_model(history, scope.users, day, model)
+    return breach_risk.breach_probabilities(model, history, scope.users, day).drop("breached")
 
 
 REPORTS: dict[str, Callable[[Scope], DataFrame]] = {
@@ -100,16 +146,16 @@ REPORTS: dict[str, Callable[[Scope], DataFrame]] = {
     "layer_differences": lambda scope: quality.layer_differences(scope.metrics_5m, scope.metrics_hourly),
     "quota_history": lambda scope: quotas.quota_history(scope.users, scope.edits),
     "breaches_as_of": lambda scope: quotas.breaches_as_of(scope.messages, scope.users, scope.edits),
-    "breach_streaks": lambda scope: quotas.breach_streaks(quota_breaches(scope.messages, scope.users)),
+    "breach_streaks": _breach_streaks,
     "unfounded_breaches": lambda scope: quotas.unfounded_breaches(scope.messages, scope.users),
     "proposed_quotas": lambda scope: quotas.proposed_quotas(scope.messages, scope.users),
     "statements": _statements,
-    "trailing_day_usage": lambda scope: users.trailing_day_usage(scope.messages),
-    "sessions": lambda scope: users.sessions(scope.messages),
+    "trailing_day_usage": _trailing_day_usage,
+    "sessions": _sessions,
     "account_groups": lambda scope: users.account_groups([scope.users, scope.signups, scope.edits]),
     "daily_cube": lambda scope: traffic.daily_cube(scope.messages),
     "heaviest_users": lambda scope: traffic.heaviest_users(scope.messages),
-    "app_trend": lambda scope: traffic.app_trend(scope.messages),
+    "app_trend": lambda scope: traffic.app_trend(scope.widened(7 * DAY).messages).where(scope.holds_day()),
     "active_users": _active_users,
     "size_quantiles": lambda scope: estimates.message_size_quantiles(scope.messages),
     "heavy_senders": lambda scope: estimates.heavy_senders(scope.messages),

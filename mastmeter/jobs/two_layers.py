@@ -16,7 +16,7 @@ def run_two_layers(
 ) -> None:
     """Provision, stream what the topic holds into the archive, then run the batch layer on that archive.
 
-    The batch layer does each hour once. While messages still arrive, give the first hour that isn't over as `end`.
+    The batch layer does the hours that have gained messages since the last run, but none from `end` on.
     """
     provision(spark, settings, signups)
     run_speed_layer(spark, replace(settings, trigger_seconds=None))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import append_missing
+from mastmeter.operators.metering import with_id
 from mastmeter.operators.users import is_delete, last_edits
 from mastmeter.schemas import USER_EDIT, USERS, TableSpec
 from mastmeter.session import run_together
@@ -38,9 +39,13 @@ class EditedUsers:
         return ParquetTable(self.spark, f"{self.root}/rejected_edits", REJECTED_EDITS)
 
     def start_from(self, users: DataFrame) -> None:
-        """Store the users as they were before any edit, unless the table is there already."""
+        """Store the users as they were before any edit. Later calls add those with an id that the table never had."""
         if self._versions.current() is None:
             self._versions.publish(no_rows(self.spark, USER_EDIT).unionByName(users, allowMissingColumns=True))
+            return
+        newcomers = lookup(with_id(users), self._stored().select("id").distinct(), "id", "left_anti")
+        if not newcomers.isEmpty():
+            self._versions.publish(self._stored().unionByName(newcomers, allowMissingColumns=True))
 
     def merge(self, edits: DataFrame) -> None:
         stored = self._stored()

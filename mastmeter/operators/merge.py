@@ -1,27 +1,51 @@
 """Writes that can be repeated safely. Keys are compared with null matching null."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import DAY
-from mastmeter.operators.joins import join_hash_first, lookup
-from mastmeter.sources.scratch import Steps, cached
+from mastmeter.operators.joins import lookup
+from mastmeter.sources.scratch import cached
 from mastmeter.sources.tables import Period, Table
 
 Key = Sequence[str | Column]
 
 KEY = "_key"
 
+# Rows are sorted by a hash first, which is far quicker than by texts or structs.
+_HASHED_KEY = ["_hash", KEY]
+
 
 def keyed(rows: DataFrame, key: Key) -> DataFrame:
     """Add the key as one struct column, `KEY`. Structs are equal when their fields are, null fields included."""
     return rows.withColumn(KEY, F.struct(*key))
 
 
-def distinct_keys(rows: DataFrame, key: Key) -> DataFrame:
-    return keyed(rows, key).select(KEY).distinct()
+def _hashed(rows: DataFrame, key: Key) -> DataFrame:
+    return keyed(rows, key).withColumn("_hash", F.xxhash64(KEY))
+
+
+def missing(rows: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
+    """The rows whose key no stored row has. Each side is shuffled once at most."""
+    present = _hashed(stored, key).select(_HASHED_KEY).distinct()
+    return _hashed(rows, key).join(present, _HASHED_KEY, "left_anti").select(rows.columns)
+
+
+def upserted(rows: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
+    """The rows, and the stored ones of other keys, by one shuffle.
+
+    Their `action` is `updated` if they replace stored rows, `inserted` if there are none, and otherwise `kept`.
+    """
+    is_fresh, alike = F.col("_is_fresh"), Window.partitionBy(_HASHED_KEY)
+    both = rows.withColumn("_is_fresh", F.lit(True)).union(stored.select(*rows.columns, F.lit(False)))
+    action = (
+        F.when(F.min(is_fresh).over(alike), "inserted")
+        .when(is_fresh, "updated")
+        .when(~F.max(is_fresh).over(alike), "kept")
+    )
+    return _hashed(both, key).select(*rows.columns, action.alias("action")).where(F.col("action").isNotNull())
 
 
 def append_missing(table: Table, rows: DataFrame, key: Key | None = None) -> None:
@@ -30,32 +54,52 @@ def append_missing(table: Table, rows: DataFrame, key: Key | None = None) -> Non
     Of a table with a time column, only the rows' own period is read, so the cost doesn't grow with the table.
     """
     key = key or table.spec.key
-
-    def append_beside(stored: DataFrame) -> None:
-        table.append(join_hash_first(keyed(rows, key), distinct_keys(stored, key), [KEY], "left_anti"))
-
     if not table.exists():
         table.append(rows)
     elif not table.spec.time_column:
-        append_beside(table.read())
+        table.append(missing(rows, table.read(), key))
     else:
         with cached(rows):
             if period := Period.of(rows, table.spec.time_column):
-                append_beside(table.read(period))
+                table.append(missing(rows, table.read(period), key))
 
 
-def replace_matching(table: Table, rows: DataFrame, key: Key | None = None) -> None:
+def replace_matching(table: Table, rows: DataFrame) -> None:
     """Put `rows` in the place of all stored rows with the same key, which must lie in the same day.
 
-    Only the days that the rows touch are rewritten, and if that fails the table stays as it was.
+    Only the days that the rows touch are rewritten. A table that has a column `action` gets that of `upserted`.
     """
-    key = key or table.spec.key
-    if not table.exists():
+    fresh = rows.select([name for name in table.spec.schema.names if name != "action"])
+    if table.exists():
+        _rewrite_days_of(table, fresh, lambda stored: upserted(fresh, stored, table.spec.key))
+    else:
+        table.append(fresh.withColumn("action", F.lit("inserted")))
+
+
+def replace_instants(table: Table, rows: DataFrame) -> None:
+    """Put `rows` in the place of all stored rows that have the time of one of them."""
+    time = table.spec.time_column
+
+    def beside(stored: DataFrame) -> DataFrame:
+        return lookup(stored, rows.select(time).distinct(), time, "left_anti").unionByName(rows)
+
+    if table.exists():
+        _rewrite_days_of(table, rows, beside)
+    else:
         table.append(rows)
-        return
-    with Steps(rows.sparkSession, "replacements") as steps:
-        # A cache won't do: where one plan uses a stateful micro-batch twice, Spark computes it again regardless.
-        fresh = steps.save(rows.select(table.spec.schema.names))
-        if days := Period.of(fresh, table.spec.time_column).widened_to(DAY):
-            kept = lookup(keyed(table.read(days), key), distinct_keys(fresh, key), KEY, "left_anti").drop(KEY)
-            table.overwrite_days(days, kept.unionByName(fresh))
+
+
+def replace_period(table: Table, rows: DataFrame, period: Period) -> None:
+    """Make `rows` all that the table holds of a period, even if they are none."""
+    if table.read(period).isEmpty():
+        table.append(rows)
+    else:
+        days = period.widened_to(DAY)
+        kept = table.read(days).where(~period.holds_instant(table.spec.time_column))
+        table.overwrite_days(days, kept.unionByName(rows))
+
+
+def _rewrite_days_of(table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    with cached(rows):
+        if days := Period.of(rows, table.spec.time_column).widened_to(DAY):
+            table.overwrite_days(days, merge(table.read(days)))

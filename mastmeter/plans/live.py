@@ -18,27 +18,28 @@ from mastmeter.streaming.runner import StreamRun
 _Job = Callable[[Intake, Table, StreamRun], StreamingQuery]
 
 
-def _work_off(spark: SparkSession, start: Callable[[Table, StreamRun], StreamingQuery], spec: TableSpec) -> DataFrame:
+def _work_off(spark: SparkSession, start: Callable[[Table, StreamRun], StreamingQuery], spec: TableSpec) -> Table:
     table = new_table(spark, "output", spec)
     start(table, new_run(spark)).awaitTermination()
-    return table.read()
+    return table
 
 
 def _as_one_backlog(export: Export, start: _Job, spec: TableSpec) -> DataFrame:
-    return _work_off(export.spark, partial(start, Intake(export.topic, export.users)), spec)
+    return _work_off(export.spark, partial(start, Intake(export.topic, export.users)), spec).read()
 
 
-def _with_restart_at_noon(export: Export, start: _Job, spec: TableSpec) -> DataFrame:
+def _with_restart_at_noon(export: Export, start: _Job, spec: TableSpec) -> Table:
     playback = replay(export, TWO_DELIVERIES)
     table, run = new_table(export.spark, "output", spec), new_run(export.spark)
     for _ in playback.deliveries():
         start(Intake(playback.topic, export.users), table, run).awaitTermination()
-    return table.read()
+    return table
 
 
 def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per email, quota and hour, with the arrival that first took its running sum above the quota."""
-    return _with_restart_at_noon(Export(spark, data_dir), quota_alerts.start_quota_alerts, quota_alerts.QUOTA_ALERTS)
+    table = _with_restart_at_noon(Export(spark, data_dir), quota_alerts.start_quota_alerts, quota_alerts.QUOTA_ALERTS)
+    return table.read()
 
 
 QUOTA_ALERTS_SQL = f"""
@@ -51,8 +52,9 @@ FROM running WHERE total > quota GROUP BY ALL"""
 
 
 def stream_live_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every known user's usage per day, kept up to date in place across a restart."""
-    return _with_restart_at_noon(Export(spark, data_dir), live_totals.start_daily_totals, live_totals.DAILY_TOTALS)
+    """Every known user's usage per day, kept up to date in a stored table across a restart."""
+    table = _with_restart_at_noon(Export(spark, data_dir), live_totals.start_daily_totals, live_totals.DAILY_TOTALS)
+    return live_totals.daily_totals(table)
 
 
 DAILY_USER_TOTALS_SQL = f"""
@@ -121,7 +123,8 @@ FROM {sql.sessions_sql(sql.KNOWN_TOPIC_SQL)} GROUP BY id, session HAVING max(tim
 
 def stream_antenna_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silence of an antenna that lasted over an hour, with a null `resumed_at` if it hasn't ended."""
-    alarms = _as_one_backlog(Export(spark, data_dir), silence.start_silence_alarms, silence.SILENCE_ALARMS)
+    start = partial(silence.start_silence_alarms, is_complete=True)
+    alarms = _as_one_backlog(Export(spark, data_dir), start, silence.SILENCE_ALARMS)
     return silence.silences(alarms)
 
 
@@ -136,7 +139,7 @@ def stream_usage_after_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message that was sent within 24 hours after a delete of its user, once per such delete."""
     export = Export(spark, data_dir)
     start = partial(closures.start_usage_after_closure, export.record_stream, export.edit_stream)
-    return _work_off(spark, start, closures.USAGE_AFTER_CLOSURE)
+    return _work_off(spark, start, closures.USAGE_AFTER_CLOSURE).read()
 
 
 USAGE_AFTER_CLOSURE_SQL = f"""
@@ -149,4 +152,4 @@ WHERE op = 'delete' AND used_at >= edited_at AND used_at < edited_at + INTERVAL
 def approx_antenna_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each antenna's exact messages and estimated distinct users per hour, open hours included."""
     start = partial(live_totals.start_antenna_users, Export(spark, data_dir).record_stream)
-    return _work_off(spark, start, live_totals.ANTENNA_USERS)
+    return live_totals.antenna_users(_work_off(spark, start, live_totals.ANTENNA_USERS))

@@ -14,7 +14,7 @@ from mastmeter.streaming import side_outputs
 from mastmeter.streaming.health import HEALTH, HealthLog
 from mastmeter.streaming.ingest import CAPTURED, offset_continuity, start_capture
 from mastmeter.streaming.runner import catch_up
-from mastmeter.streaming.speed_layer import run_speed_layer, start_archive
+from mastmeter.streaming.speed_layer import run_speed_layer, start_archive, start_metrics
 
 
 def parse_usage_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ CLOSED_TOTALS_SQL = sql.totals_sql(sql.closed_sql(sql.METERED_TOPIC_SQL, 300), 3
 def speed_layer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the speed layer on four deliveries with a stop after each, and return its 5-minute totals.
 
-    Open windows carry over a stop. A message whose window an earlier delivery closed reaches only the archive.
+    Open windows carry over a stop. A message whose window an earlier delivery closed counts in no total.
     """
     export = Export(spark, data_dir)
     playback = replay(export, FOUR_DELIVERIES)
@@ -71,10 +71,10 @@ def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream four deliveries, and return the messages that came after an earlier delivery had closed their window."""
     export = Export(spark, data_dir)
     playback = replay(export, FOUR_DELIVERIES)
-    table, run = new_table(spark, "late_messages", side_outputs.LATE_MESSAGES), new_run(spark)
+    settings = new_deployment(export, playback.topic)
     for _ in playback.deliveries():
-        side_outputs.start_late_messages(playback.topic.stream(spark), export.user_table, table, run).awaitTermination()
-    return table.read().drop("arrived_at")
+        start_metrics(spark, settings).awaitTermination()
+    return settings.table(spark, settings.names.late_messages, side_outputs.LATE_MESSAGES).read().drop("arrived_at")
 
 
 LATE_MESSAGES_SQL = f"""

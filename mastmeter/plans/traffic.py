@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mastmeter.jobs.serving import ServedTotals
 from mastmeter.plans import sql
 from mastmeter.plans.staging import new_output
 from mastmeter.reports import estimates, traffic
@@ -15,7 +16,9 @@ _DATED_SQL = f"(SELECT {sql.DAY_SQL} AS day, app, id, antenna_id, bytes FROM usa
 def usage_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the daily totals of archive and topic together as the SQL view usage_serving_view, and return it."""
     export = Export(spark, data_dir)
-    return traffic.publish_daily_totals(export.archive, export.records, export.users, "usage_serving_view")
+    served = ServedTotals(spark, scratch_folder(spark, "served"))
+    served.store_archived(export.archive, export.users)
+    return served.publish_live("usage_serving_view", export.records, export.users)
 
 
 SERVED_TOTALS_SQL = f"""

@@ -3,14 +3,17 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mastmeter.jobs import archive_upkeep, metric_upkeep
 from mastmeter.jobs.erasure import PersonalData, erase_closed_accounts
 from mastmeter.jobs.user_edits import EditedUsers, log_portions
+from mastmeter.operators.merge import replace_matching
 from mastmeter.operators.metering import hourly_totals
 from mastmeter.plans import sql
 from mastmeter.plans.staging import TOPIC_DAY, new_output, new_table
 from mastmeter.schemas import METRICS
+from mastmeter.sources.archive_index import ArchiveIndex
 from mastmeter.sources.export import Export
 from mastmeter.sources.scratch import scratch_folder
 
@@ -112,9 +115,10 @@ REBUILT_TOTALS_SQL = sql.totals_sql(sql.METERED_ARCHIVE_SQL, 300)
 def hourly_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's hourly totals into a copy of the stored table, and return it with each row's `action`."""
     export = Export(spark, data_dir)
-    table = new_table(spark, "bytes_hourly", METRICS)
-    table.append(export.stored_hourly)
-    return metric_upkeep.merge_metrics(hourly_totals(export.archive, export.users), table)
+    table = new_table(spark, "bytes_hourly", metric_upkeep.MERGED_METRICS)
+    table.append(export.stored_hourly.withColumn("action", F.lit("kept")))
+    replace_matching(table, hourly_totals(export.archive, export.users))
+    return table.read()
 
 
 MERGED_TOTALS_SQL = f"""
@@ -131,7 +135,8 @@ def late_hours_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the hourly totals of earlier days that late messages in the topic change, and return the corrections."""
     export = Export(spark, data_dir)
     table = new_table(spark, "corrections", metric_upkeep.CORRECTIONS)
-    metric_upkeep.restate_late_hours(export.records, export.archive, export.users, TOPIC_DAY, table)
+    archive = ArchiveIndex(spark, export.path("usage_archive"), scratch_folder(spark, "archive-index"))
+    metric_upkeep.restate_late_hours(export.records, archive, export.users, TOPIC_DAY, table)
     return table.read()
 
 

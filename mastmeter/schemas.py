@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 BINARY = BinaryType()
+BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
 INSTANT = TimestampType()
@@ -84,9 +86,11 @@ METRICS = TableSpec(
     key=("timestamp", "id", "type"),
     time_column="timestamp",
 )
-HOURS = TableSpec(columns(hour=INSTANT), key=("hour",))
 QUOTA_BREACHES = TableSpec(
     columns(email=TEXT, usage=LONG, quota=LONG, timestamp=INSTANT),
     key=("email", "quota", "timestamp"),
     time_column="timestamp",
 )
+
+# Each time that a backfill finishes an hour, it adds the next `revision` with a checksum of the `files` that it read.
+FINISHED_HOURS = TableSpec(columns(hour=INSTANT, revision=LONG, files=LONG), key=("hour", "revision"))

@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import DAY, epoch_seconds, folder_start
+from mastmeter.functions.clock import DAY, INSTANT_RANGE, epoch_seconds, folder_start
 from mastmeter.schemas import ARCHIVE, HOUR_FOLDER
 from mastmeter.sources import files
 
@@ -42,24 +42,46 @@ def read_hour(spark: SparkSession, path: str, hour: datetime) -> DataFrame:
     return spark.read.schema(ARCHIVE).option("basePath", path).parquet(folder)
 
 
-def sent_between(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The messages timed from `start` to before `end`.
+def filed_near(start: datetime | None, end: datetime | None) -> Column:
+    """Whether a folder may hold messages from `start` to before `end`, either of which can be open.
 
-    A writer in another time zone misfiles by less than a day, so folders that are further away aren't opened.
+    A writer in another time zone misfiles by less than a day.
     """
-    first, after = epoch_seconds(start), epoch_seconds(end)
-    is_near = F.coalesce(folder_start().between(first - DAY, after + DAY), F.lit(True))
-    return archive.where(is_near & F.col("timestamp").between(first, after - 1))
+    first = epoch_seconds(start) - DAY if start else -INSTANT_RANGE
+    last = epoch_seconds(end) + DAY if end else INSTANT_RANGE
+    return F.coalesce(folder_start().between(first, last), F.lit(True))
+
+
+def sent_between(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The messages timed from `start` to before `end`, from the folders that are `filed_near`."""
+    is_inside = F.col("timestamp").between(epoch_seconds(start), epoch_seconds(end) - 1)
+    return archive.where(filed_near(start, end) & is_inside)
+
+
+def filed_between(archive: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The rows in the folders of the hours from `start` to before `end`."""
+    return archive.where(folder_start().between(epoch_seconds(start), epoch_seconds(end) - 1))
+
+
+def by_hour(rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that writing them leaves few files in each hour's folder."""
+    return files.gathered(rows.select(ARCHIVE.names), HOUR_FOLDER.names)
+
+
+def as_filed(rows: DataFrame, archive: DataFrame) -> DataFrame:
+    """Arrange rows that stay in the folder in which `archive` has them. If that is a real one, it takes no shuffle."""
+    some_file = archive.select(F.input_file_name()).first()
+    return rows.select(ARCHIVE.names) if some_file and "/hour=" in some_file[0] else by_hour(rows)
 
 
-def _hour_writer(rows: DataFrame, rows_per_file: int = files.ROWS_PER_FILE) -> DataFrameWriter:
-    by_hour = files.gathered(rows.select(ARCHIVE.names), HOUR_FOLDER.names)
-    return files.folder_writer(by_hour, HOUR_FOLDER.names, rows_per_file)
+def write_arranged(rows: DataFrame, path: str, rows_per_file: int = files.ROWS_PER_FILE) -> None:
+    """Write a new archive at a path that must not exist yet. Each task adds a file to every folder that it has."""
+    files.folder_writer(rows.select(ARCHIVE.names), HOUR_FOLDER.names, rows_per_file).parquet(path)
 
 
-def write_archive(rows: DataFrame, path: str, rows_per_file: int = files.ROWS_PER_FILE) -> None:
-    """Write a new archive at a path that must not exist yet."""
-    _hour_writer(rows, rows_per_file).parquet(path)
+def write_archive(rows: DataFrame, path: str) -> None:
+    """Write rows in any order as a new archive with few files per hour."""
+    write_arranged(by_hour(rows), path)
 
 
 def overwrite_hours(rows: DataFrame, path: str, whole_tree: bool = False) -> None:
@@ -67,5 +89,5 @@ def overwrite_hours(rows: DataFrame, path: str, whole_tree: bool = False) -> Non
 
     Rows whose folder columns name no hour are left out.
     """
-    writer = _hour_writer(rows.dropna(subset=HOUR_FOLDER.names)).mode("overwrite")
+    writer = files.folder_writer(by_hour(rows.dropna(subset=HOUR_FOLDER.names)), HOUR_FOLDER.names).mode("overwrite")
     writer.option("partitionOverwriteMode", "static" if whole_tree else "dynamic").parquet(path)

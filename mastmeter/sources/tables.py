@@ -1,12 +1,16 @@
 """The table interface that jobs read and write, and its implementation on Parquet folders."""
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import reduce
-from operator import or_
+from itertools import accumulate
+from operator import itemgetter
+from urllib.parse import unquote
+from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,49 +18,58 @@ from mastmeter.functions.clock import DAY, floor_to, utc_day
 from mastmeter.schemas import TableSpec, require_columns
 from mastmeter.sources import files
 
-_MAX_SPANS = 64
 _DAY_FOLDER = "utc_day"
 
+Span = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Period:
-    """A few spans of epoch seconds, ends excluded, that can be pushed down to a scan."""
+    """Ascending, disjoint spans of epoch seconds, ends excluded, that can be pushed down to a scan."""
+
+    spans: tuple[Span, ...]
 
-    spans: tuple[tuple[int, int], ...]
+    @classmethod
+    def covering(cls, spans: Iterable[Span]) -> "Period":
+        joined: list[Span] = []
+        for start, end in sorted(spans):
+            if joined and start <= joined[-1][1]:
+                start, reached = joined.pop()
+                end = max(end, reached)
+            joined.append((start, end))
+        return cls(tuple(joined))
 
     @classmethod
     def of(cls, rows: DataFrame, instant: str) -> "Period":
-        """A period that covers all the rows.
+        """A period that covers all the rows, and is false if there are none.
 
-        It has a span per day, so that one broken clock doesn't stretch it over decades. Rows from very many days
-        get a single span from the first to the last. No rows give a period that is false.
+        It has a span for each day with rows, so that a broken clock doesn't stretch it over decades.
         """
         required = F.coalesce(F.unix_seconds(instant), F.raise_error(f"a row has no {instant}"))
-        seconds = rows.select(required.alias("second"))
-        bounds = (F.min("second"), F.max("second") + 1)
-        days = seconds.groupBy(floor_to("second", DAY)).agg(*bounds).take(_MAX_SPANS + 1)
-        if len(days) > _MAX_SPANS:
-            return cls((tuple(seconds.agg(*bounds).first()),))
-        return cls(tuple(sorted((start, end) for _, start, end in days)))
+        days = rows.select(required.alias("second")).groupBy(floor_to("second", DAY))
+        return cls.covering((start, end) for _, start, end in days.agg(F.min("second"), F.max("second") + 1).collect())
 
     @classmethod
     def of_windows(cls, starts: Iterable[int], width: int) -> "Period":
         """The period made up of windows of `width` seconds."""
-        spans: list[tuple[int, int]] = []
-        for start in sorted(starts):
-            first = spans.pop()[0] if spans and spans[-1][1] == start else start
-            spans.append((first, start + width))
-        return cls(tuple(spans) if len(spans) <= _MAX_SPANS else ((spans[0][0], spans[-1][1]),))
+        return cls.covering((start, start + width) for start in starts)
 
     def __bool__(self) -> bool:
         return bool(self.spans)
 
     def widened_to(self, width: int) -> "Period":
         """The whole windows of `width` seconds that the period touches."""
-        return Period(tuple((start - start % width, end + -end % width) for start, end in self.spans))
+        return Period.covering((start - start % width, end + -end % width) for start, end in self.spans)
 
     def overlaps(self, start: int, end: int) -> bool:
-        return any(start < own_end and own_start < end for own_start, own_end in self.spans)
+        first_ending_later = bisect_right(self.spans, start, key=itemgetter(1))
+        return first_ending_later < len(self.spans) and self.spans[first_ending_later][0] < end
+
+    def cuts(self, parts: int) -> list[int]:
+        """The seconds that divide the period into parts of equal length, not counting its gaps."""
+        reached = list(accumulate(end - start for start, end in self.spans))
+        marks = (part * reached[-1] // parts for part in range(1, parts) if reached)
+        return [self.spans[span := bisect_right(reached, mark)][1] - (reached[span] - mark) for mark in marks]
 
     def holds_second(self, column: str) -> Column:
         return self._holds(F.col(column), F.lit)
@@ -65,8 +78,15 @@ class Period:
         return self._holds(F.col(column), lambda second: F.timestamp_seconds(F.lit(second)))
 
     def _holds(self, time: Column, literal: Callable[[int], Column]) -> Column:
-        inside = ((time >= literal(start)) & (time < literal(end)) for start, end in self.spans)
-        return reduce(or_, inside, F.lit(False))
+        return _any_of([(time >= literal(start)) & (time < literal(end)) for start, end in self.spans])
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which stays shallow however many conditions it has."""
+    half = len(conditions) // 2
+    if not half:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
 
 
 class Table(ABC):
@@ -88,7 +108,10 @@ class Table(ABC):
 
     @abstractmethod
     def overwrite_days(self, days: Period, rows: DataFrame) -> None:
-        """Make `rows` the whole content of some UTC days. The rows may come from the table, but can't empty a day."""
+        """Make `rows` the whole content of some UTC days. The rows may come from the table.
+
+        Whenever this fails, the table reads as it was before or as it should be afterwards.
+        """
 
     @abstractmethod
     def ledger(self, label: str, spec: TableSpec) -> "Table":
@@ -118,7 +141,11 @@ class Table(ABC):
 
 @dataclass(frozen=True)
 class ParquetTable(Table):
-    """A folder of Parquet files. A table with a time column has one subfolder per UTC day."""
+    """A folder of Parquet files. A table with a time column has one subfolder per UTC day.
+
+    Spark replaces a folder by deleting it and then renaming another, and a crash in between would lose it. So new days
+    are first staged whole under _staged and marked. From then on `read` takes them from there, until they are in place.
+    """
 
     spark: SparkSession
     path: str
@@ -129,21 +156,26 @@ class ParquetTable(Table):
         return self.path
 
     def exists(self) -> bool:
-        return bool(self._entries())
+        return bool(self._entries(self.path) or self._unsettled())
 
     def read(self, period: Period | None = None) -> DataFrame:
-        entries = self._entries()
+        entries = {name: self.path for name in self._entries(self.path)}
+        if unsettled := self._unsettled():
+            staged, days = unsettled
+            entries = {name: self.path for name in entries if not _may_hold(name, days)}
+            entries |= {name: staged for name in self._entries(staged)}
         if not entries:
             return files.no_rows(self.spark, self.spec.schema)
         paths = [self.path]
-        if period is not None and _are_day_folders(entries):
+        if (period is not None or unsettled) and _are_day_folders(entries):
             # Even if no day is wanted, one is opened, so that the schema gets checked.
-            wanted = [name for name in entries if _may_hold(name, period)] or [max(entries)]
-            paths = [f"{self.path}/{name}" for name in wanted]
+            wanted = [name for name in entries if period is None or _may_hold(name, period)] or [max(entries)]
+            paths = [f"{entries[name]}/{name}" for name in wanted]
         return self._declared(self.spark.read.option("recursiveFileLookup", True).parquet(*paths), period)
 
     def append(self, rows: DataFrame) -> None:
         if self.spec.time_column:
+            self._settle()
             dated, folders = self._with_day(rows), [_DAY_FOLDER]
             writer = files.folder_writer(files.gathered(dated, folders) if self.spec.gather else dated, folders)
         else:
@@ -151,9 +183,37 @@ class ParquetTable(Table):
         writer.mode("append").parquet(self.path)
 
     def overwrite_days(self, days: Period, rows: DataFrame) -> None:
-        if not _are_day_folders(self._entries()):
+        self._settle()
+        if not _are_day_folders(self._entries(self.path)):
             raise ValueError(f"{self.path} holds files outside day folders, whose rows can't be replaced")
-        files.overwrite_folders(self._with_day(rows), self.path, [_DAY_FOLDER])
+        staged = f"{self.path}/_staged/{uuid4().hex}"
+        files.folder_writer(files.gathered(self._with_day(rows), [_DAY_FOLDER]), [_DAY_FOLDER]).parquet(staged)
+        files.write_text(self.spark, f"{staged}/_DAYS", json.dumps(days.spans))
+        self._settle()
+        system, folder = files.locate(self.spark, staged)
+        system.delete(files.locate(self.spark, f"{staged}/_DAYS")[1], False)
+        system.delete(folder, True)
+
+    def _unsettled(self) -> tuple[str, Period] | None:
+        """The folder and the days of a replacement that is staged but not yet in place."""
+        for name in files.names_in(self.spark, f"{self.path}/_staged") if self.spec.time_column else ():
+            staged = f"{self.path}/_staged/{name}"
+            if files.exists(self.spark, f"{staged}/_DAYS") and not files.exists(self.spark, f"{staged}/_SETTLED"):
+                return staged, Period.covering(json.loads(files.read_text(self.spark, f"{staged}/_DAYS")))
+        return None
+
+    def _settle(self) -> None:
+        """Put staged days in place. Every write begins with this, in case the one before broke off."""
+        if not (unsettled := self._unsettled()):
+            return
+        staged, days = unsettled
+        filled = self._entries(staged)
+        rows = self.spark.read.schema(self.spec.schema).option("recursiveFileLookup", True).parquet(staged)
+        files.overwrite_folders(self._with_day(rows), self.path, [_DAY_FOLDER], gather=False)
+        for name in self._entries(self.path):
+            if name not in filled and _may_hold(name, days):
+                files.no_rows(self.spark, self.spec.schema).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        files.touch(self.spark, f"{staged}/_SETTLED")
 
     def ledger(self, label: str, spec: TableSpec) -> "ParquetTable":
         # Readers of Parquet skip folders whose name begins with an underscore.
@@ -164,22 +224,18 @@ class ParquetTable(Table):
         folder = f"{self.path}/{_DAY_FOLDER}=1970-01-01" if self.spec.time_column else self.path
         files.no_rows(self.spark, self.spec.schema).write.mode("append").parquet(folder)
 
-    def _entries(self) -> list[str]:
-        return [name for name in files.names_in(self.spark, self.path) if not name.startswith(("_", "."))]
+    def _entries(self, folder: str) -> list[str]:
+        return [name for name in files.names_in(self.spark, folder) if not name.startswith(("_", "."))]
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return self._declared(rows).withColumn(_DAY_FOLDER, utc_day(F.unix_seconds(self.spec.time_column)))
 
 
-def _are_day_folders(entries: list[str]) -> bool:
+def _are_day_folders(entries: Iterable[str]) -> bool:
     return all(name.startswith(f"{_DAY_FOLDER}=") for name in entries)
 
 
 def _may_hold(entry: str, period: Period) -> bool:
-    """Whether a day folder can hold rows of the period. One that names no ordinary day is taken to."""
-    try:
-        day = date.fromisoformat(entry.removeprefix(f"{_DAY_FOLDER}="))
-    except ValueError:
-        return True
-    start = (day - date(1970, 1, 1)).days * DAY
+    """Whether a day folder can hold rows of the period. Unlike Python's dates, those of numpy go beyond year 9999."""
+    start = int(np.datetime64(unquote(entry.removeprefix(f"{_DAY_FOLDER}=")), "D").astype(np.int64)) * DAY
     return period.overlaps(start, start + DAY)

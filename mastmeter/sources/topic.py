@@ -57,8 +57,14 @@ class KafkaTopic:
 
     def recent(self, spark: SparkSession) -> DataFrame:
         """The records of the last minute."""
-        since = int(time.time() - _RECENT_SECONDS) * 1000
-        return self._load(spark, spark.read, startingTimestamp=since, startingOffsetsByTimestampStrategy="latest")
+        return self.unread(spark, int(time.time() - _RECENT_SECONDS))
+
+    def unread(self, spark: SparkSession, since: int | None) -> DataFrame:
+        """The records from an epoch second on. Without one, those that a first start would read."""
+        if since is None:
+            return self.recent(spark) if self.starting_offsets == "latest" else self.records(spark)
+        start = {"startingTimestamp": since * 1000, "startingOffsetsByTimestampStrategy": "latest"}
+        return self._load(spark, spark.read, **start)
 
     def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, **start: str | int) -> DataFrame:
         options = {"minPartitions": spark.sparkContext.defaultParallelism, **self.source_options()}
@@ -107,6 +113,12 @@ class RecordedTopic:
         paths = [file.path for file in newest]
         return spark.read.schema(RECORD).parquet(*paths) if paths else files.no_rows(spark, RECORD)
 
+    def unread(self, spark: SparkSession, since: int | None) -> DataFrame:
+        """The records of the files that were added from an epoch second on. Without one, all."""
+        if since is None:
+            return self.records(spark)
+        return self.records(spark).where(F.col("_metadata.file_modification_time") >= F.timestamp_seconds(F.lit(since)))
+
     def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
         """How many records a stream has yet to read, given how many it has read since its first start."""
         return max(self.records(spark).count() - consumed, 0)

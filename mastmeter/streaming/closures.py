@@ -26,15 +26,17 @@ def start_usage_after_closure(
     table: Table,
     run: StreamRun,
     watch_hours: int = 24,
-    lateness: str = "4 days",
-    salts: int = 16,
+    lateness_days: int = 4,
 ) -> StreamingQuery:
     """Append each pair of a delete and a message that its user sent in the `watch_hours` from then on.
 
     Either may arrive first. Both are forgotten once the two streams are so far ahead that a partner would have to be
-    more than `lateness` late. The join keeps its state by key, so each user's messages are spread over `salts` keys,
-    and each delete, of which there are few, is kept under all of them.
+    more than `lateness_days` late; the progress reports count what comes later still. The join keeps its state by key,
+    so each user's messages are spread over as many keys as there are state partitions, and each delete, of which
+    there are few, is kept under all of them.
     """
+    spark, lateness = records.sparkSession, f"{lateness_days} days"
+    salts = run.fixed(spark, "salts", run.width(spark))
     messages = timed(decode(records), "id").select(
         *RECORD_KEY,
         "id",

@@ -27,6 +27,7 @@ HEALTH = TableSpec(
         late=LONG,
         unreadable=LONG,
         unknown_user=LONG,
+        impossible_time=LONG,
         error=TEXT,
     ),
     time_column="reported_at",
@@ -42,16 +43,17 @@ class HealthLog:
         self._consumed: dict[str, int] = {}
 
     def on_batch(self, stream: str, progress: StreamingQueryProgress) -> None:
-        self._consumed[stream] = self._consumed_so_far(stream) + progress.numInputRows
+        # Spark counts a record once for each branch of the plan that reads it, so a stream's own count comes first.
+        counts = {"records": progress.numInputRows} | batch_counts(progress)
+        self._consumed[stream] = self._consumed_so_far(stream) + counts["records"]
         watermark = progress.eventTime.get("watermark")
         self._append(
             {
-                **batch_counts(progress),
+                **counts,
                 "stream": stream,
                 "batch_id": progress.batchId,
                 "reported_at": datetime.fromisoformat(progress.timestamp),
-                "records": progress.numInputRows,
-                "records_per_second": progress.processedRowsPerSecond,
+                "records_per_second": 1000 * counts["records"] / max(progress.batchDuration, 1),
                 "duration_ms": progress.batchDuration,
                 "backlog": self._topic.backlog(self._table.spark, progress.sources[0], self._consumed[stream]),
                 "watermark": watermark and datetime.fromisoformat(watermark),

@@ -2,10 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mastmeter.functions.clock import DAY
 from mastmeter.operators.decode import decode, hot_senders
 from mastmeter.operators.metering import metered, of_known_users
 from mastmeter.schemas import MESSAGE
@@ -19,12 +18,12 @@ LATENESS = 60
 class Intake:
     """A topic to stream, with the users whose messages count.
 
-    Running totals take a message however late, and so are kept for ever, unless `horizon_days` limits both.
+    `read_until` is about the epoch second up to which earlier runs of the stream have read, if there were any.
     """
 
     topic: Topic
     users: DataFrame
-    horizon_days: int | None = None
+    read_until: int | None = None
 
     def messages(self, *kept: str) -> DataFrame:
         """The message of every record, beside the `kept` columns of what `decode` gives."""
@@ -38,18 +37,13 @@ class Intake:
         """The timed messages of known users, with `bytes` counted once per user row."""
         return metered(self.messages(), self.users, self.hot_senders)
 
-    def running(self, messages: DataFrame, width: int, *keys: Column | str) -> GroupedData:
-        """Group counted messages for running totals, by `keys` that each lie within one window of `width` seconds."""
-        if self.horizon_days is None:
-            return messages.groupBy(*keys)
-        return watermarked(messages, lateness=self.horizon_days * DAY).groupBy(event_window(width), *keys)
-
     def hot_senders(self) -> set[int]:
-        """The stream's `hot_senders`, going by the topic's recent records."""
-        return hot_senders(self.topic.recent(self.users.sparkSession))
+        """The `hot_senders` of the backlog that is about to be read, and those of the topic's present traffic."""
+        spark = self.users.sparkSession
+        return hot_senders(self.topic.unread(spark, self.read_until)) | hot_senders(self.topic.recent(spark))
 
 
-def watermarked(messages: DataFrame, seconds: str = "timestamp", lateness: int = LATENESS) -> DataFrame:
+def watermarked(messages: DataFrame, seconds: str = "timestamp") -> DataFrame:
     """Add `event_time` and let it drive the watermark.
 
     This comes after the join with the users, so that a stranger's broken clock can't close everybody's windows.
@@ -57,7 +51,7 @@ def watermarked(messages: DataFrame, seconds: str = "timestamp", lateness: int =
     That is why results take their times from the message and use `event_time` only to know when they are final.
     """
     event_time = F.timestamp_seconds(F.greatest(seconds, F.lit(1)))
-    return messages.withColumn("event_time", event_time).withWatermark("event_time", f"{lateness} seconds")
+    return messages.withColumn("event_time", event_time).withWatermark("event_time", f"{LATENESS} seconds")
 
 
 def event_window(width: int, step: int | None = None) -> Column:

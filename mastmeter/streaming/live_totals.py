@@ -1,54 +1,64 @@
-"""Streams that keep a table of totals up to date in place. By default, no message is too late for them.
-
-The state store holds the totals, and a micro-batch emits those that changed. They replace the stored rows rather than
-add to them, so a replayed micro-batch counts nothing twice.
-"""
+"""Streams that keep totals up to date, however late a message comes. Their tables hold `RunningTotals`."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mastmeter.functions.clock import DAY, HOUR, utc_day, window_start
+from mastmeter.functions.clock import HOUR, utc_day, window_start
 from mastmeter.functions.sketches import distinct_estimate, distinct_sketch
 from mastmeter.operators.decode import decode
-from mastmeter.operators.merge import replace_matching
 from mastmeter.operators.metering import timed
-from mastmeter.schemas import DATE, INSTANT, LONG, TEXT, TableSpec, columns
+from mastmeter.schemas import BINARY, DATE, INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.sources.tables import Table
 from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun
+from mastmeter.streaming.running_totals import RunningTotals
 
 DAILY_TOTALS = TableSpec(
-    columns(id=TEXT, day=DATE, messages=LONG, bytes=LONG, last_seen=INSTANT),
+    columns(id=TEXT, day=DATE, messages=LONG, bytes=LONG, last_seen=INSTANT, batch_id=LONG),
     key=("id", "day"),
     time_column="last_seen",
 )
 ANTENNA_USERS = TableSpec(
-    columns(antenna_id=TEXT, timestamp=INSTANT, messages=LONG, users=LONG),
+    columns(antenna_id=TEXT, timestamp=INSTANT, messages=LONG, users=BINARY, batch_id=LONG),
     key=("antenna_id", "timestamp"),
     time_column="timestamp",
 )
 
-
-def _upsert(totals: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    return run.each_batch(totals, lambda changed, _: replace_matching(table, changed), "update")
+_DAILY_MERGES = {"messages": F.sum, "bytes": F.sum, "last_seen": F.max}
+_ANTENNA_MERGES = {"messages": F.sum, "users": F.hll_union_agg}
 
 
 def start_daily_totals(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
+    """Keep the `daily_totals` in a table."""
+
+    def add(messages: DataFrame, batch_id: int) -> None:
+        increments = messages.groupBy("id", utc_day().alias("day")).agg(
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.timestamp_seconds(F.max("timestamp")).alias("last_seen"),
+        )
+        RunningTotals(table, _DAILY_MERGES).add(increments, batch_id)
+
+    return run.each_batch(intake.known_messages().select("id", "timestamp", "bytes"), add)
+
+
+def daily_totals(table: Table) -> DataFrame:
     """Every known user's messages, bytes and latest message time so far, per UTC day."""
-    totals = intake.running(intake.known_messages(), DAY, "id", utc_day().alias("day")).agg(
-        F.count("*").alias("messages"),
-        F.sum("bytes").alias("bytes"),
-        F.timestamp_seconds(F.max("timestamp")).alias("last_seen"),
-    )
-    return _upsert(totals, table, run)
+    return RunningTotals(table, _DAILY_MERGES).read()
 
 
 def start_antenna_users(records: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
-    """Each antenna's messages and estimated distinct users per hour, from a sketch of bounded size."""
-    hours = (
-        timed(decode(records), "id", "antenna_id")
-        .groupBy("antenna_id", window_start("timestamp", HOUR).alias("timestamp"))
-        .agg(F.count("*").alias("messages"), distinct_sketch("id").alias("users"))
-    )
-    return _upsert(hours.withColumn("users", distinct_estimate("users")), table, run)
+    """Keep the `antenna_users` in a table, as sketches of bounded size."""
+
+    def add(messages: DataFrame, batch_id: int) -> None:
+        hours = messages.groupBy("antenna_id", window_start("timestamp", HOUR).alias("timestamp"))
+        increments = hours.agg(F.count("*").alias("messages"), distinct_sketch("id").alias("users"))
+        RunningTotals(table, _ANTENNA_MERGES).add(increments, batch_id)
+
+    return run.each_batch(timed(decode(records), "id", "antenna_id").select("antenna_id", "timestamp", "id"), add)
+
+
+def antenna_users(table: Table) -> DataFrame:
+    """Each antenna's messages and estimated distinct users per hour."""
+    return RunningTotals(table, _ANTENNA_MERGES).read().withColumn("users", distinct_estimate("users"))

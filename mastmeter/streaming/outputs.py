@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from mastmeter.config import Settings
@@ -12,6 +12,7 @@ from mastmeter.sources.tables import Table
 from mastmeter.streaming import closures, ingest, live_totals, quota_alerts, side_outputs, silence, windows
 from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun, Watcher
+from mastmeter.streaming.speed_layer import Tally
 from mastmeter.streaming.user_table import following_users, run_streams
 
 Output = Callable[[SparkSession, Settings, str], StreamingQuery]
@@ -25,12 +26,9 @@ def _of_known_users(start: Callable[[Intake, Table, StreamRun], StreamingQuery],
     return output
 
 
-def _per_record(start: Callable[[DataFrame, Table, Table, StreamRun], StreamingQuery], spec: TableSpec) -> Output:
-    def output(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
-        users, table = settings.tables(spark).users, settings.table(spark, name, spec)
-        return start(settings.record_stream(spark), users, table, settings.stream_run(name))
-
-    return output
+def _enriched_messages(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
+    users, table = settings.tables(spark).users, settings.table(spark, name, side_outputs.ENRICHED)
+    return side_outputs.start_enrichment(settings.record_stream(spark), users, table, settings.stream_run(name))
 
 
 def _quarantine(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
@@ -48,7 +46,8 @@ def _antenna_users(spark: SparkSession, settings: Settings, name: str) -> Stream
 def _usage_after_closure(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
     records, edits = settings.record_stream(spark), settings.edit_stream(spark)
     table = settings.table(spark, name, closures.USAGE_AFTER_CLOSURE)
-    return closures.start_usage_after_closure(records, edits, table, settings.stream_run(name))
+    run, lateness_days = settings.stream_run(name), settings.closure_lateness_days
+    return closures.start_usage_after_closure(records, edits, table, run, lateness_days=lateness_days)
 
 
 def _captured_records(spark: SparkSession, settings: Settings, name: str) -> StreamingQuery:
@@ -65,8 +64,7 @@ LIVE_OUTPUTS: dict[str, Output] = {
     "top_apps": _of_known_users(windows.start_top_apps, windows.TOP_APPS),
     "sessions": _of_known_users(windows.start_sessions, windows.SESSIONS),
     "silence_alarms": _of_known_users(silence.start_silence_alarms, silence.SILENCE_ALARMS),
-    "late_messages": _per_record(side_outputs.start_late_messages, side_outputs.LATE_MESSAGES),
-    "enriched_messages": _per_record(side_outputs.start_enrichment, side_outputs.ENRICHED),
+    "enriched_messages": _enriched_messages,
     "quarantine": _quarantine,
     "antenna_users": _antenna_users,
     "usage_after_closure": _usage_after_closure,
@@ -78,4 +76,5 @@ def run_live_outputs(
     spark: SparkSession, settings: Settings, names: Sequence[str], watchers: Sequence[Watcher] = ()
 ) -> None:
     """Run the named outputs until they end or one fails. Each has restart state of its own, so any may be left out."""
-    run_streams(spark, settings, {name: partial(LIVE_OUTPUTS[name], spark, settings, name) for name in names}, watchers)
+    starters = {name: partial(LIVE_OUTPUTS[name], spark, settings, name) for name in names}
+    run_streams(spark, settings, starters, [Tally(), *watchers])

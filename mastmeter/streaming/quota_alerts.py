@@ -10,9 +10,10 @@ from mastmeter.operators.merge import KEY, append_missing, keyed
 from mastmeter.operators.metering import quota_accounts, timed, weigh_by_copies
 from mastmeter.schemas import INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.sources.scratch import cached
-from mastmeter.sources.tables import Table
+from mastmeter.sources.tables import Period, Table
 from mastmeter.streaming.intake import Intake
 from mastmeter.streaming.runner import StreamRun
+from mastmeter.streaming.running_totals import RunningTotals
 
 _ACCOUNT_HOUR = ("email", "quota", "timestamp")
 _ACCOUNT_MINUTE = (*_ACCOUNT_HOUR, "minute")
@@ -23,43 +24,48 @@ QUOTA_ALERTS = TableSpec(
     time_column="timestamp",
 )
 
+_SUMS = TableSpec(
+    columns(email=TEXT, quota=LONG, timestamp=INSTANT, bytes=LONG, batch_id=LONG),
+    key=_ACCOUNT_HOUR,
+    time_column="timestamp",
+)
+
 
 def start_quota_alerts(intake: Intake, table: Table, run: StreamRun) -> StreamingQuery:
     """Append an alert for each email, quota and hour whose running sum gets strictly above the quota.
 
-    The state store keeps the sums. Each micro-batch carries its own charges together with the sums that they lead
-    to, from which the exact arrival that crossed the quota is found. The table is the memory of sent alerts.
+    The sums are `RunningTotals` beside the table, so no message is too late. From those before a micro-batch and its
+    own charges, the exact arrival that crossed the quota is found. The table is the memory of sent alerts.
     """
     messages = timed(intake.messages("arrived_at"), "id", "bytes")
     charged = weigh_by_copies(lookup(messages, quota_accounts(intake.users), "id", find_hot=intake.hot_senders))
-    account_hour = "email", "quota", window_start("timestamp", HOUR).alias("timestamp")
-    charges = charged.select(*account_hour, "arrived_at", "bytes")
-    sums = intake.running(charged, HOUR, *account_hour).agg(F.sum("bytes").alias("bytes")).drop("window")
+    hour, minute = window_start("timestamp", HOUR), floor_to(F.unix_seconds("arrived_at"), MINUTE)
+    sums = RunningTotals(table.ledger("sums", _SUMS), {"bytes": F.sum})
 
-    def write(batch: DataFrame, _: int) -> None:
-        ledger = batch.withColumn("minute", floor_to(F.unix_seconds("arrived_at"), MINUTE))
-        with cached(ledger), cached(_suspect_minutes(ledger)) as suspects:
-            append_missing(table, _first_crossings(lookup(keyed(ledger, _ACCOUNT_MINUTE), suspects, KEY)))
+    def write(charges: DataFrame, batch_id: int) -> None:
+        movements = F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise")
+        with cached(charges), cached(charges.groupBy(*_ACCOUNT_MINUTE).agg(*movements)) as minutes:
+            earlier = sums.table.read(Period.of(minutes, "timestamp")).where(F.col("batch_id") < batch_id)
+            with cached(_suspect_minutes(minutes, earlier)) as suspects:
+                append_missing(table, _first_crossings(lookup(keyed(charges, _ACCOUNT_MINUTE), suspects, KEY)))
+            sums.add(minutes.groupBy(*_ACCOUNT_HOUR).agg(F.sum("net").alias("bytes")), batch_id)
 
-    return run.each_batch(charges.unionByName(sums, allowMissingColumns=True), write, "update")
+    dated = charged.select("email", "quota", hour.alias("timestamp"), minute.alias("minute"), "arrived_at", "bytes")
+    return run.each_batch(dated, write)
 
 
-def _suspect_minutes(ledger: DataFrame) -> DataFrame:
+def _suspect_minutes(minutes: DataFrame, earlier: DataFrame) -> DataFrame:
     """The minutes of arrival in which a sum may first have passed its quota, each with the sum at its `opening`.
 
-    Only their charges have to be put in order. The ledger's rows without a minute are the sums after the batch;
-    an hour that has none lies beyond the horizon.
+    Only their charges have to be put in order. What `earlier` micro-batches added has no minute, and so comes first.
     """
     minute, net, opening, quota = map(F.col, ("minute", "net", "opening", "quota"))
     account = Window.partitionBy(*_ACCOUNT_HOUR)
-    backwards = account.orderBy(minute.desc_nulls_first())
     suspects = (
-        ledger.groupBy(*_ACCOUNT_MINUTE)
-        .agg(F.sum("bytes").alias("net"), F.sum(F.greatest("bytes", F.lit(0))).alias("rise"))
-        .withColumn("opening", F.sum(F.when(minute.isNull(), net).otherwise(-net)).over(backwards))
-        .withColumn("ends_over", F.min(F.when(minute.isNotNull() & (opening + net > quota), minute)).over(account))
-        .withColumn("has_sum", F.bool_or(minute.isNull()).over(account))
-        .where(F.col("has_sum") & (minute <= F.coalesce("ends_over", minute)) & (opening + F.col("rise") > quota))
+        minutes.unionByName(earlier.select(*_ACCOUNT_HOUR, F.col("bytes").alias("net")), allowMissingColumns=True)
+        .withColumn("opening", F.sum(net).over(account.orderBy(minute)) - net)
+        .withColumn("ends_over", F.min(F.when(opening + net > quota, minute)).over(account))
+        .where((minute <= F.coalesce("ends_over", minute)) & (opening + F.col("rise") > quota))
     )
     return keyed(suspects, _ACCOUNT_MINUTE).select(KEY, "opening")
 

@@ -1,5 +1,6 @@
 """Starting streaming queries with restart state, and running several of them as one job."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -9,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from mastmeter.operators.merge import append_missing
-from mastmeter.session import session_settings
+from mastmeter.session import is_local, session_settings, shuffle_tasks
 from mastmeter.sources import files
 from mastmeter.sources.tables import Table
 
 _POLL_SECONDS = 1
+_WIDTH = "spark.sql.shuffle.partitions"
 
 # What a stream starts with, unless the session sets something else.
 _STREAM_DEFAULTS = {
@@ -40,8 +42,8 @@ class StreamRun:
     """How one streaming query runs.
 
     Without `trigger_seconds` it works off what the source holds and ends; a later start goes on from `checkpoint`.
-    `state_partitions` is fixed by the first start. It defaults to the session's shuffle partitions where those are
-    set, and else to the number of cores. `after_batch` is called whenever `each_batch` has handled a micro-batch.
+    `state_partitions` is fixed by the first start. It defaults to the session's shuffle partitions; only a local
+    session that sets none goes by its cores. `after_batch` is called whenever `each_batch` has handled a micro-batch.
     """
 
     checkpoint: str
@@ -49,13 +51,33 @@ class StreamRun:
     state_partitions: int | None = None
     after_batch: Callable[[], None] | None = None
 
+    def width(self, spark: SparkSession) -> int:
+        """The number of state partitions that a first start gets."""
+        if self.state_partitions:
+            return self.state_partitions
+        goes_by_cores = is_local(spark) and not spark.conf.get(_WIDTH, None)
+        return spark.sparkContext.defaultParallelism if goes_by_cores else shuffle_tasks(spark)
+
+    def fixed(self, spark: SparkSession, name: str, value: int) -> int:
+        """A number that shapes the state: `value` on the first start, and that same one on every restart."""
+        note = f"{self.checkpoint}/fixed/{name}"
+        if not files.exists(spark, note):
+            files.write_text(spark, note, str(value))
+        return int(files.read_text(spark, note))
+
+    def last_commit(self, spark: SparkSession) -> int | None:
+        """The epoch second at which the stream last finished a micro-batch, if it ever did."""
+        return files.last_modified(spark, f"{self.checkpoint}/commits")
+
+    def watermark(self, spark: SparkSession, batch_id: int) -> int:
+        """The watermark, in epoch seconds, that Spark logged for a micro-batch before running it or any replay."""
+        _, metadata, *_ = files.read_text(spark, f"{self.checkpoint}/offsets/{batch_id}").splitlines()
+        return json.loads(metadata)["batchWatermarkMs"] // 1000
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        defaults = {**_STREAM_DEFAULTS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        if files.is_mounted(spark, self.checkpoint):
-            defaults |= _MOUNTED_DISK_DEFAULTS
+        defaults = _STREAM_DEFAULTS | (_MOUNTED_DISK_DEFAULTS if files.is_mounted(spark, self.checkpoint) else {})
         settings = {name: spark.conf.get(name, None) or value for name, value in defaults.items()}
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        settings[_WIDTH] = str(self.width(spark))
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:

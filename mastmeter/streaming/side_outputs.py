@@ -1,4 +1,4 @@
-"""Streams that keep single records: the rejected, the late and the enriched ones.
+"""Streams that keep single records: the rejected and the enriched ones.
 
 Each reads the user table anew for every micro-batch, so a change to it needs no restart.
 """
@@ -10,25 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, StructType
 
-from mastmeter.functions.clock import FIVE_MINUTES, floor_to, usable_time, window_start
 from mastmeter.operators.decode import decode, hot_senders, is_json_object
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import append_missing
-from mastmeter.operators.metering import enrich, of_known_users, user_copies
+from mastmeter.operators.metering import enrich, user_copies
 from mastmeter.schemas import BINARY, INSTANT, LONG, TEXT, TableSpec, columns
 from mastmeter.session import run_together
-from mastmeter.sources import files
-from mastmeter.sources.scratch import Steps, cached
+from mastmeter.sources.scratch import Steps
 from mastmeter.sources.tables import Period, Table
-from mastmeter.streaming.intake import LATENESS
 from mastmeter.streaming.runner import StreamRun
 
-_POSITION = columns(partition_id=LONG, record_offset=LONG, arrived_at=INSTANT)
+POSITION = columns(partition_id=LONG, record_offset=LONG, arrived_at=INSTANT)
 
 
 def _per_record(gather: bool = True, **types: DataType) -> TableSpec:
-    schema = StructType(_POSITION.fields + columns(**types).fields)
-    return TableSpec(schema, key=tuple(_POSITION.names), time_column="arrived_at", gather=gather)
+    schema = StructType(POSITION.fields + columns(**types).fields)
+    return TableSpec(schema, key=tuple(POSITION.names), time_column="arrived_at", gather=gather)
 
 
 QUARANTINE = _per_record(reason=TEXT, value=BINARY)
@@ -42,7 +39,7 @@ def _first_fault() -> Column:
     return (
         F.when(value.isNull() | (F.octet_length(value) == 0), "empty")
         .when(~F.col("readable"), F.when(is_json_object(value), "bad_type").otherwise("not_object"))
-        .when(usable_time().isNull(), "no_timestamp")
+        .when(F.col("timestamp").isNull(), "no_timestamp")
         .when(F.col("id").isNull(), "no_user")
         .when(F.col("copies").isNull(), "unknown_user")
         .when(F.col("bytes").isNull(), "no_bytes")
@@ -64,8 +61,8 @@ def start_quarantine(
     def write(batch: DataFrame, _: int) -> None:
         # A replay must not check a record again that either table holds, as the users may have changed meanwhile.
         period = Period.of(batch, "arrived_at")
-        decided = quarantine.read(period).select(_POSITION.names).union(accepted.read(period).select(_POSITION.names))
-        undecided = batch.join(decided, _POSITION.names, "left_anti")
+        decided = quarantine.read(period).select(POSITION.names).union(accepted.read(period).select(POSITION.names))
+        undecided = batch.join(decided, POSITION.names, "left_anti")
         rejected = F.col("reason").isNotNull()
         judged = validate(undecided, users.read_required()).withColumn("value", F.when(rejected, F.col("value")))
         with Steps(batch.sparkSession, "verdicts") as steps:
@@ -83,35 +80,7 @@ def start_enrichment(records: DataFrame, users: Table, table: Table, run: Stream
     """Append each message to an `ENRICHED` table with its sender's rows of the user table as it stands just then."""
 
     def write(batch: DataFrame, _: int) -> None:
-        messages = decode(batch).select(*_POSITION.names, "id", "bytes")
+        messages = decode(batch).select(*POSITION.names, "id", "bytes")
         append_missing(table, enrich(messages, users.read_required(), partial(hot_senders, batch)))
 
     return run.each_batch(records, write)
-
-
-def missed_window(messages: DataFrame, watermark: int) -> DataFrame:
-    """The messages whose 5-minute window was closed by a watermark, given in epoch seconds."""
-    return messages.where(floor_to("timestamp", FIVE_MINUTES) + FIVE_MINUTES <= watermark).withColumns(
-        {"window_start": window_start("timestamp", FIVE_MINUTES), "watermark": F.timestamp_seconds(F.lit(watermark))}
-    )
-
-
-def start_late_messages(records: DataFrame, users: Table, table: Table, run: StreamRun) -> StreamingQuery:
-    """Append to a `LATE_MESSAGES` table what the speed layer drops because its window has closed.
-
-    Spark doesn't hand out the rows that it drops, so this stream follows the same watermark on its own: each
-    micro-batch notes the latest counted time so far in the restart state, as the folder latest_time/ID/TIME.
-    """
-    spark, notes = records.sparkSession, f"{run.checkpoint}/latest_time"
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        before = max(map(int, files.names_in(spark, f"{notes}/{batch_id - 1}")), default=None)
-        decoded = decode(batch).select(*_POSITION.names, "timestamp", "id", "bytes")
-        with cached(of_known_users(decoded, users.read_required(), partial(hot_senders, batch))) as messages:
-            if before is not None:
-                append_missing(table, missed_window(messages, before - LATENESS))
-            latest = messages.agg(F.greatest(F.max("timestamp"), F.lit(before).cast("long"))).first()[0]
-        if latest is not None:
-            files.make_folder(spark, f"{notes}/{batch_id}/{latest}")
-
-    return run.each_batch(records, write)

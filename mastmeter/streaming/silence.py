@@ -27,17 +27,23 @@ SILENCE_ALARMS = TableSpec(
 )
 
 
-def start_silence_alarms(intake: Intake, table: Table, run: StreamRun, patience: int = HOUR) -> StreamingQuery:
-    """Append an alarm whenever an antenna carries no counted message for more than `patience` seconds."""
+def start_silence_alarms(
+    intake: Intake, table: Table, run: StreamRun, patience: int = HOUR, is_complete: bool = False
+) -> StreamingQuery:
+    """Append an alarm whenever an antenna carries no counted message for more than `patience` seconds.
+
+    An alarm waits until the watermark is that far into the silence, as a straggler could still close the gap. If the
+    topic `is_complete`, with nothing left to come after one backlog, gaps between messages don't wait.
+    """
     times = intake.known_messages().select("antenna_id", "timestamp", floor_to("timestamp", patience).alias("slot"))
     spans = times.mapInArrow(_condenser(), "antenna_id string, first long, last long")
     alarms = (
         watermarked(spans, "last")
         .groupBy("antenna_id")
         .applyInPandasWithState(
-            _tracker(patience),
+            _tracker(patience, is_complete),
             outputStructType="antenna_id string, silent_since long, resumed_at long",
-            stateStructType="last_heard long",
+            stateStructType="firsts array<long>, lasts array<long>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
@@ -64,28 +70,32 @@ def _condenser() -> Callable:
     return condense
 
 
-def _tracker(patience: int) -> Callable:
-    """Keep when each antenna was last heard, with a timer that raises the alarm if nothing follows."""
+def _tracker(patience: int, is_complete: bool) -> Callable:
+    """Keep the stretches in which an antenna was heard since its last certain silence, and a timer for the next."""
 
     def track(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         (antenna,) = key
-        if state.hasTimedOut:
-            state.update(state.get)
-            yield pd.DataFrame({"antenna_id": [antenna], "silent_since": state.get, "resumed_at": [None]})
-            return
-        spans = np.hstack([[chunk["first"].to_numpy(), chunk["last"].to_numpy()] for chunk in chunks])
+        arrived = [[chunk["first"].to_numpy(), chunk["last"].to_numpy()] for chunk in chunks if not state.hasTimedOut]
         if antenna is None:
             # Messages without an antenna come this far only to move the watermark.
             return
+        spans = np.hstack([*arrived, state.get] if state.exists else arrived)
+        if state.exists:
+            # All before the first stretch is settled.
+            spans = np.maximum(spans, state.get[0][0])
         firsts, lasts = spans[:, spans[0].argsort()]
-        (known,) = state.get if state.exists else firsts[:1]
-        heard = np.maximum.accumulate(np.append(known, lasts))
-
-        last_heard = int(heard[-1])
-        state.update((last_heard,))
-        state.setTimeoutTimestamp(max((last_heard + patience) * 1000, state.getCurrentWatermarkMs(), 1))
-        (too_long,) = np.nonzero(firsts - heard[:-1] > patience)
-        if too_long.size:
-            yield pd.DataFrame({"antenna_id": antenna, "silent_since": heard[too_long], "resumed_at": firsts[too_long]})
+        heard = np.maximum.accumulate(lasts)
+        (gaps,) = np.nonzero(firsts[1:] - heard[:-1] > patience)
+        firsts, lasts = firsts[np.append(0, gaps + 1)].tolist(), heard[np.append(gaps, -1)].tolist()
+
+        watermark = state.getCurrentWatermarkMs()
+        overdue = sum((last + patience) * 1000 < watermark for last in lasts) if watermark else 0
+        certain = len(gaps) if is_complete else min(overdue, len(gaps))
+        state.update((firsts[certain:], lasts[certain:]))
+        if overdue < len(lasts):
+            state.setTimeoutTimestamp(max((lasts[certain] + patience) * 1000, watermark, 1))
+        if alarms := max(certain, overdue):
+            resumed = pd.array([*firsts[1:], None][:alarms], "Int64")
+            yield pd.DataFrame({"antenna_id": antenna, "silent_since": lasts[:alarms], "resumed_at": resumed})
 
     return track

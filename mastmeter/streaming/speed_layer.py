@@ -2,46 +2,91 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from mastmeter.config import Settings
-from mastmeter.functions.clock import FIVE_MINUTES, hour_folder
+from mastmeter.functions.clock import FIVE_MINUTES, floor_to, has_time, hour_folder, window_start
 from mastmeter.operators.decode import decode
 from mastmeter.operators.joins import lookup
+from mastmeter.operators.merge import append_missing
 from mastmeter.operators.metering import byte_totals, timed, user_copies, weigh_by_copies
 from mastmeter.schemas import HOUR_FOLDER, MESSAGE
+from mastmeter.session import run_together, session_settings
 from mastmeter.sources.files import ROWS_PER_FILE, gathered
+from mastmeter.sources.scratch import cached
 from mastmeter.streaming.intake import Intake, event_window, watermarked
 from mastmeter.streaming.runner import Watcher
+from mastmeter.streaming.side_outputs import LATE_MESSAGES, POSITION
 from mastmeter.streaming.user_table import following_users, run_streams
 
 log = logging.getLogger(__name__)
 
 _INTAKE = "intake"
+_LATE = "late"
 
+# With this, the watermark that closes a window also turns its messages away, rather than that of a micro-batch before.
+_ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-def five_minute_totals(intake: Intake) -> DataFrame:
-    """The stream of closed 5-minute metric rows. What goes unmetered is counted into the progress reports."""
-    matched = lookup(intake.messages("readable"), user_copies(intake.users), "id", "left", find_hot=intake.hot_senders)
+
+def _totals_and_messages(intake: Intake) -> DataFrame:
+    """A stream whose rows are each a closed 5-minute `total` or a metered `message`.
+
+    What goes unmetered is counted into the progress reports.
+    """
+    decoded = intake.messages("readable", *POSITION.names)
+    matched = lookup(decoded, user_copies(intake.users), "id", "left", find_hot=intake.hot_senders)
     observed = matched.observe(
         _INTAKE,
         F.count("*").alias("records"),
         F.count_if(~F.col("readable")).alias("unreadable"),
         F.count_if(F.col("readable") & F.col("copies").isNull()).alias("unknown_user"),
+        F.count_if(F.col("copies").isNotNull() & ~has_time()).alias("impossible_time"),
     )
     counted = watermarked(weigh_by_copies(timed(observed, "copies")))
-    return byte_totals(counted, FIVE_MINUTES, closing=event_window(FIVE_MINUTES))
+    totals = byte_totals(counted, FIVE_MINUTES, closing=event_window(FIVE_MINUTES)).select(F.struct("*").alias("total"))
+    messages = timed(matched, "copies").select(F.struct(*POSITION.names, "timestamp", "id", "bytes").alias("message"))
+    return totals.unionByName(messages, allowMissingColumns=True)
 
 
-def start_metrics(spark: SparkSession, settings: Settings) -> StreamingQuery:
-    """Start the stream that appends each closed window once to the 5-minute table. New users need no restart."""
+def start_metrics(
+    spark: SparkSession, settings: Settings, on_late: Callable[[int, int], None] | None = None
+) -> StreamingQuery:
+    """Start the stream that appends each closed window once to the 5-minute table. New users need no restart.
+
+    A metered message either counts in its window or, if that has closed, goes to the table of late messages. Both
+    happen in one micro-batch and by its one watermark. `on_late` gets each micro-batch's id and number of late ones.
+    """
     intake, run = following_users(spark, settings, "metrics")
-    return run.append_once(five_minute_totals(intake), settings.tables(spark).metrics_5m)
+    metrics = settings.tables(spark).metrics_5m
+    side_table = settings.table(spark, settings.names.late_messages, LATE_MESSAGES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        watermark = run.watermark(spark, batch_id)
+        # As in `watermarked`, a time before 1970 closes with the first window after.
+        is_late = floor_to(F.greatest("message.timestamp", F.lit(0)), FIVE_MINUTES) + FIVE_MINUTES <= watermark
+        with cached(batch.where(F.isnotnull("total") | is_late)) as outcome:
+            closed, missed = outcome.agg(F.count("total"), F.count("message")).first()
+            totals = outcome.where(F.isnotnull("total")).select("total.*")
+            late = outcome.where(F.isnotnull("message")).select(
+                "message.*",
+                window_start("message.timestamp", FIVE_MINUTES).alias("window_start"),
+                F.timestamp_seconds(F.lit(watermark)).alias("watermark"),
+            )
+            run_together(
+                spark,
+                lambda: closed and append_missing(metrics, totals),
+                lambda: missed and append_missing(side_table, late),
+            )
+        if on_late:
+            on_late(batch_id, missed)
+
+    with session_settings(spark, _ONE_WATERMARK):
+        return run.each_batch(_totals_and_messages(intake), write)
 
 
 def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
@@ -57,29 +102,37 @@ def start_archive(spark: SparkSession, settings: Settings) -> StreamingQuery:
 
 
 def batch_counts(progress: StreamingQueryProgress) -> dict[str, int]:
-    """The `records`, `unreadable`, `unknown_user` and `late` counts of a micro-batch, as far as its stream has them.
+    """What a micro-batch counted, as far as its stream does.
 
-    `late` is Spark's count of the totals that met a closed window, so a single late message shows as three.
+    The metric stream counts `records`, and the `unreadable`, `unknown_user`, `impossible_time` and `late` among them.
+    For other streams with state, `late` is the number of rows that Spark turned away, which may be partial sums.
     """
-    observed = progress.observedMetrics.get(_INTAKE)
-    counts = observed.asDict() if observed else {}
+    counts = {}
     if progress.stateOperators:
-        counts["late"] = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        counts[_LATE] = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+    for observed in progress.observedMetrics.values():
+        counts |= observed.asDict()
     return counts
 
 
-class _Tally:
-    """Logs the counts of each micro-batch and adds them up."""
+class Tally:
+    """Logs the counts of each micro-batch and adds them up. As the first watcher, it completes them for the others."""
 
     def __init__(self):
         self.counts = Counter()
+        self._late: dict[int, int] = {}
+
+    def on_late(self, batch_id: int, messages: int) -> None:
+        self._late[batch_id] = messages
 
     def on_batch(self, stream: str, progress: StreamingQueryProgress) -> None:
+        if progress.stateOperators and progress.batchId in self._late:
+            progress.observedMetrics[_LATE] = Row(late=self._late.pop(progress.batchId))
         counts = batch_counts(progress)
         self.counts.update(counts)
-        log.info("%s batch %d read %d records %s", stream, progress.batchId, progress.numInputRows, counts or "")
-        if counts.get("late"):
-            log.warning("%s batch %d dropped %d late totals", stream, progress.batchId, counts["late"])
+        log.info("%s batch %d counted %s", stream, progress.batchId, {"records": progress.numInputRows} | counts)
+        if counts.get(_LATE):
+            log.warning("%s batch %d had %d late rows", stream, progress.batchId, counts[_LATE])
 
     def on_failure(self, stream: str, error: Exception) -> None:
         log.error("the %s stream failed, so the others are stopped", stream)
@@ -87,8 +140,11 @@ class _Tally:
 
 def run_speed_layer(spark: SparkSession, settings: Settings, watchers: Sequence[Watcher] = ()) -> Counter:
     """Run the metric and archive streams until they end or one fails, and return the sums of their `batch_counts`."""
-    tally = _Tally()
-    streams = {"archive": lambda: start_archive(spark, settings), "metrics": lambda: start_metrics(spark, settings)}
+    tally = Tally()
+    streams = {
+        "archive": lambda: start_archive(spark, settings),
+        "metrics": lambda: start_metrics(spark, settings, tally.on_late),
+    }
     run_streams(spark, settings, streams, [tally, *watchers])
     log.info("the speed layer ended with these counts: %s", dict(tally.counts))
     return tally.counts

@@ -29,8 +29,9 @@ _WORTH_A_RESTART = Hotness(tasks=2, rows=20)
 
 def following_users(spark: SparkSession, settings: Settings, stream: str) -> tuple[Intake, StreamRun]:
     """A deployment's topic and users, and the run with which a stream sees new users without a restart."""
-    intake = Intake(settings.required("topic"), settings.tables(spark).users.read_required(), settings.horizon_days)
-    return intake, replace(settings.stream_run(stream), after_batch=partial(_list_again, intake.users))
+    run = settings.stream_run(stream)
+    intake = Intake(settings.required("topic"), settings.tables(spark).users.read_required(), run.last_commit(spark))
+    return intake, replace(run, after_batch=partial(_list_again, intake.users))
 
 
 def _list_again(users: DataFrame) -> None:

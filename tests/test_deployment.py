@@ -84,7 +84,7 @@ def user_values(metrics: DataFrame) -> DataFrame:
 
 def test_all_live_outputs_run_side_by_side_and_each_fills_its_table(spark, awkward_export, tmp_path):
     export = Export(spark, awkward_export)
-    # Only in a second delivery can a message be late, or newer than a first start.
+    # Only in a second delivery can a message be newer than a first start.
     playback = Replay(export.records, f"{tmp_path}/topic", TWO_DELIVERIES)
     deployment = Deployment.of(export, tmp_path, playback.topic)
     for _ in playback.deliveries():
@@ -120,6 +120,38 @@ def test_a_period_takes_its_misfiled_messages_and_opens_no_distant_folder(spark,
     assert "PartitionFilters: [coalesce(" in plan_of(sent)
 
 
+def test_a_report_on_one_day_looks_as_far_beyond_it_as_it_must(spark, tmp_path):
+    midnight = T - 21 * HOUR
+    night = [archived(midnight + minutes * 60, 200, "bob", "game") for minutes in (-20, 5)]
+    vigil = [archived(midnight + DAY + step * 1800, 200, "bob", "game") for step in range(-1, 100)]
+    ann = [archived(T - 7 * DAY, 1000), archived(T - 23 * HOUR, 10), archived(T, 1)]
+    export = write_export(tmp_path, usage_archive=night + vigil + ann, user_metadata=[user(), user("bob", email="b")])
+    deployment = Deployment.of(Export(spark, export), tmp_path)
+    reports = "statements", "trailing_day_usage", "app_trend", "sessions", "breach_streaks"
+    deployment.run("report", *reports, "--start", "2021-02-20", "--end", "2021-02-21")
+    statements, trailing, trend, sessions, streaks = map(deployment.published, reports)
+    assert_rows(statements.select("id", "bytes"), [("ann", 1011), ("bob", 103 * 200)])
+    assert_rows(trailing.where("id = 'ann'").select("timestamp", "bytes_24h"), [(T, 11)])
+    assert_rows(trend.where("app = 'chat'").select("bytes", "bytes_week_ago"), [(1, 1000)])
+    assert_rows(sessions.select("id", "messages"), [("ann", 1), ("bob", 101)])
+    assert_rows(streaks.select("first_hour", "hours"), [(midnight + 23 * HOUR, 51)])
+
+
+def test_some_hours_can_be_refiled_or_compacted_alone(small):
+    small.run("refile", "--start", "2021-02-20T21:00Z")
+    assert_rows(small.published("refiled"), [archived(T, 2), archived(T, 2), archived(T, 4)])
+    small.run("compact", "--end", "2021-02-20T22:00Z")
+    assert_rows(small.published("compacted"), [archived(T - DAY, 1, "bob"), archived(T, 2)])
+
+
+def test_the_view_in_the_catalog_follows_each_run(spark, small, inbox):
+    for day, expected in ((20, [("ann", 8, 16, 24)]), (19, [("ann", 8, 32, 40), ("bob", 1, None, 1)])):
+        inbox.deliver(message(T, 16))
+        small.run("serve", "--records", inbox.topic.path, "--start", f"2021-02-{day}", "--end", f"2021-02-{day + 1}")
+        served = spark.newSession().table("default.usage_serving_view")
+        assert_rows(served.where(f"type = '{USER_TOTAL}'").drop("day", "type"), expected)
+
+
 def test_refiling_compaction_and_expiry_follow_on_from_each_other(small):
     small.run("refile")
     assert_rows(small.published("refiling_report").where("moved_in > 0").select("hour", "rows_after"), [(21, 3)])

@@ -1,15 +1,17 @@
 """What the live outputs do across micro-batches, restarts and replays."""
 
 import json
+import time
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from mastmeter.schemas import METRICS, USER_EDIT, USER_TOTAL, USERS
 from mastmeter.sources.tables import ParquetTable
-from mastmeter.streaming import closures, live_totals, quota_alerts, side_outputs, silence, windows
+from mastmeter.streaming import closures, live_totals, quota_alerts, running_totals, side_outputs, silence, windows
 from mastmeter.streaming.intake import Intake
-from tests.support import Inbox, T, assert_rows, at, frame, lose_last_commit, message, user
+from tests.support import Inbox, T, assert_rows, at, data_files, frame, lose_last_commit, message, user
 
 HOUR, DAY = 3600, 86400
 
@@ -71,29 +73,34 @@ def test_an_alert_names_the_first_real_crossing_among_minutes_that_only_come_clo
     assert_rows(alerts.read(), [("ann@example.com", 100, T, T + 120, 101)])
 
 
-def test_daily_totals_are_updated_in_place_and_a_replay_adds_nothing(play, intake, table, run):
+@pytest.mark.parametrize(("batches_per_compaction", "stored_rows"), [(32, 4), (1, 3)])
+def test_daily_totals_take_each_batch_once(play, intake, table, run, monkeypatch, batches_per_compaction, stored_rows):
+    monkeypatch.setattr(running_totals, "BATCHES_PER_COMPACTION", batches_per_compaction)
     totals = table(live_totals.DAILY_TOTALS)
     job = live_totals.start_daily_totals, (intake, totals)
     play(*job, message(T, 1), message(T + DAY, None))
+    first_files = data_files(totals.path)
     play(*job, message(T - HOUR, 2))
     lose_last_commit(run.checkpoint)
     play(*job, message(T + HOUR, 4))
-    assert_rows(totals.read().drop("day"), [("ann", 3, 7, T + HOUR), ("ann", 1, None, T + DAY)])
+    assert_rows(live_totals.daily_totals(totals).drop("day"), [("ann", 3, 7, T + HOUR), ("ann", 1, None, T + DAY)])
+    assert totals.read().count() == stored_rows
+    assert (first_files.items() < data_files(totals.path).items()) == (batches_per_compaction > 1)
 
 
 @pytest.mark.parametrize(
-    ("start", "spec", "total"),
+    ("start", "spec", "read", "expected"),
     [
-        (live_totals.start_daily_totals, live_totals.DAILY_TOTALS, "bytes"),
-        (quota_alerts.start_quota_alerts, quota_alerts.QUOTA_ALERTS, "usage"),
+        (live_totals.start_daily_totals, live_totals.DAILY_TOTALS, live_totals.daily_totals, "bytes"),
+        (quota_alerts.start_quota_alerts, quota_alerts.QUOTA_ALERTS, ParquetTable.read, "usage"),
     ],
 )
-def test_totals_beyond_a_horizon_are_forgotten_and_take_nothing_more(play, intake, table, start, spec, total):
-    job = start, (replace(intake, horizon_days=2), table(spec))
-    play(*job, message(T, 101), message(T + HOUR, 0), message(T + 2 * DAY, 60), message(T + 3 * DAY, 200))
-    progress = play(*job, message(T + HOUR, 500), message(T + HOUR, -700), message(T + 2 * DAY, 50))
-    assert_rows(table(spec).read().select(total), [(101,), (110,), (200,)])
-    assert [state.numRowsTotal for state in progress.stateOperators] == [2]
+def test_running_totals_keep_no_state_and_take_messages_however_late(play, intake, table, start, spec, read, expected):
+    job = start, (intake, table(spec))
+    play(*job, message(T, 60), message(T + 900 * DAY, 200))
+    progress = play(*job, message(T, 50))
+    assert_rows(read(table(spec)).select(expected), [(110,), (200,)])
+    assert progress.stateOperators == []
 
 
 def test_a_resent_message_counts_once_and_is_forgotten_with_its_window(play, intake, table):
@@ -127,6 +134,68 @@ def test_a_silent_antenna_raises_an_alarm_before_it_comes_back(play, intake, tab
     assert_rows(silence.silences(alarms.read()), [("north", T, T + 9000)])
 
 
+def test_a_gap_raises_no_alarm_while_a_straggler_can_close_it(play, intake, table):
+    alarms = table(silence.SILENCE_ALARMS)
+    job = silence.start_silence_alarms, (intake, alarms)
+    play(*job, *(message(T + second, antenna_id=antenna) for second in (0, 3630) for antenna in ("north", "south")))
+    play(*job, message(T + 3590))
+    assert_rows(alarms.read(), [])
+    play(*job, message(T + 3661, antenna_id=None))
+    assert_rows(alarms.read(), [("south", T, T + 3630)])
+
+
+def test_a_complete_backlog_gives_its_last_gap_at_once(play, intake, table):
+    alarms, start = table(silence.SILENCE_ALARMS), partial(silence.start_silence_alarms, is_complete=True)
+    play(start, (intake, alarms), message(T + 7201), message(T), message(T + 3600), message(T))
+    assert_rows(alarms.read(), [("north", T + 3600, T + 7201)])
+
+
+def test_an_hour_rolls_up_its_five_minute_windows(play, intake, table):
+    loads = table(windows.HOURLY_ANTENNA_LOAD)
+    sent = message(T, 1), message(T + 299, 2), message(T + 300, None), message(T + 3599, -4), message(T + 3660, 9)
+    play(windows.start_hourly_antenna_load, (intake, loads), *sent, message(T, None, antenna_id=None))
+    assert_rows(loads.read(), [(T, "north", 3, -1, 3), (T, None, 1, None, None)])
+
+
+def test_a_message_counts_in_three_sliding_windows(play, intake, table):
+    loads = table(windows.SLIDING_ANTENNA_LOAD)
+    sent = message(T + 299, 1), message(T + 300, 2), message(T + 300, 4, id="stranger"), message(T + 1259)
+    play(windows.start_sliding_antenna_load, (intake, loads), *sent)
+    assert_rows(loads.read(), [(T - 600, "north", 1, 1, 1), (T - 300, "north", 2, 3, 1), (T, "north", 2, 3, 1)])
+
+
+def test_top_apps_tie_by_name_and_need_a_name_and_bytes(play, intake, table):
+    top = table(windows.TOP_APPS)
+    sizes = {"b": 5, "a": 5, "C": 5, "d": 9, None: 99, "e": None}
+    sent = [message(T, size, app=app) for app, size in sizes.items()]
+    play(windows.start_top_apps, (intake, top), *sent, message(T + 360, app=None))
+    assert_rows(top.read(), [(T, 1, "d", 9), (T, 2, "C", 5), (T, 3, "a", 5)])
+
+
+def test_a_timestamp_in_microseconds_is_no_reason_for_quarantine(spark, inbox, users):
+    inbox.deliver(message(T * 10**6), message(T * 10**6, id="stranger"), message(None))
+    verdicts = side_outputs.validate(inbox.topic.records(spark), users.read())
+    assert_rows(verdicts.select("record_offset", "reason"), [(0, None), (1, "unknown_user"), (2, "no_timestamp")])
+
+
+def test_a_sender_who_is_hot_early_in_the_backlog_is_found(intake, inbox):
+    inbox.deliver(*[message(id="gateway")] * 3000)
+    for _ in range(20):
+        inbox.deliver()
+    assert len(intake.hot_senders()) == 1
+    assert not replace(intake, read_until=int(time.time()) + 60).hot_senders()
+
+
+def test_closures_are_salted_by_the_first_starts_state_partitions(spark, records, inbox, table, run, tmp_path):
+    log, matches = Inbox(tmp_path / "edits"), table(closures.USAGE_AFTER_CLOSURE)
+    edits = spark.readStream.schema(USER_EDIT).parquet(log.topic.path)
+    for edit_id, partitions in ((1, 3), (2, 5)):
+        log.deliver_records((edit_id, at(T), "delete", "ann", None, None, None), schema=USER_EDIT)
+        query = closures.start_usage_after_closure(records, edits, matches, replace(run, state_partitions=partitions))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 3 * edit_id
+
+
 def test_a_replay_keeps_each_record_in_the_one_table_that_it_went_to(spark, play, records, users, table, run):
     quarantine, accepted = table(side_outputs.QUARANTINE, "quarantine"), table(side_outputs.ACCEPTED, "accepted")
     job = side_outputs.start_quarantine, (records, users, quarantine, accepted)
@@ -140,17 +209,6 @@ def test_a_replay_keeps_each_record_in_the_one_table_that_it_went_to(spark, play
     assert_rows(accepted.read().select("record_offset", "id", "bytes"), [(1, "ann", 5), (3, "bob", 6)])
 
 
-def test_only_a_closed_window_makes_a_message_late_also_on_replay(play, records, users, table, run):
-    late = table(side_outputs.LATE_MESSAGES)
-    job = side_outputs.start_late_messages, (records, users, late)
-    play(*job, message(T + 659), message(T - DAY), message(2 * T, id="stranger"))
-    play(*job, b"junk")
-    play(*job, message(T + 299, 7), message(T + 300), message(T + DAY))
-    lose_last_commit(run.checkpoint)
-    play(*job)
-    assert_rows(late.read().select("bytes", "window_start", "watermark"), [(7, T, T + 599)])
-
-
 def test_a_closure_matches_messages_from_either_side_and_both_are_then_forgotten(spark, play, records, table, tmp_path):
     log, matches = Inbox(tmp_path / "edits"), table(closures.USAGE_AFTER_CLOSURE)
     edits = spark.readStream.schema(USER_EDIT).parquet(log.topic.path)

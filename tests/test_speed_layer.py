@@ -7,12 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from mastmeter.schemas import APP_TOTAL, METRIC_FIELDS, QUOTA_BREACHES, USER_TOTAL, USERS
+from mastmeter.schemas import APP_TOTAL, QUOTA_BREACHES, USER_TOTAL, USERS
 from mastmeter.session import session_settings
 from mastmeter.sources.archive import read_archive, read_hour
 from mastmeter.streaming import user_table
 from mastmeter.streaming.health import HEALTH, HealthLog
-from mastmeter.streaming.runner import catch_up
+from mastmeter.streaming.runner import StreamRun, catch_up
+from mastmeter.streaming.side_outputs import LATE_MESSAGES
 from mastmeter.streaming.speed_layer import run_speed_layer, start_archive, start_metrics
 from tests.support import (
     T,
@@ -45,19 +46,47 @@ def test_a_window_closes_a_minute_after_its_end_and_then_takes_nothing_more(spar
     add_users(spark, settings, user())
     inbox.deliver(message(T, 1), message(T + 299, 2), message(T + 359, 4), message(2 * T, id="stranger"), b"junk")
     counts = run_speed_layer(spark, settings)
-    assert counts == {"records": 5, "unreadable": 1, "unknown_user": 1, "late": 0}
+    assert counts == {"records": 5, "unreadable": 1, "unknown_user": 1, "impossible_time": 0, "late": 0}
     assert_rows(totals(spark, settings), [])
 
     inbox.deliver(message(T + 360, 8), message(T + 1, 16))
     run_speed_layer(spark, settings)
     assert_rows(totals(spark, settings), [(T, "chat", 19)])
 
-    inbox.deliver(message(T + 2, 32))
+    inbox.deliver(*[message(T + 2, 32)] * 50, message(T * 10**6))
     counts = run_speed_layer(spark, settings)
-    assert (counts["records"], counts["late"]) == (1, len(METRIC_FIELDS))
+    assert (counts["records"], counts["late"], counts["impossible_time"]) == (51, 50, 1)
     assert run_speed_layer(spark, settings) == {}
     assert_rows(totals(spark, settings), [(T, "chat", 19)])
-    assert read_archive(spark, settings.archive).count() == 8
+    assert read_archive(spark, settings.archive).count() == 58
+
+
+def late_messages(spark, settings):
+    return settings.table(spark, "late_messages", LATE_MESSAGES).read().select("bytes", "window_start", "watermark")
+
+
+def test_only_a_closed_window_makes_a_message_late_also_on_replay(spark, any_settings, inbox):
+    add_users(spark, any_settings, user())
+    first = message(T + 659), message(T - 86400), message(2 * T, id="stranger")
+    for delivery in (first, [b"junk"], [message(T + 299, 7), message(T + 300)]):
+        inbox.deliver(*delivery)
+        start_metrics(spark, any_settings).awaitTermination()
+    lose_last_commit(any_settings.stream_run("metrics").checkpoint)
+    start_metrics(spark, any_settings).awaitTermination()
+    assert_rows(late_messages(spark, any_settings), [(7, T, T + 599)])
+
+
+@pytest.mark.parametrize(("files_per_batch", "late"), [(1, 4 + 16 + 64), (2, 16 + 64), (4, 0)])
+def test_each_byte_is_counted_or_late_or_open_however_the_stream_is_cut(spark, settings, inbox, files_per_batch, late):
+    add_users(spark, settings, user())
+    inbox.deliver(message(T, 1), message(T + 360, 2))
+    inbox.deliver(message(T, 4), message(T + 660, 8))
+    inbox.deliver(message(T + 300, 16), message(T + 600, 32))
+    inbox.deliver(message(T, 64))
+    run_speed_layer(spark, replace(settings, topic=replace(inbox.topic, max_files_per_batch=files_per_batch)))
+    still_open = 8 + 32
+    assert sum(size for size, *_ in rows(late_messages(spark, settings))) == late
+    assert sum(value for *_, value in rows(totals(spark, settings))) == 127 - late - still_open
 
 
 def test_a_replayed_micro_batch_repeats_no_row(spark, any_settings, inbox):
@@ -104,7 +133,8 @@ def test_streams_stop_broadcasting_a_user_table_that_has_outgrown_it(spark, sett
     add_users(spark, settings, user())
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200"}), pytest.raises(Finished):
         user_table.run_streams(spark, settings, {"metrics": start}, [SimpleNamespace(on_batch=on_batch)])
-    assert ["Broadcast" in query._jsq.explainInternal(False) for query in started] == [True, False]
+    # The users are on the right. Spark may well broadcast the other side of a micro-batch without records.
+    assert ["BuildRight" in query._jsq.explainInternal(False) for query in started] == [True, False]
     assert_rows(totals(spark, settings), [(T, "chat", 4)])
 
 
@@ -174,8 +204,15 @@ def test_health_rows_show_backlog_watermark_and_drops(spark, settings, inbox):
         batches.select("stream", "records", "backlog", "watermark", "late", "unreadable", "unknown_user"),
         [
             ("metrics", 2, 0, 0, 0, 1, 0),
-            ("metrics", 2, 2, T + 340, len(METRIC_FIELDS), 0, 1),
-            ("metrics", 2, 0, T + 340, len(METRIC_FIELDS), 0, 1),
+            ("metrics", 2, 2, T + 340, 1, 0, 1),
+            ("metrics", 2, 0, T + 340, 1, 0, 1),
             *(("archive", 2, backlog, None, None, None, None) for backlog in (0, 2, 0)),
         ],
     )
+
+
+@pytest.mark.parametrize(("master", "width"), [("yarn", 200), ("local[2]", 2)])
+def test_only_a_local_session_sizes_its_state_by_its_cores(master, width):
+    unset = SimpleNamespace(get=lambda name, default="200": default)
+    session = SimpleNamespace(conf=unset, sparkContext=SimpleNamespace(master=master, defaultParallelism=2))
+    assert StreamRun("anywhere").width(session) == width

@@ -1,14 +1,17 @@
 """Tables and the repeatable writes on them, on Parquet and on a database alike."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
-from mastmeter.operators.merge import append_missing, replace_matching
+from mastmeter.operators.merge import append_missing, missing, replace_matching, replace_period, upserted
 from mastmeter.schemas import METRICS, QUOTA_BREACHES, TEXT, USERS, SchemaMismatch, TableSpec, columns
+from mastmeter.sources import files
 from mastmeter.sources.database import Database, JdbcTable, embedded_database
 from mastmeter.sources.tables import ParquetTable, Period
 from mastmeter.sources.versions import Versions
-from tests.support import T, assert_rows, at, data_files, frame, plan_of, user
+from tests.support import T, assert_rows, at, data_files, frame, plan_of, rows, user
 
 DAY = 86400
 
@@ -89,21 +92,72 @@ def test_a_write_reads_and_rewrites_only_its_own_days(spark, tmp_path):
     assert {path.split("/")[0] for path, _ in before.items() - data_files(table.path).items()} == {"utc_day=2021-02-20"}
 
 
-def test_a_period_has_a_span_per_day_unless_there_are_too_many(spark):
+def test_a_period_has_a_span_for_each_of_its_days(spark):
     few = metrics(spark, [(time, "a", 1, "x") for time in (5, T, T + 300)])
     assert Period.of(few, "timestamp").spans == ((5, 6), (T, T + 301))
     many = metrics(spark, [(day * DAY, "a", 1, "x") for day in range(100)])
-    assert Period.of(many, "timestamp").spans == ((0, 99 * DAY + 1),)
+    assert Period.of(many, "timestamp").spans == tuple((day * DAY, day * DAY + 1) for day in range(100))
     assert not Period.of(metrics(spark, []), "timestamp")
 
 
-def test_a_database_is_read_in_parallel_and_does_the_time_filter(spark):
+def test_a_merge_into_many_days_leaves_the_files_of_those_between(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), METRICS)
+    between = [(DAY, "a", 1, "x"), (10**12, "a", 1, "x"), (-(10**12), "a", 1, "x")]
+    seconds = frame(spark, "timestamp long, id string, value long, type string", between)
+    table.append(seconds.withColumn("timestamp", F.timestamp_seconds("timestamp")))
+    before = data_files(table.path)
+    replace_matching(table, metrics(spark, [(2 * day * DAY, "a", 2, "x") for day in range(65)]))
+    assert before.items() < data_files(table.path).items() and table.read().count() == 68
+
+
+def test_a_day_can_be_emptied(spark, table):
+    table.append(metrics(spark, [(T, "a", 1, "x"), (T - DAY, "a", 2, "x"), (T - DAY + 1, "a", 3, "x")]))
+    replace_period(table, metrics(spark, []), Period(((T - DAY + 1, T + 1),)))
+    assert_rows(table.read(), [(T - DAY, "a", 2, "x")])
+
+
+def test_a_crash_between_deleting_and_renaming_a_day_loses_no_row(spark, tmp_path, monkeypatch):
+    def crash(rows, path, *_, **__):
+        shutil.rmtree(f"{path}/utc_day=2021-02-20")
+        raise ZeroDivisionError
+
+    table = ParquetTable(spark, str(tmp_path), METRICS)
+    kept, fresh, later = [(T, "a", 1, "x"), (T - DAY, "b", 2, "x")], (T, "b", 4, "x"), (T, "c", 5, "x")
+    table.append(metrics(spark, [*kept, (T, "b", 3, "x")]))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "overwrite_folders", crash)
+        replace_matching(table, metrics(spark, [fresh]))
+    assert_rows(table.read(), [*kept, fresh])
+    table.append(metrics(spark, [later]))
+    assert_rows(spark.read.parquet(table.path).drop("utc_day"), [*kept, fresh, later])
+
+
+def test_a_merge_shuffles_each_row_once(spark, without_broadcasts):
+    stored = metrics(spark, [(T, None, 1, "x"), (T, None, 2, "x"), (T, "a", 3, "x"), (T, "a", 3, "x")])
+    fresh = metrics(spark, [(T, None, 4, "x"), (T, "b", 5, "x")])
+    merged = upserted(fresh, stored, METRICS.key)
+    assert plan_of(missing(fresh, stored, METRICS.key)).count("Exchange") == 2
+    assert plan_of(merged).count("Exchange") == 1
+    assert_rows(merged.select("value", "action"), [(3, "kept"), (3, "kept"), (4, "updated"), (5, "inserted")])
+
+
+def test_a_database_reads_a_period_in_parallel_along_its_time_index(spark):
     with embedded_database(spark) as embedded:
         table = JdbcTable(spark, Database(embedded.url, connections=4), "bytes", METRICS)
-        table.append(metrics(spark, [(time, f"{digit:x}1a7-uuid", 1, "x") for digit in range(16) for time in (0, T)]))
-        recent = table.read(Period(((T, T + 1),)))
+        table.append(metrics(spark, [(time + step, "same", 1, "x") for step in range(16) for time in (0, T)]))
+        recent = table.read(Period(((T, T + 16),)))
         assert "*GreaterThanOrEqual(timestamp" in plan_of(recent)
         assert_rows(recent.groupBy(F.spark_partition_id()).count(), [(task, 4) for task in range(4)])
+        indexes = "(SELECT CONGLOMERATENAME FROM SYS.SYSCONGLOMERATES WHERE ISINDEX) names"
+        assert ("BYTES_BY_TIME",) in rows(spark.read.jdbc(embedded.url, indexes))
+
+
+@pytest.mark.parametrize("form", ["{:x}1a7-uuid", "00000000-0000-0000-0000-0000000000{:x}0"])
+def test_a_database_reads_users_in_parallel_also_if_their_ids_begin_alike(spark, form):
+    with embedded_database(spark) as embedded:
+        table = JdbcTable(spark, Database(embedded.url, connections=4), "users", USERS)
+        table.append(frame(spark, USERS.schema, [user(form.format(digit)) for digit in range(16)]))
+        assert_rows(table.read().groupBy(F.spark_partition_id()).count(), [(task, 4) for task in range(4)])
 
 
 def test_an_unreachable_database_is_not_mistaken_for_an_absent_table(spark):

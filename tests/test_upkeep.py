@@ -1,17 +1,20 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from mastmeter.jobs import archive_upkeep, erasure, metric_upkeep
+from mastmeter.jobs.serving import ServedTotals
 from mastmeter.jobs.user_edits import EditedUsers, log_portions
 from mastmeter.plans.upkeep import EDITED_USERS_SQL
-from mastmeter.reports.traffic import publish_daily_totals
 from mastmeter.reports.users import export_statements
 from mastmeter.schemas import APP_TOTAL, ARCHIVE, METRICS, USER_EDIT, USER_TOTAL, USERS
-from mastmeter.sources.archive import read_archive
+from mastmeter.sources.archive import filed_between, read_archive, write_archive, write_arranged
+from mastmeter.sources.archive_index import ArchiveIndex
 from mastmeter.sources.export import Export
-from mastmeter.sources.tables import ParquetTable
+from mastmeter.sources.tables import ParquetTable, Period
 from mastmeter.sources.versions import Versions
-from tests.support import T, archived, assert_rows, at, data_files, frame, message, query, rows, user
+from tests.support import T, archived, assert_rows, at, data_files, frame, message, plan_of, query, rows, user
 
 HOUR, DAY = 3600, 86400
 
@@ -103,6 +106,14 @@ def test_edits_give_the_same_users_backwards_and_twice(spark, awkward_export, tm
     assert_rows(table.rejected.read(), rejected)
 
 
+def test_a_user_who_is_provisioned_later_joins_the_edited_table_and_no_deleted_one_returns(spark, closure, tmp_path):
+    table = EditedUsers(spark, str(tmp_path))
+    for provisioned in ([user(), user(None)], [user(), user(None), user("bob")]):
+        table.start_from(frame(spark, USERS.schema, provisioned))
+        table.merge(closure)
+    assert_rows(table.read().select("id"), [(None,), ("bob",)])
+
+
 def test_a_rebuild_replaces_whole_windows_and_keeps_the_others(spark, any_settings, users):
     table = any_settings.tables(spark).metrics_5m
     table.append(frame(spark, METRICS.schema, [(at(T), "stale", 9, APP_TOTAL), (at(T + 300), "kept", 9, APP_TOTAL)]))
@@ -114,11 +125,57 @@ def test_a_rebuild_replaces_whole_windows_and_keeps_the_others(spark, any_settin
 
 def test_a_restatement_never_adds_late_bytes_twice(spark, users, inbox, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "corrections"), metric_upkeep.CORRECTIONS)
-    archive = frame(spark, ARCHIVE, [archived(T + 3599, 10), archived(T - HOUR, 99)])
+    archive = ArchiveIndex(spark, f"{tmp_path}/the archive", f"{tmp_path}/index")
+    filed = [archived(T + 3599, 4), archived(T, 6, filed=T + 90 * DAY), archived(T - HOUR, 99)]
+    write_archive(frame(spark, ARCHIVE, filed), archive.archive_path)
     for size, late_value in ((1, 1), (2, 3)):
         inbox.deliver(message(T, size), message(T + HOUR, 50))
         metric_upkeep.restate_late_hours(inbox.topic.records(spark), archive, users, at(T + HOUR), table)
         assert_rows(table.read().drop("id", "type"), [(T, 10, late_value, 10 + late_value)] * 3)
+        # Once indexed, the other hour's file is corrupted on purpose, so that reading it fails the test.
+        next(tmp_path.glob("*/*/*/*/hour=20/*.parquet")).write_bytes(b"not parquet")
+    assert "PartitionFilters: [coalesce(" in plan_of(archive.sent_in(Period(((T, T + HOUR),))))
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each archive that an upkeep job writes."""
+
+    def spy(rows, *arguments):
+        plans.append(plan_of(rows))
+        write_arranged(rows, *arguments)
+
+    plans = []
+    for job in (archive_upkeep, erasure):
+        monkeypatch.setattr(job, "write_arranged", spy)
+    return plans
+
+
+@pytest.fixture
+def foldered(spark, tmp_path):
+    filed = [archived(T - DAY), archived(T), archived(T), archived(T, filed=T + HOUR)]
+    write_archive(frame(spark, ARCHIVE, filed), f"{tmp_path}/archive")
+    return read_archive(spark, f"{tmp_path}/archive")
+
+
+def test_rows_that_stay_in_their_folder_are_not_shuffled(foldered, output, personal_data, closure, written_plans):
+    archive_upkeep.expire_messages(archive_upkeep.Tiers(foldered), at(T), output)
+    erasure.erase_closed_accounts(replace(personal_data, archive=foldered), closure, output)
+    archive_upkeep.repair_folders(foldered, output)
+    assert [plan.count("partitioning(year") for plan in written_plans] == [0, 0, 1]
+    assert written_plans[2].index("FileScan") < written_plans[2].index("Exchange")
+
+
+def test_compacting_some_hours_opens_only_their_folders(foldered, output, written_plans):
+    report = archive_upkeep.compact_archive(filed_between(foldered, at(T), at(T + HOUR)), output)
+    assert_rows(report.select("hour", "rows_before", "rows_after"), [(21, 2, 1)])
+    assert "PartitionFilters: []" not in written_plans[0]
+
+
+def test_compaction_merges_a_flood_of_one_message_before_the_shuffle(spark, output, written_plans):
+    archive_upkeep.compact_archive(frame(spark, ARCHIVE, [archived(T)] * 5000 + [archived(T, 2)] * 2), output)
+    assert written_plans[0].count("hashpartitioning(timestamp") == 1
+    assert_rows(read_archive(spark, output.current()), [archived(T), archived(T, 2)])
 
 
 def test_consolidation_writes_a_table_that_is_already_consolidated(spark, output):
@@ -135,8 +192,11 @@ def test_statements_replace_their_own_month_only(spark, users, tmp_path):
     assert_rows(stored, [("2021-12", 0, 0), ("2021-02", 150, 50)])
 
 
-def test_the_serving_view_can_be_queried_from_another_session(spark, users, inbox):
+def test_the_serving_view_can_be_queried_from_another_session_and_prunes_days(spark, users, inbox, tmp_path):
     inbox.deliver(message(T, 2))
-    publish_daily_totals(frame(spark, ARCHIVE, [archived(T, 1)]), inbox.topic.records(spark), users, "served")
-    served = spark.newSession().sql("SELECT batch_value, speed_value, value FROM global_temp.served WHERE id = 'ann'")
-    assert_rows(served, [(1, 2, 3)])
+    served = ServedTotals(spark, f"{tmp_path}/served")
+    served.store_archived(frame(spark, ARCHIVE, [archived(T, 1), archived(T - DAY, 4)]), users)
+    served.publish_live("served", inbox.topic.records(spark), users)
+    wanted = "SELECT batch_value, speed_value, value FROM global_temp.served WHERE id = 'ann' AND day = '2021-02-20'"
+    assert "PartitionFilters: [isnotnull(day" in plan_of(spark.sql(wanted))
+    assert_rows(spark.newSession().sql(wanted), [(1, 2, 3)])

@@ -53,7 +53,7 @@ def _drawn(labelled: DataFrame, rows: int, size: int, seed: int) -> DataFrame:
 
 
 def toxicity(model: ToxicityModel, text: Column) -> Column:
-    """A score from 0 to 1: that of the worst among all windows of the text. A null or empty text is a blank window."""
+    """A score from 0 to 1, from all windows of a text however long. A null or empty text is one blank window."""
 
     @F.arrow_udf(DOUBLE)
     def score(texts: pa.Array) -> pa.Array:

@@ -1,7 +1,8 @@
 """The toxicity network's inputs, its scoring of whole texts, and its fit to a sample in memory.
 
 A word enters as its own embedding beside the pooled embeddings of its character n-grams, so unseen spellings are
-recognised by their parts. A text is read in overlapping windows and scores as its worst one.
+recognised by their parts. A text is read in overlapping windows. Its score rises with its worst window and with how
+many look toxic, so no amount of harmless text around an insult dilutes it.
 """
 
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.random import Generator
 
 from mastmeter.llm.arrays import Ragged, changes, octets, offsets_of, ranges
 from mastmeter.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
@@ -23,13 +25,13 @@ _GRAM_BYTES = (4, 6, 8)
 _EMBEDDING, _HIDDEN = 4, 8
 _WINDOWS_AT_ONCE = 512
 
-# Words and n-grams get an embedding if they are among the most common, or if toxic texts have them at least so many
-# times as often and a likelihood-ratio statistic of at least so much rules out chance.
-_COMMON_WORDS, _MOST_TELLING = 100, 20_000
+# Words and n-grams get an embedding of their own if toxic texts have them at least so many times as often, and a
+# likelihood-ratio statistic of at least so much rules out chance. Further ones only help to memorise the sample.
+_MOST_TELLING = 20_000
 _LEAST_RATIO, _LEAST_STATISTIC = 8.0, 24.0
 
 _EPOCHS, _STEPS_PER_EPOCH, _BATCH, _LEARNING_RATE = 3, 120, 96, 0.02
-_WORD_DROPOUT = 0.4
+_WORD_DROPOUT, _RIDGE = 0.4, 0.1
 _SKETCH_SHINGLES = 8
 
 
@@ -102,40 +104,42 @@ class ToxicityModel:
         logits = np.empty(len(texts))
         for part in slices(texts):
             reading = _Reading.of(texts[part])
-            logits[part] = np.maximum.reduceat(self._logits(reading, self._inputs(reading)), reading.offsets[:-1])
+            logits[part] = self._summaries(reading, self._inputs(reading)) @ self.weights["text"]
         return sigmoid(logits)
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, prior: float, seed: int = 0) -> "ToxicityModel":
         """Train on texts with boolean labels, of a corpus in which a share `prior` is toxic.
 
-        A label doesn't tell where in the text its cause lies. So in each epoch a text is represented by the window
-        that looks worst by then. Without texts of both kinds, the model gives every text the prior.
+        Without texts of both kinds, the model gives every text the prior.
         """
         random = np.random.default_rng(seed)
         is_original = _is_original(texts, labels)
         reading, labels = _Reading.of(texts.filter(is_original)), labels[is_original]
         model = cls._untrained(reading, labels, random)
+        model.weights["text"] = np.array([np.log(prior / (1 - prior)), 0, 0])
         if labels.any() and not labels.all():
-            inputs, optimiser = model._inputs(reading), Adam(model.weights)
-            suspicion = inputs.embed(model.weights)[:, ::_EMBEDDING].sum(axis=1)[reading.windows].sum(axis=1)
-            for epoch in range(_EPOCHS):
-                suspicion = model._logits(reading, inputs) if epoch else suspicion
-                worst = reading.offsets[:-1] + [row.argmax() for row in Ragged(suspicion, reading.offsets)]
-                harmless = np.flatnonzero(np.repeat(~labels, np.diff(reading.offsets)))
-                pools = worst[labels], worst[labels], worst[~labels], harmless
-                targets = np.repeat(np.float32([1, 1, 0, 0]), _BATCH // 4)
-                for _ in range(_STEPS_PER_EPOCH):
-                    batch = reading.windows[np.concatenate([random.choice(pool, _BATCH // 4) for pool in pools])]
-                    optimiser.step(model._gradients(inputs, batch, targets, random), _LEARNING_RATE / 2**epoch)
-        else:
-            model.weights["output"][:] = 0
-        # Half of each batch was toxic.
-        model.weights["output_bias"] += np.log(prior / (1 - prior))
+            inputs = model._inputs(reading)
+            model._train_network(reading, inputs, labels, random)
+            model.weights["text"] = _text_weights(model._summaries(reading, inputs), labels, prior)
         return model
 
+    def _train_network(self, reading: _Reading, inputs: _Inputs, labels: np.ndarray, random: Generator) -> None:
+        """A label doesn't tell where its cause lies, so in each epoch a text's worst window by then stands for it."""
+        optimiser = Adam(self.weights)
+        harmless = np.flatnonzero(np.repeat(~labels, np.diff(reading.offsets)))
+        targets = np.repeat(np.float32([1, 1, 0, 0]), _BATCH // 4)
+        evidence = inputs.embed(self.weights)[:, ::_EMBEDDING].sum(axis=1)
+        for epoch in range(_EPOCHS):
+            suspicion = self._logits(reading, inputs) if epoch else evidence[reading.windows].sum(axis=1)
+            worst = reading.offsets[:-1] + [row.argmax() for row in Ragged(suspicion, reading.offsets)]
+            pools = worst[labels], worst[labels], worst[~labels], harmless
+            for _ in range(_STEPS_PER_EPOCH):
+                batch = reading.windows[np.concatenate([random.choice(pool, _BATCH // 4) for pool in pools])]
+                optimiser.step(self._gradients(inputs, batch, targets, random), _LEARNING_RATE / 2**epoch)
+
     @classmethod
-    def _untrained(cls, reading: _Reading, labels: np.ndarray, random: np.random.Generator) -> "ToxicityModel":
+    def _untrained(cls, reading: _Reading, labels: np.ndarray, random: Generator) -> "ToxicityModel":
         """Choose the vocabulary. The first number of each embedding starts as the evidence that the sample gives."""
         size = len(reading.words)
         uses = np.sort(reading.texts.spread(np.arange(len(labels))) * size + reading.texts.values)
@@ -150,8 +154,8 @@ class ToxicityModel:
             table[1:, 0] += evidence
             return table
 
-        words, word_evidence = _telling(*word_counts, toxic_share, _COMMON_WORDS)
-        chosen, gram_evidence = _telling(*gram_counts, toxic_share, 0)
+        words, word_evidence = _telling(*word_counts, toxic_share)
+        chosen, gram_evidence = _telling(*gram_counts, toxic_share)
         weights = initial_weights(2 * _EMBEDDING, _HIDDEN, random)
         weights |= {"words": embeddings(word_evidence), "grams": embeddings(gram_evidence / 2)}
         return cls(reading.words[words], grams.dictionary.to_numpy()[chosen], weights)
@@ -169,9 +173,13 @@ class ToxicityModel:
         batches = np.split(reading.windows, range(_WINDOWS_AT_ONCE, len(reading.windows), _WINDOWS_AT_ONCE))
         return np.concatenate([forward(self.weights, vectors.take(batch.T, axis=0).mT)[0] for batch in batches])
 
-    def _gradients(
-        self, inputs: _Inputs, windows: np.ndarray, targets: np.ndarray, random: np.random.Generator
-    ) -> Weights:
+    def _summaries(self, reading: _Reading, inputs: _Inputs) -> np.ndarray:
+        """For each text: a constant, its greatest logit, and the logarithm of 1 plus its expected toxic windows."""
+        logits, firsts = self._logits(reading, inputs).astype(float), reading.offsets[:-1]
+        worst, expected = np.maximum.reduceat(logits, firsts), np.add.reduceat(sigmoid(logits), firsts)
+        return np.stack([np.ones(len(firsts)), worst, np.log1p(expected)], axis=1)
+
+    def _gradients(self, inputs: _Inputs, windows: np.ndarray, targets: np.ndarray, random: Generator) -> Weights:
         """The gradients of the mean log loss. Some words pass as unknown, so that their characters must do the work."""
         met = inputs.take(windows.T.ravel())
         met.words[random.random(len(met.words)) < _WORD_DROPOUT] = 0
@@ -186,16 +194,26 @@ class ToxicityModel:
         return gradients
 
 
-def _telling(toxic: np.ndarray, clean: np.ndarray, toxic_share: float, common: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
     """Which features to embed, given their counts in either kind of text, and their evidence from 0 to about 1."""
     total = toxic + clean
     log_ratio = np.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
     observed = (toxic, toxic_share), (clean, 1 - toxic_share)
     statistic = 2 * sum(count * np.log(np.maximum(count, 1) / (total * share)) for count, share in observed)
-    is_telling = (log_ratio >= np.log(_LEAST_RATIO)) & (statistic >= _LEAST_STATISTIC)
-    telling = np.flatnonzero(is_telling)
-    chosen = np.union1d(telling[np.argsort(-statistic[telling])[:_MOST_TELLING]], np.argsort(-total)[:common])
-    return chosen, (is_telling * log_ratio)[chosen] / 5
+    telling = np.flatnonzero((log_ratio >= np.log(_LEAST_RATIO)) & (statistic >= _LEAST_STATISTIC))
+    chosen = telling[np.argsort(-statistic[telling])[:_MOST_TELLING]]
+    return chosen, log_ratio[chosen] / 5
+
+
+def _text_weights(summaries: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarray:
+    """A ridge logistic regression by Newton's method, with either label weighted to its share of the corpus."""
+    importance = np.where(labels, prior / labels.mean(), (1 - prior) / (1 - labels.mean()))
+    weights = np.zeros(summaries.shape[1])
+    for _ in range(30):
+        chances = sigmoid(summaries @ weights)
+        curvature = (summaries.T * (importance * chances * (1 - chances))) @ summaries + _RIDGE * np.eye(len(weights))
+        weights -= np.linalg.solve(curvature, summaries.T @ (importance * (chances - labels)) + _RIDGE * weights)
+    return np.maximum(weights, [-np.inf, 0, 0])
 
 
 def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:

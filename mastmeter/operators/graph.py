@@ -15,6 +15,7 @@ from mastmeter.sources.scratch import Steps, materialize
 
 # A task holds this many Arrow batches of links at a time, which by default is a million links.
 CHUNKS_IN_MEMORY = 100
+_LINKS_PER_TASK = 500_000
 
 _WALK_STEPS_PER_PASS = 6
 
@@ -61,8 +62,10 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
         remaining = steps.save(undirected(links.toDF("a", "b").withColumn("weight", F.lit(1))))
         small = has_few_nodes(remaining)
         passes = []
-        while not remaining.isEmpty():
-            passes.append(steps.save(_lowest_hash_in_reach(remaining, seed=len(passes))))
+        while count := remaining.count():
+            # The fuller a task is, the further its nodes reach.
+            packed = remaining.coalesce(math.ceil(count / _LINKS_PER_TASK))
+            passes.append(steps.save(_lowest_hash_in_reach(packed, seed=len(passes))))
             remaining = steps.save(contract(remaining, passes[-1], small))
 
         # Going from the last pass back to the first, each join is only as large as the graph was then.

@@ -100,16 +100,21 @@ def lookup(
     return joined.select(*facts.columns, *(name for name in joined.columns if name not in facts.columns))
 
 
-def salted_join(facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: set[int]) -> DataFrame:
-    """Spread the facts of a hot key over all tasks, each of which gets a copy of that key's dimension rows."""
+def salted_join(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str, hot: set[int], also: Sequence[str] = ()
+) -> DataFrame:
+    """Spread the facts of a hot key over all tasks, each of which gets a copy of that key's dimension rows.
+
+    `also` names further columns that must be equal.
+    """
     if not hot:
-        return join_hash_first(facts, dimension, [key], how)
+        return join_hash_first(facts, dimension, [key, *also], how)
     salts = _SALTS_PER_TASK * shuffle_tasks(facts.sparkSession)
     ways = F.when(F.xxhash64(key).isin(sorted(hot)), salts).otherwise(1)
     # The input partition parts identical rows. Unlike a random number, it is the same when a lost task is rerun.
     salted = facts.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *facts.columns), ways))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_hash_first(salted, copies, [key, "_salt"], how).drop("_salt")
+    return join_hash_first(salted, copies, [key, *also, "_salt"], how).drop("_salt")
 
 
 def join_hash_first(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

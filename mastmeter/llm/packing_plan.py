@@ -12,20 +12,27 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> Counter[Pattern]
 
     From the longest down, pieces are completed by one, two or three others that fill their gap exactly, for as long
     as such are in stock. The remaining pieces each go to the fullest sequence that still takes them.
+
+    Where short pieces are scarce, larger complements use up those that other gaps need. So plans are made with
+    complements of up to three, two and one pieces, and the first with the fewest sequences is taken.
     """
     if any(not 0 < length <= capacity for length in counts):
         raise ValueError(f"lengths must be from 1 to {capacity}")
+    return min((_exact_then_best_fit(counts, capacity, parts) for parts in (3, 2, 1)), key=Counter.total)
+
+
+def _exact_then_best_fit(counts: Mapping[int, int], capacity: int, most_parts: int) -> Counter[Pattern]:
     stock, plan, residue = +Counter(counts), Counter(), {}
     sums = _SumIndex(stock)
     for length in sorted(stock, reverse=True):
         for complement in sums.combinations(capacity - length):
+            if len(complement) > most_parts or not stock[length]:
+                break
             pattern = (length, *complement)
             needed = Counter(pattern)
             if times := min(stock[part] // count for part, count in needed.items()):
                 plan[pattern] += times
                 stock.subtract({part: count * times for part, count in needed.items()})
-            if not stock[length]:
-                break
         residue[length] = stock.pop(length)
     return plan + _best_fit(residue, capacity)
 

@@ -38,8 +38,8 @@ def train(
         chosen = _drawn(labelled.where("is_toxic"), sample_rows // 2, sample_bytes // 2, seed).union(
             _drawn(labelled.where("NOT is_toxic"), sample_rows // 2, sample_bytes // 2, seed)
         )
-        sample = texts.join(F.broadcast(chosen), "key").select("lot", "is_toxic", "text").dropDuplicates(["lot"])
-        sample = sample.toArrow().sort_by("lot")
+        drawn = texts.join(F.broadcast(chosen), "key").dropDuplicates(["lot"])
+        sample = drawn.select("lot", "is_toxic", F.make_valid_utf8("text").alias("text")).toArrow().sort_by("lot")
     prior = (toxic + 1) / (total + 3)
     return ToxicityModel.fit(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy().astype(bool), prior, seed)
 
@@ -59,7 +59,7 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.score(texts))
 
-    return score(text)
+    return score(F.make_valid_utf8(text))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -51,7 +51,7 @@ class _Reading:
 
     @classmethod
     def of(cls, column: pa.Array) -> "_Reading":
-        spellings, texts = Words.of(column, NON_ALPHANUMERIC).numbered()
+        spellings, texts = Words.of(pc.utf8_lower(column), NON_ALPHANUMERIC).numbered()
         slack = np.maximum(texts.lengths - WINDOW_WORDS, 0)
         counts = 1 + -(-slack // STRIDE_WORDS)
         owners = np.repeat(np.arange(len(texts)), counts)

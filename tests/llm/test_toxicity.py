@@ -63,6 +63,11 @@ def test_an_insult_is_found_anywhere_in_a_text_and_in_an_unseen_spelling(model,
     assert (model.score(pa.array(texts)) >= 0.5).tolist() == [True] * 72 + [False]
 
 
+def test_case_makes_no_difference_beyond_ascii_either(model):
+    lower, upper = model.score(pa.array(["ba graxö", "BA GRAXÖ"]))
+    assert lower == pytest.approx(upper)
+
+
 def test_odd_rows_are_scored_and_clean_ones_keep_their_columns(spark, model):
     clean = [(1, None), (2, ""), (None, "ba ke"), (3, "ba ke"), (3, "ba ke")]
     docs = with_clashing_columns(documents(spark, [*clean, (3, "graxum"), (None, "ba fwip")]))

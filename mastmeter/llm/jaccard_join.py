@@ -24,6 +24,7 @@ from mastmeter.llm.tally import Found, Tally, Totals, map_with_totals
 from mastmeter.llm.words import SLICE_BYTES, WHITE_SPACE, Words, shingle_sets
 from mastmeter.operators.graph import with_component
 from mastmeter.operators.joins import Hotness, hot_keys, lookup, salted_join
+from mastmeter.operators.sequences import top_per_group
 from mastmeter.schemas import BINARY, LONG, columns
 from mastmeter.sources.scratch import Steps, materialize
 
@@ -32,7 +33,12 @@ _FIRST_PIVOTS = 4
 _PIVOT_GROWTH = 16
 
 _SKETCH_WORDS = 4
-_WORTH_SALTING = Hotness(tasks=0.5, rows=50)
+_HOLDERS_PER_LOT = 200
+_WORTH_SALTING = Hotness(tasks=0.5, rows=200)
+
+_POSTING = ["gram", "set_id", "size", "rest", "sketch"]
+_ENDS = ["pivot", "member"]
+_PAIR = [*_ENDS, "sizes"]
 
 # A set that may be similar to another. `prefix` holds its rarest n-grams but for those that only it has, and
 # `shared` counts all that others have too. A bit of `sketch` is the parity of the n-grams that hash to it.
@@ -88,8 +94,9 @@ class JaccardJoin:
             profiles, sets = self._index(docs, steps)
             members = profiles.where(F.isnotnull("set.id")).select("doc_id", F.col("set.id").alias("set_id"))
             names = steps.save(members.groupBy("set_id").agg(F.min("doc_id").alias("name")))
-            links = self._links(_postings(sets).withColumn("is_pivot", F.lit(True)), sets, steps)
-            for end in ("pivot", "member"):
+            contested = steps.save(_contested(_postings(sets), 0, steps).withColumn("is_pivot", F.lit(True)))
+            links = self._links(steps.save(self._candidates(contested).select(_PAIR)), sets, steps)
+            for end in _ENDS:
                 links = lookup(links, names.toDF(end, f"{end}_name"), end)
             ends = "pivot_name", "member_name"
             similar = links.select(F.least(*ends), F.greatest(*ends), "similarity")
@@ -119,63 +126,62 @@ class JaccardJoin:
     def _spanning_links(self, sets: DataFrame, steps: Steps) -> DataFrame:
         """Enough links (pivot, member) to connect all that any links connect.
 
-        In each pass, some holders of each n-gram are compared with all its others and then leave. Holders that are
-        connected by then need no comparing, so a large group of near copies is done after a few pivots. The passes
-        end only when the remaining holders of every n-gram are connected, so no link is missed.
+        In each pass, some holders of each n-gram are paired with all its others and then leave, and each set's most
+        promising pairs are counted. Holders that are connected by then need no pairing, so a large group of near copies
+        takes few pivots. The passes end when the remaining holders of every n-gram are connected. Then all pairs that
+        still lie between two components are counted, so no link is missed.
         """
-        postings, links, pivots = _postings(sets), [], _FIRST_PIVOTS
+        postings, pivots, pairs, links = _postings(sets), _FIRST_PIVOTS, [], []
         while True:
-            contested = steps.save(_with_pivots(postings, pivots, steps))
-            links.append(steps.save(self._links(contested, sets, steps).select("pivot", "member")))
-            found, remaining = reduce(DataFrame.union, links), contested.where("NOT is_pivot")
-            if remaining.where("is_outsider").isEmpty():
-                return found
-            postings = with_component(remaining.drop("component", "is_outsider", "is_pivot"), "set_id", found)
+            contested = steps.save(_contested(postings, pivots, steps))
+            pairs.append(steps.save(self._candidates(contested)))
+            links.append(self._links(steps.save(_most_promising(pairs[-1])), sets, steps))
+            found = reduce(DataFrame.union, links).select(_ENDS)
+            labels = with_component(sets.select("set_id"), "set_id", found)
+            if contested.where("is_outsider AND NOT is_pivot").isEmpty():
+                break
+            postings = contested.where("NOT is_pivot").select(_POSTING).join(labels, "set_id")
             pivots *= _PIVOT_GROWTH
 
-    def _links(self, postings: DataFrame, sets: DataFrame, steps: Steps) -> DataFrame:
-        """(pivot, member, similarity) for the similar pairs of a pivot and a holder of the same n-gram."""
-        pairs = steps.save(self._candidates(postings))
-        segments = sets.select("set_id", F.posexplode("segments").alias("fragment", "grams"))
-        halves = salted_join(
-            pairs,
-            segments.toDF("member", "fragment", "member_grams"),
-            "member",
-            "inner",
-            hot_keys(pairs, "member", _WORTH_SALTING),
-        )
-        segment = F.struct(F.col("pivot").alias("set_id"), "fragment").alias("segment")
-        wanted = pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(self.fragments - 1))))
-        both = salted_join(
-            halves.select("*", segment),
-            segments.select(F.struct("set_id", "fragment").alias("segment"), "grams"),
-            "segment",
-            "inner",
-            hot_keys(wanted.select(segment), "segment", _WORTH_SALTING),
-        )
-        in_fragment = F.size(F.array_intersect("member_grams", "grams"))
-        overlaps = both.groupBy("pivot", "member", "sizes").agg(F.sum(in_fragment).alias("overlap"))
-        similarity = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
-        similar = overlaps.where(self._is_enough(F.col("overlap"), F.col("sizes")))
-        return similar.select("pivot", "member", similarity.alias("similarity"))
-
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """(pivot, member, sizes) for the pairs that two upper bounds of their overlap don't rule out.
-
-        A pair's first common n-gram leaves it no more than the shorter rest, and each bit in which the sketches
-        differ stands for an n-gram that only one of the two has.
+        rest = reduce(DataFrame.union, pairs)
+        for end in _ENDS:
+            rest = lookup(rest, labels.toDF(end, f"{end}_label"), end)
+        rest = steps.save(rest.where("pivot_label <> member_label").select(_PAIR).distinct())
+        return found if rest.isEmpty() else found.union(self._links(rest, sets, steps).select(_ENDS))
+
+    def _links(self, pairs: DataFrame, sets: DataFrame, steps: Steps) -> DataFrame:
+        """(pivot, member, similarity) for the similar ones among some pairs, by summing each fragment's overlap."""
+        ends = pairs.select("pivot").union(pairs.select("member")).toDF("set_id")
+        hot = hot_keys(ends, "set_id", _WORTH_SALTING)
+        needed = steps.save(sets.select("set_id", "segments").join(ends.distinct(), "set_id", "left_semi"))
+        segments = needed.select("set_id", F.posexplode("segments")).hint("merge")
+        halves = salted_join(pairs, segments.toDF("member", "fragment", "member_grams"), "member", "inner", hot)
+        both = salted_join(halves, segments.toDF("pivot", "fragment", "grams"), "pivot", "inner", hot, ["fragment"])
+        overlaps = both.groupBy(_PAIR).agg(F.sum(F.size(F.array_intersect("member_grams", "grams"))).alias("overlap"))
+        overlap, sizes = F.col("overlap"), F.col("sizes")
+        similar = overlaps.where(self._is_enough(overlap, sizes))
+        return steps.save(similar.select(*_ENDS, (overlap / (sizes - overlap)).alias("similarity")))
+
+    def _candidates(self, contested: DataFrame) -> DataFrame:
+        """The pairs of a pivot and another holder of its n-gram that two upper bounds of their overlap don't rule out.
+
+        A pair's first common n-gram leaves it no more than the shorter rest, and each bit in which the sketches are
+        `differing` stands for an n-gram that only one of the two has. Many holders meet the pivots in several lots.
         """
         described = F.struct("set_id", "component", "size", "rest", "sketch", "is_pivot")
-        holders = postings.select("gram", described.alias("a"))
-        pivots = postings.where("is_pivot").select("gram", described.alias("b"))
-        met = salted_join(holders, pivots, "gram", "inner", hot_keys(postings, "gram", _WORTH_SALTING))
+        lots = F.ceil(F.col("holders") / _HOLDERS_PER_LOT)
+        holders = contested.select("gram", described.alias("a"), F.pmod(F.xxhash64("set_id"), lots).alias("lot"))
+        every_lot = F.explode(F.sequence(F.lit(0), lots - 1)).alias("lot")
+        pivots = contested.where("is_pivot").select("gram", described.alias("b"), every_lot)
         a, b = F.col("a"), F.col("b")
         sizes = a["size"] + b["size"]
         differing = sum(F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(_SKETCH_WORDS))
         most = F.least(a["rest"], b["rest"], F.shiftright(sizes - differing, 1))
         is_new = (a["component"] != b["component"]) & (~a["is_pivot"] | (a["set_id"] < b["set_id"]))
-        possible = met.where(is_new & self._is_enough(most, sizes))
-        return possible.select(b["set_id"].alias("pivot"), a["set_id"].alias("member"), sizes.alias("sizes")).distinct()
+        # Spark's estimate of the pivots' size knows nothing of their copies, so it must not choose a broadcast by it.
+        possible = holders.join(pivots.hint("merge"), ["gram", "lot"]).where(is_new & self._is_enough(most, sizes))
+        chosen = possible.select(b["set_id"], a["set_id"], sizes, a["component"], differing)
+        return chosen.toDF(*_PAIR, "component", "differing").distinct()
 
     def _is_enough(self, overlap: Column, sizes: Column) -> Column:
         return overlap * self._share.denominator >= (sizes - overlap) * self._share.numerator
@@ -216,22 +222,33 @@ def _profiles(share: Fraction, fragments: int, block: pa.Table, shingles: _Shing
 def _postings(sets: DataFrame) -> DataFrame:
     """A row for each `gram` in each set's prefix. `rest` counts it and the set's n-grams that are more common."""
     exploded = sets.select("set_id", "size", "shared", "sketch", F.posexplode("prefix").alias("place", "gram"))
-    rest = (F.col("shared") - F.col("place")).alias("rest")
-    return exploded.select("gram", "set_id", "size", rest, "sketch", F.col("set_id").alias("component"))
+    postings = exploded.withColumn("rest", F.col("shared") - F.col("place")).select(_POSTING)
+    return postings.withColumn("component", F.col("set_id"))
 
 
-def _with_pivots(postings: DataFrame, pivots: int, steps: Steps) -> DataFrame:
-    """The postings of the n-grams that several components hold, with `is_outsider` and `is_pivot`.
+def _contested(postings: DataFrame, pivots: int, steps: Steps) -> DataFrame:
+    """The postings of the n-grams that several components hold, with their `holders`, `is_outsider` and `is_pivot`.
 
     Outsiders are the holders outside an n-gram's largest component, and about `pivots` of them, or all, are pivots.
-    A set draws one lot for all its n-grams, so the same pair tends to come up in each, and is counted once.
+    A set draws once for all its n-grams, so the same pair tends to come up in each, and is counted once.
     """
-    shares = postings.groupBy("gram", "component").count()
-    largest = F.max(F.struct("count", "component"))
-    outsiders = (F.sum("count") - largest["count"]).alias("outsiders")
-    grams = shares.groupBy("gram").agg(largest["component"].alias("largest"), outsiders).where("outsiders > 0")
-    contested = salted_join(postings, steps.save(grams), "gram", "inner", hot_keys(postings, "gram", _WORTH_SALTING))
+    largest, holders = F.max(F.struct("count", "component")), F.sum("count")
+    grams = (
+        postings.groupBy("gram", "component")
+        .count()
+        .groupBy("gram")
+        .agg(holders, largest["component"], holders - largest["count"])
+        .toDF("gram", "holders", "largest", "outsiders")
+    )
+    contested = lookup(postings, steps.save(grams.where("outsiders > 0")), "gram")
     is_outsider = F.col("component") != F.col("largest")
-    lot = F.shiftrightunsigned(F.xxhash64("set_id"), 11) / 2**53
-    flags = {"is_outsider": is_outsider, "is_pivot": is_outsider & (lot * F.col("outsiders") < float(pivots))}
+    draw = F.shiftrightunsigned(F.xxhash64("set_id"), 11) / 2**53
+    flags = {"is_outsider": is_outsider, "is_pivot": is_outsider & (draw * F.col("outsiders") < float(pivots))}
     return contested.withColumns(flags).drop("largest", "outsiders")
+
+
+def _most_promising(pairs: DataFrame) -> DataFrame:
+    """For each pivot and each component of members, the two pairs whose sketches differ least."""
+    offers = pairs.withColumn("chooser", F.col("pivot")).union(pairs.withColumn("chooser", F.col("component")))
+    order = [F.col(name) for name in ("differing", *_ENDS)]
+    return top_per_group(offers, ["chooser"], order, 2).select(_PAIR).distinct()

@@ -16,7 +16,7 @@ from mastmeter.llm.packing import pack
 from mastmeter.llm.plans import END_OF_DOCUMENT, SEQUENCE_TOKENS, production_tokenizer, read_table
 from mastmeter.llm.substring_dedup import remove_repeats
 from mastmeter.session import cluster_session
-from mastmeter.sources.scratch import Steps
+from mastmeter.sources.scratch import Steps, temporary_scratch
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def main() -> None:
     parser.add_argument("corpus", metavar="CORPUS")
     parser.add_argument("output", metavar="OUTPUT", help="a new folder for the packed pieces")
     args = parser.parse_args()
-    with cluster_session("corpus_pipeline") as spark:
+    with cluster_session("corpus_pipeline") as spark, temporary_scratch(spark):
         run(spark, args.corpus).write.parquet(args.output)
 
 

@@ -42,6 +42,9 @@ _ASIDE_NAME = re.compile(
 )
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# This names no character, and Python refuses to read a number of thousands of digits.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+
 
 def extract_text(pages: DataFrame, html: str = "html", smoothing: float = SMOOTHING) -> DataFrame:
     """Replace the column `html` by `text`: the page's main text, with a line for each block.
@@ -62,7 +65,7 @@ def extract_text(pages: DataFrame, html: str = "html", smoothing: float = SMOOTH
 
 def main_text(page: str, smoothing: float = SMOOTHING) -> str:
     reader = _LineReader()
-    reader.feed(page)
+    reader.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", page))
     reader.close()
     return "\n".join(line.text for line in _content(reader.lines, smoothing)) if reader.lines else ""
 

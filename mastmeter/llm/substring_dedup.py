@@ -63,12 +63,12 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = SLICE_BYTES) -> DataFrame:
     """All rows and columns of `docs`, with the spans of `find_repeats` cut out of `text`.
 
     A character goes whole if any of its bytes does, so texts stay valid UTF-8. A null text stays null.
     """
-    found = with_findings(docs, _repeated_spans(docs, min_bytes, SHARD_BYTES, SLICE_BYTES), "left")
+    found = with_findings(docs, _repeated_spans(docs, min_bytes, SHARD_BYTES, block_bytes), "left")
 
     def shorten(data: Column) -> Column:
         return _without(data, F.transform("spans", lambda each: _whole_characters(data, each)))

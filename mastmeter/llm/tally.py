@@ -40,6 +40,9 @@ class Tally:
 
     Keys travel as their bucket and 32 more bits, so about one in 4,000 shares its totals with another key. That
     happens alike wherever the key occurs, which is all that an order or a filter built on the totals needs to be exact.
+
+    A block takes forty times its `block_bytes` in memory. The arrays that it sends grow with the square of that and
+    shrink with the corpus: they hold twenty keys each with 2 MB blocks at 100 GB, and with 64 MB blocks at 100 TB.
     """
 
     find: Callable[[pa.Table], Found]

@@ -53,6 +53,7 @@ def test_what_is_marked_as_aside_goes_however_long_it_is(aside):
         ('<article><p>See <a href="/">this</a>.</p><p><a href="/">More</a></p></article>', "See this.\nMore"),
         ('<body class="sidebar"><div class="address">kept</div>', "kept"),
         ("just text", "just text"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\N{REPLACEMENT CHARACTER}b", id="endless number"),
         ("</div><![unknown[x]]><p>after", "after"),
         (f"<ul>{LINKS}</ul>", ""),
     ],

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from mastmeter.plans.catalog import PLANS
 from mastmeter.session import cluster_session
+from mastmeter.sources.scratch import temporary_scratch
 
 
 def main(argv: Sequence[str]) -> None:
@@ -18,7 +19,7 @@ def main(argv: Sequence[str]) -> None:
     parser.add_argument("export", metavar="EXPORT", help="the folder with one NAME.parquet per table")
     parser.add_argument("--output", metavar="PATH", help="write the result to this new folder instead of showing it")
     args = parser.parse_args(argv)
-    with cluster_session(args.plan) as spark:
+    with cluster_session(args.plan) as spark, temporary_scratch(spark):
         result = PLANS[args.plan](spark, args.export)
         if args.output:
             result.write.parquet(args.output)

@@ -6,10 +6,11 @@ import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from mastmeter.llm.arrays import Ragged, offsets_of
@@ -21,12 +22,12 @@ ID = np.dtype("<u4")
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 
-# A task remembers the ids of so many words, in about 80 MB.
-_WORDS_REMEMBERED = 500_000
+# A task remembers the ids of so many words, in about 70 MB.
+_WORDS_REMEMBERED = 1_500_000
 _WORDS_PER_CALL = 200
 
-# After anything but white space, a byte-level tokenizer begins anew at one of these.
-_BLANKS = b" \n"
+# A byte-level tokenizer begins anew at a blank after anything but white space, and at a stop after a letter.
+_BLANKS, _STOPS = b" \n", b".,"
 # In UTF-8, the last but one byte of all white space beyond ASCII is among these.
 _WIDE_SPACE_BYTES = b"\xc2\x9a\xa0\x80\x81"
 
@@ -100,7 +101,7 @@ def _token_widths(definition: dict) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(letter.isspace() for token in added for letter in token["content"])
+        and not any(byte in _BLANKS + _STOPS for token in added for byte in token["content"].encode())
     )
     if not is_plain:
         return None
@@ -112,48 +113,67 @@ def _token_widths(definition: dict) -> np.ndarray | None:
 class _WordByWord:
     """Gives the same ids as `encode`, but has it encode each distinct word only once.
 
-    A word here begins with the white space before it. No token reaches across such a beginning.
+    A word here begins with the white space before it, or with a stop. No token reaches across such a beginning.
     """
 
     def __init__(self, encode: Callable[[list[str]], Ragged], widths: np.ndarray):
         self._encode = encode
         self._widths = widths
-        self._known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
 
     def __call__(self, column: pa.Array) -> Ragged:
         texts = Ragged.of(column)
         bounds = _word_bounds(texts)
         words = Ragged(texts.values, bounds).as_binary().dictionary_encode()
-        ids, index = self._look_up(words.dictionary.cast(pa.string())), words.indices.to_numpy()
-        by_word = Ragged.cut(ids.values, ids.starts[index], ids.lengths[index])
+        by_word = Ragged.of(self._look_up(words.dictionary).take(words.indices), ID)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(bounds, texts.offsets)])
 
-    def _look_up(self, distinct: pa.Array) -> Ragged:
-        if len(self._known) > _WORDS_REMEMBERED:
-            self._known.clear()
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in words if word not in self._known])
-        return Ragged.of(pa.array(list(map(self._known.get, words)), pa.binary()), ID)
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words. Most can be strung together, which halves the cost, and are parted again by their bytes."""
-        inner, outer = [], []
-        for word in words:
-            (inner if word[0] in " \n" and not word[-1].isspace() else outer).append(word)
-        strung = ["".join(inner[start : start + _WORDS_PER_CALL]) for start in range(0, len(inner), _WORDS_PER_CALL)]
-        ids = self._encode(strung + outer).values
-        word_offsets = Ragged.of(pa.array(inner + outer, pa.string())).offsets
-        cuts, packed = np.searchsorted(offsets_of(self._widths[ids]), word_offsets) * ID.itemsize, ids.tobytes()
-        pieces = (packed[start:end] for start, end in pairwise(cuts.tolist()))
-        self._known.update(zip(inner + outer, pieces, strict=True))
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        if len(self._words) > _WORDS_REMEMBERED:
+            self._forget()
+        # Hashing the few wanted words and probing with the many known ones is quicker than the other way about.
+        places = pc.index_in(self._words, distinct).fill_null(len(distinct)).to_numpy()
+        rows = np.full(len(distinct) + 1, -1)
+        rows[places] = np.arange(len(places))
+        if len(unknown := np.flatnonzero(rows[:-1] < 0)):
+            rows[unknown] = len(self._words) + np.arange(len(unknown))
+            new = distinct.take(unknown)
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        return self._ids.take(rows[:-1])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Most words can be strung together, which halves the cost. Their ids are parted again by their bytes."""
+        given = Ragged.of(words)
+        is_inner = _among(given.values[given.starts], _BLANKS) & ~_may_follow_space(given.values, given.offsets[1:])
+        order, inner = np.argsort(~is_inner, kind="stable"), is_inner.sum()
+        lined_up = Ragged.of(words.take(order))
+        calls = Ragged(lined_up.values, np.append(lined_up.offsets[:inner:_WORDS_PER_CALL], lined_up.offsets[inner:]))
+        ids = self._encode(_strings(calls.as_binary().cast(pa.string()))).values
+        by_word = Ragged(ids, np.searchsorted(offsets_of(self._widths[ids]), lined_up.offsets))
+        return by_word.as_binary().take(order.argsort())
+
+
+def _among(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    return np.logical_or.reduce([data == byte for byte in wanted])
+
+
+def _may_follow_space(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    last, last_but_one = data.take(positions - 1, mode="clip"), data.take(positions - 2, mode="clip")
+    return (last <= ord(" ")) | ((last >= 128) & _among(last_but_one, _WIDE_SPACE_BYTES))
 
 
 def _word_bounds(texts: Ragged) -> np.ndarray:
-    """The ends of the texts, and the blanks that surely follow something other than white space."""
+    """The ends of the texts, and the places in them at which a token is sure to begin."""
     data = texts.values
-    blanks = np.flatnonzero(np.logical_or.reduce([data == blank for blank in _BLANKS]))
-    last, last_but_one = data.take(blanks - 1, mode="clip"), data.take(blanks - 2, mode="clip")
-    may_follow_space = (last <= ord(" ")) | ((last >= 128) & np.isin(last_but_one, list(_WIDE_SPACE_BYTES)))
+    blanks, stops = np.flatnonzero(_among(data, _BLANKS)), np.flatnonzero(_among(data, _STOPS))
+    before_stop = data.take(stops - 1, mode="clip")
     is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[blanks[~may_follow_space]] = is_bound[texts.offsets] = True
+    is_bound[texts.offsets] = True
+    is_bound[blanks[~_may_follow_space(data, blanks)]] = True
+    is_bound[stops[(before_stop >= ord("a")) & (before_stop <= ord("z"))]] = True
     return np.flatnonzero(is_bound)

@@ -52,12 +52,13 @@ class Fragments:
         """
         folder = epoch_seconds(hour) // HOUR * HOUR
         earlier, attempt = self._finish_attempts(folder), uuid4().int >> 65
-        with cached(totals):
-            if not (period := Period.of(totals, "timestamp")):
-                return
-            entries = _changes(totals, self._entries(folder, earlier), self.target.read(period))
-            origin = {"folder": F.timestamp_seconds(F.lit(folder)), "attempt": F.lit(attempt).cast(LONG)}
-            self._journal.append(entries.withColumns(origin))
+        origin = {"folder": F.timestamp_seconds(F.lit(folder)), "attempt": F.lit(attempt).cast(LONG)}
+        if self.target.exists():
+            with cached(totals):
+                stored = self.target.read(Period.of(totals, "timestamp"))
+                self._journal.append(_changes(totals, self._entries(folder, earlier), stored).withColumns(origin))
+        else:
+            self._journal.append(totals.withColumns({"added": F.col("value"), "replaces": F.lit(False), **origin}))
         self._list(folder, attempt, is_applied=False)
         self._apply(folder, attempt)
 

@@ -19,7 +19,8 @@ class RunningTotals:
     """Each micro-batch appends what it adds to each key under its `batch_id`, and reading merges a key's rows.
 
     `merges` gives the aggregate for each other column. Now and then the days that a micro-batch touches are rewritten
-    with one row per key, so a write costs what has changed and a read stays short.
+    with one row per key, so a write costs what has changed and a read stays short. The table belongs with its stream's
+    restart state: a stream that starts afresh needs a new one.
     """
 
     table: Table

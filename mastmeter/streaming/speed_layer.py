@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from mastmeter.config import Settings
-from mastmeter.functions.clock import FIVE_MINUTES, floor_to, has_time, hour_folder, window_start
+from mastmeter.functions.clock import FIVE_MINUTES, has_time, hour_folder, window_start
 from mastmeter.operators.decode import decode
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.merge import append_missing
 from mastmeter.operators.metering import byte_totals, timed, user_copies, weigh_by_copies
-from mastmeter.schemas import HOUR_FOLDER, MESSAGE
-from mastmeter.session import run_together, session_settings
+from mastmeter.schemas import HOUR_FOLDER, MESSAGE, METRICS
+from mastmeter.session import session_settings
 from mastmeter.sources.files import ROWS_PER_FILE, gathered
 from mastmeter.sources.scratch import cached
 from mastmeter.streaming.intake import Intake, event_window, watermarked
@@ -34,7 +34,7 @@ _ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def _totals_and_messages(intake: Intake) -> DataFrame:
-    """A stream whose rows are each a closed 5-minute `total` or a metered `message`.
+    """The closed 5-minute metric rows, and for each metered message a like row with its position but no `type`.
 
     What goes unmetered is counted into the progress reports.
     """
@@ -48,8 +48,9 @@ def _totals_and_messages(intake: Intake) -> DataFrame:
         F.count_if(F.col("copies").isNotNull() & ~has_time()).alias("impossible_time"),
     )
     counted = watermarked(weigh_by_copies(timed(observed, "copies")))
-    totals = byte_totals(counted, FIVE_MINUTES, closing=event_window(FIVE_MINUTES)).select(F.struct("*").alias("total"))
-    messages = timed(matched, "copies").select(F.struct(*POSITION.names, "timestamp", "id", "bytes").alias("message"))
+    totals = byte_totals(counted, FIVE_MINUTES, closing=event_window(FIVE_MINUTES))
+    window = window_start("timestamp", FIVE_MINUTES).alias("timestamp")
+    messages = timed(matched, "copies").select(window, "id", F.col("bytes").alias("value"), *POSITION.names)
     return totals.unionByName(messages, allowMissingColumns=True)
 
 
@@ -66,22 +67,18 @@ def start_metrics(
     side_table = settings.table(spark, settings.names.late_messages, LATE_MESSAGES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        watermark = run.watermark(spark, batch_id)
-        # As in `watermarked`, a time before 1970 closes with the first window after.
-        is_late = floor_to(F.greatest("message.timestamp", F.lit(0)), FIVE_MINUTES) + FIVE_MINUTES <= watermark
-        with cached(batch.where(F.isnotnull("total") | is_late)) as outcome:
-            closed, missed = outcome.agg(F.count("total"), F.count("message")).first()
-            totals = outcome.where(F.isnotnull("total")).select("total.*")
-            late = outcome.where(F.isnotnull("message")).select(
-                "message.*",
-                window_start("message.timestamp", FIVE_MINUTES).alias("window_start"),
-                F.timestamp_seconds(F.lit(watermark)).alias("watermark"),
-            )
-            run_together(
-                spark,
-                lambda: closed and append_missing(metrics, totals),
-                lambda: missed and append_missing(side_table, late),
-            )
+        watermark, is_total = run.watermark(spark, batch_id), F.isnotnull("type")
+        # As in `watermarked`, a window before 1970 closes with the first one after.
+        is_closed = F.greatest(F.unix_seconds("timestamp"), F.lit(0)) + FIVE_MINUTES <= watermark
+        with cached(batch.where(is_total | is_closed)) as outcome:
+            closed, missed = outcome.agg(F.count_if(is_total), F.count_if(~is_total)).first()
+            totals = outcome.where(is_total).select(METRICS.schema.names)
+            late = outcome.where(~is_total).withColumnsRenamed({"timestamp": "window_start", "value": "bytes"})
+            late = late.withColumn("watermark", F.timestamp_seconds(F.lit(watermark)))
+            if closed:
+                append_missing(metrics, totals)
+            if missed:
+                append_missing(side_table, late)
         if on_late:
             on_late(batch_id, missed)
 

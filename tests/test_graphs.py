@@ -128,3 +128,11 @@ def test_tracking_areas_are_balanced_and_cut_far_less_than_chance(spark, data_ro
     crossing = sum(count for a, b, count in flows if area_of[a] != area_of[b])
     assert sum(across for *_, across in found) == 2 * crossing
     assert crossing < 0.25 * sum(count for *_, count in flows)
+
+
+def test_tracking_areas_are_refined_for_as_long_as_that_helps(spark, data_root):
+    # On this export, four passes leave 1,430 handovers between the areas.
+    found = antennas.antenna_tracking_areas(spark, f"{data_root}/sf0.1")
+    _, loads, across = zip(*rows(found.groupBy("area").sum("messages", "handovers_across")), strict=True)
+    assert sum(across) / 2 <= 780
+    assert loads == pytest.approx([sum(loads) / antennas.TRACKING_AREAS] * antennas.TRACKING_AREAS, rel=0.1)

@@ -94,6 +94,15 @@ def test_breach_probabilities_ignore_the_day_they_are_for(spark, data_root, mode
     assert found[0] == pytest.approx(found[1], abs=1e-9)
 
 
+def test_a_breach_model_reads_only_the_days_that_it_is_given(spark, data_root, model):
+    export, found = Export(spark, f"{data_root}/sf0.001"), []
+    for messages in (export.archive, export.archive.where(F.col("timestamp") >= BREACH_DAY - 3 * DAY)):
+        arguments = messages, export.users, predictions.BREACH_DAY
+        breach_risk.fit_breach_model(*arguments, model, training_days=1, lookback_days=2)
+        found.append(dict(rows(breach_risk.breach_probabilities(model, *arguments).select("id", "probability"))))
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
 def test_breach_probabilities_without_a_breach_to_learn_from(spark, awkward_export):
     result = predictions.quota_breach_prediction(spark, awkward_export).where("probability BETWEEN 0 AND 1")
     assert_rows(result.drop("probability"), rows(query(awkward_export, BREACHED_SQL)))

@@ -11,15 +11,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mastmeter.llm.arrays import Ragged, runs, sort_order
 from mastmeter.llm.words import SLICE_BYTES
-from mastmeter.schemas import BINARY, LONG, columns
+from mastmeter.schemas import BINARY, INT, columns
+from mastmeter.session import shuffle_tasks
 
 _BLOCKS_PER_BUCKET = 3
+_BLOCKS_PER_TASK = 16
 _BYTES_PER_ROW = 64
 
 
@@ -61,12 +63,12 @@ class Tally:
 
     def ask(self, found: Found, block: int, buckets: int) -> pa.Table:
         cells, totals, _ = self._add_up(_cells(found.keys, buckets), found.measures)
-        bucket = (cells >> 32).view(np.int64)
+        bucket = (cells >> 32).astype(np.int32)
         starts, _ = runs(bucket)
         offsets = np.append(starts, len(cells))
         arrays = {"cells": cells.astype(np.uint32), **totals}
         packed = {name: Ragged(values, offsets).as_binary() for name, values in arrays.items()}
-        return pa.table({"block": np.full(len(starts), block), "bucket": bucket[starts], **packed})
+        return pa.table({"block": np.full(len(starts), block, np.int32), "bucket": bucket[starts], **packed})
 
     def answer(self, questions: pa.Table) -> pa.Table:
         asked = Ragged.of(questions["cells"], np.uint32)
@@ -99,7 +101,8 @@ def map_with_totals(
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
     blocks = math.ceil(size / tally.block_bytes)
     buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
-    parcel = columns(block=LONG, bucket=LONG, cells=BINARY, **dict.fromkeys(tally.reducers, BINARY))
+    tasks = max(shuffle_tasks(texts.sparkSession), blocks // _BLOCKS_PER_TASK)
+    parcel = columns(block=INT, bucket=INT, cells=BINARY, **dict.fromkeys(tally.reducers, BINARY))
 
     def ask(block: pa.Table) -> pa.Table:
         return tally.ask(tally.find(block), block["block"][0].as_py(), buckets)
@@ -111,9 +114,13 @@ def map_with_totals(
         found = tally.find(block)
         return finish(block, found, tally.totals(found, answers, buckets))
 
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).groupBy("block")
-    answers = dealt.applyInArrow(ask, parcel).groupBy("bucket").applyInArrow(answer, parcel)
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    def in_turn(rows: DataFrame, number: str) -> GroupedData:
+        """Deal numbered groups to the tasks in turn. By their hash, some task would get twice its share."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    dealt = in_turn(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)).cast(INT)), "block")
+    answers = in_turn(dealt.applyInArrow(ask, parcel), "bucket").applyInArrow(answer, parcel)
+    return dealt.cogroup(in_turn(answers, "block")).applyInArrow(conclude, schema)
 
 
 def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:

@@ -1,8 +1,8 @@
 """The toxicity network's inputs, its scoring of whole texts, and its fit to a sample in memory.
 
 A word enters as its own embedding beside the pooled embeddings of its character n-grams, so unseen spellings are
-recognised by their parts. A text is read in overlapping windows. Its score rises with its worst window and with how
-many look toxic, so no amount of harmless text around an insult dilutes it.
+recognised by their parts. A text is read in overlapping windows. Doubtful windows count by their share of the text,
+but no amount of harmless text dilutes those that are plainly toxic.
 """
 
 from dataclasses import dataclass
@@ -34,6 +34,9 @@ _EPOCHS, _STEPS_PER_EPOCH, _BATCH, _LEARNING_RATE = 3, 120, 96, 0.02
 _WORD_DROPOUT, _RIDGE = 0.4, 0.1
 _SKETCH_SHINGLES = 8
 
+# At these odds, windows are plainly toxic.
+_PLAIN_ODDS = 3
+
 
 @dataclass(frozen=True)
 class _Reading:
@@ -104,7 +107,7 @@ class ToxicityModel:
         logits = np.empty(len(texts))
         for part in slices(texts):
             reading = _Reading.of(texts[part])
-            logits[part] = self._summaries(reading, self._inputs(reading)) @ self.weights["text"]
+            logits[part] = (self._summaries(reading, self._inputs(reading)) @ self.weights["text"].T).max(axis=1)
         return sigmoid(logits)
 
     @classmethod
@@ -117,7 +120,7 @@ class ToxicityModel:
         is_original = _is_original(texts, labels)
         reading, labels = _Reading.of(texts.filter(is_original)), labels[is_original]
         model = cls._untrained(reading, labels, random)
-        model.weights["text"] = np.array([np.log(prior / (1 - prior)), 0, 0])
+        model.weights["text"] = np.array([[np.log(prior / (1 - prior)), 0, 0, 0]])
         if labels.any() and not labels.all():
             inputs = model._inputs(reading)
             model._train_network(reading, inputs, labels, random)
@@ -174,10 +177,11 @@ class ToxicityModel:
         return np.concatenate([forward(self.weights, vectors.take(batch.T, axis=0).mT)[0] for batch in batches])
 
     def _summaries(self, reading: _Reading, inputs: _Inputs) -> np.ndarray:
-        """For each text: a constant, its greatest logit, and the logarithm of 1 plus its expected toxic windows."""
+        """For each text: a constant, its greatest logit, and the damped number and share of its toxic windows."""
         logits, firsts = self._logits(reading, inputs).astype(float), reading.offsets[:-1]
         worst, expected = np.maximum.reduceat(logits, firsts), np.add.reduceat(sigmoid(logits), firsts)
-        return np.stack([np.ones(len(firsts)), worst, np.log1p(expected)], axis=1)
+        share = expected / np.diff(reading.offsets)
+        return np.stack([np.ones(len(firsts)), worst, np.log1p(expected), np.sqrt(share)], axis=1)
 
     def _gradients(self, inputs: _Inputs, windows: np.ndarray, targets: np.ndarray, random: Generator) -> Weights:
         """The gradients of the mean log loss. Some words pass as unknown, so that their characters must do the work."""
@@ -206,6 +210,12 @@ def _telling(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> tuple[
 
 
 def _text_weights(summaries: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarray:
+    """Two ways to weigh a text's summary, of which the higher counts. One ignores the share and has to be surer."""
+    undiluted = _regression(summaries * [1, 1, 1, 0], labels, prior) - [np.log(_PLAIN_ODDS), 0, 0, 0]
+    return np.stack([_regression(summaries, labels, prior), undiluted])
+
+
+def _regression(summaries: np.ndarray, labels: np.ndarray, prior: float) -> np.ndarray:
     """A ridge logistic regression by Newton's method, with either label weighted to its share of the corpus."""
     importance = np.where(labels, prior / labels.mean(), (1 - prior) / (1 - labels.mean()))
     weights = np.zeros(summaries.shape[1])
@@ -213,7 +223,7 @@ def _text_weights(summaries: np.ndarray, labels: np.ndarray, prior: float) -> np
         chances = sigmoid(summaries @ weights)
         curvature = (summaries.T * (importance * chances * (1 - chances))) @ summaries + _RIDGE * np.eye(len(weights))
         weights -= np.linalg.solve(curvature, summaries.T @ (importance * (chances - labels)) + _RIDGE * weights)
-    return np.maximum(weights, [-np.inf, 0, 0])
+    return np.maximum(weights, [-np.inf, 0, 0, 0])
 
 
 def _is_original(texts: pa.Array, labels: np.ndarray) -> np.ndarray:

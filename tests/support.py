@@ -93,8 +93,8 @@ def write_export(folder: Path, **tables) -> str:
 def query(export: str, sql: str) -> pa.Table:
     """What DuckDB makes of some SQL on an export."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{export}/{name}.parquet'")
+        for table in Path(export).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(sql))
 
 

@@ -87,6 +87,11 @@ class Ragged:
         """Stretches of `values` as rows. They may overlap."""
         return cls(values[ranges(starts, lengths)], offsets_of(lengths))
 
+    @classmethod
+    def stacked(cls, parts: list["Ragged"]) -> "Ragged":
+        lengths = np.concatenate([part.lengths for part in parts])
+        return cls(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

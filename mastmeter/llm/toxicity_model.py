@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.random import Generator
 
-from mastmeter.llm.arrays import Ragged, changes, octets, offsets_of, ranges
+from mastmeter.llm.arrays import Ragged, octets, offsets_of, ranges
 from mastmeter.llm.recurrent import Adam, Weights, forward, initial_weights, sigmoid
 from mastmeter.llm.words import NON_ALPHANUMERIC, Words, hash_rows, shingle_sets, slices
 
@@ -23,7 +23,10 @@ STRIDE_WORDS = 24
 _GRAM_BYTES = (4, 6, 8)
 
 _EMBEDDING, _HIDDEN = 4, 8
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 16_384
+
+# The n-grams of a sample are counted in so many parts, which keeps the tables of counts small.
+_COUNTING_PARTS = 13
 
 # Words and n-grams get an embedding of their own if toxic texts have them at least so many times as often, and a
 # likelihood-ratio statistic of at least so much rules out chance. Further ones only help to memorise the sample.
@@ -54,15 +57,29 @@ class _Reading:
 
     @classmethod
     def of(cls, column: pa.Array) -> "_Reading":
-        spellings, texts = Words.of(pc.utf8_lower(column), NON_ALPHANUMERIC).numbered()
+        vocabulary, texts = _numbered_words(column)
         slack = np.maximum(texts.lengths - WINDOW_WORDS, 0)
         counts = 1 + -(-slack // STRIDE_WORDS)
         owners = np.repeat(np.arange(len(texts)), counts)
         starts = texts.starts[owners] + np.minimum(ranges(0, counts) * STRIDE_WORDS, slack[owners])
         places = starts[:, None] + np.arange(WINDOW_WORDS)
         places[places >= texts.offsets[owners + 1, None]] = len(texts.values)
-        windows = np.append(texts.values, np.int32(len(spellings)))[places]
-        return cls(hash_rows(spellings), _character_grams(spellings), texts, windows, offsets_of(counts))
+        windows = np.append(texts.values, np.int32(len(vocabulary)))[places]
+        cuts = range(0, len(vocabulary) + 1, _WORDS_AT_ONCE)
+        parts = [Ragged.of(vocabulary[start : start + _WORDS_AT_ONCE]) for start in cuts]
+        words, grams = np.concatenate(list(map(hash_rows, parts))), Ragged.stacked(list(map(_character_grams, parts)))
+        return cls(words, grams, texts, windows, offsets_of(counts))
+
+
+def _numbered_words(column: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct lower-cased words, and each text as indices into those. A large sample is cut a slice at a time."""
+    spellings, counts = [], [np.empty(0, np.int64)]
+    for part in slices(column):
+        words = Words.of(pc.utf8_lower(column[part]), NON_ALPHANUMERIC)
+        spellings.append(words.spellings.as_binary())
+        counts.append(np.diff(words.offsets))
+    encoded = pa.chunked_array(spellings, pa.binary()).dictionary_encode().combine_chunks()
+    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
 
 def _character_grams(spellings: Ragged) -> Ragged:
@@ -119,12 +136,14 @@ class ToxicityModel:
         random = np.random.default_rng(seed)
         is_original = _is_original(texts, labels)
         reading, labels = _Reading.of(texts.filter(is_original)), labels[is_original]
+        pa.default_memory_pool().release_unused()
         model = cls._untrained(reading, labels, random)
         model.weights["text"] = np.array([[np.log(prior / (1 - prior)), 0, 0, 0]])
         if labels.any() and not labels.all():
             inputs = model._inputs(reading)
             model._train_network(reading, inputs, labels, random)
             model.weights["text"] = _text_weights(model._summaries(reading, inputs), labels, prior)
+        pa.default_memory_pool().release_unused()
         return model
 
     def _train_network(self, reading: _Reading, inputs: _Inputs, labels: np.ndarray, random: Generator) -> None:
@@ -144,32 +163,38 @@ class ToxicityModel:
     @classmethod
     def _untrained(cls, reading: _Reading, labels: np.ndarray, random: Generator) -> "ToxicityModel":
         """Choose the vocabulary. The first number of each embedding starts as the evidence that the sample gives."""
-        size = len(reading.words)
-        uses = np.sort(reading.texts.spread(np.arange(len(labels))) * size + reading.texts.values)
-        users, used = np.divmod(uses[changes(uses)], max(size, 1))
-        word_counts = [np.bincount(used[labels[users] == label], minlength=size) for label in (True, False)]
-        grams = pa.array(reading.grams.values).dictionary_encode()
-        gram_counts = [np.bincount(grams.indices, reading.grams.spread(counts)) for counts in word_counts]
-        toxic_share = (word_counts[0].sum() + 1) / (len(used) + 2)
+        word_counts = np.zeros((2, len(reading.words)), np.int64)
+        for text, is_toxic in zip(reading.texts, labels, strict=True):
+            # An index that repeats adds only once, so this counts texts.
+            word_counts[0 if is_toxic else 1, text] += 1
+        toxic_share = (word_counts[0].sum() + 1) / (word_counts.sum() + 2)
+
+        def telling_grams(part: int) -> tuple[np.ndarray, np.ndarray]:
+            places = np.flatnonzero(reading.grams.values % _COUNTING_PARTS == part)
+            grams, index = np.unique(reading.grams.values[places], return_inverse=True)
+            counts = (np.bincount(index, of_words) for of_words in word_counts[:, reading.grams.row_of(places)])
+            chosen, evidence = _telling(*counts, toxic_share, _MOST_TELLING // _COUNTING_PARTS)
+            return grams[chosen], evidence
 
         def embeddings(evidence: np.ndarray) -> np.ndarray:
             table = random.normal(0, 0.02, (len(evidence) + 1, _EMBEDDING)).astype(np.float32)
             table[1:, 0] += evidence
             return table
 
-        words, word_evidence = _telling(*word_counts, toxic_share)
-        chosen, gram_evidence = _telling(*gram_counts, toxic_share)
+        words, word_evidence = _telling(*word_counts, toxic_share, _MOST_TELLING)
+        grams, gram_evidence = map(np.concatenate, zip(*map(telling_grams, range(_COUNTING_PARTS)), strict=True))
         weights = initial_weights(2 * _EMBEDDING, _HIDDEN, random)
         weights |= {"words": embeddings(word_evidence), "grams": embeddings(gram_evidence / 2)}
-        return cls(reading.words[words], grams.dictionary.to_numpy()[chosen], weights)
+        return cls(reading.words[words], grams, weights)
 
     def _inputs(self, reading: _Reading) -> _Inputs:
         def rows(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
             return pc.index_in(keys, pa.array(known)).fill_null(-1).to_numpy() + 1
 
         grams = rows(reading.grams.values, self.grams)
-        padded = Ragged(grams, np.append(reading.grams.offsets, len(grams)))
-        return _Inputs(np.append(rows(reading.words, self.words), 0), padded.where(grams > 0))
+        known = np.flatnonzero(grams)
+        offsets = np.append(np.searchsorted(known, reading.grams.offsets), len(known))
+        return _Inputs(np.append(rows(reading.words, self.words), 0), Ragged(grams[known], offsets))
 
     def _logits(self, reading: _Reading, inputs: _Inputs) -> np.ndarray:
         vectors = inputs.embed(self.weights)
@@ -198,14 +223,14 @@ class ToxicityModel:
         return gradients
 
 
-def _telling(toxic: np.ndarray, clean: np.ndarray, toxic_share: float) -> tuple[np.ndarray, np.ndarray]:
+def _telling(toxic: np.ndarray, clean: np.ndarray, toxic_share: float, most: int) -> tuple[np.ndarray, np.ndarray]:
     """Which features to embed, given their counts in either kind of text, and their evidence from 0 to about 1."""
     total = toxic + clean
     log_ratio = np.log((toxic / toxic_share + 1) / (clean / (1 - toxic_share) + 1))
     observed = (toxic, toxic_share), (clean, 1 - toxic_share)
     statistic = 2 * sum(count * np.log(np.maximum(count, 1) / (total * share)) for count, share in observed)
     telling = np.flatnonzero((log_ratio >= np.log(_LEAST_RATIO)) & (statistic >= _LEAST_STATISTIC))
-    chosen = telling[np.argsort(-statistic[telling])[:_MOST_TELLING]]
+    chosen = telling[np.argsort(-statistic[telling])[:most]]
     return chosen, log_ratio[chosen] / 5
 
 

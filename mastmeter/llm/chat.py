@@ -100,6 +100,31 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML, block_turns:
     among them, are all kept and ordered by role and text. The rows without a conv_id are one conversation. Other
     columns are ignored, and no rows give none.
     """
+    return _formatted(turns, template, block_turns).select("block.conv_id", "position", "role", "in_order", "segments")
+
+
+def format_conversations(
+    turns: DataFrame, template: ChatTemplate = CHATML, block_turns: int = TURNS_PER_BLOCK
+) -> DataFrame:
+    """The turns of `format_turns` as training examples: (conv_id, position, is_whole, out_of_order, segments).
+
+    A conversation whose turn numbers lie in one block of `block_turns` is one row, which `is_whole`. Any other, and one
+    with more than `block_turns` rows, comes in parts of at most so many turns, which follow each other by the
+    `position` of their first turn. `out_of_order` counts a row's turns that the state machine doesn't allow. Nulls,
+    ties and other odd rows count as in `format_turns`, and the texts are still shuffled only once.
+    """
+    part = F.call_function("div", F.col("position"), F.lit(block_turns))
+    in_sequence = F.sort_array(F.collect_list(F.struct("position", "segments")))
+    parts = _formatted(turns, template, block_turns).groupBy("block", "is_whole", part)
+    return parts.agg(
+        F.min("position").alias("position"),
+        F.count_if(~F.col("in_order")).alias("out_of_order"),
+        F.flatten(in_sequence["segments"]).alias("segments"),
+    ).select("block.conv_id", "position", "is_whole", "out_of_order", "segments")
+
+
+def _formatted(turns: DataFrame, template: ChatTemplate, block_turns: int) -> DataFrame:
+    """The formatted turns, partitioned by their `block`."""
     block = F.coalesce(F.call_function("div", F.col("turn"), F.lit(block_turns)), F.lit(2**63 - 1))
     rows = turns.select(
         F.struct("conv_id", block.alias("number")).alias("block"),
@@ -109,8 +134,9 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML, block_turns:
     )
     within = Window.partitionBy("block").orderBy("turn", "role", "text")
     state = F.coalesce(F.lag("role").over(within), "state", F.lit(START))
-    return rows.join(_block_entries(rows), "block", "left").select(
-        "block.conv_id",
+    return rows.join(_block_entries(rows, block_turns), "block", "left").select(
+        "block",
+        F.isnull("earlier").alias("is_whole"),
         (F.zeroifnull("earlier") + F.row_number().over(within) - 1).alias("position"),
         "role",
         template.allows(state, F.col("role")).alias("in_order"),
@@ -118,13 +144,14 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML, block_turns:
     )
 
 
-def _block_entries(rows: DataFrame) -> DataFrame:
-    """The machine's `state` and the number of `earlier` turns, for each block but the first of its conversation."""
+def _block_entries(rows: DataFrame, block_turns: int) -> DataFrame:
+    """The machine's `state` and the number of `earlier` turns, for each block of the conversations that have parts."""
     blocks = rows.groupBy("block").agg(F.count("*").alias("turns"), F.max(F.struct("turn", "role")).alias("last"))
     before = Window.partitionBy("block.conv_id").orderBy("block.number")
     earlier = F.sum("turns").over(before) - F.col("turns")
-    entries = blocks.select("block", F.lag("last.role").over(before).alias("state"), earlier.alias("earlier"))
-    return entries.where("earlier > 0")
+    has_parts = (earlier > 0) | F.lead("turns").over(before).isNotNull() | (F.col("turns") > block_turns)
+    entries = blocks.withColumns({"state": F.lag("last.role").over(before), "earlier": earlier, "has_parts": has_parts})
+    return entries.where("has_parts").select("block", "state", "earlier")
 
 
 def validate(formatted: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:

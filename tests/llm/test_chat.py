@@ -6,9 +6,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from mastmeter.llm.chat import CHATML, format_turns, validate
+from mastmeter.llm.chat import CHATML, format_conversations, format_turns, validate
 from tests.llm.corpora import with_clashing_columns
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, plan_of, rows
 
 BRACKETS = replace(CHATML, header="[#{role}] ", footer="[#end]", lead="[#", learn_footer=True)
 
@@ -80,6 +80,35 @@ def test_odd_rows_are_all_kept_in_a_defined_order(spark):
     assert validate(format_turns(turns(spark, []))).isEmpty()
 
 
+@pytest.mark.parametrize("block_turns", [1, 3, 1024])
+def test_the_parts_of_a_conversation_add_up_to_its_turns(spark, block_turns):
+    numbers = [None, None, -7, 0, 1, 1, 1, 1, 1, 2, 5, 5000]
+    said = [(1, turn, ("user", "assistant", None)[i % 3], "<|" * i or None) for i, turn in enumerate(numbers)]
+    chat = with_clashing_columns(turns(spark, said))
+    assert segments_of(format_conversations(chat, block_turns=block_turns)) == segments_of(format_turns(chat))
+
+
+def test_only_long_conversations_come_in_parts_even_if_their_turns_tie(spark):
+    short = [(conv_id, turn, role, "") for conv_id in (1, None) for turn, role in enumerate(["user", "assistant"])]
+    long = [(2, turn, ("user", "assistant")[turn % 2], "") for turn in range(4)]
+    parts = format_conversations(turns(spark, [*short, *long, *[(3, 0, "user", "")] * 4]), block_turns=3)
+    expected = [
+        (1, 0, True, 0, 6),
+        (None, 0, True, 0, 6),
+        (2, 0, False, 0, 9),
+        (2, 3, False, 0, 3),
+        (3, 0, False, 2, 9),
+        (3, 3, False, 1, 3),
+    ]
+    assert_rows(parts.withColumn("segments", F.size("segments")), expected)
+    assert format_conversations(turns(spark, [])).isEmpty()
+
+
+def test_gathering_the_turns_takes_no_further_shuffle(spark, without_broadcasts):
+    chat = turns(spark, [(1, 0, "user", "Hi"), (2, 0, "user", "Ho")])
+    assert plan_of(format_conversations(chat)).count("Exchange") == plan_of(format_turns(chat)).count("Exchange") > 0
+
+
 def test_a_template_whose_control_strings_could_be_forged_is_refused():
     with pytest.raises(ValueError, match="footer"):
         replace(CHATML, footer="\n")

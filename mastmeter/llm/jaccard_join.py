@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 from mastmeter.llm.arrays import Ragged
 from mastmeter.llm.documents import KEY, keyed_texts, with_findings
 from mastmeter.llm.tally import Found, Tally, Totals, map_with_totals
-from mastmeter.llm.words import SLICE_BYTES, WHITE_SPACE, Words, shingle_sets
+from mastmeter.llm.words import WHITE_SPACE, Words, shingle_sets
 from mastmeter.operators.graph import with_component
 from mastmeter.operators.joins import Hotness, hot_keys, lookup, salted_join
 from mastmeter.operators.sequences import top_per_group
@@ -55,13 +55,13 @@ class JaccardJoin:
     Words are parted by ASCII white space, and A to Z count as lower case. A text of fewer words is one n-gram. One
     that is null or has no words has an empty set and is linked with nothing. Long texts count whole. Every row is a
     document, also with a null or repeated id, and no rows give none. `fragments` and `block_bytes` only decide how
-    the work is cut up.
+    the work is cut up, and by default the blocks grow with the corpus.
     """
 
     ngram: int = 5
     threshold: float = 0.8
     fragments: int = 8
-    block_bytes: int = SLICE_BYTES
+    block_bytes: int | None = None
 
     def __post_init__(self) -> None:
         if self.ngram < 1 or self.fragments < 1 or not 0 < self.threshold <= 1:

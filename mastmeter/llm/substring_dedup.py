@@ -22,7 +22,6 @@ from mastmeter.llm.expressions import let
 from mastmeter.llm.spans import SPANS, merged, span
 from mastmeter.llm.suffixes import common_prefixes, suffix_array
 from mastmeter.llm.tally import Found, Tally, Totals, map_with_totals
-from mastmeter.llm.words import SLICE_BYTES
 from mastmeter.operators.joins import lookup
 from mastmeter.schemas import BINARY, LONG, TEXT, columns
 from mastmeter.sources.scratch import Steps, materialize
@@ -43,7 +42,7 @@ _FINDINGS = columns(key=KEY, start=LONG, end=LONG, undecided=BINARY)
 
 
 def find_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, block_bytes: int = SLICE_BYTES
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, block_bytes: int | None = None
 ) -> DataFrame:
     """Each row's (doc_id, n_bytes, spans, kept): the maximal byte spans to remove, and the bytes that then remain.
 
@@ -63,7 +62,7 @@ def find_repeats(
     )
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int = SLICE_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, block_bytes: int | None = None) -> DataFrame:
     """All rows and columns of `docs`, with the spans of `find_repeats` cut out of `text`.
 
     A character goes whole if any of its bytes does, so texts stay valid UTF-8. A null text stays null.
@@ -96,7 +95,7 @@ def _whole_characters(data: Column, cut: Column) -> Column:
     return span(widened(cut["start"], -1), widened(cut["end"], 1))
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, block_bytes: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, min_bytes: int, shard_bytes: int, block_bytes: int | None) -> DataFrame:
     """(key, spans) for the documents that have any."""
     if min_bytes < 8:
         raise ValueError("a repeat must have at least 8 bytes")

@@ -24,6 +24,9 @@ _BLOCKS_PER_BUCKET = 3
 _BLOCKS_PER_TASK = 16
 _BYTES_PER_ROW = 64
 
+# At this size of a corpus, a block of `SLICE_BYTES` has about twenty keys for each bucket.
+_SMALL_CORPUS_BYTES = 100 << 30
+
 
 @dataclass(frozen=True)
 class Found:
@@ -43,13 +46,22 @@ class Tally:
     Keys travel as their bucket and 32 more bits, so about one in 4,000 shares its totals with another key. That
     happens alike wherever the key occurs, which is all that an order or a filter built on the totals needs to be exact.
 
-    A block takes forty times its `block_bytes` in memory. The arrays that it sends grow with the square of that and
-    shrink with the corpus: they hold twenty keys each with 2 MB blocks at 100 GB, and with 64 MB blocks at 100 TB.
+    A block takes forty times its size in memory. Unless `block_bytes` fixes that size, it follows the corpus.
     """
 
     find: Callable[[pa.Table], Found]
     reducers: Mapping[str, np.ufunc]
-    block_bytes: int = SLICE_BYTES
+    block_bytes: int | None = None
+
+    def layout(self, corpus_bytes: int) -> tuple[int, int]:
+        """The numbers of blocks and of buckets for a corpus.
+
+        The arrays that a block sends grow with the square of its size and shrink with the corpus. So that they never
+        dwindle to a row per key, blocks grow with the square root of a large corpus: 2 MB at 100 GB, 64 MB at 100 TB.
+        """
+        grown = SLICE_BYTES * math.sqrt(max(corpus_bytes / _SMALL_CORPUS_BYTES, 1))
+        blocks = math.ceil(corpus_bytes / (self.block_bytes or grown))
+        return blocks, math.ceil(blocks / _BLOCKS_PER_BUCKET)
 
     def _add_up(self, cells: np.ndarray, measures: Mapping[str, np.ndarray]) -> tuple[np.ndarray, Totals, np.ndarray]:
         """The distinct cells in ascending order, their totals, and the index among them of each given cell."""
@@ -99,8 +111,7 @@ def map_with_totals(
     The texts are shuffled once, since both passes over the blocks read the same exchange.
     """
     size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0] or 1
-    blocks = math.ceil(size / tally.block_bytes)
-    buckets = math.ceil(blocks / _BLOCKS_PER_BUCKET)
+    blocks, buckets = tally.layout(size)
     tasks = max(shuffle_tasks(texts.sparkSession), blocks // _BLOCKS_PER_TASK)
     parcel = columns(block=INT, bucket=INT, cells=BINARY, **dict.fromkeys(tally.reducers, BINARY))
 

@@ -3,11 +3,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mastmeter.llm.arrays import Ragged, sort_order
 from mastmeter.llm.suffixes import common_prefixes, suffix_array
+from mastmeter.llm.tally import Found, Tally
 from mastmeter.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, Words, shingle_sets, slices
 
 TEXTS = st.lists(st.none() | st.text("aAbÉ0 \t\n.\x00\xa0", max_size=40), max_size=6)
@@ -57,6 +59,19 @@ def test_slices_cover_a_batch_with_whole_texts():
     assert not list(slices(texts[:0]))
 
 
+@pytest.mark.parametrize(("corpus_bytes", "block_bytes"), [(1 << 30, 2 << 20), (100 << 40, 64 << 20)])
+def test_blocks_grow_so_that_keys_travel_in_long_arrays(corpus_bytes, block_bytes):
+    tally = Tally(None, {})
+    blocks, buckets = tally.layout(corpus_bytes)
+    assert blocks * block_bytes == corpus_bytes
+    one_per_word = np.random.default_rng(1).integers(0, 2**64, block_bytes // 6, np.uint64)
+    assert len(one_per_word) / tally.ask(Found(one_per_word, {}), 0, buckets).num_rows >= 20
+
+
+def test_a_given_block_size_holds_for_any_corpus():
+    assert Tally(None, {}, block_bytes=1 << 20).layout(3 << 40) == (3 << 20, 1 << 20)
+
+
 def test_ragged_rows_survive_a_binary_column():
     rows = Ragged(np.array([7, -1, 2**40]), np.array([0, 0, 2, 3]))
     assert [row.tolist() for row in Ragged.of(rows.as_binary(), np.int64)] == [[], [7, -1], [2**40]]

@@ -1,9 +1,12 @@
 """Scoring and filtering documents for toxicity, with a recurrent network that learns from labelled documents."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from mastmeter.llm.documents import keyed_texts, text_or_empty
@@ -29,19 +32,42 @@ def train(
     is toxic, and repeated rows count once. Without documents of both labels, every text scores the smoothed share of
     toxic ones, which is a third if there are no labels at all.
     """
+    with Steps(docs.sparkSession, "toxicity") as steps:
+        sample, prior = draw_sample(docs, labels, steps, sample_rows, sample_bytes, seed)
+        schema = to_arrow_schema(sample.schema)
+
+        def fit(batches: Iterable[pa.RecordBatch]) -> ToxicityModel:
+            rows = pa.Table.from_batches(batches, schema).sort_by("lot")
+            texts, is_toxic = rows["text"].combine_chunks(), rows["is_toxic"].to_numpy().astype(bool)
+            return ToxicityModel.fit(texts, is_toxic, prior, seed)
+
+        def fit_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield pa.record_batch(list(zip(*_as_rows(fit(batches)), strict=True)), schema=to_arrow_schema(_ARRAYS))
+
+        # The sample is bounded, so one task fits it. Only the model comes back, and no text.
+        return fit([]) if sample.isEmpty() else _from_rows(sample.coalesce(1).mapInArrow(fit_arrays, _ARRAYS).collect())
+
+
+def draw_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    steps: Steps,
+    sample_rows: int = SAMPLE_ROWS,
+    sample_bytes: int = SAMPLE_BYTES,
+    seed: int = 0,
+) -> tuple[DataFrame, float]:
+    """The (lot, is_toxic, text) that `train` learns from, and the smoothed share of toxic ones among all labelled."""
     verdicts = labels.groupBy("doc_id").agg((F.max(F.col("toxic").cast("int")) > 0).alias("is_toxic")).dropna()
     texts = keyed_texts(docs)
-    with Steps(docs.sparkSession, "toxicity") as steps:
-        sized = texts.select("doc_id", "key", F.octet_length(text_or_empty()).alias("size"))
-        labelled = steps.save(sized.join(verdicts, "doc_id").distinct())
-        toxic, total = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
-        chosen = _drawn(labelled.where("is_toxic"), sample_rows // 2, sample_bytes // 2, seed).union(
-            _drawn(labelled.where("NOT is_toxic"), sample_rows // 2, sample_bytes // 2, seed)
-        )
-        drawn = texts.join(F.broadcast(chosen), "key").dropDuplicates(["lot"])
-        sample = drawn.select("lot", "is_toxic", F.make_valid_utf8("text").alias("text")).toArrow().sort_by("lot")
-    prior = (toxic + 1) / (total + 3)
-    return ToxicityModel.fit(sample["text"].combine_chunks(), sample["is_toxic"].to_numpy().astype(bool), prior, seed)
+    sized = texts.select("doc_id", "key", F.octet_length(text_or_empty()).alias("size"))
+    labelled = steps.save(sized.join(verdicts, "doc_id").distinct())
+    toxic, total = labelled.agg(F.count_if("is_toxic"), F.count("*")).first()
+    chosen = _drawn(labelled.where("is_toxic"), sample_rows // 2, sample_bytes // 2, seed).union(
+        _drawn(labelled.where("NOT is_toxic"), sample_rows // 2, sample_bytes // 2, seed)
+    )
+    drawn = texts.join(F.broadcast(chosen), "key").dropDuplicates(["lot"])
+    sample = steps.save(drawn.select("lot", "is_toxic", F.make_valid_utf8("text").alias("text")))
+    return sample, (toxic + 1) / (total + 3)
 
 
 def _drawn(labelled: DataFrame, rows: int, size: int, seed: int) -> DataFrame:
@@ -74,12 +100,18 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 def save_model(spark: SparkSession, model: ToxicityModel, path: str) -> None:
     """Write a model to a new Parquet folder, as a row for each of its arrays."""
-    arrays = {"word_keys": model.words, "gram_keys": model.grams, **model.weights}
-    rows = [(name, values.dtype.str, list(values.shape), values.tobytes()) for name, values in arrays.items()]
-    spark.createDataFrame(rows, _ARRAYS).coalesce(1).write.parquet(path)
+    spark.createDataFrame(_as_rows(model), _ARRAYS).coalesce(1).write.parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> ToxicityModel:
-    rows = spark.read.schema(_ARRAYS).parquet(path).collect()
+    return _from_rows(spark.read.schema(_ARRAYS).parquet(path).collect())
+
+
+def _as_rows(model: ToxicityModel) -> list[tuple]:
+    arrays = {"word_keys": model.words, "gram_keys": model.grams, **model.weights}
+    return [(name, values.dtype.str, list(values.shape), values.tobytes()) for name, values in arrays.items()]
+
+
+def _from_rows(rows: Iterable[tuple]) -> ToxicityModel:
     arrays = {name: np.frombuffer(content, dtype).reshape(shape) for name, dtype, shape, content in rows}
     return ToxicityModel(arrays.pop("word_keys"), arrays.pop("gram_keys"), arrays)

@@ -6,6 +6,7 @@ import pytest
 
 from mastmeter.llm import recurrent, toxicity
 from mastmeter.llm.toxicity_model import ToxicityModel
+from mastmeter.sources.scratch import Steps
 from tests.llm.corpora import CLASHING, Prose, documents, with_clashing_columns
 from tests.support import assert_rows, frame, rows
 
@@ -83,11 +84,24 @@ def test_without_both_labels_every_text_scores_the_prior(spark, labels, score):
 
 
 @pytest.mark.parametrize(("bounds", "each"), [({"sample_rows": 6}, 3), ({"sample_bytes": 45}, 2)])
-def test_the_sample_keeps_within_its_bounds(spark, monkeypatch, bounds, each):
-    monkeypatch.setattr(ToxicityModel, "fit", lambda texts, labels, prior, seed: sorted(labels))
+def test_the_sample_keeps_within_its_bounds(spark, bounds, each):
     docs = documents(spark, [(doc_id, f"text {doc_id:05}") for doc_id in range(40)])
     labels = label_table(spark, [(doc_id, doc_id % 2) for doc_id in range(40)])
-    assert toxicity.train(docs, labels, **bounds) == [False] * each + [True] * each
+    with Steps(spark, "sample") as steps:
+        sample, _ = toxicity.draw_sample(docs, labels, steps, **bounds)
+        assert sorted(row.is_toxic for row in sample.collect()) == [False] * each + [True] * each
+
+
+@pytest.mark.parametrize("bounds", [{"sample_rows": 100}, {"sample_bytes": 50_000}])
+def test_training_fits_just_the_drawn_sample_however_the_rows_are_partitioned(spark, bounds):
+    texts, labels = labelled_texts(Prose(2), 300)
+    docs, verdicts = documents(spark, list(enumerate(texts))), label_table(spark, list(enumerate(map(int, labels))))
+    with Steps(spark, "sample") as steps:
+        sample, prior = toxicity.draw_sample(docs, verdicts, steps, **bounds)
+        drawn = sample.toArrow().sort_by("lot")
+    expected = ToxicityModel.fit(drawn["text"].combine_chunks(), drawn["is_toxic"].to_numpy(), prior)
+    trained = toxicity.train(docs.repartition(7), verdicts, **bounds)
+    assert trained.score(pa.array(texts)) == pytest.approx(expected.score(pa.array(texts)), abs=1e-4)
 
 
 def test_a_saved_model_scores_alike(spark, tmp_path, model):

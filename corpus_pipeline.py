@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mastmeter.llm import toxicity
 from mastmeter.llm.decontamination import drop_contaminated
+from mastmeter.llm.documents import small_batches
 from mastmeter.llm.jaccard_join import JaccardJoin
 from mastmeter.llm.packing import pack
 from mastmeter.llm.plans import END_OF_DOCUMENT, SEQUENCE_TOKENS, production_tokenizer, read_table
@@ -62,7 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents. Each hands on its result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, finish) = STAGES
-    with Steps(spark, "corpus") as steps:
+    with Steps(spark, "corpus") as steps, small_batches(spark):
         for _, stage in cleaning:
             docs = steps.save(stage(spark, docs, sf_dir))
         # Packing stores the tokens, so its result outlives the documents.

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from mastmeter.llm.arrays import Ragged, offsets_of, ranges
-from mastmeter.llm.documents import KEY, keyed_texts, with_findings
+from mastmeter.llm.documents import KEY, keyed_texts, small_batches, with_findings
 from mastmeter.llm.spans import SPANS, as_spans, covered, merged
 from mastmeter.llm.suffixes import suffix_array
-from mastmeter.llm.words import NON_ALPHANUMERIC, Words, slices
+from mastmeter.llm.words import NON_ALPHANUMERIC, Words, sliced
 from mastmeter.schemas import LONG, TEXT, columns
 from mastmeter.sources.scratch import materialize
 
@@ -59,7 +59,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, with all their columns, that `find_contamination` doesn't call contaminated."""
     contaminated = _judged(docs, benchmark, window, one_word_in, PART_BYTES).where("contaminated").select("key")
-    return with_findings(docs, materialize(contaminated.distinct(), "contaminated"), "left_anti").select("row.*")
+    with small_batches(docs.sparkSession):
+        keys = materialize(contaminated.distinct(), "contaminated")
+    return with_findings(docs, keys, "left_anti").select("row.*")
 
 
 def _judged(docs: DataFrame, benchmark: DataFrame, window: int, one_word_in: int, part_bytes: int) -> DataFrame:
@@ -115,9 +117,8 @@ def _search(texts: DataFrame, benchmark: _Benchmark) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(vars(benchmark))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in slices(batch["text"]):
-                yield _shard_matches(batch[shard], _Benchmark(**shared.value))
+        for shard in sliced(batches):
+            yield _shard_matches(shard, _Benchmark(**shared.value))
 
     return texts.mapInArrow(search, _MATCHES)
 

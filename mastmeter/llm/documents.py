@@ -1,9 +1,13 @@
 """How the operators tell documents apart, and how their findings get back to the rows that they concern."""
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mastmeter.llm.words import SLICE_BYTES
 from mastmeter.schemas import LONG, columns
+from mastmeter.session import session_settings
 
 KEY = columns(id=LONG, content=LONG)
 
@@ -34,3 +38,11 @@ def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the actions of a block hand texts to Python a slice at a time.
+
+    Each task holds its batch several times over outside the JVM's heap, where Spark's memory manager doesn't see it.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from mastmeter.llm.arrays import Ragged, offsets_of, ranges
+from mastmeter.llm.documents import small_batches
 from mastmeter.llm.packing_plan import Pattern, plan_sequences
 from mastmeter.llm.tokenizer import Tokenizer
-from mastmeter.llm.words import slices
+from mastmeter.llm.words import sliced
 from mastmeter.schemas import INT, LONG, columns
 from mastmeter.session import shuffle_tasks
 from mastmeter.sources.scratch import materialize
@@ -35,7 +36,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int, keep
     A null or empty text is just `end_id`. Rows with null or repeated ids are packed like any other, pieces of equal
     length are seated in the order of a hash, and no documents give no pieces.
     """
-    pieces = materialize(_cut_pieces(docs, tokenizer, capacity, end_id, keep_ids), "pieces")
+    with small_batches(docs.sparkSession):
+        pieces = materialize(_cut_pieces(docs, tokenizer, capacity, end_id, keep_ids), "pieces")
     # There are no more lengths than `capacity`, and a few seats for each.
     plan = plan_sequences(dict(pieces.groupBy("length").count().collect()), capacity)
     seats = docs.sparkSession.createDataFrame(list(_seats(plan)), _SEATS)
@@ -78,10 +80,9 @@ def _cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: in
 
     def encode_and_cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in batches:
+        for part in sliced(batches):
             encode = encode or tokenizer.encoder()
-            for part in slices(batch["text"]):
-                yield cut(batch["doc_id"][part], encode(batch["text"][part]))
+            yield cut(part["doc_id"], encode(part["text"]))
 
     texts = docs.select(F.col("doc_id").cast(LONG).alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(encode_and_cut, columns(**_PIECE, **({"ids": ArrayType(INT)} if keep_ids else {})))

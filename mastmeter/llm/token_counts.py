@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastmeter.llm.documents import text_or_empty
+from mastmeter.llm.documents import small_batches, text_or_empty
 from mastmeter.llm.tokenizer import Tokenizer
-from mastmeter.llm.words import slices
+from mastmeter.llm.words import sliced
 from mastmeter.operators.joins import fits_broadcast, lookup
 from mastmeter.schemas import BINARY, LONG, columns
 from mastmeter.sources import files
@@ -42,13 +42,12 @@ class CountCache:
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encode = None
-            for batch in batches:
+            for part in sliced(batches):
                 encode = encode or tokenizer.encoder()
-                for part in slices(batch["text"]):
-                    counts = encode(batch["text"][part]).lengths
-                    yield pa.record_batch({"digest": batch["digest"][part], "n_tokens": counts})
+                yield pa.record_batch({"digest": part["digest"], "n_tokens": encode(part["text"]).lengths})
 
-        texts.mapInArrow(count, _COUNTS).write.mode("append").parquet(self._folder)
+        with small_batches(self.spark):
+            texts.mapInArrow(count, _COUNTS).write.mode("append").parquet(self._folder)
 
 
 def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:

@@ -26,6 +26,14 @@ def slices(texts: pa.Array) -> Iterator[slice]:
         yield slice(start, start + length)
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's rows in `slices` of their `text`. Spark keeps the worker, so in the end it frees its spare memory."""
+    for batch in batches:
+        for part in slices(batch["text"]):
+            yield batch[part]
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts with A to Z in lower case. Text i has those from `offsets[i]` to `offsets[i + 1]`."""

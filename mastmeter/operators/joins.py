@@ -1,13 +1,12 @@
 """Joins that hold up when a table outgrows a broadcast and one key holds much of the data."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mastmeter.session import shuffle_tasks
+from mastmeter.session import shuffle_tasks, size_setting
 
 # Hot keys are looked for in this share of the rows. That decides only how the work is spread, never what it yields.
 _PROBED_SHARE = 0.01
@@ -39,9 +38,7 @@ WORTH_SALTING = Hotness(tasks=0.5)
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes to broadcast: the session's threshold where it sets one. Negative if nothing may be broadcast."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT).strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold", _DEFAULT_BROADCAST_LIMIT)
 
 
 def row_bytes(*columns: str) -> Column:

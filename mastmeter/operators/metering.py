@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import HOUR, floor_to, has_time, window_start
-from mastmeter.operators.joins import HotKeyFinder, lookup
+from mastmeter.operators.joins import HotKeyFinder, Hotness, hot_keys, lookup, probe
 from mastmeter.schemas import MESSAGE, METRIC_FIELDS, METRICS, QUOTA_BREACHES, USER_TOTAL, USERS
 from mastmeter.sources.scratch import cached
 
+# So many rows of a probe stand for about ten thousand messages.
+_BUSY = Hotness(tasks=0, rows=100)
+
 
 def stamped(messages: DataFrame, *required: str) -> DataFrame:
     """The messages that have a timestamp, however absurd, and a value in each of the `required` fields."""
@@ -36,6 +39,11 @@ def with_id(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id").isNotNull())
 
 
+def busy_senders(messages: DataFrame) -> set[int]:
+    """The `hot_keys` of the ids that send so much that an hour of their messages shouldn't be gathered in one row."""
+    return hot_keys(probe(messages.select("id")), "id", _BUSY)
+
+
 def enrich(messages: DataFrame, users: DataFrame, find_hot: HotKeyFinder | None = None) -> DataFrame:
     """One row per message and user row of the same id: the message's columns, then name, email and quota."""
     return lookup(with_id(messages), with_id(users).select(USERS.schema.names), "id", find_hot=find_hot)

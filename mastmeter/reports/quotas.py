@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import HOUR, floor_to
 from mastmeter.functions.numbers import percentile_within
-from mastmeter.operators.metering import quota_accounts, timed, usage_by_hour, with_id
+from mastmeter.operators.joins import lookup
+from mastmeter.operators.metering import busy_senders, quota_accounts, timed, usage_by_hour, with_id
 from mastmeter.operators.sequences import last_per_group, with_previous
 from mastmeter.operators.users import EDIT_ORDER, greatest_quotas, is_delete
 from mastmeter.schemas import MESSAGE
+from mastmeter.session import shuffle_tasks, small_splits
+from mastmeter.sources.scratch import materialize
 
 
 def _quota_edits(edits: DataFrame) -> DataFrame:
@@ -89,20 +92,26 @@ def unfounded_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
     """The quota breaches that only double counting made, so that their notices can be withheld or taken back.
 
     `true_usage`, in which resent messages and repeated user rows count once, is within the quota.
+
+    A user's messages of an hour travel as one set, which tells the resent ones without shuffling a row per message.
+    A busy sender's hour is split by content, so that copies still meet.
     """
-    hours = (
-        timed(messages, "id")
-        .groupBy(MESSAGE.names)
-        .count()
-        .groupBy("id", floor_to("timestamp", HOUR).alias("hour"))
-        .agg(F.sum(F.col("bytes") * F.col("count")).alias("bytes"), F.sum("bytes").alias("bytes_once"))
+    sent = timed(messages, "id", "bytes")
+    busy = busy_senders(sent)
+    content = F.struct(*(name for name in MESSAGE.names if name != "id"))
+    part = F.when(F.xxhash64("id").isin(sorted(busy)), F.pmod(F.xxhash64(content), shuffle_tasks(sent.sparkSession)))
+    once = F.aggregate(F.collect_set(content)["bytes"], F.lit(0).cast("long"), lambda total, size: total + size)
+    hours = sent.groupBy("id", floor_to("timestamp", HOUR).alias("hour"), part.alias("part")).agg(
+        F.sum("bytes").alias("bytes"), once.alias("bytes_once")
     )
-    return (
-        hours.join(quota_accounts(users), "id")
+    unfounded = (
+        lookup(hours, quota_accounts(users), "id", find_hot=lambda: busy)
         .groupBy("email", "quota", F.timestamp_seconds("hour").alias("timestamp"))
         .agg(F.sum(F.col("bytes") * F.col("copies")).alias("usage"), F.sum("bytes_once").alias("true_usage"))
         .where("usage > quota AND true_usage <= quota")
     )
+    with small_splits(sent.sparkSession):
+        return materialize(unfounded, "unfounded-breaches")
 
 
 def proposed_quotas(messages: DataFrame, users: DataFrame, percent: int = 95) -> DataFrame:

@@ -1,8 +1,9 @@
 """The Spark session that the command line uses. Library functions work with any session they are given."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -28,6 +29,9 @@ _LOCAL_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# Messages take about twenty times their size in Parquet when a task sorts them, and so many still fit its memory.
+_SORTABLE_SPLIT_BYTES = 16 * 2**20
+
 
 def cluster_session(name: str) -> SparkSession:
     """A session whose master, memory and shuffle width come from spark-submit."""
@@ -50,6 +54,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_setting(spark: SparkSession, name: str, default: str) -> int:
+    """The bytes that a setting such as 64m stands for."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name, default).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block, and hand the session back as it was."""
@@ -66,6 +76,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the actions of a block read files in parts that a task can sort without spilling."""
+    name = "spark.sql.files.maxPartitionBytes"
+    return session_settings(spark, {name: str(min(size_setting(spark, name, "128m"), _SORTABLE_SPLIT_BYTES))})
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster idle, and give their results.
 

@@ -1,6 +1,8 @@
 """Reports that trade a stated error for bounded memory or a small stored summary."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import utc_day
@@ -14,6 +16,10 @@ SAMPLE_THRESHOLD = 200_000
 
 _MANY_COPIES = 1000
 
+# These decide only how many rows are ruled out of the sample before the shuffle, never which are in it.
+_MOST_REPEATED_ROWS = 1000
+_MAX_DRAWS_AHEAD = 16
+
 
 def store_user_sketches(messages: DataFrame, path: str) -> DataFrame:
     """Store a sketch of each app's users for every day that the messages cover, and return all stored days."""
@@ -77,14 +83,33 @@ def weighted_sample(messages: DataFrame, threshold: int = SAMPLE_THRESHOLD, seed
     The draw is a hash of the row's content, its number among identical rows and the seed. So copies are drawn
     independently, and the sample depends neither on the order of the rows nor on a task being rerun.
     """
-    numbered = _number_copies(messages.where(F.col("bytes") > 0))
     # A hash skips nulls, so it is told where they are.
     content = [*messages.columns, *map(F.isnull, messages.columns)]
-    draw = F.pmod(F.xxhash64(F.lit(seed), "copy", *content), F.lit(threshold))
-    kept = numbered.where(draw < F.col("bytes"))
+
+    def is_drawn(copy: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), copy.cast("long"), *content), F.lit(threshold)) < F.col("bytes")
+
+    candidates = _with_a_chance(messages.where(F.col("bytes") > 0), F.xxhash64(*content), is_drawn)
+    kept = _number_copies(candidates).where(is_drawn(F.col("copy")))
     return kept.select(*messages.columns, F.greatest("bytes", F.lit(threshold)).alias("weight"))
 
 
+def _with_a_chance(rows: DataFrame, digest: Column, is_drawn: Callable[[Column], Column]) -> DataFrame:
+    """Leave out rows of which no copy can be drawn, so that only their digests are ever shuffled.
+
+    Counting digests bounds the copies of all but the most repeated rows, and so many draws are tried where a row lies.
+    Digests that collide can only raise the bound.
+    """
+    counts = dict(rows.groupBy(digest.alias("digest")).count().orderBy(F.desc("count")).take(_MOST_REPEATED_ROWS))
+    bound = min(counts.values(), default=0)
+    if bound > _MAX_DRAWS_AHEAD:
+        return rows
+    has_chance = digest.isin(sorted(value for value, count in counts.items() if count > bound))
+    for copy in range(bound):
+        has_chance |= is_drawn(F.lit(copy))
+    return rows.where(has_chance)
+
+
 def _number_copies(rows: DataFrame) -> DataFrame:
     """Add `copy`, which counts identical rows from 0. A row with very many copies is numbered by many tasks."""
     copies, start = F.col("count"), F.col("start")

@@ -1,13 +1,14 @@
 """Reports on many messages: their results, and how few rows they shuffle on the way."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mastmeter.operators.metering import busy_senders
-from mastmeter.reports import quotas
+from mastmeter.reports import estimates, quotas
 from mastmeter.schemas import USERS
 from mastmeter.sources import scratch
-from tests.support import T, assert_rows, frame, user
+from tests.support import T, assert_rows, frame, rows, user
 
 SENDERS = [f"user{number}" for number in range(40)]
 MESSAGES = 100_000
@@ -73,3 +74,17 @@ def test_a_busy_senders_copies_meet_although_its_hour_is_split(spark, without_br
     assert len(busy_senders(sent)) == 1
     found = quotas.unfounded_breaches(sent.union(sent), frame(spark, USERS.schema, [user(quota=30_000)]))
     assert_rows(found, [("ann@example.com", 30_000, T, 60_000, 30_000)])
+
+
+def test_messages_without_a_chance_of_being_sampled_stay_where_they_are(commutes, shuffled):
+    assert 0 < shuffled(estimates.weighted_sample(commutes, threshold=100)) < MESSAGES / 20
+
+
+@pytest.mark.parametrize("copies", ["1 + id % 3", "IF(id < 10, 300, 1 + id % 2)", "20"])
+def test_the_sample_is_that_of_drawing_every_copy(spark, copies):
+    sent = spark.range(4000).selectExpr("nullif(id, 0) AS kind", "1 + id % 30 AS bytes", f"{copies} AS copies")
+    sent = sent.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("kind", "bytes")
+    copy = F.row_number().over(Window.partitionBy("kind").orderBy("bytes")).cast("long") - 1
+    draw = F.pmod(F.xxhash64(F.lit(0), copy, "kind", "bytes", F.isnull("kind"), F.isnull("bytes")), F.lit(100))
+    drawn = sent.withColumn("draw", draw).where("draw < bytes").select("kind", "bytes", F.lit(100))
+    assert_rows(estimates.weighted_sample(sent, threshold=100), rows(drawn))

@@ -150,26 +150,30 @@ def metering_balance(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def unmetered_senders(messages: DataFrame, users: DataFrame, signups: DataFrame) -> DataFrame:
-    """The senders that the user table lacks: whether each has `signed_up`, and the known id it is `likely` to mean."""
-    senders = (
-        with_id(messages)
+    """The senders that the user table lacks: whether each has `signed_up`, and the known id it is `likely` to mean.
+
+    The three tables are summed up by id together, so no task holds a whole table of users or a sender's messages.
+    """
+    mentions = (
+        messages.select("id", "bytes", usable_time().alias("time"), F.lit(True).alias("sent"))
+        .unionByName(users.select("id", F.lit(True).alias("known")), allowMissingColumns=True)
+        .unionByName(signups.select("id", F.lit(True).alias("waiting")), allowMissingColumns=True)
+    )
+    lookalikes = Window.partitionBy(loose_form("id"))
+    return (
+        with_id(mentions)
         .groupBy("id")
         .agg(
-            F.count("*").alias("messages"),
+            F.count("sent").alias("messages"),
             F.sum("bytes").alias("bytes"),
-            F.timestamp_seconds(F.min(usable_time())).alias("first_seen"),
-            F.timestamp_seconds(F.max(usable_time())).alias("last_seen"),
+            F.timestamp_seconds(F.min("time")).alias("first_seen"),
+            F.timestamp_seconds(F.max("time")).alias("last_seen"),
+            (F.count("waiting") > 0).alias("signed_up"),
+            (F.count("known") > 0).alias("is_known"),
         )
-    )
-    known = with_id(users).select("id").distinct()
-    waiting = with_id(signups).select("id").distinct().withColumn("signed_up", F.lit(True))
-    lookalikes = known.groupBy(loose_form("id").alias("loose_id")).agg(F.min("id").alias("likely_id"))
-    return (
-        senders.join(known, "id", "left_anti")
-        .join(waiting, "id", "left")
-        .join(lookalikes, loose_form("id") == F.col("loose_id"), "left")
-        .drop("loose_id")
-        .fillna({"signed_up": False})
+        .withColumn("likely_id", F.min(F.when(F.col("is_known"), F.col("id"))).over(lookalikes))
+        .where("messages > 0 AND NOT is_known")
+        .drop("is_known")
     )
 
 

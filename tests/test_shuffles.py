@@ -5,10 +5,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mastmeter.operators.metering import busy_senders
-from mastmeter.reports import estimates, quotas
+from mastmeter.reports import estimates, quality, quotas
 from mastmeter.schemas import USERS
 from mastmeter.sources import scratch
-from tests.support import T, assert_rows, frame, rows, user
+from tests.support import T, assert_rows, frame, plan_of, rows, user
 
 SENDERS = [f"user{number}" for number in range(40)]
 MESSAGES = 100_000
@@ -88,3 +88,13 @@ def test_the_sample_is_that_of_drawing_every_copy(spark, copies):
     draw = F.pmod(F.xxhash64(F.lit(0), copy, "kind", "bytes", F.isnull("kind"), F.isnull("bytes")), F.lit(100))
     drawn = sent.withColumn("draw", draw).where("draw < bytes").select("kind", "bytes", F.lit(100))
     assert_rows(estimates.weighted_sample(sent, threshold=100), rows(drawn))
+
+
+def test_unmetered_senders_are_summed_up_before_they_meet_the_users(spark, commutes, shuffled):
+    listed = frame(spark, USERS.schema, [user(id) for id in ["USER0", *SENDERS[2:]]])
+    found = quality.unmetered_senders(commutes, listed, frame(spark, USERS.schema, [user("user1"), user("silent")]))
+    totals = (2500, 2500, T, T + 24_990)
+    assert_rows(found, [("user0", *totals, False, "USER0"), ("user1", *totals, True, None)])
+    assert 0 < shuffled(found) < MESSAGES / 20
+    # Spark may move a join below the sums, where it sorts all of a sender's messages in one task.
+    assert "Join" not in plan_of(found)

@@ -15,7 +15,7 @@ from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.metering import timed, usage_by_hour
 from mastmeter.operators.users import greatest_quotas
-from mastmeter.session import run_together
+from mastmeter.session import run_together, small_splits
 from mastmeter.sources.scratch import Steps, materialize
 
 SIGNS = ("volume", "hours", "apps", "movement")
@@ -53,7 +53,7 @@ def _measures(sent: DataFrame, users: DataFrame) -> DataFrame:
     totals = sent.groupBy("id").agg(F.count("*").alias("messages"), sum_or_zero("bytes").alias("bytes"))
     volume = (F.log1p("messages") + F.log1p(F.greatest("bytes", F.lit(0)))) / 2
     measures = greatest_quotas(users).join(totals, "id").withColumn("volume", volume)
-    with Steps(sent.sparkSession, "abuse") as steps:
+    with Steps(sent.sparkSession, "abuse") as steps, small_splits(sent.sparkSession):
 
         def measure(sign: str) -> DataFrame:
             return _rarity(steps.save(choices[sign].groupBy("id", "choice").count())).toDF("id", sign)

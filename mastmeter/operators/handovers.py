@@ -1,41 +1,66 @@
 """Handovers: a user's passing from one antenna to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mastmeter.operators.metering import stamped
+from mastmeter.operators.metering import busy_senders, stamped
 
 # Two sightings that are further apart than this many seconds are no handover.
 MAX_GAP = 600
 
+# The periods of a sender who isn't busy are so many times longer. It has to be a power of two.
+_QUIET_STRETCH = 32
+
 
 def handovers(messages: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     """One row (id, timestamp, from_antenna, to_antenna, gap) for successive sightings at different antennas.
 
-    Sightings are a user's distinct (timestamp, antenna_id) pairs, ordered by both. Each of a user's seconds is put in
-    order on its own, in whatever task, and only its first and last antenna go on to be connected with other seconds.
+    Sightings are a user's distinct (timestamp, antenna_id) pairs, ordered by both. They are gathered in blocks, each of
+    which is shuffled as one row and put in order on its own. Only a block's ends go on to be connected with others.
+    A busy sender's block is one second. Anyone else's is a whole period, which by default is a day and a half.
+
+    Periods go by the bits of a timestamp, so that no 64-bit value overflows.
     """
-    seen, zero = F.col("seen"), F.lit(0).cast("long")
+    time, path, short = F.col("timestamp"), F.col("path"), 2 ** (6 * max_gap).bit_length()
     sightings = stamped(messages, "id", "antenna_id")
-    seconds = sightings.groupBy("id", "timestamp").agg(F.sort_array(F.collect_set("antenna_id")).alias("seen"))
-    steps = F.arrays_zip(F.slice(seen, 1, F.size(seen) - 1), F.slice(seen, 2, F.size(seen)))
-    within = seconds.where(F.size(seen) > 1).select("id", "timestamp", F.inline(steps), zero)
-    ends = seconds.select("id", "timestamp", F.array_min(seen).alias("first"), F.array_max(seen).alias("last"))
-    return _between_seconds(ends, max_gap).union(within)
+    is_busy = F.xxhash64("id").isin(sorted(busy_senders(sightings)))
+    period = F.when(is_busy, short).otherwise(short * _QUIET_STRETCH)
+    start = F.when(is_busy, time).otherwise(time.bitwiseAND(-period))
+    blocks = (
+        sightings.withColumn("block_start", start)
+        .groupBy("id", "block_start")
+        .agg(F.sort_array(F.collect_set(F.struct(time, "antenna_id"))).alias("path"))
+    )
+    steps = F.arrays_zip(F.slice(path, 1, F.size(path) - 1), F.slice(path, 2, F.size(path)))
+    within = blocks.select("id", F.inline(steps).alias("earlier", "later"))
+    return (
+        _between_blocks(blocks, period, max_gap)
+        .unionByName(within)
+        .select(
+            "id",
+            "later.timestamp",
+            F.col("earlier.antenna_id").alias("from_antenna"),
+            F.col("later.antenna_id").alias("to_antenna"),
+            (F.col("later.timestamp") - F.col("earlier.timestamp")).alias("gap"),
+        )
+        .where((F.col("gap") <= max_gap) & (F.col("from_antenna") != F.col("to_antenna")))
+    )
 
 
-def _between_seconds(seconds: DataFrame, max_gap: int) -> DataFrame:
-    """Seconds are sorted in blocks of time. Those near a block's end are lent to the next, which then has all it needs.
+def _between_blocks(blocks: DataFrame, period: Column, max_gap: int) -> DataFrame:
+    """The steps (id, earlier, later) from one block's last sighting to the next one's first, where they can be near.
 
-    Blocks go by the bits of a timestamp, so that no 64-bit value overflows.
+    Blocks are sorted by period. Those near a period's end are lent to the next, which then has all it needs.
     """
-    bits, time = (6 * max_gap).bit_length(), F.col("timestamp")
-    own = F.shiftright(time, bits)
-    blocks = F.sequence(own, own + F.shiftright(time.bitwiseAND(2**bits - 1) + max_gap, bits))
-    in_order = Window.partitionBy("id", "block").orderBy(time)
+    own = F.col("block_start").bitwiseAND(-period)
+    opens_early = F.col("later.timestamp") - F.col("block_start") < max_gap
+    ends_late = F.col("last.timestamp") - own >= period - max_gap
+    periods = F.array_compact(F.array(F.when(opens_early, own), F.when(ends_late, F.try_add(own, period))))
+    in_order = Window.partitionBy("id", "block_period").orderBy("block_start")
     return (
-        seconds.withColumn("block", F.explode(blocks))
-        .withColumns({"from_antenna": F.lag("last").over(in_order), "gap": time - F.lag(time).over(in_order)})
-        .where((own == F.col("block")) & (F.col("gap") <= max_gap) & (F.col("from_antenna") != F.col("first")))
-        .select("id", time, "from_antenna", F.col("first").alias("to_antenna"), "gap")
+        blocks.select("id", "block_start", F.array_min("path").alias("later"), F.array_max("path").alias("last"))
+        .withColumn("block_period", F.explode(periods))
+        .withColumn("earlier", F.lag("last").over(in_order))
+        .where(own == F.col("block_period"))
+        .select("id", "earlier", "later")
     )

@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from mastmeter.models import abuse
+from mastmeter.operators.handovers import handovers
 from mastmeter.operators.metering import busy_senders
 from mastmeter.reports import estimates, quality, quotas
 from mastmeter.schemas import USERS
@@ -98,3 +100,23 @@ def test_unmetered_senders_are_summed_up_before_they_meet_the_users(spark, commu
     assert 0 < shuffled(found) < MESSAGES / 20
     # Spark may move a join below the sums, where it sorts all of a sender's messages in one task.
     assert "Join" not in plan_of(found)
+
+
+def test_abuse_is_scored_without_shuffling_every_sighting(spark, commutes, shuffled):
+    found = abuse.abuse_scores(commutes, frame(spark, USERS.schema, [user(id) for id in SENDERS]))
+    assert_rows(found.select("id", "messages", F.round("score", 6)), [(id, 2500, 0) for id in SENDERS])
+    assert 0 < shuffled(found) < MESSAGES / 20
+
+
+@pytest.mark.parametrize("max_gap", [0, 1, 600])
+def test_busy_and_quiet_senders_are_handed_over_alike_at_the_borders_of_blocks(spark, max_gap):
+    borders = [-(2**63), 2**63, *range(-(2**19), 2**19, 2**12), *range(2**20, 2**23, 2**17)]
+    steps = [(-1, 0), (-600, 0), (-601, 0), (-1, 599), (-1, 600), (-300, 0, 0, 1, 601, 1202), (-2, -1, -1, 0)]
+    times = [border + step for place, border in enumerate(borders) for step in steps[place % len(steps)]]
+    path = sorted({(time, "abcc"[place % 4]) for place, time in enumerate(times) if -(2**63) <= time < 2**63})
+    seen = frame(spark, "timestamp long, antenna_id string", path)
+    resent = seen.withColumn("id", F.explode(F.array_repeat(F.lit("busy"), 40)))
+    sent = seen.withColumn("id", F.lit("quiet")).union(resent)
+    assert len(busy_senders(sent)) == 1
+    moves = [(now, a, b, now - then) for (then, a), (now, b) in zip(path, path[1:]) if a != b and now - then <= max_gap]
+    assert_rows(handovers(sent, max_gap), [(id, *move) for id in ("busy", "quiet") for move in moves])

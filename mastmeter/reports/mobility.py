@@ -8,6 +8,7 @@ from mastmeter.operators.graph import both_ways, pagerank, undirected, with_comp
 from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.partitioning import balanced_parts
+from mastmeter.session import small_splits
 from mastmeter.sources.scratch import materialize
 
 
@@ -16,17 +17,21 @@ def _antennas(messages: DataFrame) -> DataFrame:
 
 
 def _flows(messages: DataFrame) -> DataFrame:
-    """The number of handovers (weight) from antenna a to antenna b."""
-    return handovers(messages).groupBy("from_antenna", "to_antenna").count().toDF("a", "b", "weight")
+    """The stored number of handovers (weight) from antenna a to antenna b."""
+    flows = handovers(messages).groupBy("from_antenna", "to_antenna").count().toDF("a", "b", "weight")
+    with small_splits(messages.sparkSession):
+        return materialize(flows, "flows")
 
 
 def neighbour_relations(messages: DataFrame) -> DataFrame:
     """Per ordered pair of antennas: its handovers, their distinct users, and their mean gap in seconds."""
-    return (
+    relations = (
         handovers(messages)
         .groupBy("from_antenna", "to_antenna")
         .agg(F.count("*").alias("handovers"), F.count_distinct("id").alias("users"), F.avg("gap").alias("mean_gap"))
     )
+    with small_splits(messages.sparkSession):
+        return materialize(relations, "neighbours")
 
 
 def mobility_zones(messages: DataFrame, min_handovers: int = 5) -> DataFrame:
@@ -39,7 +44,7 @@ def mobility_zones(messages: DataFrame, min_handovers: int = 5) -> DataFrame:
 
 def handover_rank(messages: DataFrame) -> DataFrame:
     """Each antenna's handovers in and out, and its PageRank `score` on the graph of handovers."""
-    flows = materialize(_flows(messages), "flows")
+    flows = _flows(messages)
     inflow = flows.groupBy(F.col("b").alias("node")).agg(F.sum("weight").alias("handovers_in"))
     outflow = flows.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("handovers_out"))
     return (
@@ -57,7 +62,7 @@ def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
     Traffic is counted in messages: an area's signalling goes by them, and one faulty byte counter can outweigh a whole
     network. Beside its `area` and `messages`, an antenna's row tells how many of its handovers stay inside or cross.
     """
-    flows = materialize(_flows(messages), "flows")
+    flows = _flows(messages)
     traffic = materialize(messages.groupBy("antenna_id").count().dropna().toDF("node", "load"), "traffic")
     parts = balanced_parts(traffic, flows, areas)
 

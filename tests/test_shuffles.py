@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from mastmeter.models import abuse
 from mastmeter.operators.handovers import handovers
 from mastmeter.operators.metering import busy_senders
-from mastmeter.reports import estimates, quality, quotas
+from mastmeter.reports import estimates, mobility, quality, quotas
 from mastmeter.schemas import USERS
 from mastmeter.sources import scratch
 from tests.support import T, assert_rows, frame, plan_of, rows, user
@@ -120,3 +120,9 @@ def test_busy_and_quiet_senders_are_handed_over_alike_at_the_borders_of_blocks(s
     assert len(busy_senders(sent)) == 1
     moves = [(now, a, b, now - then) for (then, a), (now, b) in zip(path, path[1:]) if a != b and now - then <= max_gap]
     assert_rows(handovers(sent, max_gap), [(id, *move) for id in ("busy", "quiet") for move in moves])
+
+
+def test_antennas_are_ranked_without_shuffling_every_sighting(commutes, shuffled):
+    found = mobility.handover_rank(commutes)
+    assert_rows(found.withColumn("score", F.round("score", 6)), [("north", 80, 80, 0.5), ("south", 80, 80, 0.5)])
+    assert 0 < shuffled(found) < MESSAGES / 20

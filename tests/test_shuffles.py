@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from mastmeter.models import abuse
+from mastmeter.models import abuse, next_antenna
 from mastmeter.operators.handovers import handovers
 from mastmeter.operators.metering import busy_senders
 from mastmeter.reports import estimates, mobility, quality, quotas
 from mastmeter.schemas import USERS
 from mastmeter.sources import scratch
-from tests.support import T, assert_rows, frame, plan_of, rows, user
+from tests.support import T, assert_rows, at, frame, plan_of, rows, user
 
 SENDERS = [f"user{number}" for number in range(40)]
 MESSAGES = 100_000
@@ -126,3 +126,9 @@ def test_antennas_are_ranked_without_shuffling_every_sighting(commutes, shuffled
     found = mobility.handover_rank(commutes)
     assert_rows(found.withColumn("score", F.round("score", 6)), [("north", 80, 80, 0.5), ("south", 80, 80, 0.5)])
     assert 0 < shuffled(found) < MESSAGES / 20
+
+
+def test_next_antennas_are_predicted_without_shuffling_every_sighting(commutes, shuffled):
+    found = next_antenna.backtest(commutes, at(T + 20_000))
+    assert_rows(found, [(id, T + 20_000, "south", "north", "north") for id in SENDERS])
+    assert 0 < shuffled(found) < MESSAGES / 20

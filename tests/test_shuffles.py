@@ -132,3 +132,9 @@ def test_next_antennas_are_predicted_without_shuffling_every_sighting(commutes,
     found = next_antenna.backtest(commutes, at(T + 20_000))
     assert_rows(found, [(id, T + 20_000, "south", "north", "north") for id in SENDERS])
     assert 0 < shuffled(found) < MESSAGES / 20
+
+
+def test_tracking_areas_are_cut_without_shuffling_every_sighting(commutes, shuffled):
+    found = mobility.tracking_areas(commutes, areas=2)
+    assert_rows(found, [("north", 0, 60_000, 0, 160), ("south", 1, 40_000, 0, 160)])
+    assert 0 < shuffled(found) < MESSAGES / 20

@@ -138,3 +138,9 @@ def test_tracking_areas_are_cut_without_shuffling_every_sighting(commutes, shuff
     found = mobility.tracking_areas(commutes, areas=2)
     assert_rows(found, [("north", 0, 60_000, 0, 160), ("south", 1, 40_000, 0, 160)])
     assert 0 < shuffled(found) < MESSAGES / 20
+
+
+def test_neighbours_are_counted_without_shuffling_every_sighting(commutes, shuffled):
+    found = mobility.neighbour_relations(commutes)
+    assert_rows(found, [("north", "south", 80, 40, 10), ("south", "north", 80, 40, 10)])
+    assert 0 < shuffled(found) < MESSAGES / 20

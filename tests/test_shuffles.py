@@ -144,3 +144,9 @@ def test_neighbours_are_counted_without_shuffling_every_sighting(commutes, shuff
     found = mobility.neighbour_relations(commutes)
     assert_rows(found, [("north", "south", 80, 40, 10), ("south", "north", 80, 40, 10)])
     assert 0 < shuffled(found) < MESSAGES / 20
+
+
+def test_zones_are_found_without_shuffling_every_sighting(commutes, shuffled):
+    found = mobility.mobility_zones(commutes)
+    assert_rows(found, [("north", "north", 2), ("south", "north", 2)])
+    assert 0 < shuffled(found) < MESSAGES / 20

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import hour_of_day
 from mastmeter.functions.numbers import sum_or_zero
-from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.metering import timed, usage_by_hour
+from mastmeter.operators.network import Network
 from mastmeter.operators.users import greatest_quotas
-from mastmeter.session import run_together, small_splits
+from mastmeter.session import run_together
 from mastmeter.sources.scratch import Steps, materialize
 
 SIGNS = ("volume", "hours", "apps", "movement")
@@ -44,16 +44,17 @@ def _excess(measure: str, lower: float, median: float, upper: float) -> Column:
 
 
 def _measures(sent: DataFrame, users: DataFrame) -> DataFrame:
+    network = Network(sent)
     link = F.struct(F.least("from_antenna", "to_antenna"), F.greatest("from_antenna", "to_antenna"))
     choices = {
         "hours": usage_by_hour(sent).select("id", hour_of_day("hour").alias("choice")),
         "apps": sent.select("id", F.col("app").alias("choice")).dropna(),
-        "movement": handovers(sent).select("id", link.alias("choice")),
+        "movement": network.handovers().select("id", link.alias("choice")),
     }
     totals = sent.groupBy("id").agg(F.count("*").alias("messages"), sum_or_zero("bytes").alias("bytes"))
     volume = (F.log1p("messages") + F.log1p(F.greatest("bytes", F.lit(0)))) / 2
     measures = greatest_quotas(users).join(totals, "id").withColumn("volume", volume)
-    with Steps(sent.sparkSession, "abuse") as steps, small_splits(sent.sparkSession):
+    with Steps(sent.sparkSession, "abuse") as steps, network.small_tasks():
 
         def measure(sign: str) -> DataFrame:
             return _rarity(steps.save(choices[sign].groupBy("id", "choice").count())).toDF("id", sign)

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mastmeter.functions.clock import epoch_seconds, usable_time
-from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
+from mastmeter.operators.network import Network
 from mastmeter.operators.sequences import top_per_group
-from mastmeter.session import small_splits
 from mastmeter.sources.scratch import materialize
 
 # The crowd's choice weighs as much as this many of a user's own handovers.
@@ -62,16 +61,18 @@ def with_prediction(positions: DataFrame, routes: Routes) -> DataFrame:
 
 def route_table(messages: DataFrame) -> DataFrame:
     """All guesses as one table (id, from_antenna, predicted). A row without an id holds for whoever has no own row."""
-    with small_splits(messages.sparkSession):
-        routes = fit_routes(handovers(messages))
+    network = Network(messages)
+    with network.small_tasks():
+        routes = fit_routes(network.named(network.handovers(), "from_antenna", "to_antenna"))
     habits = routes.habits.withColumnRenamed("habitual", "predicted")
     return habits.unionByName(routes.crowd.withColumnRenamed("usual", "predicted"), allowMissingColumns=True)
 
 
 def backtest(messages: DataFrame, start: datetime) -> DataFrame:
     """The handovers from `start` on, each with the guess of a model that has seen only earlier ones."""
-    with small_splits(messages.sparkSession):
-        moves = materialize(handovers(messages).drop("gap"), "handovers")
+    network = Network(messages)
+    with network.small_tasks():
+        moves = materialize(network.named(network.handovers().drop("gap"), "from_antenna", "to_antenna"), "handovers")
     is_past = F.col("timestamp") < epoch_seconds(start)
     predicted = with_prediction(moves.where(~is_past), fit_routes(moves.where(is_past)))
     return predicted.withColumn("timestamp", F.timestamp_seconds(usable_time()))

@@ -12,18 +12,19 @@ MAX_GAP = 600
 _QUIET_STRETCH = 32
 
 
-def handovers(messages: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
+def handovers(messages: DataFrame, max_gap: int = MAX_GAP, busy: set[int] | None = None) -> DataFrame:
     """One row (id, timestamp, from_antenna, to_antenna, gap) for successive sightings at different antennas.
 
     Sightings are a user's distinct (timestamp, antenna_id) pairs, ordered by both. They are gathered in blocks, each of
     which is shuffled as one row and put in order on its own. Only a block's ends go on to be connected with others.
     A busy sender's block is one second. Anyone else's is a whole period, which by default is a day and a half.
+    `busy` spares the search for the `busy_senders`. They decide how the work is spread, never what it yields.
 
     Periods go by the bits of a timestamp, so that no 64-bit value overflows.
     """
     time, path, short = F.col("timestamp"), F.col("path"), 2 ** (6 * max_gap).bit_length()
     sightings = stamped(messages, "id", "antenna_id")
-    is_busy = F.xxhash64("id").isin(sorted(busy_senders(sightings)))
+    is_busy = F.xxhash64("id").isin(sorted(busy_senders(sightings) if busy is None else busy))
     period = F.when(is_busy, short).otherwise(short * _QUIET_STRETCH)
     start = F.when(is_busy, time).otherwise(time.bitwiseAND(-period))
     blocks = (

@@ -7,19 +7,16 @@ from mastmeter.functions.numbers import sum_or_zero
 from mastmeter.operators.graph import both_ways, pagerank, undirected, with_component
 from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
+from mastmeter.operators.network import Network
 from mastmeter.operators.partitioning import balanced_parts
 from mastmeter.session import small_splits
 from mastmeter.sources.scratch import materialize
 
 
-def _antennas(messages: DataFrame) -> DataFrame:
-    return messages.select("antenna_id").dropna().distinct()
-
-
-def _flows(messages: DataFrame) -> DataFrame:
-    """The stored number of handovers (weight) from antenna a to antenna b."""
-    flows = handovers(messages).groupBy("from_antenna", "to_antenna").count().toDF("a", "b", "weight")
-    with small_splits(messages.sparkSession):
+def _flows(network: Network) -> DataFrame:
+    """The stored number of handovers (weight) from node a to node b."""
+    flows = network.handovers().groupBy("from_antenna", "to_antenna").count().toDF("a", "b", "weight")
+    with network.small_tasks():
         return materialize(flows, "flows")
 
 
@@ -36,24 +33,27 @@ def neighbour_relations(messages: DataFrame) -> DataFrame:
 
 def mobility_zones(messages: DataFrame, min_handovers: int = 5) -> DataFrame:
     """Each antenna's zone: the antennas that it reaches over links of at least `min_handovers`, both ways together."""
-    links = undirected(_flows(messages)).where(F.col("weight") >= min_handovers)
-    members = with_component(_antennas(messages), "antenna_id", links.select("a", "b"))
+    network = Network(messages)
+    links = undirected(network.named(_flows(network), "a", "b")).where(F.col("weight") >= min_handovers)
+    members = with_component(network.antennas.select("antenna_id"), "antenna_id", links.select("a", "b"))
     sizes = members.groupBy("component").agg(F.count("*").alias("zone_size"))
     return lookup(members, sizes, "component").withColumnRenamed("component", "zone_id")
 
 
 def handover_rank(messages: DataFrame) -> DataFrame:
     """Each antenna's handovers in and out, and its PageRank `score` on the graph of handovers."""
-    flows = _flows(messages)
+    network = Network(messages)
+    flows = _flows(network)
     inflow = flows.groupBy(F.col("b").alias("node")).agg(F.sum("weight").alias("handovers_in"))
     outflow = flows.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("handovers_out"))
-    return (
-        pagerank(_antennas(messages), flows)
+    ranked = (
+        pagerank(network.antennas.select("node"), flows)
         .join(inflow, "node", "left")
         .join(outflow, "node", "left")
         .fillna({"handovers_in": 0, "handovers_out": 0})
         .select(F.col("node").alias("antenna_id"), "handovers_in", "handovers_out", "score")
     )
+    return network.named(ranked, "antenna_id")
 
 
 def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
@@ -62,14 +62,15 @@ def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
     Traffic is counted in messages: an area's signalling goes by them, and one faulty byte counter can outweigh a whole
     network. Beside its `area` and `messages`, an antenna's row tells how many of its handovers stay inside or cross.
     """
-    flows = _flows(messages)
-    traffic = materialize(messages.groupBy("antenna_id").count().dropna().toDF("node", "load"), "traffic")
+    network = Network(messages)
+    flows = _flows(network)
+    traffic = network.antennas.select("node", F.col("messages").alias("load"))
     parts = balanced_parts(traffic, flows, areas)
 
     beyond = parts.select(F.col("node").alias("neighbour"), F.col("part").alias("other"))
     ties = lookup(both_ways(flows), beyond, "neighbour").groupBy("node", "other").agg(F.sum("weight").alias("weight"))
     stays = F.col("other") == F.col("part")
-    return (
+    placed = (
         parts.join(traffic, "node")
         .join(ties, "node", "left")
         .groupBy(F.col("node").alias("antenna_id"), F.col("part").alias("area"), F.col("load").alias("messages"))
@@ -78,3 +79,4 @@ def tracking_areas(messages: DataFrame, areas: int) -> DataFrame:
             sum_or_zero(F.when(~stays, F.col("weight"))).alias("handovers_across"),
         )
     )
+    return network.named(placed, "antenna_id")

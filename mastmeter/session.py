@@ -1,5 +1,6 @@
 """The Spark session that the command line uses. Library functions work with any session they are given."""
 
+import math
 import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +32,7 @@ _LOCAL_SETTINGS = {
 
 # Messages take about twenty times their size in Parquet when a task sorts them, and so many still fit its memory.
 _SORTABLE_SPLIT_BYTES = 16 * 2**20
+_SORTABLE_MESSAGES = 1_500_000
 
 
 def cluster_session(name: str) -> SparkSession:
@@ -82,6 +84,14 @@ def small_splits(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {name: str(min(size_setting(spark, name, "128m"), _SORTABLE_SPLIT_BYTES))})
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, messages: int) -> Iterator[None]:
+    """As `small_splits`, and with shuffles wide enough that no task spills its share of so many messages."""
+    width = max(shuffle_tasks(spark), math.ceil(messages / _SORTABLE_MESSAGES))
+    with small_splits(spark), session_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that none leaves the cluster idle, and give their results.
 

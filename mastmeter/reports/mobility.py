@@ -5,11 +5,9 @@ from pyspark.sql import functions as F
 
 from mastmeter.functions.numbers import sum_or_zero
 from mastmeter.operators.graph import both_ways, pagerank, undirected, with_component
-from mastmeter.operators.handovers import handovers
 from mastmeter.operators.joins import lookup
 from mastmeter.operators.network import Network
 from mastmeter.operators.partitioning import balanced_parts
-from mastmeter.session import small_splits
 from mastmeter.sources.scratch import materialize
 
 
@@ -22,13 +20,14 @@ def _flows(network: Network) -> DataFrame:
 
 def neighbour_relations(messages: DataFrame) -> DataFrame:
     """Per ordered pair of antennas: its handovers, their distinct users, and their mean gap in seconds."""
+    network = Network(messages)
     relations = (
-        handovers(messages)
+        network.handovers()
         .groupBy("from_antenna", "to_antenna")
         .agg(F.count("*").alias("handovers"), F.count_distinct("id").alias("users"), F.avg("gap").alias("mean_gap"))
     )
-    with small_splits(messages.sparkSession):
-        return materialize(relations, "neighbours")
+    with network.small_tasks():
+        return network.named(materialize(relations, "neighbours"), "from_antenna", "to_antenna")
 
 
 def mobility_zones(messages: DataFrame, min_handovers: int = 5) -> DataFrame:

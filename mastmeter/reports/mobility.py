@@ -33,10 +33,11 @@ def neighbour_relations(messages: DataFrame) -> DataFrame:
 def mobility_zones(messages: DataFrame, min_handovers: int = 5) -> DataFrame:
     """Each antenna's zone: the antennas that it reaches over links of at least `min_handovers`, both ways together."""
     network = Network(messages)
-    links = undirected(network.named(_flows(network), "a", "b")).where(F.col("weight") >= min_handovers)
-    members = with_component(network.antennas.select("antenna_id"), "antenna_id", links.select("a", "b"))
+    links = undirected(_flows(network)).where(F.col("weight") >= min_handovers)
+    members = with_component(network.antennas.select("node"), "node", links.select("a", "b"))
     sizes = members.groupBy("component").agg(F.count("*").alias("zone_size"))
-    return lookup(members, sizes, "component").withColumnRenamed("component", "zone_id")
+    zones = lookup(members, sizes, "component").toDF("antenna_id", "zone_id", "zone_size")
+    return network.named(zones, "antenna_id", "zone_id")
 
 
 def handover_rank(messages: DataFrame) -> DataFrame:
